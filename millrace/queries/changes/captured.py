@@ -1,0 +1,26 @@
+"""The captured users table, as the other change queries read it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.cdc.log import CapturedTable, LogPosition
+from millrace.sources.tables import read_table
+
+USERS = CapturedTable("mydb", "users")
+
+# Where the log stood when ``users_snapshot`` was taken.
+SNAPSHOT_POSITION = LogPosition("binlog.000060", 504000000)
+
+
+def snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The table at ``SNAPSHOT_POSITION``."""
+    return read_table(spark, tables, "users_snapshot")
+
+
+def all_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The table's rows of the change log."""
+    return USERS.changes(read_table(spark, tables, "change_log"))
+
+
+def later_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The changes that the snapshot does not have yet."""
+    return USERS.changes(read_table(spark, tables, "change_log"), after=SNAPSHOT_POSITION)

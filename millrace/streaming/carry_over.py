@@ -1,0 +1,168 @@
+"""Run a batch transformation that looks back a limited time over a stream.
+
+Spark's per-key state operators send all of a key through one task, and custom ones call Python for
+every key. Here each micro-batch is instead added to a table of recent records, and the batch
+transformation yields the results that have fallen due since the previous one. The stream thereby
+gives what the batch gives and divides busy keys in the same way.
+"""
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from millrace.functions import clock
+from millrace.segments import SegmentedFolder
+from millrace.session import scoped_settings
+from millrace.sinks import Sink
+from millrace.streaming.clocks import BEGINNING, RecordClock, WallClock
+from millrace.streaming.runner import StreamSettings, kept_awake, run_batches, stop_when
+
+# Turns a micro-batch and its label into the records to keep, for the length of a ``with`` block.
+Intake = Callable[[DataFrame, str], AbstractContextManager[DataFrame]]
+
+# Computes results from the recent records and delivers, under a label, those that meet a condition.
+Release = Callable[[DataFrame, str, Column], None]
+
+
+def deliver_due(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Release:
+    """The usual release: one transformation into one sink."""
+    return lambda recent, label, due: sink(transform(recent).where(due), label)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What is saved with the recent records. Times are microseconds since 1970."""
+
+    batch: int = -1
+    newest: dict[str, int] = field(default_factory=dict)
+    released_after: int = BEGINNING
+    released_until: int = BEGINNING
+    swept_at: int = BEGINNING
+
+
+class CarryOver:
+    """Keeps a stream's recent records and calls ``release`` on them as results fall due.
+
+    A result is due at its ``msg_ts``. It may depend on records up to ``memory`` before that, and
+    must be caused by one at most ``delay`` before it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        release: Release,
+        settings: StreamSettings,
+        timekeeper: RecordClock | WallClock,
+        memory: timedelta,
+        delay: timedelta,
+    ):
+        self._spark, self._release = spark, release
+        self._settings, self._clock = settings, timekeeper
+        self._memory, self._delay = memory // clock.MICROSECOND, delay // clock.MICROSECOND
+        self._recent = SegmentedFolder(spark, str(settings.folder(spark, "recent")))
+
+    def run(
+        self, stream: DataFrame, final: bool = False, intake: Intake | None = None
+    ) -> StreamingQuery:
+        """Consume the stream. With ``final`` nothing more will come, so all results are released."""
+        if final and self._settings.interval is not None:
+            raise ValueError("A stream that runs until it is stopped has no final batch")
+
+        def handle(batch: DataFrame, number: int) -> None:
+            label = self._settings.label(self._spark, number)
+            progress = self.progress()
+            # A retried batch may be stored already; it then releases the same times again.
+            if progress.batch < number:
+                with intake(batch, label) if intake else nullcontext(batch) as records:
+                    progress = self._store(records, replace(progress, batch=number), not final)
+            self._release_due(batch.sparkSession, progress, label)
+
+        awake = kept_awake(stream) if isinstance(self._clock, WallClock) else stream
+        query = run_batches(awake, handle, self._settings)
+        if final:
+            self._release_all()
+        return query
+
+    def progress(self) -> Progress:
+        """How far the stream has come."""
+        commit = self._recent.current()
+        return Progress(**commit.note) if commit else Progress()
+
+    def stop_when_idle(self, query: StreamingQuery) -> None:
+        """Stop the running stream as soon as it has delivered all that its records can cause."""
+
+        def is_idle(completed: StreamingQueryProgress) -> bool:
+            progress = self.progress()
+            has_delivered = progress.batch <= completed.batchId
+            delivered = progress.released_until if has_delivered else progress.released_after
+            return self._last_due(progress) <= delivered
+
+        stop_when(query, is_idle)
+
+    def held(self) -> DataFrame:
+        """The records that are on file."""
+        return self._recent.read(self._recent.current())
+
+    def _last_due(self, progress: Progress) -> int:
+        return max(progress.newest.values()) + self._delay if progress.newest else BEGINNING
+
+    def _store(self, records: DataFrame, before: Progress, release: bool) -> Progress:
+        """Add the records, forget those that no longer matter, and move the clock on."""
+        start = self._clock.arrival(before.released_until + 1)
+        horizon = before.released_until - self._memory
+
+        def moved_on(newest: dict[str, int], swept_at: int) -> dict:
+            due = self._clock.due(start, newest) if release else BEGINNING
+            until = max(due, before.released_until)
+            return asdict(Progress(before.batch, newest, before.released_until, until, swept_at))
+
+        records = records.withColumn("msg_ts", self._clock.stamp(_instant(start)))
+        if isinstance(self._clock, WallClock) and records.isEmpty():
+            self._recent.create(records.schema)
+            all_expired = all(newest < horizon for newest in before.newest.values())
+            commit = self._recent.annotate(moved_on(before.newest, before.swept_at), all_expired)
+            return Progress(**commit.note)
+
+        seen = Observation()
+        sweep = before.released_until - before.swept_at > self._memory + self._clock.wait
+
+        def note() -> dict:
+            newest = dict(before.newest)
+            for name, micros in seen.get.items():
+                if micros is not None:
+                    newest[name] = max(micros, newest.get(name, micros))
+            return moved_on(newest, before.released_until if sweep else before.swept_at)
+
+        def merge(rows: DataFrame) -> DataFrame:
+            unexpired = rows.where(F.col("msg_ts") >= _instant(horizon))
+            return unexpired.observe(seen, *self._clock.newest_times())
+
+        return Progress(**self._recent.append(records, merge, note, merge_all=sweep).note)
+
+    def _release_due(self, spark: SparkSession, progress: Progress, label: str) -> None:
+        after, until = progress.released_after, progress.released_until
+        if min(until, self._last_due(progress)) <= after:
+            return
+        recent = self._recent.read(self._recent.current(), spark)
+        time = F.col("msg_ts")
+        relevant = recent.where(time.between(_instant(after - self._memory), _instant(until)))
+        self._release(relevant, label, (time > _instant(after)) & (time <= _instant(until)))
+
+    def _release_all(self) -> None:
+        last = self.progress()
+        if self._last_due(last) <= last.released_until:
+            return
+        rest = replace(last, released_after=last.released_until, released_until=self._last_due(last))
+        with scoped_settings(self._spark, self._settings.partitioning(self._spark)):
+            self._release_due(self._spark, rest, f"{self._settings.label(self._spark, last.batch)}-end")
+        self._recent.annotate(asdict(rest))
+
+
+def _instant(micros: int) -> Column:
+    return clock.from_epoch_micros(F.lit(micros))
