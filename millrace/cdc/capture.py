@@ -43,7 +43,9 @@ def capture(
     """
     published = settings.folder(snapshot.sparkSession, "snapshot-published")
     if not published.exists():
-        sink(encode_events(snapshot_events(snapshot, table)), f"{table.database}.{table.table}")
+        # This label sorts before that of any batch of changes.
+        label = f"0-snapshot-{table.database}.{table.table}"
+        sink(encode_events(snapshot_events(snapshot, table)), label)
         published.write_text(f"{taken_at.file}:{taken_at.pos}")
 
     later = table.changes(log, after=LogPosition.parse(published.read_text()))

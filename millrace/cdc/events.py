@@ -21,7 +21,8 @@ from millrace.functions.casts import cast_int, cast_long
 from millrace.operators.parsing import text_schema, with_json_object
 from millrace.operators.records import JSON_TIME_FORMATS
 from millrace.operators.rejects import mark_rejects
-from millrace.operators.reuse import compute_once
+
+SOURCE_FIELDS = ("db", "table", "file", "pos", "row", "ts_ms")
 
 
 def snapshot_events(snapshot: DataFrame, table: CapturedTable) -> DataFrame:
@@ -77,13 +78,13 @@ def decode_events(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) ->
     ``source_ts_ms``.
     """
     image = text_schema(["id", *columns])
-    source = text_schema(["db", "table", "file", "pos", "row", "ts_ms"])
+    source = text_schema(SOURCE_FIELDS)
     envelope = text_schema(["op"]).add("before", image).add("after", image).add("source", source)
     parsed = with_json_object(messages, F.col("msg_value"), envelope, "_event")
 
     event = F.col("_event")
     key = F.when(event["op"] == DELETE, event["before"]["id"]).otherwise(event["after"]["id"])
-    typed = compute_once(parsed, {"_event": event}).withColumns(
+    typed = parsed.withColumns(
         {
             "op": event["op"],
             "id": cast_long(key),

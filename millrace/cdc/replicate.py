@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.cdc.events import decode_events
@@ -59,6 +59,11 @@ def load_snapshot(snapshot: DataFrame, path: str) -> KeyedTable:
     return table
 
 
+def replica_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``replicate`` keeps at ``path``."""
+    return KeyedTable(spark, path, ["id"], [*LOG_ORDER, *POSITION])
+
+
 def replicate(
     messages: DataFrame,
     path: str,
@@ -67,7 +72,7 @@ def replicate(
     columns: Sequence[str] = USER_COLUMNS,
 ) -> KeyedTable:
     """Apply a stream of change events to the table at ``path``, in whatever order they come."""
-    table = KeyedTable(messages.sparkSession, path, ["id"], [*LOG_ORDER, *POSITION])
+    table = replica_table(messages.sparkSession, path)
 
     def upserts(changes: DataFrame) -> DataFrame:
         values = [F.col("after")[name].alias(name) for name in columns]

@@ -1,5 +1,7 @@
 """Expressions that look at JSON as text, for what a parser would reject or respell."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,25 +25,47 @@ _VALUE = rf'({_STRING}|[^"\[\]{{}},\s]++|{_bracketed(_SPELLING_DEPTH)})'
 _NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 _NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
 
+# The values whose spelling the parser may change are objects, arrays, numbers with a fraction or an
+# exponent, and negative zero. These find them among parsed values, one per line, and in a payload.
+_MAYBE_RESPELLED = r'\n(?:[\[{]|(?:-?\d++\.[\dE-]++|0|"-?Infinity")\n)'
+_RESPELLABLE = r":\s*+([\[{]|(?:-?\d++[.eE][\d.eE+-]*+|-0)(?=[\s,}]))"
+
+
+def is_braced(text: Column, padded: bool = False) -> Column:
+    """Whether the text starts with ``{`` and ends with ``}``, if ``padded`` ignoring white space."""
+    braced = text.startswith("{") & text.endswith("}")
+    return braced | is_braced(F.btrim(text, F.lit(" \t\r\n"))) if padded else braced
+
 
-def is_braced(text: Column) -> Column:
-    """Whether the text starts with ``{`` and ends with ``}``."""
-    return text.startswith("{") & text.endswith("}")
+def lenient_match(payload: Column, name: str) -> Column:
+    """What follows the first usable mention of ``name`` in a braced payload; empty if none does."""
+    return F.when(is_braced(payload), F.regexp_extract(payload, rf'"\Q{name}\E"{_LENIENT_VALUE}', 1))
 
 
-def strip_padding(text: Column) -> Column:
-    """The text without the white space that JSON allows around a value."""
-    return F.btrim(text, F.lit(" \t\r\n"))
+def lenient_value(match: Column) -> Column:
+    """A ``lenient_match`` without outer blanks; null if there was no match."""
+    needs_trimming = (match < "!") | (F.right(match, F.lit(1)) < "!")
+    return F.when(match != "", F.when(needs_trimming, F.btrim(match, F.lit(BLANKS))).otherwise(match))
 
 
-def lenient_field(payload: Column, name: str) -> Column:
-    """The first thing that looks like field ``name`` in a braced payload, or null.
+def as_written(payload: Column, names: Sequence[str], parsed: Column) -> Column:
+    """The array ``parsed`` of a valid object's fields, with all but strings spelled as written.
 
-    The payload need not be valid JSON. In exchange, nested fields match too, values stop at a
-    comma, brace or quote, escapes stay as they are, and JSON's null is the text ``null``.
+    The payload is taken apart only if two quick tests cannot rule out a difference.
     """
-    found = F.regexp_extract(payload, rf'"\Q{name}\E"{_LENIENT_VALUE}', 1)
-    return F.when(is_braced(payload), F.btrim(F.nullif(found, F.lit("")), F.lit(BLANKS)))
+    lines = F.concat_ws("\n", F.lit(""), parsed, F.lit(""))
+    candidates = F.regexp_extract_all(payload, F.lit(_RESPELLABLE))
+    reprinted = candidates.try_cast("array<double>").cast("array<string>")
+
+    def restored(members: Column) -> Column:
+        def spelling(name: Column, value: Column) -> Column:
+            written = written_member(members, name)
+            return F.when(value.isNotNull() & ~written.startswith('"'), written).otherwise(value)
+
+        return F.zip_with(F.lit(list(names)), parsed, spelling)
+
+    exact = F.transform(F.array(written_members(payload)), restored)[0]
+    return F.when(lines.rlike(_MAYBE_RESPELLED) & (reprinted != candidates), exact).otherwise(parsed)
 
 
 def written_members(payload: Column) -> Column:
@@ -52,7 +76,7 @@ def written_members(payload: Column) -> Column:
     )
 
 
-def written_member(members: Column, name: str) -> Column:
+def written_member(members: Column, name: Column | str) -> Column:
     """The untouched text of the last of ``written_members`` called ``name``; null if not known."""
     place = F.array_position(members["names"], name).cast("int")
     complete = F.size(members["names"]) == F.size(members["texts"])

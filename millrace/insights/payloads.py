@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import clock, json_text
+from millrace.functions import clock
 from millrace.functions.casts import cast_double, cast_int, cast_string
 from millrace.operators.joins import lookup_join
 from millrace.operators.parsing import with_json_members
@@ -38,17 +38,18 @@ def schema_profile(messages: DataFrame) -> DataFrame:
 
 def compare_extraction(messages: DataFrame, fields: Sequence[str] = ENTITY_FIELDS) -> DataFrame:
     """Per topic and field, how often parsing and lenient extraction agree, differ or find nothing."""
+    parsed = extract_fields(messages, fields).withColumn("_strict", F.struct(*map(quoted, fields)))
     readings = [
         F.struct(
             F.lit(name).alias("field_name"),
-            quoted(name).alias("strict"),
-            json_text.lenient_field(F.col("msg_value"), name).alias("lenient"),
+            F.col("_strict")[name].alias("strict"),
+            quoted(name).alias("lenient"),
         )
         for name in fields
     ]
     strict, lenient = F.col("strict"), F.col("lenient")
     return (
-        extract_fields(messages, fields)
+        extract_fields(parsed, fields, "lenient")
         .select("topic", F.inline(F.array(*readings)))
         .groupBy("topic", "field_name")
         .agg(

@@ -28,7 +28,8 @@ def lookup_join(
     comparison shuffles on other expressions and so restores that. Null keys still match nothing.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    for key, alias in aliases.items():
+        lookup = lookup.where(F.col(key).isNotNull()).withColumnRenamed(key, alias)
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup, matches, how).drop(*aliases.values())
 

@@ -1,13 +1,13 @@
 """Turn JSON payloads into columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import json_text
-from millrace.operators.reuse import compute_once
+from millrace.operators.reuse import compute_once, quoted
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -16,10 +16,6 @@ _STRICT_JSON = {
 }
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
-# How the parser prints the values whose spelling it may change: objects, arrays, fractions,
-# negative zero, and numbers beyond the range of a double.
-_MAYBE_RESPELLED = r'\n(?:[\[{]|(?:-?\d++\.[\dE-]++|0|"-?Infinity")\n)'
-
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
@@ -28,14 +24,24 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def with_json_object(rows: DataFrame, payload: Column, schema: T.DataType, name: str) -> DataFrame:
-    """Add the payload, parsed by ``schema``, as ``name``; null unless it is one valid object.
+def with_json_object(
+    rows: DataFrame,
+    payload: Column,
+    schema: T.DataType,
+    name: str,
+    convert: Callable[[Column], Column] = lambda parsed: parsed,
+) -> DataFrame:
+    """Add ``convert`` of the payload, parsed by ``schema``; null unless it is one valid object.
 
     A member that does not fit its declared type is null and leaves the others intact.
     """
     # from_json stops after the first value and ignores what follows. The payload is therefore
-    # parsed inside a wrapper, whose end is only reached if nothing is left over.
-    wrapped = F.concat(F.lit('{"body":['), payload, F.lit('],"end":true}'))
+    # parsed inside a wrapper, whose end is only reached if nothing is left over. A failed parse is
+    # slow, so text that cannot be an object is not tried.
+    wrapped = F.when(
+        json_text.is_braced(payload, padded=True),
+        F.concat(F.lit('{"body":['), payload, F.lit('],"end":true}')),
+    )
 
     def parse(body: T.DataType) -> Column:
         wrapper = text_schema(["error"]).add("body", T.ArrayType(body)).add("end", "boolean")
@@ -45,7 +51,8 @@ def with_json_object(rows: DataFrame, payload: Column, schema: T.DataType, name:
     # After an error, a second look that accepts any type tells bad syntax from a misfit.
     well_formed = parsed["error"].isNull() | parse(_ANY_OBJECT)["error"].isNull()
     valid = parsed["end"].isNotNull() & (F.size(parsed["body"]) == 1) & well_formed
-    return rows.withColumn(name, parse(schema)).withColumn(name, F.when(valid, parsed["body"][0]))
+    checked = F.when(valid, convert(parsed["body"][0]))
+    return compute_once(rows.withColumn(name, parse(schema)), {name: checked})
 
 
 def with_json_fields(
@@ -57,25 +64,27 @@ def with_json_fields(
     name the last counts. Anything but a valid object has no fields; ``valid_flag`` names a further
     column that tells the two apart.
     """
-    rows = with_json_object(rows, F.col(payload), text_schema(fields), "_object")
-    parsed = {name: F.col("_object")[name] for name in fields}
-    respelled = F.concat_ws("\n", F.lit(""), *parsed.values(), F.lit("")).rlike(_MAYBE_RESPELLED)
-    rows = rows.withColumn("_written", F.when(respelled, json_text.written_members(F.col(payload))))
-
-    columns = {}
-    for name, value in parsed.items():
-        written = json_text.written_member(F.col("_written"), name)
-        keep_spelling = value.isNotNull() & ~written.startswith('"')
-        columns[name] = F.when(keep_spelling, written).otherwise(value)
+    text = F.col(payload)
+
+    def exact_texts(parsed: Column) -> Column:
+        return json_text.as_written(text, fields, F.array(*(parsed[name] for name in fields)))
+
+    rows = with_json_object(rows, text, text_schema(fields), "_texts", exact_texts)
+    columns = {name: F.col("_texts")[place] for place, name in enumerate(fields)}
     if valid_flag:
-        columns[valid_flag] = F.col("_object").isNotNull()
-    return compute_once(rows, columns).drop("_object", "_written")
+        columns[valid_flag] = F.col("_texts").isNotNull()
+    return rows.withColumns(columns).drop("_texts")
 
 
 def with_lenient_fields(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
-    """Add one text column per field, found by searching the payload instead of parsing it."""
-    found = {name: json_text.lenient_field(F.col(payload), name) for name in fields}
-    return compute_once(rows, found)
+    """Add one text column per field: the first thing that looks like it in a braced payload.
+
+    The payload need not be valid JSON. In exchange, nested fields match too, values are trimmed and
+    stop at a comma, brace or quote, escapes stay as they are, and JSON's null is the text ``null``.
+    """
+    matches = {name: json_text.lenient_match(F.col(payload), name) for name in fields}
+    values = {name: json_text.lenient_value(quoted(name)) for name in fields}
+    return compute_once(rows.withColumns(matches), values)
 
 
 def with_json_elements(rows: DataFrame, payload: str, field: str) -> DataFrame:
@@ -92,21 +101,23 @@ def with_json_members(rows: DataFrame, payload: str, name: str = "members") -> D
     The array is null unless the payload is a valid object.
     """
     # Once strings are tagged, the first character of any value read as text gives its type.
-    tagged = json_text.tag_strings(F.col(payload), "s")
-    rows = with_json_object(rows, tagged, _ANY_OBJECT, name)
-    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_INITIAL.items() for part in pair))
+    tagged = rows.withColumn("_tagged", json_text.tag_strings(F.col(payload), "s"))
+    return with_json_object(tagged, F.col("_tagged"), _ANY_OBJECT, name, _members).drop("_tagged")
 
-    def describe(entry: Column) -> Column:
-        named_type = F.try_element_at(types, F.substring(entry["value"], 1, 1))
-        json_type = F.coalesce(F.when(entry["value"].isNull(), "null"), named_type, F.lit("number"))
-        field_name = F.substr(entry["key"], F.lit(2))
-        return F.struct(field_name.alias("field_name"), json_type.alias("json_type"))
 
-    entries, names = F.map_entries(name), F.map_keys(name)
+def _members(tagged: Column) -> Column:
+    entries, names = F.map_entries(tagged), F.map_keys(tagged)
     last_of_name = F.filter(
         F.reverse(entries),
         lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == index + 1,
     )
     repeats = F.size(F.array_distinct(names)) < F.size(names)
-    members = F.transform(F.when(repeats, last_of_name).otherwise(entries), describe)
-    return compute_once(rows, {name: members})
+    return F.transform(F.when(repeats, last_of_name).otherwise(entries), _describe)
+
+
+def _describe(entry: Column) -> Column:
+    json_type = F.when(entry["value"].isNull(), "null")
+    for initial, type_name in _TYPE_BY_INITIAL.items():
+        json_type = json_type.when(entry["value"].startswith(initial), type_name)
+    field_name = F.substr(entry["key"], F.lit(2))
+    return F.struct(field_name.alias("field_name"), json_type.otherwise("number").alias("json_type"))

@@ -44,7 +44,7 @@ def extract_fields(
     """Add one text column per field of ``msg_value``, null where it is missing.
 
     Mode ``json`` parses the payload. Mode ``lenient`` searches it, for consumers that depend on
-    the results described at ``json_text.lenient_field``.
+    the results described at ``with_lenient_fields``.
     """
     if mode == "json":
         return with_json_fields(messages, "msg_value", fields)
@@ -55,8 +55,7 @@ def extract_fields(
 
 def plain_text(payload: Column, mode: str = "json") -> Column:
     """The whole payload if it is not wrapped in braces. Only mode ``json`` allows padding."""
-    body = json_text.strip_padding(payload) if mode == "json" else payload
-    return F.when(~json_text.is_braced(body), payload)
+    return F.when(~json_text.is_braced(payload, padded=mode == "json"), payload)
 
 
 def to_records(

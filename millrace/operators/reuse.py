@@ -12,9 +12,8 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     The optimizer moves a filter below a projection by pasting the projected expressions into it,
     so a parser would run again for every mention. A filter cannot move below a generator.
     """
-    packed = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = [quoted(name) for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(packed)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*map(quoted, columns)))))
 
 
 def shuffle_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,18 +47,22 @@ class JobConfig:
     strict: bool = False
 
 
-def load_config(path: str, **variables: object) -> JobConfig:
+def load_config(path: str, /, **variables: object) -> JobConfig:
     """Read a YAML or JSON file, filling each ``${name}`` in it from ``variables``."""
-    return parse_config(yaml.safe_load(Path(path).read_text(encoding="utf-8")), **variables)
+    try:
+        document = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+    except (OSError, yaml.YAMLError) as error:
+        raise ConfigError(f"Cannot read {path}: {error}") from error
+    return parse_config(document, **variables)
 
 
-def bundled_config(name: str, **variables: object) -> JobConfig:
+def bundled_config(name: str, /, **variables: object) -> JobConfig:
     """Read one of the configurations that come with the package, such as ``topic_relay``."""
     with resources.as_file(resources.files(__package__) / "jobs" / f"{name}.yaml") as path:
         return load_config(str(path), **variables)
 
 
-def parse_config(document: Mapping[str, object], **variables: object) -> JobConfig:
+def parse_config(document: Mapping[str, object], /, **variables: object) -> JobConfig:
     """Read a configuration that has been loaded into dictionaries and lists."""
     document = _filled(document, variables)
     if not isinstance(document, Mapping) or not document.get("source"):

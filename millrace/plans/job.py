@@ -23,12 +23,10 @@ from millrace.sinks.fan_out import cached, fan_out
 from millrace.storage import shared_root, work_folder
 from millrace.streaming.carry_over import CarryOver
 from millrace.streaming.clocks import RecordClock, WallClock
-from millrace.streaming.runner import StreamSettings, run_stream
+from millrace.streaming.runner import SAVE_INTERVAL, StreamSettings, run_stream
 
 Step = Callable[[DataFrame], DataFrame]
 
-_DEFAULT_INTERVAL = timedelta(seconds=5)
-
 
 class Mode(Enum):
     """How far a job with a streaming source runs."""
@@ -116,7 +114,7 @@ class Job:
             checkpoint = work_folder(self._spark, "job")
         else:
             checkpoint = config.checkpoint_location or f"{shared_root(self._spark)}/{config.name}"
-        interval = config.checkpoint_interval or _DEFAULT_INTERVAL
+        interval = config.checkpoint_interval or SAVE_INTERVAL
         keeps_running = mode is Mode.CONTINUOUS
         return StreamSettings(
             checkpoint, interval if keeps_running else None, config.name, config.parallelism

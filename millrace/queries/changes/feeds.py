@@ -2,19 +2,27 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.cdc.audit import delivery_audit
 from millrace.cdc.capture import capture, sequence_by_key
-from millrace.cdc.events import decode_events, require_position
+from millrace.cdc.events import (
+    SOURCE_FIELDS,
+    decode_events,
+    encode_events,
+    initial_events,
+    log_events,
+    require_position,
+    snapshot_events,
+)
 from millrace.cdc.log import LOG_ORDER, TABLE, USER_COLUMNS, flat_images
 from millrace.cdc.replicate import replicate
 from millrace.cdc.summary import keep_domain_counts
 from millrace.functions import clock
 from millrace.operators.records import POSITION
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
-from millrace.queries.changes.captured import SNAPSHOT_POSITION, USERS, snapshot
+from millrace.queries.changes._users import SNAPSHOT_POSITION, USERS, later_changes, snapshot
 from millrace.queries.workspace import Workspace
 from millrace.sinks.catalog import ensure_database, ensure_table
 from millrace.sinks.fan_out import cached, split_rejects
@@ -40,6 +48,22 @@ def change_capture_job(spark: SparkSession, tables: str) -> DataFrame:
     return events.select("id", "op", *LOG_ORDER, "source_ts_ms", *flat_images())
 
 
+def cdc_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """A read event for every row of the users snapshot."""
+    return snapshot_events(snapshot(spark, tables), USERS).select(*_event_columns())
+
+
+def cdc_initial(spark: SparkSession, tables: str) -> DataFrame:
+    """As one batch, the events that capture starts with: the snapshot, then each later change."""
+    events = initial_events(snapshot(spark, tables), later_changes(spark, tables), USERS)
+    return events.select(*_event_columns())
+
+
+def cdc_to_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct change of every logged table as a keyed JSON message."""
+    return encode_events(log_events(read_table(spark, tables, "change_log").distinct()))
+
+
 def cdc_read_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Stream change events into typed rows and quarantine the messages that are no changes."""
     work = Workspace(spark, "changes")
@@ -94,3 +118,8 @@ def stream_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
     for _ in replay.deliveries():
         counts = keep_domain_counts(snapshot(spark, tables), changes, work / "counts", work.settings)
     return counts.read()
+
+
+def _event_columns() -> list[Column | str]:
+    source = [F.col("source")[name].alias(f"source_{name}") for name in SOURCE_FIELDS]
+    return ["id", "op", *source, *flat_images()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.cdc import audit, history, identity, replicate
 from millrace.cdc.log import TABLE, USER_COLUMNS, LogPosition, flat_images, listed_tables
 from millrace.operators.routing import addresses, entities
-from millrace.queries.changes.captured import (
+from millrace.queries.changes._users import (
     SNAPSHOT_POSITION,
     all_changes,
     later_changes,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
-from millrace.operators import addresses, debounce, enrichment, routing
+from millrace.operators import addresses, debounce, enrichment, latest, routing
 from millrace.operators.addresses import ADDRESS_DETAILS, USER_DETAILS
 from millrace.operators.enrichment import Timing
-from millrace.operators.records import POSITION
+from millrace.operators.records import MESSAGE_ORDER, POSITION
 from millrace.plans.backfill import backfill
 from millrace.queries.workspace import Workspace
 from millrace.sources.tables import read_table
@@ -32,6 +32,12 @@ def enrich(spark: SparkSession, tables: str, timing: Timing = Timing()) -> DataF
     )
 
 
+def annotate_enriched(spark: SparkSession, tables: str, timing: Timing = Timing()) -> DataFrame:
+    """Every emission with the labels that consumers see, leaving out the address list."""
+    emissions = enrichment.enrich(_entities(spark, tables, *USER_DETAILS), timing)
+    return enrichment.enriched_records(emissions).drop(*MESSAGE_ORDER, "addresses")
+
+
 def enrich_without_timers(
     spark: SparkSession, tables: str, quiet: timedelta = FIVE_MINUTES
 ) -> DataFrame:
@@ -54,7 +60,8 @@ def timeout_reemit(spark: SparkSession, tables: str, timing: Timing = Timing())
     return emissions.where(F.col("cause") == enrichment.TIMER).select(
         "user_id",
         F.col("emitted_at").alias("fired_at"),
-        "user.*",
+        "user.name",
+        "user.email",
         "address_count",
         "new_addresses",
     )
@@ -79,6 +86,11 @@ def collect_children(spark: SparkSession, tables: str) -> DataFrame:
     return addresses.collect_addresses(_entities(spark, tables, *USER_DETAILS, *ADDRESS_DETAILS))
 
 
+def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's newest message, which replaces all earlier ones whole."""
+    return latest.latest_per_key(routing.users(_entities(spark, tables, *USER_DETAILS)), ["user_id"])
+
+
 def current_address_book(spark: SparkSession, tables: str) -> DataFrame:
     """The latest version of every address, next to its owner's latest name and email."""
     return addresses.address_book(_entities(spark, tables, *USER_DETAILS, *ADDRESS_DETAILS))

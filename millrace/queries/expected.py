@@ -13,20 +13,21 @@ _VIEWS = _QUERIES / "views"
 
 def expected_sql() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
-    views = {file.stem: file.read_text(encoding="utf-8") for file in sorted(_VIEWS.glob("*.sql"))}
     files = (file for file in sorted(_QUERIES.glob("*/*.sql")) if file.parent != _VIEWS)
-    return {file.stem: _with_views(file.read_text(encoding="utf-8"), views) for file in files}
+    return {file.stem: with_views(file.read_text(encoding="utf-8")) for file in files}
 
 
-def _with_views(statement: str, views: dict[str, str]) -> str:
-    definitions = [f"{name} AS (\n{views[name]})" for name in _views_read(statement, views)]
-    return f"WITH {', '.join(definitions)}\nFROM (\n{statement})" if definitions else statement
+def with_views(statement: str) -> str:
+    """The statement together with the definitions of the views that it depends on."""
+    definitions = [f"{name} AS (\n{text})" for name, text in _views_read(statement).items()]
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
-def _views_read(statement: str, views: dict[str, str]) -> list[str]:
+def _views_read(statement: str) -> dict[str, str]:
     """The views that a statement depends on, each after those that it reads itself."""
-    needed = []
+    needed = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
-        if name in views:
-            needed += [*_views_read(views[name], views), name]
-    return list(dict.fromkeys(needed))
+        if (file := _VIEWS / f"{name}.sql").exists():
+            text = file.read_text(encoding="utf-8")
+            needed.update({**_views_read(text), name: text})
+    return needed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators import records, routing
 from millrace.operators.records import ENTITY_FIELDS, POSITION
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
-from millrace.operators.routing import ROUTE
+from millrace.operators.routing import ROUTE, ROUTING_FIELDS
 from millrace.sinks.folders import split_into_folders
 from millrace.sources.documents import document_entities
 from millrace.sources.tables import read_table
@@ -20,6 +20,36 @@ def extract_fields(spark: SparkSession, tables: str) -> DataFrame:
     return fields.withColumnRenamed("timestamp", "payload_ts")
 
 
+def to_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Every message as the record that a job starts from, its fields extracted leniently."""
+    wrapped = records.to_records(read_table(spark, tables, "entity_messages"), mode="lenient")
+    return wrapped.withColumnRenamed("timestamp", "payload_ts")
+
+
+def records_to_json(spark: SparkSession, tables: str) -> DataFrame:
+    """The JSON text that a topic sink would send for each message's record."""
+    wrapped = records.to_records(read_table(spark, tables, "entity_messages"), mode="lenient")
+    return wrapped.select(*POSITION, records.record_json(wrapped).alias("msg_value"))
+
+
+def infer_entity_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic, how many messages state each type and how many have it inferred."""
+    parsed = records.extract_fields(read_table(spark, tables, "entity_messages"), ROUTING_FIELDS)
+    stated, resolved = F.col("entity_type"), routing.infer_entity_type()
+    types = parsed.groupBy("topic", stated.alias("stated_type"), resolved.alias("resolved_type"))
+    return types.agg(F.count("*").alias("message_count"))
+
+
+def project_user(spark: SparkSession, tables: str) -> DataFrame:
+    """The user messages with every field that they carry."""
+    return routing.users(_with_all_fields(spark, tables))
+
+
+def project_address(spark: SparkSession, tables: str) -> DataFrame:
+    """The address messages with every field that they carry."""
+    return routing.addresses(_with_all_fields(spark, tables))
+
+
 def route_entities(spark: SparkSession, tables: str) -> DataFrame:
     """Store users and addresses in separate folders, telling them apart by content alone."""
     parsed = records.extract_fields(read_table(spark, tables, "entity_messages"))
@@ -63,3 +93,9 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
 def document_source(spark: SparkSession, tables: str) -> DataFrame:
     """User documents as flat user and address records, the shape that topic messages have."""
     return document_entities(read_table(spark, tables, "user_documents")).drop("modified_at")
+
+
+def _with_all_fields(spark: SparkSession, tables: str) -> DataFrame:
+    fields = ["name", "email", "address_id", "street", "city", "timestamp"]
+    routed = routing.entities(read_table(spark, tables, "entity_messages"), fields)
+    return routed.withColumnRenamed("timestamp", "payload_ts")

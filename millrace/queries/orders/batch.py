@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from millrace.insights.payloads import typed_readings
 from millrace.operators.addresses import ADDRESS_DETAILS, USER_DETAILS, with_profile
 from millrace.operators.orders import ORDER_RULES, status_totals
-from millrace.operators.records import MESSAGE_ORDER, ORDER_FIELDS, POSITION, extract_fields
+from millrace.operators.records import (
+    MESSAGE_ORDER,
+    ORDER_FIELDS,
+    POSITION,
+    extract_fields,
+    stamp_time,
+)
 from millrace.operators.rejects import REJECT_REASON, accepted
 from millrace.operators.routing import entities
 from millrace.operators.validation import Rule, validate, violations
@@ -17,6 +23,16 @@ from millrace.sources.tables import read_table
 from millrace.storage import work_folder
 
 
+def json_parser(spark: SparkSession, tables: str, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
+    """The listed fields of every order message, as text."""
+    return _orders(spark, tables, *fields)
+
+
+def timestamp_enricher(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order stamped with the time at which a live job would have processed it."""
+    return stamp_time(_orders(spark, tables, "order_id"), time=F.col("msg_ts")).drop("msg_ts")
+
+
 def cast_fields(
     spark: SparkSession, tables: str, fields: Sequence[str] = ("quantity", "price")
 ) -> DataFrame:

@@ -13,6 +13,7 @@ FROM (
            texts[list_position(names, 'name')] AS name,
            texts[list_position(names, 'street')] AS street,
            texts[list_position(names, 'city')] AS city,
+           texts[list_position(names, 'channel')] AS channel,
            texts[list_position(names, 'timestamp')] AS payload_ts
     FROM payloads
     WHERE origin = 'entity_messages'

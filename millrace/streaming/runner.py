@@ -1,6 +1,7 @@
 """Start streams that save their progress and hand each micro-batch to a function."""
 
 import json
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,8 +16,12 @@ from millrace.session import SHUFFLE_PARTITIONS, default_parallelism, scoped_set
 from millrace.sinks import Sink
 from millrace.storage import SharedPath
 
+# How often a stream that keeps running takes a batch and saves its progress, unless told otherwise.
+SAVE_INTERVAL = timedelta(seconds=5)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _POLL_SECONDS = 0.1
+_GRACE_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,11 @@ def stop_when(query: StreamingQuery, done: Callable[[StreamingQueryProgress], bo
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if (completed := query.lastProgress) and done(completed):
-                return
+                break
+        # Interrupting a batch is safe but noisy, so give the stream a moment to come to rest.
+        deadline = time.monotonic() + _GRACE_SECONDS
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS / 10)
     finally:
         query.stop()
 
