@@ -80,7 +80,7 @@ def decode_events(messages: DataFrame, columns: Sequence[str] = USER_COLUMNS) ->
     image = text_schema(["id", *columns])
     source = text_schema(SOURCE_FIELDS)
     envelope = text_schema(["op"]).add("before", image).add("after", image).add("source", source)
-    parsed = with_json_object(messages, F.col("msg_value"), envelope, "_event")
+    parsed = with_json_object(messages, "msg_value", envelope, "_event")
 
     event = F.col("_event")
     key = F.when(event["op"] == DELETE, event["before"]["id"]).otherwise(event["after"]["id"])

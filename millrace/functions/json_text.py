@@ -10,11 +10,17 @@ from millrace.functions.casts import BLANKS
 # What follows a quoted field name in lenient extraction; the group is the value.
 _LENIENT_VALUE = r'\s*:\s*"?([^,}"]+)'
 
-# A regular expression can follow brackets only to a fixed depth. Callers fall back on the parser
-# for deeper payloads, which yields the same values in the parser's own spelling.
-_SPELLING_DEPTH = 12
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# The values whose spelling the parser may change are objects, arrays, numbers with a fraction or an
+# exponent, and negative zero. These find them among parsed values, one per line, and in a payload.
+_MAYBE_RESPELLED = r'\n(?:[\[{]|(?:-?\d++\.[\dE-]++|0|"-?Infinity")\n)'
+_RESPELLABLE = r":\s*+([\[{]|(?:-?\d++[.eE][\d.eE+-]*+|-0)(?=[\s,}]))"
+
+# A regular expression can follow brackets only to a fixed depth. Deeper payloads yield the same
+# values in the parser's own spelling.
+_SPELLING_DEPTH = 12
+
 
 def _bracketed(depth: int) -> str:
     inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
@@ -25,27 +31,23 @@ _VALUE = rf'({_STRING}|[^"\[\]{{}},\s]++|{_bracketed(_SPELLING_DEPTH)})'
 _NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 _NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
 
-# The values whose spelling the parser may change are objects, arrays, numbers with a fraction or an
-# exponent, and negative zero. These find them among parsed values, one per line, and in a payload.
-_MAYBE_RESPELLED = r'\n(?:[\[{]|(?:-?\d++\.[\dE-]++|0|"-?Infinity")\n)'
-_RESPELLABLE = r":\s*+([\[{]|(?:-?\d++[.eE][\d.eE+-]*+|-0)(?=[\s,}]))"
-
 
 def is_braced(text: Column, padded: bool = False) -> Column:
-    """Whether the text starts with ``{`` and ends with ``}``, if ``padded`` ignoring white space."""
+    """Whether the text is wrapped in braces, with ``padded`` ignoring white space around them."""
     braced = text.startswith("{") & text.endswith("}")
     return braced | is_braced(F.btrim(text, F.lit(" \t\r\n"))) if padded else braced
 
 
 def lenient_match(payload: Column, name: str) -> Column:
     """What follows the first usable mention of ``name`` in a braced payload; empty if none does."""
-    return F.when(is_braced(payload), F.regexp_extract(payload, rf'"\Q{name}\E"{_LENIENT_VALUE}', 1))
+    pattern = rf'"\Q{name}\E"{_LENIENT_VALUE}'
+    return F.when(is_braced(payload), F.regexp_extract(payload, pattern, 1))
 
 
 def lenient_value(match: Column) -> Column:
     """A ``lenient_match`` without outer blanks; null if there was no match."""
-    needs_trimming = (match < "!") | (F.right(match, F.lit(1)) < "!")
-    return F.when(match != "", F.when(needs_trimming, F.btrim(match, F.lit(BLANKS))).otherwise(match))
+    is_padded = (match < "!") | (F.right(match, F.lit(1)) < "!")
+    return F.when(match != "", F.when(is_padded, F.btrim(match, F.lit(BLANKS))).otherwise(match))
 
 
 def as_written(payload: Column, names: Sequence[str], parsed: Column) -> Column:
@@ -53,9 +55,9 @@ def as_written(payload: Column, names: Sequence[str], parsed: Column) -> Column:
 
     The payload is taken apart only if two quick tests cannot rule out a difference.
     """
-    lines = F.concat_ws("\n", F.lit(""), parsed, F.lit(""))
-    candidates = F.regexp_extract_all(payload, F.lit(_RESPELLABLE))
-    reprinted = candidates.try_cast("array<double>").cast("array<string>")
+
+    def prints_differently(text: Column) -> Column:
+        return ~text.try_cast("double").cast("string").eqNullSafe(text)
 
     def restored(members: Column) -> Column:
         def spelling(name: Column, value: Column) -> Column:
@@ -64,8 +66,12 @@ def as_written(payload: Column, names: Sequence[str], parsed: Column) -> Column:
 
         return F.zip_with(F.lit(list(names)), parsed, spelling)
 
+    # Going through an array of one takes the payload apart once rather than once per field.
     exact = F.transform(F.array(written_members(payload)), restored)[0]
-    return F.when(lines.rlike(_MAYBE_RESPELLED) & (reprinted != candidates), exact).otherwise(parsed)
+    lines = F.concat_ws("\n", F.lit(""), parsed, F.lit(""))
+    candidates = F.regexp_extract_all(payload, F.lit(_RESPELLABLE))
+    in_doubt = lines.rlike(_MAYBE_RESPELLED) & F.exists(candidates, prints_differently)
+    return F.when(in_doubt, exact).otherwise(parsed)
 
 
 def written_members(payload: Column) -> Column:

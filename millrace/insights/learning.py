@@ -1,5 +1,6 @@
 """Settings and rules learned from traffic. Every model is a table of counts."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 from millrace.operators.joins import lookup_join
 from millrace.operators.parsing import with_json_members
-from millrace.operators.records import POSITION, extract_fields
+from millrace.operators.records import POSITION
 from millrace.operators.routing import ADDRESS, USER, is_address, is_user
 from millrace.operators.running import (
     highest,
@@ -18,7 +19,7 @@ from millrace.operators.running import (
     total,
     total_ahead,
 )
-from millrace.storage import materialize, work_folder
+from millrace.storage import Scratch
 
 # How many messages' worth of trust a coarser estimate gets when a finer one is fitted.
 _FIELD_SET_PRIOR = 2
@@ -68,36 +69,13 @@ def learn_router(messages: DataFrame, train_before: Column) -> DataFrame:
     Naive Bayes over single names scores any set of names, also one never seen. Where a set has been
     seen with a type, those sightings outweigh that score.
     """
-    examples = materialize(
-        _field_sets(messages, train_before), work_folder(messages.sparkSession, "field-sets")
-    )
-    taught = [F.col("in_training") & (F.col("known_type") == kind) for kind in (USER, ADDRESS)]
+    scratch = Scratch(messages.sparkSession, "router")
+    examples = scratch.store(_field_sets(messages, train_before))
+    lesson = F.when(F.col("in_training"), F.col("known_type"))
     sets = examples.groupBy("names").agg(
-        F.count_if(taught[0]).alias("users"), F.count_if(taught[1]).alias("addresses")
+        F.count_if(lesson == USER).alias("users"), F.count_if(lesson == ADDRESS).alias("addresses")
     )
-    user_total, address_total = examples.agg(*map(F.count_if, taught)).first()
-
-    mentions = sets.withColumn("name", F.explode_outer("names"))
-    in_users = (F.sum("users") + 1) / (user_total + 2)
-    in_addresses = (F.sum("addresses") + 1) / (address_total + 2)
-    evidence = (
-        mentions.where(F.col("name").isNotNull() & (F.col("users") + F.col("addresses") > 0))
-        .groupBy("name")
-        .agg(
-            F.log(in_users / in_addresses).alias("if_present"),
-            F.log((1 - in_users) / (1 - in_addresses)).alias("if_absent"),
-        )
-    )
-    (all_absent,) = evidence.agg(F.zeroifnull(F.sum("if_absent"))).first()
-    prior = F.log(F.lit((user_total + 1) / (address_total + 1)))
-    log_odds = prior + all_absent + F.zeroifnull(F.sum(F.col("if_present") - F.col("if_absent")))
-    lead = F.max("users") - F.max("addresses") + _FIELD_SET_PRIOR * F.tanh(log_odds / 2)
-    predictions = (
-        lookup_join(mentions, evidence, ["name"])
-        .groupBy("names")
-        .agg(F.when(lead > 0, USER).otherwise(ADDRESS).alias("predicted_type"))
-    )
-    return lookup_join(examples, predictions, ["names"]).drop("names")
+    return lookup_join(examples, _fit_router(scratch.store(sets)), ["names"]).drop("names")
 
 
 def learn_address_arrival(routed: DataFrame, timeout: timedelta, train_before: Column) -> DataFrame:
@@ -106,9 +84,7 @@ def learn_address_arrival(routed: DataFrame, timeout: timedelta, train_before: C
     The rate of the message's ``channel`` is refined by whether its key has recently sent a user or
     an address. Messages whose outcome was still open when training ended are not learned from.
     """
-    examples = materialize(
-        _arrival_examples(routed, timeout), work_folder(routed.sparkSession, "arrivals")
-    )
+    examples = Scratch(routed.sparkSession, "arrivals").store(_arrival_examples(routed, timeout))
     settled = examples.where(F.col("msg_ts") + timeout < train_before)
     contexts = settled.groupBy("sender", "context").agg(
         F.count("*").alias("seen"), F.count_if("address_followed").alias("followed")
@@ -131,19 +107,48 @@ def learn_address_arrival(routed: DataFrame, timeout: timedelta, train_before: C
 def _field_sets(messages: DataFrame, train_before: Column) -> DataFrame:
     """Per message with any field: the sorted names other than the type, and the type if known."""
     present = F.filter("members", lambda member: member["json_type"] != "null")["field_name"]
-    known_type = F.when(F.col("entity_type").isin(USER, ADDRESS), F.col("entity_type"))
+    stated = F.filter("members", lambda member: member["field_name"] == "entity_type")["string"]
+    known_type = F.when(F.col("stated").isin(USER, ADDRESS), F.col("stated"))
     return (
-        with_json_members(extract_fields(messages, ["entity_type"]), "msg_value")
-        .where(F.size(present) > 0)
+        with_json_members(messages, "msg_value")
+        .withColumns({"present": present, "stated": F.get(stated, 0)})
+        .where(F.size("present") > 0)
         .select(
             *POSITION,
             known_type.alias("known_type"),
             (known_type.isNotNull() & (F.col("msg_ts") < train_before)).alias("in_training"),
-            F.sort_array(F.array_remove(present, "entity_type")).alias("names"),
+            F.sort_array(F.array_remove("present", "entity_type")).alias("names"),
         )
     )
 
 
+def _fit_router(sets: DataFrame) -> DataFrame:
+    """The ``predicted_type`` of each set of ``names``, given its ``users`` and ``addresses``."""
+    users, addresses = F.zeroifnull(F.sum("users")), F.zeroifnull(F.sum("addresses"))
+    user_total, address_total = sets.agg(users, addresses).first()
+    in_users, in_addresses = (users + 1) / (user_total + 2), (addresses + 1) / (address_total + 2)
+
+    mentions = sets.withColumn("name", F.explode_outer("names"))
+    evidence = (
+        mentions.where(F.col("name").isNotNull() & (F.col("users") + F.col("addresses") > 0))
+        .groupBy("name")
+        .agg(
+            F.log(in_users / in_addresses).alias("if_present"),
+            F.log((1 - in_users) / (1 - in_addresses)).alias("if_absent"),
+        )
+    )
+    (all_absent,) = evidence.agg(F.zeroifnull(F.sum("if_absent"))).first()
+    without_names = math.log((user_total + 1) / (address_total + 1)) + all_absent
+    log_odds = without_names + F.zeroifnull(F.sum(F.col("if_present") - F.col("if_absent")))
+    # The tanh of half the log odds is the probability of a user less that of an address.
+    lead = F.max("users") - F.max("addresses") + _FIELD_SET_PRIOR * F.tanh(log_odds / 2)
+    return (
+        lookup_join(mentions, evidence, ["name"])
+        .groupBy("names")
+        .agg(F.when(lead > 0, USER).otherwise(ADDRESS).alias("predicted_type"))
+    )
+
+
 def _arrival_examples(routed: DataFrame, timeout: timedelta) -> DataFrame:
     """Per user message: who sent it, what came shortly before, and whether an address followed."""
     time = F.col("msg_ts")

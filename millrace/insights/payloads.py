@@ -16,23 +16,21 @@ from millrace.operators.reuse import compute_once, quoted, shuffle_once
 def schema_profile(messages: DataFrame) -> DataFrame:
     """Per topic, top-level field and JSON type: how often it was sent, when, and in what share."""
     objects = with_json_members(messages, "msg_value").where(F.col("members").isNotNull())
-    members = objects.select("topic", "msg_ts", F.posexplode_outer("members").alias("place", "member"))
-    fields = members.groupBy("topic", "member").agg(
+    spread = F.posexplode_outer("members").alias("place", "member")
+    members = objects.select("topic", "msg_ts", spread)
+    fields = members.groupBy("topic", "member.field_name", "member.json_type").agg(
         F.count("*").alias("message_count"),
         F.min("msg_ts").alias("first_seen"),
         F.max("msg_ts").alias("last_seen"),
         # Every object has one first member, or one row without any, so these add up to the objects.
         F.count_if(F.zeroifnull("place") == 0).alias("first_count"),
     )
-    fields = shuffle_once(fields.withColumn("lane", F.xxhash64("topic", "member")), ["lane"])
+    fields = shuffle_once(fields.withColumn("lane", F.xxhash64("topic", "field_name")), ["lane"])
     topics = fields.groupBy("topic").agg(F.sum("first_count").alias("object_count"))
-    return lookup_join(fields.where(F.col("member").isNotNull()), topics, ["topic"]).select(
-        "topic",
-        "member.*",
-        "message_count",
-        "first_seen",
-        "last_seen",
-        (F.col("message_count") / F.col("object_count")).alias("topic_share"),
+    return (
+        lookup_join(fields.where(F.col("field_name").isNotNull()), topics, ["topic"])
+        .withColumn("topic_share", F.col("message_count") / F.col("object_count"))
+        .drop("lane", "first_count", "object_count")
     )
 
 

@@ -3,39 +3,23 @@
 Every pass is stored in the shared folder, so losing an executor repeats at most part of one pass.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
-from millrace.storage import OwnFolders, SharedPath, materialize, work_folder
-
-
-class _Passes:
-    """Stores the result of each pass in place of the one before."""
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._root = SharedPath(spark, work_folder(spark, purpose))
-        self._folders = OwnFolders(self._root)
-        self._current = ""
-
-    def store(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-        """The stored rows, and the value of the aggregate ``measure`` over them."""
-        name, observation = self._folders.new("pass"), Observation()
-        stored = materialize(rows.observe(observation, measure.alias("value")), str(self._root / name))
-        self._folders.discard(self._current)
-        self._current = name
-        return stored, observation.get["value"]
+from millrace.storage import Scratch, materialize, work_folder
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Give every node the ``origin`` of the first node in its chain, and its ``depth`` from 1.
 
-    ``links`` has one row per ``node`` with its ``parent``, null at the start of a chain, and its own
-    ``origin``; other columns are kept. Each pass doubles the distance that a node looks back.
+    ``links`` has one row per ``node`` with its ``parent``, null at the start of a chain, and its
+    own ``origin``; other columns are kept. Each pass doubles the distance that a node looks back.
     """
-    passes, unfinished = _Passes(links.sparkSession, "chains"), F.count("parent")
-    state, remaining = passes.store(links.withColumn("depth", F.lit(1).cast("long")), unfinished)
-    while remaining:
+    scratch = Scratch(links.sparkSession, "chains")
+    start = links.withColumn("depth", F.lit(1).cast("long"))
+    state, unfinished = scratch.store_counting(start, "parent")
+    while unfinished:
         ancestors = state.select(
             F.col("node").alias("parent"), F.struct("parent", "origin", "depth").alias("_ancestor")
         )
@@ -45,10 +29,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.col("_ancestor.depth"),
         }
         advanced = state.join(ancestors, "parent").withColumns(jump).drop("_ancestor")
-        finished, before = state.where(F.col("parent").isNull()), remaining
-        state, remaining = passes.store(finished.unionByName(advanced), unfinished)
-        if remaining == before:
+        finished = state.where(F.col("parent").isNull())
+        following, remaining = scratch.store_counting(finished.unionByName(advanced), "parent")
+        if remaining == unfinished:
             raise ValueError("The links contain a cycle")
+        scratch.discard(state)
+        state, unfinished = following, remaining
     return state.drop("parent")
 
 
@@ -60,25 +46,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share, whatever its shape (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Neighbours are only ever aggregated, never listed.
     """
-    folder = work_folder(edges.sparkSession, "components")
-    graph = materialize(_both_ways(edges), f"{folder}/graph-0")
-    moves = []
-    while not moves or not graph.isEmpty():
-        number = len(moves) + 1
-        ends = [F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("to")) for end in "ab"]
-        move = graph.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ends))["to"].alias("to"))
-        moves.append(materialize(move, f"{folder}/moves-{number}"))
-        moved = _moved(_moved(graph.where(F.col("a") < F.col("b")), "a", moves[-1]), "b", moves[-1])
-        graph = materialize(_both_ways(moved), f"{folder}/graph-{number}")
-
-    destinations = moves.pop()
-    for earlier in reversed(moves):
-        destinations = _moved(earlier, "to", destinations)
-    destinations = materialize(destinations, f"{folder}/destinations")
-    names = destinations.groupBy("to").agg(
+    spark = edges.sparkSession
+    with Scratch(spark, "contraction") as scratch:
+        graph, size = scratch.store_counting(_both_ways(edges), "a")
+        passes = []
+        while size or not passes:
+            seed = F.lit(len(passes))
+            ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("to")) for end in "ab"]
+            lowest = F.min(F.least(*ends))["to"].alias("to")
+            moves = scratch.store(graph.groupBy(F.col("a").alias("node")).agg(lowest))
+            moved = _moved(_moved(graph.where(F.col("a") < F.col("b")), "a", moves), "b", moves)
+            graph, size = scratch.store_counting(_both_ways(moved), "a")
+            passes.append(moves)
+
+        destinations = passes.pop()
+        for earlier in reversed(passes):
+            destinations = _moved(earlier, "to", destinations)
+        destinations = materialize(destinations, work_folder(spark, "components"))
+
+    components = destinations.groupBy("to").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(destinations, names, ["to"], "inner").drop("to")
+    return lookup_join(destinations, components, ["to"], "inner").drop("to")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

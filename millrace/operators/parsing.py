@@ -16,7 +16,8 @@ _STRICT_JSON = {
 }
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
-_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+_STRING_TAG = "s"
+_TYPE_BY_INITIAL = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -26,20 +27,20 @@ def text_schema(names: Sequence[str]) -> T.StructType:
 
 def with_json_object(
     rows: DataFrame,
-    payload: Column,
+    payload: str,
     schema: T.DataType,
     name: str,
     convert: Callable[[Column], Column] = lambda parsed: parsed,
 ) -> DataFrame:
-    """Add ``convert`` of the payload, parsed by ``schema``; null unless it is one valid object.
+    """Add ``convert`` of column ``payload``, parsed; null unless that is exactly one valid object.
 
-    A member that does not fit its declared type is null and leaves the others intact.
+    A member that does not fit its type in ``schema`` is null and leaves the others intact.
     """
     # from_json stops after the first value and ignores what follows. The payload is therefore
     # parsed inside a wrapper, whose end is only reached if nothing is left over. A failed parse is
     # slow, so text that cannot be an object is not tried.
     wrapped = F.when(
-        json_text.is_braced(payload, padded=True),
+        json_text.is_braced(F.col(payload), padded=True),
         F.concat(F.lit('{"body":['), payload, F.lit('],"end":true}')),
     )
 
@@ -64,12 +65,11 @@ def with_json_fields(
     name the last counts. Anything but a valid object has no fields; ``valid_flag`` names a further
     column that tells the two apart.
     """
-    text = F.col(payload)
 
     def exact_texts(parsed: Column) -> Column:
-        return json_text.as_written(text, fields, F.array(*(parsed[name] for name in fields)))
+        return json_text.as_written(F.col(payload), fields, F.array(*map(parsed.getField, fields)))
 
-    rows = with_json_object(rows, text, text_schema(fields), "_texts", exact_texts)
+    rows = with_json_object(rows, payload, text_schema(fields), "_texts", exact_texts)
     columns = {name: F.col("_texts")[place] for place, name in enumerate(fields)}
     if valid_flag:
         columns[valid_flag] = F.col("_texts").isNotNull()
@@ -96,13 +96,13 @@ def with_json_elements(rows: DataFrame, payload: str, field: str) -> DataFrame:
 
 
 def with_json_members(rows: DataFrame, payload: str, name: str = "members") -> DataFrame:
-    """Add an array of ``field_name`` and ``json_type``, one entry per distinct top-level name.
+    """Add an array with one entry per distinct top-level name; null unless the payload is valid.
 
-    The array is null unless the payload is a valid object.
+    An entry has ``field_name``, ``json_type``, and in ``string`` the value if that is one.
     """
     # Once strings are tagged, the first character of any value read as text gives its type.
-    tagged = rows.withColumn("_tagged", json_text.tag_strings(F.col(payload), "s"))
-    return with_json_object(tagged, F.col("_tagged"), _ANY_OBJECT, name, _members).drop("_tagged")
+    tagged = rows.withColumn("_tagged", json_text.tag_strings(F.col(payload), _STRING_TAG))
+    return with_json_object(tagged, "_tagged", _ANY_OBJECT, name, _members).drop("_tagged")
 
 
 def _members(tagged: Column) -> Column:
@@ -116,8 +116,12 @@ def _members(tagged: Column) -> Column:
 
 
 def _describe(entry: Column) -> Column:
-    json_type = F.when(entry["value"].isNull(), "null")
+    value = entry["value"]
+    json_type = F.when(value.isNull(), "null")
     for initial, type_name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(entry["value"].startswith(initial), type_name)
-    field_name = F.substr(entry["key"], F.lit(2))
-    return F.struct(field_name.alias("field_name"), json_type.otherwise("number").alias("json_type"))
+        json_type = json_type.when(value.startswith(initial), type_name)
+    return F.struct(
+        F.substr(entry["key"], F.lit(2)).alias("field_name"),
+        json_type.otherwise("number").alias("json_type"),
+        F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2))).alias("string"),
+    )

@@ -9,8 +9,8 @@ from millrace.operators.enrichment import Timing, enrich, enriched_records
 from millrace.operators.records import ENTITY_FIELDS, MESSAGE_ORDER, POSITION
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
 from millrace.operators.routing import ROUTE, route_messages
-from millrace.sinks.fan_out import cached
 from millrace.sinks.folders import replace_partitions
+from millrace.storage import Scratch
 
 # The timing that the streaming job is configured with.
 JOB_TIMING = Timing(quiet=timedelta(minutes=1))
@@ -23,14 +23,18 @@ def backfill(
 
     A rerun replaces the days that it writes and leaves other days as they are.
     """
-    with cached(route_messages(messages, ENTITY_FIELDS)) as marked:
-        unusable = rejected(marked).select(*messages.columns, REJECT_REASON)
-        replace_partitions(unusable.withColumn("msg_day", F.to_date("msg_ts")), rejects, ["msg_day"])
+    # The messages are read and parsed once. Only rejects need their payload after that.
+    payload = F.when(F.col(REJECT_REASON).isNotNull(), F.col("msg_value"))
+    parsed = route_messages(messages, ENTITY_FIELDS).withColumn("msg_value", payload)
+    with Scratch(messages.sparkSession, "parsed") as scratch:
+        marked, day = scratch.store(parsed), F.to_date("msg_ts")
+        unusable = rejected(marked).select(*messages.columns, REJECT_REASON, day.alias("msg_day"))
+        replace_partitions(unusable, rejects, ["msg_day"])
 
         routed = accepted(marked).select(*MESSAGE_ORDER, ROUTE, *ENTITY_FIELDS)
         published = (
             enriched_records(enrich(routed, timing))
-            .withColumn("published_day", F.to_date("msg_ts"))
+            .withColumn("published_day", day)
             .withColumnRenamed("msg_ts", "published_at")
             .drop(*POSITION)
         )

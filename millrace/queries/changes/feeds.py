@@ -25,11 +25,11 @@ from millrace.operators.rejects import REJECT_REASON, accepted, rejected
 from millrace.queries.changes._users import SNAPSHOT_POSITION, USERS, later_changes, snapshot
 from millrace.queries.workspace import Workspace
 from millrace.sinks.catalog import ensure_database, ensure_table
-from millrace.sinks.fan_out import cached, split_rejects
+from millrace.sinks.fan_out import split_rejects
 from millrace.sinks.folders import folder_sink, topic_folder_sink
 from millrace.sources.replay import Replay
 from millrace.sources.tables import USERS_SCHEMA, read_table, stream_table, table_path
-from millrace.storage import materialize
+from millrace.storage import Scratch, materialize
 from millrace.streaming.runner import run_stream
 
 
@@ -84,7 +84,8 @@ def cdc_publish(spark: SparkSession, tables: str) -> DataFrame:
     work = Workspace(spark, "keyed-changes")
     messages = read_table(spark, tables, "change_messages")
     decoded = require_position(decode_events(messages))
-    with cached(decoded.select(*messages.columns, "id", *LOG_ORDER, REJECT_REASON)) as marked:
+    with Scratch(spark, "decoded") as scratch:
+        marked = scratch.store(decoded.select(*messages.columns, "id", *LOG_ORDER, REJECT_REASON))
         rejected(marked).write.parquet(work / "rejects")
         return materialize(sequence_by_key(accepted(marked)), work / "user-changes")
 

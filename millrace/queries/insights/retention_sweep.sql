@@ -1,16 +1,21 @@
+WITH distances AS (
+    SELECT min(epoch_us(a.msg_ts) - epoch_us(u.msg_ts)) FILTER (u.msg_ts <= a.msg_ts) AS behind,
+           min(epoch_us(u.msg_ts) - epoch_us(a.msg_ts)) FILTER (u.msg_ts > a.msg_ts) AS ahead
+    FROM address_messages a
+    LEFT JOIN user_messages u ON u.user_id = a.user_id
+    GROUP BY a.seq
+)
 SELECT retention_minutes,
-       count(*) FILTER (at_once) AS attached_at_once,
-       count(*) FILTER (later AND NOT at_once) AS attached_later,
-       count(*) FILTER (NOT later AND NOT at_once) AS lost_count,
-       (attached_at_once + attached_later) / count(*) AS attached_share
+       attached_at_once,
+       attached - attached_at_once AS attached_later,
+       total - attached AS lost_count,
+       attached / nullif(total, 0) AS attached_share
 FROM (
-    SELECT retention_minutes,
-           count(*) FILTER (u.msg_ts <= a.msg_ts
-                            AND u.msg_ts > a.msg_ts - to_minutes(retention_minutes)) > 0 AS at_once,
-           count(*) FILTER (u.msg_ts > a.msg_ts
-                            AND u.msg_ts < a.msg_ts + to_minutes(retention_minutes)) > 0 AS later
-    FROM (SELECT *, unnest([5, 15, 60, 240, 1440]) AS retention_minutes FROM address_messages) a
-    LEFT JOIN user_messages u ON u.user_id = a.user_id
-    GROUP BY retention_minutes, a.seq
+    SELECT *, (SELECT count(*) FROM distances) AS total,
+           (SELECT count(*) FROM distances WHERE behind < micros) AS attached_at_once,
+           (SELECT count(*) FROM distances WHERE least(behind, ahead) < micros) AS attached
+    FROM (
+        SELECT retention_minutes, retention_minutes * 60000000::BIGINT AS micros
+        FROM (VALUES (5), (15), (60), (240), (1440)) settings(retention_minutes)
+    )
 )
-GROUP BY retention_minutes

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from millrace.operators.rejects import accepted, rejected
+from millrace.session import scoped_settings
 from millrace.sinks import Sink
 
 
@@ -15,8 +16,11 @@ def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
     if not worthwhile:
         yield rows
         return
+    # Compressing the rows would take longer than the few reads that they get.
+    with scoped_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -128,3 +129,38 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate results in a fresh shared folder; leaving a ``with`` block removes them all."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        root = SharedPath(spark, shared_root(spark))
+        self._outer = OwnFolders(root)
+        self._name = self._outer.new(purpose)
+        self._folder = root / self._name
+        self._inner = OwnFolders(self._folder)
+        self._stored: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._outer.discard(self._name)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return them as read from files."""
+        name = self._inner.new("rows")
+        stored = materialize(rows, str(self._folder / name))
+        self._stored[stored] = name
+        return stored
+
+    def store_counting(self, rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+        """Like ``store``, also counting on the way the rows in which ``column`` is not null."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.count(column).alias("count")))
+        return stored, observation.get["count"]
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove a result of ``store`` that is no longer needed."""
+        self._inner.discard(self._stored.pop(stored))

@@ -22,6 +22,8 @@ ODD_PAYLOADS = [
     *('{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', '{"a":1}]}', '{"a":1,}'),
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":yes}', '{"a":"x'),
     *('{"a":"x\\q, "b":1}', '{"a":"x\ny"}', '{"z":"\\q","a":1}', '{"z":[1,],"a":1}', '{"a":1}\f'),
+    *('{"a":1,', '{"a":1,}}', '{"a":"null","b":null}', '{"a":1\n}', '{"a":1}\n', '{"a":"\t"}', "\t\t"),
+    '{"note":"' + "plain " * 50_000 + '","a":2.50}',
     '{"note":"' + 'long \\" text ' * 20_000 + '","a":2.50}',
 ]
 
@@ -89,7 +91,7 @@ def test_members_have_the_type_of_their_last_mention(spark):
             assert row.members is None, row.msg_value
         else:
             expected = [(name, types.get(text[0], "number")) for name, text in written.items()]
-            assert sorted(row.members) == sorted(expected), row.msg_value
+            assert sorted(member[:2] for member in row.members) == sorted(expected), row.msg_value
 
 
 def test_only_a_real_array_has_elements(spark):
