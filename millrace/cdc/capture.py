@@ -1,5 +1,7 @@
 """Publish a table: first every row that it has, then every change."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +37,13 @@ def capture(
     table: CapturedTable,
     sink: Sink,
     settings: StreamSettings,
+    remember: timedelta | None = None,
 ) -> StreamingQuery:
     """Give ``sink`` the snapshot and then each later change in the stream ``log``, as messages.
 
     A restart skips a snapshot that went out completely and carries on in the log. A change is
-    published once, however often and however late the log repeats it.
+    published once, however often and however late the log repeats it. That takes a few bytes of
+    state per change; if the log is never later than ``remember``, older state can go.
     """
     published = settings.folder(snapshot.sparkSession, "snapshot-published")
     if not published.exists():
@@ -49,7 +53,7 @@ def capture(
         published.write_text(f"{taken_at.file}:{taken_at.pos}")
 
     later = table.changes(log, after=LogPosition.parse(published.read_text()))
-    events = log_events(first_copies(later, LOG_ORDER, "changed_at"), table.columns)
+    events = log_events(first_copies(later, LOG_ORDER, "changed_at", remember), table.columns)
     return run_stream(encode_events(events), sink, settings)
 
 

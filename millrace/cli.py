@@ -67,7 +67,8 @@ def _capture(options: argparse.Namespace) -> None:
     else:
         sink = topic_folder_sink(options.folder)
     log = stream_files(spark, options.log, CHANGE_LOG_SCHEMA)
-    capture(snapshot, options.snapshot_at, log, table, sink, _stream_settings(options))
+    remember = None if options.remember_days is None else timedelta(days=options.remember_days)
+    capture(snapshot, options.snapshot_at, log, table, sink, _stream_settings(options), remember)
     _await_streams(spark)
 
 
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--table", default=CapturedTable.table)
     add("--snapshot-at", type=LogPosition.parse, required=True, help="FILE:POS of those rows")
     add("--log", required=True, help="Parquet files with the change log")
+    add("--remember-days", type=float, help="the most that the log can be late; bounds the state")
 
     add = _with_topic_options(command(_replicate)).add_argument
     add("--copy", required=True, help="the folder of the stored table")

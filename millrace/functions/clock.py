@@ -18,6 +18,16 @@ _ISO_TIME = (
 _EPOCH_MILLIS = r"\A\d{13}\z"
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // MICROSECOND
+
+
+def duration(length: timedelta) -> str:
+    """A length of time as the text that watermarks and windows take."""
+    return f"{micros(length)} microseconds"
+
+
 def instant(text: str) -> Column:
     """A literal time, such as ``"2025-03-16"`` or ``"2025-03-16 08:30:00"``."""
     return F.lit(text).cast("timestamp_ntz")
@@ -33,9 +43,9 @@ def epoch_millis(time: Column) -> Column:
     return period(time, timedelta(milliseconds=1))
 
 
-def from_epoch_micros(micros: Column) -> Column:
+def from_epoch_micros(count: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return instant("1970-01-01") + F.lit(MICROSECOND) * micros
+    return instant("1970-01-01") + F.lit(MICROSECOND) * count
 
 
 def period(time: Column, length: timedelta) -> Column:
@@ -43,17 +53,17 @@ def period(time: Column, length: timedelta) -> Column:
     return period_of_micros(epoch_micros(time), length)
 
 
-def period_of_micros(micros: Column, length: timedelta) -> Column:
+def period_of_micros(count: Column, length: timedelta) -> Column:
     """Like ``period``, for a time given as ``epoch_micros``."""
     # Integer division rounds towards zero, so count from far enough back to stay positive.
-    step = length // MICROSECOND
+    step = micros(length)
     head_start = timedelta(days=2000 * 366) // length + 1
-    return F.call_function("div", micros + head_start * step, F.lit(step)) - head_start
+    return F.call_function("div", count + head_start * step, F.lit(step)) - head_start
 
 
 def period_start(number: Column, length: timedelta) -> Column:
     """The first instant of a period numbered by ``period``."""
-    return from_epoch_micros(number * (length // MICROSECOND))
+    return from_epoch_micros(number * micros(length))
 
 
 def with_zone(time: Column) -> Column:

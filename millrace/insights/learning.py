@@ -52,10 +52,12 @@ def learn_quiet_period(records: DataFrame, key: str = "user_id") -> DataFrame:
         short_sum=total(log_sum),
         long=total_ahead(count, inclusive=False),
         long_sum=total_ahead(log_sum, inclusive=False),
+        next_seconds=lowest_ahead(F.col("seconds"), inclusive=False),
     ).where(F.col("long") > 0)
     distance = F.col("long_sum") / F.col("long") - F.col("short_sum") / F.col("short")
     separation = distance * distance * F.col("short") * F.col("long")
-    best = F.max(F.struct(separation, "seconds", "short", "long"))
+    halfway = ((F.col("seconds") + F.col("next_seconds")) / 2).alias("seconds")
+    best = F.max(F.struct(separation, halfway, "short", "long"))
     return splits.groupBy("topic").agg(
         (best["short"] + best["long"]).alias("pause_count"),
         best["seconds"].alias("threshold_seconds"),

@@ -111,7 +111,7 @@ def address_waits(routed: DataFrame, patience: timedelta, by: str = "channel") -
         next_address=lowest_ahead(F.when(F.col("is_address"), at)),
     )
     micros = F.col("next_address") - at
-    wait = F.when(micros < patience // clock.MICROSECOND, micros / 1_000_000)
+    wait = F.when(micros < clock.micros(patience), micros / 1_000_000)
     return (
         looked_ahead.where(~F.col("is_address"))
         .groupBy(F.coalesce(by, F.lit("unknown")).alias(by))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
+from millrace.functions.clock import micros
 from millrace.operators.records import MESSAGE_ORDER, POSITION, field_names
 from millrace.operators.reuse import quoted, shuffle_once
 from millrace.operators.routing import ADDRESS, ROUTE, is_address, is_user
@@ -116,10 +117,10 @@ def enrich(
     emissions = (
         _with_address_ages(state, slab, timing)
         .where(F.col(ROUTE) != _EXPIRY)
-        .where(at - F.col("_user._at") < _micros(timing.retention))
+        .where(at - F.col("_user._at") < micros(timing.retention))
         .where(~(is_timer & at.eqNullSafe(F.col("_previous_timer"))))
     )
-    comes_out_at = at + _micros(timing.hold)
+    comes_out_at = at + micros(timing.hold)
     if timing.quiet is not None:
         following = upcoming(at, inclusive=False)
         emissions = running(emissions, slab, _TIMELINE_ORDER, block, _next=following)
@@ -199,10 +200,6 @@ def missing_address_alerts(
     )
 
 
-def _micros(length: timedelta) -> int:
-    return length // clock.MICROSECOND
-
-
 def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
     """Each record and the timer or expiry that it sets, once in every slab that needs it."""
     record = F.struct(*(quoted(name) for name in field_names(routed) if name != ROUTE))
@@ -211,7 +208,7 @@ def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
     def event(kind: Column, after: timedelta, phase: Column | int, content: Column) -> Column:
         return F.struct(
             kind.alias(ROUTE),
-            (F.col("_at") + _micros(after)).alias("_at"),
+            (F.col("_at") + micros(after)).alias("_at"),
             F.lit(phase).alias("_phase"),
             content.alias("_record"),
         )
@@ -223,10 +220,10 @@ def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
     if timing.timeout is not None:
         events.append(event(F.when(is_user(), TIMER), timing.timeout, _LOOKS, F.lit(None)))
 
-    lasts = F.when(F.col("_phase") == _ARRIVES, _micros(timing.retention)).otherwise(0)
+    lasts = F.when(F.col("_phase") == _ARRIVES, micros(timing.retention)).otherwise(0)
     slabs = F.sequence(
         clock.period_of_micros(F.col("_at"), timing.slab),
-        clock.period_of_micros(F.col("_at") + lasts + _micros(timing.hold), timing.slab),
+        clock.period_of_micros(F.col("_at") + lasts + micros(timing.hold), timing.slab),
     )
     return (
         routed.withColumn("_at", clock.epoch_micros(F.col("msg_ts")))
@@ -258,8 +255,8 @@ def _with_address_ages(state: DataFrame, slab: list[str], timing: Timing) -> Dat
     Both frames only ever grow. Spark would aggregate a sliding frame anew for every row.
     """
     by_slab, start = Window.partitionBy(*slab), Window.unboundedPreceding
-    old = by_slab.orderBy("_at").rangeBetween(start, -_micros(timing.timeout or timedelta(0)))
-    unexpired = by_slab.orderBy(F.desc("_at")).rangeBetween(start, _micros(timing.retention) - 1)
+    old = by_slab.orderBy("_at").rangeBetween(start, -micros(timing.timeout or timedelta(0)))
+    unexpired = by_slab.orderBy(F.desc("_at")).rangeBetween(start, micros(timing.retention) - 1)
     state = state.withColumn("_settled", F.count_if(is_address()).over(old))
     return state.withColumn("_first_address", F.min(_ranked_address()).over(unexpired)["_record"])
 

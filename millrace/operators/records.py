@@ -31,6 +31,9 @@ ENTITY_FIELDS = (
 )
 ORDER_FIELDS = ("order_id", "customer_id", "product_id", "quantity", "price", "status")
 
+# The layout of a printed record.
+_LINE_FORMAT = "DataRecord{fields={%s}, sourceType='%s', timestamp=%s}"
+
 # Spark writes times to JSON in milliseconds unless it is told otherwise.
 JSON_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -79,6 +82,18 @@ def to_records(
     )
 
 
+def fill_envelope(records: DataFrame) -> DataFrame:
+    """Give records that do not come from a topic a time and a position, in the order read."""
+    defaults = {
+        "topic": F.lit(""),
+        "msg_partition": F.spark_partition_id(),
+        "msg_offset": F.monotonically_increasing_id(),
+        "msg_ts": clock.now(),
+    }
+    missing = {name: value for name, value in defaults.items() if name not in records.columns}
+    return records.withColumns(missing)
+
+
 def field_names(records: DataFrame) -> list[str]:
     """The columns that hold a record's own data."""
     reserved = {*ENVELOPE, *METADATA, "source_type"}
@@ -104,12 +119,8 @@ def record_line(records: DataFrame) -> Column:
     pairs = [F.concat(F.lit(f"{n}="), quoted(n).cast("string")) for n in field_names(records)]
     source_type = F.col("source_type") if "source_type" in records.columns else F.lit(None)
     time = F.col("msg_ts") if "msg_ts" in records.columns else clock.now()
-    return F.format_string(
-        "DataRecord{fields={%s}, sourceType='%s', timestamp=%s}",
-        F.concat_ws(", ", *pairs),
-        source_type,
-        clock.epoch_millis(time),
-    )
+    fields = F.concat_ws(", ", *pairs)
+    return F.format_string(_LINE_FORMAT, fields, source_type, clock.epoch_millis(time))
 
 
 def stamp_time(

@@ -1,32 +1,27 @@
 """Run a configured job."""
 
 import hashlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions import clock
-from millrace.operators.rejects import REJECT_REASON, accepted, rejected
+from millrace.plans.chain import Chain, build_steps
 from millrace.plans.config import ConfigError, JobConfig, Stage, options_for, report
-from millrace.plans.processors import PROCESSORS, TimedProcessor
+from millrace.plans.processors import PROCESSORS
 from millrace.plans.sinks import SINKS
 from millrace.plans.sources import SOURCES
 from millrace.session import scoped_settings
-from millrace.sinks.fan_out import cached, fan_out
+from millrace.sinks import Sink
+from millrace.sinks.fan_out import fan_out
 from millrace.storage import shared_root, work_folder
 from millrace.streaming.carry_over import CarryOver
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.runner import SAVE_INTERVAL, StreamSettings, run_stream
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class Mode(Enum):
     """How far a job with a streaming source runs."""
@@ -59,17 +54,16 @@ class Job:
     """One source, then the processors in their order, then every sink."""
 
     def __init__(self, spark: SparkSession, config: JobConfig, plugins: Plugins | None = None):
-        plugins = plugins or Plugins()
-        self._spark, self._config = spark, config
-        if config.source.type not in plugins.sources:
+        self._spark, self._config, self._plugins = spark, config, plugins or Plugins()
+        if config.source.type not in self._plugins.sources:
             raise ConfigError(f"Unknown source type {config.source.type!r}")
-        (self._source,) = self._resolve("source", plugins.sources, [config.source])
-        self._processors = _fused(self._resolve("processor", plugins.processors, config.processors))
-
-        sinks = self._resolve("sink", plugins.sinks, config.sinks)
-        reject_sinks = self._resolve("sink", plugins.sinks, [config.rejects] if config.rejects else [])
-        self._sink = fan_out([make(spark) for make in sinks])
-        self._reject_sinks = [make(spark) for make in reject_sinks]
+        (self._source,) = self._resolve("source", self._plugins.sources, [config.source])
+        processors = self._resolve("processor", self._plugins.processors, config.processors)
+        self._chain = Chain(
+            build_steps(processors, crowded=config.clock == "wall"),
+            self._sink(config.sinks),
+            self._sink([config.rejects]) if config.rejects else None,
+        )
 
     def run(self, mode: Mode = Mode.FINAL) -> StreamingQuery | None:
         """Run the job and return its stream; a source that is no stream is processed once.
@@ -77,29 +71,23 @@ class Job:
         In continuous mode this returns as soon as the stream has started.
         """
         records, settings = self._source(self._spark), self._settings(mode)
-        intake, rest = self._steps()
-        process = partial(self._process, intake + rest)
         if not records.isStreaming:
             with scoped_settings(self._spark, settings.partitioning(self._spark)):
-                process(records, self._run_label())
+                self._chain.deliver(records, self._run_label())
             return None
-        if not rest:
-            return run_stream(records, process, settings)
-
-        timed = [each for each in self._processors if isinstance(each, TimedProcessor)]
-        carry_over = CarryOver(
-            self._spark,
-            partial(self._process, rest),
-            settings,
-            WallClock() if self._config.clock == "wall" else RecordClock(self._config.lateness),
-            memory=sum((each.memory for each in timed), timedelta(0)),
-            delay=sum((each.delay for each in timed), timedelta(0)),
-        )
-        return carry_over.run(records, mode is Mode.FINAL, partial(self._through, intake))
+        if self._chain.reach is None:
+            return run_stream(records, self._chain.deliver, settings)
+
+        on_arrival, when_due = self._chain.split()
+        is_live = self._config.clock == "wall"
+        timekeeper = WallClock() if is_live else RecordClock(self._config.lateness)
+        carry_over = CarryOver(self._spark, when_due.deliver, when_due.reach, timekeeper, settings)
+        return carry_over.run(records, final=mode is Mode.FINAL, intake=on_arrival.applied)
 
     def _resolve(
         self, kind: str, known: Mapping[str, Callable], stages: Sequence[Stage]
     ) -> list[partial]:
+        """The plugins of the stages, each bound to its options."""
         resolved, strict = [], self._config.strict
         for stage in stages:
             if plugin := known.get(stage.type):
@@ -108,78 +96,22 @@ class Job:
                 report(f"Skipping unknown {kind} type {stage.type!r}", strict)
         return resolved
 
+    def _sink(self, stages: Sequence[Stage]) -> Sink:
+        plugins = self._resolve("sink", self._plugins.sinks, stages)
+        return fan_out([plugin(self._spark) for plugin in plugins])
+
     def _settings(self, mode: Mode) -> StreamSettings:
         config = self._config
         if config.checkpoint_interval is None:
-            checkpoint = work_folder(self._spark, "job")
+            interval, checkpoint = SAVE_INTERVAL, work_folder(self._spark, "job")
         else:
+            interval = config.checkpoint_interval
             checkpoint = config.checkpoint_location or f"{shared_root(self._spark)}/{config.name}"
-        interval = config.checkpoint_interval or SAVE_INTERVAL
-        keeps_running = mode is Mode.CONTINUOUS
-        return StreamSettings(
-            checkpoint, interval if keeps_running else None, config.name, config.parallelism
-        )
+        if mode is not Mode.CONTINUOUS:
+            interval = None
+        return StreamSettings(checkpoint, interval, config.name, config.parallelism)
 
     def _run_label(self) -> str:
         """The batch label of a one-off run: the same whenever the job reads the same input."""
         identity = repr((self._config.name, self._config.source))
         return f"run-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
-
-    def _steps(self) -> tuple[list[tuple[int, Step]], list[tuple[int, Step]]]:
-        """The numbered steps, split at the first that needs records from earlier batches."""
-        steps, split = [], None
-        for processor in self._processors:
-            if not isinstance(processor, TimedProcessor):
-                steps.append(processor)
-                continue
-            steps += [_with_envelope, processor.screen, processor.slim]
-            split = split or len(steps)
-            steps.append(partial(processor.apply, crowded=self._config.clock == "wall"))
-        numbered = list(enumerate(steps))
-        return numbered[:split], numbered[split:] if split else []
-
-    def _process(
-        self, steps: list[tuple[int, Step]], records: DataFrame, batch: str, due: Column | None = None
-    ) -> None:
-        with self._through(steps, records, batch, due) as results:
-            self._sink(results, batch)
-
-    @contextmanager
-    def _through(
-        self, steps: list[tuple[int, Step]], records: DataFrame, batch: str, due: Column | None = None
-    ) -> Iterator[DataFrame]:
-        """Apply the steps, deliver what they set aside, and yield the results that are ``due``."""
-        due = F.lit(True) if due is None else due
-        with ExitStack() as caches:
-            for number, step in steps:
-                records = step(records)
-                for reject_sink in self._reject_sinks if REJECT_REASON in records.columns else []:
-                    records = caches.enter_context(cached(records))
-                    reject_sink(rejected(records).where(due), f"{batch}-step{number}")
-                records = accepted(records)
-            yield records.where(due)
-
-
-def _fused(plugins: Sequence[partial]) -> list[Step | TimedProcessor]:
-    """The processors, with timed ones constructed and merged with their follower where they can."""
-    processors = []
-    for plugin in plugins:
-        is_timed = isinstance(plugin.func, type) and issubclass(plugin.func, TimedProcessor)
-        processor = plugin() if is_timed else plugin
-        previous = processors[-1] if processors else None
-        if isinstance(previous, TimedProcessor) and (merged := previous.absorb(processor)):
-            processors[-1] = merged
-        else:
-            processors.append(processor)
-    return processors
-
-
-def _with_envelope(records: DataFrame) -> DataFrame:
-    """Give records that do not come from a topic a time and a position, in the order read."""
-    defaults = {
-        "topic": F.lit(""),
-        "msg_partition": F.spark_partition_id(),
-        "msg_offset": F.monotonically_increasing_id(),
-        "msg_ts": clock.now(),
-    }
-    return records.withColumns({n: value for n, value in defaults.items() if n not in records.columns})

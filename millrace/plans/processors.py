@@ -20,6 +20,7 @@ from millrace.operators.rejects import require_field
 from millrace.operators.reuse import quoted
 from millrace.operators.routing import route
 from millrace.operators.validation import parse_rules, validate
+from millrace.streaming.carry_over import Reach
 
 
 class TimedProcessor(ABC):
@@ -30,13 +31,8 @@ class TimedProcessor(ABC):
 
     @property
     @abstractmethod
-    def memory(self) -> timedelta:
-        """How long after its ``msg_ts`` a record can still make a difference to a result."""
-
-    @property
-    @abstractmethod
-    def delay(self) -> timedelta:
-        """How long after its ``msg_ts`` a record can still cause a result."""
+    def reach(self) -> Reach:
+        """Which records a result can depend on."""
 
     @abstractmethod
     def apply(self, records: DataFrame, crowded: bool) -> DataFrame:
@@ -66,18 +62,18 @@ class Debounce(TimedProcessor):
     key: str = "user_id"
 
     @property
-    def memory(self) -> timedelta:
-        return self.delay
+    def quiet(self) -> timedelta:
+        return timedelta(minutes=self.timeout_minutes)
 
     @property
-    def delay(self) -> timedelta:
-        return timedelta(minutes=self.timeout_minutes)
+    def reach(self) -> Reach:
+        return Reach(self.quiet, self.quiet, self.key)
 
     def screen(self, records: DataFrame) -> DataFrame:
         return require_field(records, self.key)
 
     def apply(self, records: DataFrame, crowded: bool) -> DataFrame:
-        released = debounce(records, self.key, self.delay)
+        released = debounce(records, self.key, self.quiet)
         released = released.withColumn("msg_ts", F.col("published_at"))
         return released.select(*map(quoted, records.columns))
 
@@ -101,12 +97,8 @@ class Enrichment(TimedProcessor):
         )
 
     @property
-    def memory(self) -> timedelta:
-        return self.timing.memory
-
-    @property
-    def delay(self) -> timedelta:
-        return self.timing.delay
+    def reach(self) -> Reach:
+        return Reach(self.timing.memory, self.timing.delay, self.key)
 
     def screen(self, records: DataFrame) -> DataFrame:
         return route(records, self.key)
@@ -118,9 +110,10 @@ class Enrichment(TimedProcessor):
         return enriched_records(enrich(records, self.timing, self.key, crowded), self.key)
 
     def absorb(self, following: object) -> "Enrichment | None":
-        if isinstance(following, Debounce) and following.key == self.key:
-            if self.quiet_minutes is None:
-                return replace(self, quiet_minutes=following.timeout_minutes)
+        """Debounce before the address lists are built rather than after."""
+        debounces = isinstance(following, Debounce) and following.key == self.key
+        if debounces and self.quiet_minutes is None:
+            return replace(self, quiet_minutes=following.timeout_minutes)
         return None
 
 

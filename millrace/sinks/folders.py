@@ -48,8 +48,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def split_into_folders(rows: DataFrame, path: str, *columns: str) -> DataFrame:
-    """Like ``replace_partitions`` without its shuffle, for ``columns`` with a handful of values."""
-    _replace(rows, path, "parquet", columns)
+    """Store ``rows`` in a new folder, split by ``columns`` with few values, and read them back."""
+    rows.write.partitionBy(*columns).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.functions import clock
+from millrace.operators.joins import broadcast_if_small, lookup_join
 from millrace.segments import SegmentedFolder
 from millrace.session import scoped_settings
 from millrace.sinks import Sink
@@ -35,6 +36,23 @@ def deliver_due(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Rele
     return lambda recent, label, due: sink(transform(recent).where(due), label)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """Which records a result can depend on. A result is due at its ``msg_ts``.
+
+    It is caused by a record at most ``delay`` before that and looks no further back than
+    ``memory``. If there is a ``key``, it depends only on records that share that column's value.
+    """
+
+    memory: timedelta
+    delay: timedelta
+    key: str | None = None
+
+    def __add__(self, following: "Reach") -> "Reach":
+        """The reach of one transformation applied to the results of another."""
+        return Reach(self.memory + following.memory, self.delay + following.delay)
+
+
 @dataclass(frozen=True)
 class Progress:
     """What is saved with the recent records. Times are microseconds since 1970."""
@@ -45,55 +63,59 @@ class Progress:
     released_until: int = BEGINNING
     swept_at: int = BEGINNING
 
+    def moved_to(self, time: int) -> "Progress":
+        """The progress of the next step, which releases what is due up to ``time``."""
+        reached = self.released_until
+        return replace(self, released_after=reached, released_until=max(reached, time))
 
-class CarryOver:
-    """Keeps a stream's recent records and calls ``release`` on them as results fall due.
+    def having_seen(self, times: dict[str, int | None]) -> "Progress":
+        """The same progress with each input's newest time brought up to date."""
+        known = {name: time for name, time in times.items() if time is not None}
+        newer = {name: max(time, self.newest.get(name, time)) for name, time in known.items()}
+        return replace(self, newest={**self.newest, **newer})
 
-    A result is due at its ``msg_ts``. It may depend on records up to ``memory`` before that, and
-    must be caused by one at most ``delay`` before it.
-    """
+
+class CarryOver:
+    """Keeps a stream's recent records and calls ``release`` on them as results fall due."""
 
     def __init__(
         self,
         spark: SparkSession,
         release: Release,
-        settings: StreamSettings,
+        reach: Reach,
         timekeeper: RecordClock | WallClock,
-        memory: timedelta,
-        delay: timedelta,
+        settings: StreamSettings,
     ):
-        self._spark, self._release = spark, release
-        self._settings, self._clock = settings, timekeeper
-        self._memory, self._delay = memory // clock.MICROSECOND, delay // clock.MICROSECOND
+        self._spark = spark
+        self._release = release
+        self._key = reach.key
+        self._memory = clock.micros(reach.memory)
+        self._delay = clock.micros(reach.delay)
+        self._clock = timekeeper
+        self._settings = settings
         self._recent = SegmentedFolder(spark, str(settings.folder(spark, "recent")))
 
     def run(
         self, stream: DataFrame, final: bool = False, intake: Intake | None = None
     ) -> StreamingQuery:
-        """Consume the stream. With ``final`` nothing more will come, so all results are released."""
-        if final and self._settings.interval is not None:
-            raise ValueError("A stream that runs until it is stopped has no final batch")
+        """Consume the stream. With ``final`` no more will come, so all results are released."""
+        if final:
+            self._settings.require_end()
 
         def handle(batch: DataFrame, number: int) -> None:
-            label = self._settings.label(self._spark, number)
-            progress = self.progress()
+            label, progress = self._settings.label(self._spark, number), self.progress()
             # A retried batch may be stored already; it then releases the same times again.
             if progress.batch < number:
                 with intake(batch, label) if intake else nullcontext(batch) as records:
-                    progress = self._store(records, replace(progress, batch=number), not final)
+                    progress = self._store(records, replace(progress, batch=number), hold=final)
             self._release_due(batch.sparkSession, progress, label)
 
         awake = kept_awake(stream) if isinstance(self._clock, WallClock) else stream
         query = run_batches(awake, handle, self._settings)
         if final:
-            self._release_all()
+            self._release_rest()
         return query
 
-    def progress(self) -> Progress:
-        """How far the stream has come."""
-        commit = self._recent.current()
-        return Progress(**commit.note) if commit else Progress()
-
     def stop_when_idle(self, query: StreamingQuery) -> None:
         """Stop the running stream as soon as it has delivered all that its records can cause."""
 
@@ -105,6 +127,11 @@ class CarryOver:
 
         stop_when(query, is_idle)
 
+    def progress(self) -> Progress:
+        """How far the stream has come."""
+        commit = self._recent.current()
+        return Progress(**commit.note) if commit else Progress()
+
     def held(self) -> DataFrame:
         """The records that are on file."""
         return self._recent.read(self._recent.current())
@@ -112,56 +139,56 @@ class CarryOver:
     def _last_due(self, progress: Progress) -> int:
         return max(progress.newest.values()) + self._delay if progress.newest else BEGINNING
 
-    def _store(self, records: DataFrame, before: Progress, release: bool) -> Progress:
-        """Add the records, forget those that no longer matter, and move the clock on."""
-        start = self._clock.arrival(before.released_until + 1)
+    def _store(self, records: DataFrame, before: Progress, hold: bool) -> Progress:
+        """Add the records, forget expired ones, and unless told to ``hold``, move the clock on."""
+        arrival = self._clock.arrival(before.released_until + 1)
+        records = records.withColumn("msg_ts", self._clock.stamp(_instant(arrival)))
         horizon = before.released_until - self._memory
 
-        def moved_on(newest: dict[str, int], swept_at: int) -> dict:
-            due = self._clock.due(start, newest) if release else BEGINNING
-            until = max(due, before.released_until)
-            return asdict(Progress(before.batch, newest, before.released_until, until, swept_at))
+        def note(progress: Progress) -> dict:
+            due = BEGINNING if hold else self._clock.due(arrival, progress.newest)
+            return asdict(progress.moved_to(due))
 
-        records = records.withColumn("msg_ts", self._clock.stamp(_instant(start)))
         if isinstance(self._clock, WallClock) and records.isEmpty():
             self._recent.create(records.schema)
             all_expired = all(newest < horizon for newest in before.newest.values())
-            commit = self._recent.annotate(moved_on(before.newest, before.swept_at), all_expired)
-            return Progress(**commit.note)
+            return Progress(**self._recent.annotate(note(before), clear=all_expired).note)
 
-        seen = Observation()
+        # Whenever as much has expired as is kept, all segments are rewritten without it.
         sweep = before.released_until - before.swept_at > self._memory + self._clock.wait
+        swept = replace(before, swept_at=before.released_until) if sweep else before
+        seen = Observation()
 
-        def note() -> dict:
-            newest = dict(before.newest)
-            for name, micros in seen.get.items():
-                if micros is not None:
-                    newest[name] = max(micros, newest.get(name, micros))
-            return moved_on(newest, before.released_until if sweep else before.swept_at)
-
-        def merge(rows: DataFrame) -> DataFrame:
-            unexpired = rows.where(F.col("msg_ts") >= _instant(horizon))
-            return unexpired.observe(seen, *self._clock.newest_times())
+        def unexpired(rows: DataFrame) -> DataFrame:
+            kept = rows.where(F.col("msg_ts") >= _instant(horizon))
+            return kept.observe(seen, *self._clock.newest_times())
 
-        return Progress(**self._recent.append(records, merge, note, merge_all=sweep).note)
+        commit = self._recent.append(
+            records, unexpired, lambda: note(swept.having_seen(seen.get)), merge_all=sweep
+        )
+        return Progress(**commit.note)
 
     def _release_due(self, spark: SparkSession, progress: Progress, label: str) -> None:
         after, until = progress.released_after, progress.released_until
         if min(until, self._last_due(progress)) <= after:
             return
-        recent = self._recent.read(self._recent.current(), spark)
         time = F.col("msg_ts")
-        relevant = recent.where(time.between(_instant(after - self._memory), _instant(until)))
-        self._release(relevant, label, (time > _instant(after)) & (time <= _instant(until)))
-
-    def _release_all(self) -> None:
+        recent = self._recent.read(self._recent.current(), spark)
+        recent = recent.where(time.between(_instant(after - self._memory), _instant(until)))
+        if self._key and until - after + self._delay < self._memory / 2:
+            # In a short step few keys have anything due, and the others need not be shuffled.
+            active = recent.where(time > _instant(after - self._delay)).select(self._key).distinct()
+            recent = lookup_join(recent, broadcast_if_small(active), [self._key], "left_semi")
+        self._release(recent, label, time.between(_instant(after + 1), _instant(until)))
+
+    def _release_rest(self) -> None:
         last = self.progress()
-        if self._last_due(last) <= last.released_until:
-            return
-        rest = replace(last, released_after=last.released_until, released_until=self._last_due(last))
-        with scoped_settings(self._spark, self._settings.partitioning(self._spark)):
-            self._release_due(self._spark, rest, f"{self._settings.label(self._spark, last.batch)}-end")
-        self._recent.annotate(asdict(rest))
+        rest = last.moved_to(self._last_due(last))
+        if rest.released_until > rest.released_after:
+            label = f"{self._settings.label(self._spark, last.batch)}-end"
+            with scoped_settings(self._spark, self._settings.partitioning(self._spark)):
+                self._release_due(self._spark, rest, label)
+            self._recent.annotate(asdict(rest))
 
 
 def _instant(micros: int) -> Column:

@@ -32,7 +32,7 @@ class RecordClock:
     @property
     def wait(self) -> int:
         """How far results stay behind the newest record."""
-        return self.lateness // clock.MICROSECOND
+        return clock.micros(self.lateness)
 
     def arrival(self, earliest: int) -> int:
         """The lowest time that a record arriving now can get, given that ``earliest`` is open."""

@@ -13,6 +13,7 @@ from millrace.operators.rejects import require_field
 from millrace.operators.reuse import quoted
 from millrace.sinks import Sink
 from millrace.sources.tables import stream_files
+from millrace.streaming.clocks import BEGINNING
 from millrace.streaming.runner import StreamSettings, heartbeat, run_stream, stop_when
 
 log = logging.getLogger(__name__)
@@ -38,13 +39,16 @@ def debounce_stream(
         F.struct(*map(quoted, records.columns)).alias("_record"),
     )
     order = F.struct(*(F.col("_record")[name] for name in MESSAGE_ORDER))
+    # Ticks are dropped after they have moved the watermark. Mentioning the time, which is never
+    # this early, keeps the optimizer from dropping them before.
+    is_no_tick = F.col("_record").isNotNull() | (F.unix_micros("_time") < BEGINNING)
     bursts = (
         held.unionByName(ticks.select("msg_ts"), allowMissingColumns=True)
         .withColumn("_time", clock.with_zone(F.col("msg_ts")))
-        .withWatermark("_time", _duration(lateness))
-        .groupBy("_key", "_loner", F.session_window("_time", _duration(quiet)))
-        .agg(F.max_by("_record", order).alias("_last"), F.count("_record").alias("burst_size"))
-        .where(F.col("burst_size") > 0)
+        .withWatermark("_time", clock.duration(lateness))
+        .where(is_no_tick)
+        .groupBy("_key", "_loner", F.session_window("_time", clock.duration(quiet)))
+        .agg(F.max_by("_record", order).alias("_last"), F.count("*").alias("burst_size"))
         .select("_last.*", (F.col("_last.msg_ts") + quiet).alias("published_at"), "burst_size")
     )
     return require_field(bursts, key)
@@ -66,10 +70,10 @@ def debounce_on_record_clock(
     spark = records.sparkSession
     ending = settings.folder(spark, "ending")
     ending.make_folder()
-    if ending.names() and not final:
+    if final:
+        settings.require_end()
+    elif ending.names():
         raise ValueError(f"The stream saved in {settings.checkpoint} has been declared complete")
-    if final and settings.interval is not None:
-        raise ValueError("A stream that runs until it is stopped has no final batch")
 
     ticks = stream_files(spark, str(ending), "msg_ts timestamp_ntz")
     released = debounce_stream(records, ticks, key, quiet, lateness)
@@ -95,9 +99,4 @@ def debounce_on_wall_clock(
 
 def stop_when_released(query: StreamingQuery) -> None:
     """Stop a stream from ``debounce_on_wall_clock`` as soon as it holds no record back."""
-    # The heartbeat has a session of its own.
-    stop_when(query, lambda batch: batch.stateOperators[0].numRowsTotal <= 1)
-
-
-def _duration(length: timedelta) -> str:
-    return f"{length // clock.MICROSECOND} microseconds"
+    stop_when(query, lambda batch: batch.stateOperators[0].numRowsTotal == 0)

@@ -21,7 +21,7 @@ def first_copies(
     keys = list(identity)
     if remember is not None:
         rows = rows.withColumn("_time", clock.with_zone(F.col(time)))
-        rows = rows.withWatermark("_time", f"{remember // clock.MICROSECOND} microseconds")
+        rows = rows.withWatermark("_time", clock.duration(remember))
         keys.append("_time")
     # Streaming deduplication shuffles every copy. Thinning them out per input partition first
     # keeps a flood of one row from landing on a single task.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators.enrichment import Timing, enrich, look_up_addresses, missing_address_alerts
 from millrace.operators.routing import is_address
 from millrace.sinks import Sink
-from millrace.streaming.carry_over import CarryOver, deliver_due
+from millrace.streaming.carry_over import CarryOver, Reach, deliver_due
 from millrace.streaming.clocks import INPUT, RecordClock, WallClock
 from millrace.streaming.runner import StreamSettings
 
@@ -23,8 +23,7 @@ def enrichment_stream(
 ) -> CarryOver:
     """A consumer of routed records that delivers the emissions of ``enrich``."""
     emissions = partial(enrich, timing=timing, crowded=isinstance(timekeeper, WallClock))
-    release = deliver_due(emissions, sink)
-    return CarryOver(spark, release, settings, timekeeper, timing.memory, timing.delay)
+    return CarryOver(spark, deliver_due(emissions, sink), _reach(timing), timekeeper, settings)
 
 
 def alert_stream(
@@ -36,7 +35,7 @@ def alert_stream(
 ) -> CarryOver:
     """A consumer of routed records that delivers their ``missing_address_alerts``."""
     release = deliver_due(partial(missing_address_alerts, timing=timing), sink)
-    return CarryOver(spark, release, settings, RecordClock(lateness), timing.memory, timing.delay)
+    return CarryOver(spark, release, _reach(timing), RecordClock(lateness), settings)
 
 
 def orders_and_addresses(orders: DataFrame, routed: DataFrame) -> DataFrame:
@@ -63,5 +62,9 @@ def order_address_stream(
         return look_up_addresses(records.drop(INPUT), retention, "customer_id")
 
     timekeeper = RecordClock(lateness, inputs=("orders", "addresses"))
-    release = deliver_due(matched, sink)
-    return CarryOver(spark, release, settings, timekeeper, memory=retention, delay=timedelta(0))
+    reach = Reach(memory=retention, delay=timedelta(0), key="customer_id")
+    return CarryOver(spark, deliver_due(matched, sink), reach, timekeeper, settings)
+
+
+def _reach(timing: Timing) -> Reach:
+    return Reach(timing.memory, timing.delay, "user_id")

@@ -41,6 +41,11 @@ class StreamSettings:
         """A place for something that belongs with the saved progress."""
         return SharedPath(spark, self.checkpoint) / name
 
+    def require_end(self) -> None:
+        """Refuse settings under which the stream never reaches a last batch."""
+        if self.interval is not None:
+            raise ValueError("A stream that runs until it is stopped has no final batch")
+
     def partitioning(self, spark: SparkSession) -> dict[str, int]:
         """The session setting that applies the parallelism."""
         return {SHUFFLE_PARTITIONS: self.parallelism or default_parallelism(spark)}

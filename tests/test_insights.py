@@ -93,16 +93,16 @@ def test_capture_lag_percentiles(run, exact):
 
 
 def test_the_learned_quiet_period_has_the_lowest_loss(run, exact):
+    def loss(values, limit):
+        groups = values[values <= limit], values[values > limit]
+        return sum(np.log(group).var() * len(group) for group in groups)
+
     pauses = dict(exact("SELECT topic, list(seconds) FROM pauses GROUP BY 1"))
     for topic, count, threshold, short_count in run("learn_debounce_gap").collect():
         values = np.array(pauses.pop(topic))
-        losses = {
-            limit: sum(np.log(part).var() * len(part) for part in (values[is_short], values[~is_short]))
-            for limit in np.unique(values)[:-1]
-            for is_short in [values <= limit]
-        }
         assert (count, short_count) == (len(values), sum(values <= threshold))
-        assert losses[threshold] == pytest.approx(min(losses.values()))
+        lowest = min(loss(values, limit) for limit in np.unique(values)[:-1])
+        assert loss(values, threshold) == pytest.approx(lowest)
     assert not pauses
 
 
@@ -110,7 +110,8 @@ def test_a_topic_needs_two_pause_lengths_for_a_threshold(spark):
     times = {"steady": (0, 10, 10, 20), "close": (0, 1000, 2000.000001)}
     rows = [message({"user_id": 1}, time, topic) for topic in times for time in times[topic]]
     learned = learning.learn_quiet_period(extract_fields(frame(spark, rows), ["user_id"]))
-    assert rows_of(learned) == [("close", 2, 1000.0, 1)]
+    ((topic, count, threshold, short_count),) = learned.collect()
+    assert (topic, count, short_count) == ("close", 2, 1) and 1000 < threshold < 1000.000001
 
 
 def test_the_learned_router_beats_the_fixed_rule_on_later_messages(run, exact):

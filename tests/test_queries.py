@@ -1,12 +1,77 @@
-"""Every query with a fixed result against the SQL that states it."""
+"""Every query over the sample tables: against its SQL, or else by a round trip or invariants."""
+
+import json
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.cdc.events import decode_events
+from millrace.cdc.log import LOG_ORDER, TABLE, flat_images
+from millrace.operators.enrichment import Timing
 from millrace.queries.catalog import all_queries
-from millrace.queries.expected import expected_sql
-from tests.compare import assert_matches_sql
+from millrace.queries.changes.feeds import cdc_to_json
+from millrace.queries.enrichment.streams import debounce_wall_clock, enrich_wall_clock
+from millrace.queries.expected import expected_sql, with_views
+from millrace.queries.messages.parsing import records_to_json
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+
+# A table is read as one batch, whose messages arrive in the order of their positions.
+IN_ARRIVAL_ORDER = """
+    SELECT *, count(*) FILTER (kind = 'user') OVER so_far AS users,
+              count(*) FILTER (kind = 'address') OVER so_far AS addresses
+    FROM keyed_messages
+    WHERE kind IN ('user', 'address')
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY topic, msg_partition, msg_offset)
+"""
 
 
 @pytest.mark.parametrize("name", expected_sql())
 def test_query_matches_its_sql(spark, tables, name):
     assert_matches_sql(all_queries()[name](spark, tables), expected_sql()[name], tables)
+
+
+def test_json_records_parse_back_to_their_fields(spark, tables):
+    columns, rows = run_sql(expected_sql()["to_records"], tables)
+    names = [name.replace("payload_ts", "timestamp") for name in columns]
+    expected = {
+        row[:3]: {name: value for name, value in zip(names[5:], row[5:]) if value is not None}
+        for row in rows
+    }
+    encoded = records_to_json(spark, tables).collect()
+    assert {row[:3]: json.loads(row.msg_value) for row in encoded} == expected
+
+
+def test_change_events_parse_back_to_the_log(spark, tables):
+    decoded = decode_events(cdc_to_json(spark, tables))
+    changes = decoded.select(*TABLE, *LOG_ORDER, "op", "id", *flat_images(), "source_ts_ms")
+    statement = """
+        SELECT DISTINCT source_db, source_table, log_file, log_pos, log_row, op, id,
+               old_name, old_email, new_name, new_email, epoch_ms(changed_at)
+        FROM change_log
+    """
+    assert_same_rows(changes.collect(), run_sql(statement, tables)[1])
+
+
+def test_live_enrichment_emits_on_arrival_and_once_more_per_user(spark, tables):
+    timeout = timedelta(seconds=3)
+    emissions = enrich_wall_clock(spark, tables, Timing(timeout))
+    statement = f"""
+        SELECT user_id, kind, addresses FROM ({IN_ARRIVAL_ORDER}) WHERE users > 0
+        UNION ALL
+        SELECT user_id, 'timer', max(addresses) FROM ({IN_ARRIVAL_ORDER}) WHERE users > 0 GROUP BY 1
+    """
+    found = emissions.select("user_id", "cause", "address_count").collect()
+    assert_same_rows(found, run_sql(with_views(statement), tables)[1])
+    times = dict(emissions.select("cause", "emitted_at").distinct().collect())
+    assert times["timer"] - timeout == times["user"] == times["address"]
+
+
+def test_live_debouncing_releases_each_user_s_last_arrival(spark, tables):
+    released = debounce_wall_clock(spark, tables, timedelta(milliseconds=100))
+    statement = f"""
+        SELECT user_id, max(users) AS burst_size, arg_max_null(name, users) AS name
+        FROM ({IN_ARRIVAL_ORDER}) WHERE kind = 'user' GROUP BY user_id
+    """
+    assert released.where(F.col("published_at").isNull()).isEmpty()
+    assert_matches_sql(released.drop("published_at", "email"), with_views(statement), tables)

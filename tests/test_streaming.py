@@ -71,6 +71,22 @@ def test_a_replay_with_late_messages_matches_the_model(spark, settings, tmp_path
     assert sum(map(bool, sink.batches.values())) == 4
 
 
+def test_short_steps_that_look_at_active_keys_only_match_the_model(spark, settings, inbox):
+    steps = [
+        [address(0, "a", address_id="old"), user(5, "idle"), user(900, "b", name="first")],
+        [user(920, "a"), address(985, "b", address_id="in time")],
+        [address(1011, "a", address_id="after the release")],
+        [address(1100, "idle", address_id="wakes it")],
+    ]
+    sink = Collector("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
+    consumer = enrichment_stream(spark, sink, settings, PROMPT, JOB_TIMING)
+    for step in steps:
+        inbox.add(*step)
+        consumer.run(routed(inbox.stream))
+    consumer.run(routed(inbox.stream), final=True)
+    assert sink.rows == in_order(models.emissions(sum(steps, []), JOB_TIMING))
+
+
 def test_a_batch_that_failed_in_the_sink_is_delivered_again_unchanged(spark, settings, inbox):
     sink = Collector("msg_ts", "address_count", failures=1)
     inbox.add(user(0), address(10), address(100))
