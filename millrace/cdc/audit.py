@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.cdc.log import (
@@ -12,6 +12,7 @@ from millrace.cdc.log import (
     TABLE,
     UPDATE,
     USER_COLUMNS,
+    LogPosition,
     log_block,
     new_values,
     old_values,
@@ -50,6 +51,34 @@ def broken_chains(log: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> Data
     )
 
 
+def handover_gaps(snapshot: DataFrame, taken_at: LogPosition, changes: DataFrame) -> DataFrame:
+    """The ids whose snapshot row does not fit the log on one ``side`` of the snapshot's position.
+
+    The last change ``before`` must have left that row, and the first one ``after`` must have found
+    it. Scattered gaps are lost changes; many near the position mean that the position is wrong.
+    """
+    columns = [name for name in snapshot.columns if name != "id"]
+    is_later = taken_at.precedes()
+
+    def nearest(side: str, row: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), *LOG_ORDER, row.alias("logged"))
+
+    sides = F.array(
+        F.max(F.when(~is_later, nearest("before", new_values(columns)))),
+        F.min(F.when(is_later, nearest("after", old_values(columns)))),
+    )
+    stored, logged = F.col("stored"), F.col("logged")
+    problem = F.when(stored.isNull(), "missing").when(logged.isNull(), "extra")
+    return (
+        changes.groupBy("id")
+        .agg(sides.alias("sides"))
+        .join(snapshot.select("id", F.struct(*columns).alias("stored")), "id", "left")
+        .select("id", "stored", F.inline("sides"))
+        .where(F.col("side").isNotNull() & ~stored.eqNullSafe(logged))
+        .select("id", "side", problem.otherwise("different").alias("problem"), *LOG_ORDER)
+    )
+
+
 def delivery_audit(changes: DataFrame) -> DataFrame:
     """Per id, how often decoded changes were delivered again or after a newer one."""
     position = F.struct(*LOG_ORDER)
@@ -71,7 +100,7 @@ def delivery_audit(changes: DataFrame) -> DataFrame:
 
 
 def daily_growth(log: DataFrame) -> DataFrame:
-    """Per table and day: changes of each kind, ids touched, largest statement, and growth so far."""
+    """Per table and day: changes of each kind, ids touched, largest statement, total growth."""
     day = [*TABLE, "change_day"]
     changes = log.withColumn("change_day", F.to_date("changed_at"))
     distinct = changes.select(*day, *LOG_ORDER, "id", "op").distinct()

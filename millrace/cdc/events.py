@@ -54,7 +54,9 @@ def log_events(changes: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> Dat
     )
 
 
-def initial_events(snapshot: DataFrame, later_changes: DataFrame, table: CapturedTable) -> DataFrame:
+def initial_events(
+    snapshot: DataFrame, later_changes: DataFrame, table: CapturedTable
+) -> DataFrame:
     """The snapshot and each distinct change since, as one batch of events."""
     changes = log_events(later_changes.distinct(), table.columns)
     return snapshot_events(snapshot, table).unionByName(changes)

@@ -27,7 +27,8 @@ from millrace.sinks.keyed_table import DELETED
 def diff(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """The changes that turn ``old`` into ``new``: the keys, ``before``, ``after`` and ``op``."""
     values = F.struct(*(name for name in new.columns if name not in keys))
-    before, after = old.select(*keys, values.alias("before")), new.select(*keys, values.alias("after"))
+    before = old.select(*keys, values.alias("before"))
+    after = new.select(*keys, values.alias("after"))
     return _with_net_op(before.join(after, list(keys), "full_outer"))
 
 
@@ -90,7 +91,10 @@ def version_history(snapshot: DataFrame, later_changes: DataFrame) -> DataFrame:
 
 
 def table_as_of(
-    snapshot: DataFrame, taken_at: LogPosition, changes: DataFrame, points: Mapping[str, LogPosition]
+    snapshot: DataFrame,
+    taken_at: LogPosition,
+    changes: DataFrame,
+    points: Mapping[str, LogPosition],
 ) -> DataFrame:
     """The table at each of the named ``points``, with the name in ``as_of``.
 

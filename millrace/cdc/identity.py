@@ -53,7 +53,7 @@ def deleted_ids(changes: DataFrame) -> DataFrame:
 
 
 def without_users(messages: DataFrame, ids: DataFrame) -> DataFrame:
-    """The messages in which neither the key nor the ``user_id`` field is one of ``ids``, as text."""
+    """The messages that have none of ``ids``, as text, for their key or ``user_id`` field."""
     texts = ids.select(F.col("id").cast("string"))
     listed = broadcast_if_small(materialize(texts, work_folder(ids.sparkSession, "ids")))
     by_key = lookup_join(messages, listed.toDF("msg_key"), ["msg_key"], "left_anti")

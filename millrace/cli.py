@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     capturing = _with_topic_options(command(_capture))
     origin = capturing.add_mutually_exclusive_group().add_argument
-    origin("--dump", help="Parquet files with the table's rows; by default Spark's catalog has them")
+    origin("--dump", help="Parquet files with the table's rows, unless the catalog has them")
     origin("--jdbc-url", help="a database to read the table's rows from")
     add = capturing.add_argument
     add("--database", default=CapturedTable.database)

@@ -94,7 +94,8 @@ def learn_address_arrival(routed: DataFrame, timeout: timedelta, train_before: C
     # There are at most four contexts per sender.
     sender = Window.partitionBy("sender")
     base = F.sum("followed").over(sender) / F.sum("seen").over(sender)
-    refined = (F.col("followed") + _CONTEXT_PRIOR * F.col("base")) / (F.col("seen") + _CONTEXT_PRIOR)
+    expected = F.col("followed") + _CONTEXT_PRIOR * F.col("base")
+    refined = expected / (F.col("seen") + _CONTEXT_PRIOR)
     model = (
         contexts.withColumn("base", base)
         .groupBy("sender", "base")

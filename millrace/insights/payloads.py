@@ -35,7 +35,7 @@ def schema_profile(messages: DataFrame) -> DataFrame:
 
 
 def compare_extraction(messages: DataFrame, fields: Sequence[str] = ENTITY_FIELDS) -> DataFrame:
-    """Per topic and field, how often parsing and lenient extraction agree, differ or find nothing."""
+    """Per topic and field, how the results of parsing and of lenient extraction compare."""
     parsed = extract_fields(messages, fields).withColumn("_strict", F.struct(*map(quoted, fields)))
     readings = [
         F.struct(
@@ -61,7 +61,7 @@ def compare_extraction(messages: DataFrame, fields: Sequence[str] = ENTITY_FIELD
 
 
 def typed_readings(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record and field, adding ``field_name``, ``as_text``, ``as_int``, ``as_double``."""
+    """One row per record and ``field_name``, with ``as_text``, ``as_int`` and ``as_double``."""
     texts = [
         F.struct(F.lit(name).alias("field_name"), cast_string(quoted(name)).alias("as_text"))
         for name in fields

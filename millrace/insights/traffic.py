@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.cdc.log import CREATE, DELETE, UPDATE
 from millrace.functions import clock
+from millrace.operators.records import MESSAGE_ORDER, POSITION
 from millrace.operators.running import highest, running
 from millrace.sources.topics import PARTITION
 
@@ -24,19 +25,26 @@ def quantiles(value: Column, levels: Mapping[str, float]) -> list[Column]:
     return [F.get(estimates, place).alias(name) for place, name in enumerate(levels)]
 
 
+def with_lateness(messages: DataFrame) -> DataFrame:
+    """Each message's position and ``late_micros``, how far it lags the newest at a lower offset."""
+    sent = clock.epoch_micros(F.col("msg_ts"))
+    block = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK)
+    timed = messages.select(*MESSAGE_ORDER)
+    tracked = running(timed, PARTITION, ["msg_offset"], block, reached=highest(sent))
+    return tracked.select(*POSITION, (F.col("reached") - sent).alias("late_micros"))
+
+
 def partition_health(messages: DataFrame) -> DataFrame:
     """Per partition: size, holes between offsets, and messages older than one before them."""
-    timed = messages.select(*PARTITION, "msg_offset", clock.epoch_micros(F.col("msg_ts")).alias("at"))
-    block = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK)
-    tracked = running(timed, PARTITION, ["msg_offset"], block, reached=highest(F.col("at")))
-    first, last, lateness = F.min("msg_offset"), F.max("msg_offset"), F.col("reached") - F.col("at")
-    return tracked.groupBy(*PARTITION).agg(
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    partitions = with_lateness(messages).groupBy(*PARTITION)
+    return partitions.agg(
         F.count("*").alias("message_count"),
         first.alias("first_offset"),
         last.alias("last_offset"),
         (last - first + 1 - F.count("*")).alias("missing_offsets"),
-        F.count_if(lateness > 0).alias("late_count"),
-        F.max(lateness).alias("max_lateness_micros"),
+        F.count_if(F.col("late_micros") > 0).alias("late_count"),
+        F.max("late_micros").alias("max_lateness_micros"),
     )
 
 
@@ -63,7 +71,7 @@ def active_users(records: DataFrame, key: str = "user_id") -> DataFrame:
 
 
 def hot_keys(records: DataFrame, key: str = "user_id", share: float = 0.01) -> DataFrame:
-    """Per topic, every key with at least ``share`` of the keyed records, and none with half that."""
+    """Per topic, every key with at least ``share`` of the keyed records; none with half that."""
     # The sketch's counts are off by at most 3.5 / tracked of all records, far below the margin.
     listed, tracked = round(2 / share), round(100 / share)
     frequent = F.call_function("approx_top_k", F.col(key), F.lit(listed), F.lit(tracked))

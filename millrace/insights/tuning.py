@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
-from millrace.insights.traffic import quantiles
+from millrace.insights.traffic import quantiles, with_lateness
 from millrace.operators.addresses import attachment, with_nearest_users
 from millrace.operators.debounce import merge_bursts
 from millrace.operators.routing import is_address, is_user
@@ -100,8 +100,26 @@ def retention_sweep(routed: DataFrame, minutes: Sequence[int]) -> DataFrame:
     )
 
 
+def lateness_sweep(messages: DataFrame, seconds: Sequence[int]) -> DataFrame:
+    """Per topic and allowance for lateness, the messages that are later than that."""
+    allowances = [
+        F.struct(
+            F.lit(allowed).alias("lateness_seconds"),
+            F.count_if(F.col("late_micros") > allowed * 1_000_000).alias("too_late_count"),
+        )
+        for allowed in seconds
+    ]
+    return (
+        with_lateness(messages)
+        .groupBy("topic")
+        .agg(F.array(*allowances).alias("allowances"), F.count("*").alias("message_count"))
+        .select("topic", F.inline("allowances"), "message_count")
+        .withColumn("too_late_share", F.col("too_late_count") / F.col("message_count"))
+    )
+
+
 def address_waits(routed: DataFrame, patience: timedelta, by: str = "channel") -> DataFrame:
-    """Per value of ``by``, how long user messages wait for an address, if less than ``patience``."""
+    """Per value of ``by``, how long users wait for an address, if less than ``patience``."""
     at = clock.epoch_micros(F.col("msg_ts"))
     looked_ahead = running(
         routed.select("user_id", "msg_ts", is_address().alias("is_address"), by),

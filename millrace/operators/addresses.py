@@ -108,7 +108,7 @@ def orphans(routed: DataFrame, retention: timedelta) -> DataFrame:
 
 
 def with_profile(rows: DataFrame, routed: DataFrame, key: str) -> DataFrame:
-    """Add to each row the latest user details and address sent for its ``key`` by its ``msg_ts``."""
+    """Add to each row the latest user and address sent for its ``key`` by its ``msg_ts``."""
     updates = routed.select(
         F.col("user_id").alias(key),
         "msg_ts",

@@ -17,7 +17,13 @@ _STRICT_JSON = {
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 _STRING_TAG = "s"
-_TYPE_BY_INITIAL = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+_TYPE_BY_INITIAL = {
+    _STRING_TAG: "string",
+    "t": "boolean",
+    "f": "boolean",
+    "[": "array",
+    "{": "object",
+}
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:

@@ -13,7 +13,8 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     so a parser would run again for every mention. A filter cannot move below a generator.
     """
     kept = [quoted(name) for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*map(quoted, columns)))))
+    packed = F.array(F.struct(*map(quoted, columns)))
+    return rows.withColumns(columns).select(*kept, F.inline(packed))
 
 
 def shuffle_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,7 +60,7 @@ def validate(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def violations(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per record and failed check, adding ``field_name``, ``rule_name``, ``field_value``."""
+    """One row per failed check, adding ``field_name``, ``rule_name`` and ``field_value``."""
     outcomes = [
         F.struct(
             F.lit(rule.field).alias("field_name"),

@@ -19,6 +19,7 @@ def all_queries() -> dict[str, Query]:
         members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         for name, function in members:
             is_public = "._" not in f"{function.__module__}.{name}"
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]:
+            parameters = list(inspect.signature(function).parameters)
+            if is_public and parameters[:2] == ["spark", "tables"]:
                 found[name] = function
     return dict(sorted(found.items()))

@@ -27,7 +27,7 @@ from millrace.queries.workspace import Workspace
 from millrace.sinks.catalog import ensure_database, ensure_table
 from millrace.sinks.fan_out import split_rejects
 from millrace.sinks.folders import folder_sink, topic_folder_sink
-from millrace.sources.replay import Replay
+from millrace.sources.replay import replay_table
 from millrace.sources.tables import USERS_SCHEMA, read_table, stream_table, table_path
 from millrace.storage import Scratch, materialize
 from millrace.streaming.runner import run_stream
@@ -93,7 +93,8 @@ def cdc_publish(spark: SparkSession, tables: str) -> DataFrame:
 def change_replication_job(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the change topic into a stored copy of the users table, restarting between batches."""
     work = Workspace(spark, "replication")
-    replay, quarantine = work.replay(tables, "change_messages"), folder_sink(work / "quarantine")
+    replay = replay_table(spark, tables, "change_messages")
+    quarantine = folder_sink(work / "quarantine")
     for _ in replay.deliveries():
         copy = replicate(replay.stream, work / "users", quarantine, work.settings)
     return copy.read().select("id", *USER_COLUMNS, *LOG_ORDER)
@@ -108,16 +109,13 @@ def cdc_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
 def stream_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the snapshot's users per email domain and keep that current from the replayed log."""
     work = Workspace(spark, "domain-counts")
-    replay = Replay(
-        read_table(spark, tables, "change_log"),
-        work / "change_log",
-        lanes=TABLE,
-        progress=clock.epoch_micros(F.col("changed_at")),
-        time="changed_at",
+    progress = clock.epoch_micros(F.col("changed_at"))
+    replay = replay_table(
+        spark, tables, "change_log", lanes=TABLE, progress=progress, time="changed_at"
     )
-    changes = USERS.changes(replay.stream, after=SNAPSHOT_POSITION)
+    users, changes = snapshot(spark, tables), USERS.changes(replay.stream, after=SNAPSHOT_POSITION)
     for _ in replay.deliveries():
-        counts = keep_domain_counts(snapshot(spark, tables), changes, work / "counts", work.settings)
+        counts = keep_domain_counts(users, changes, work / "counts", work.settings)
     return counts.read()
 
 

@@ -19,6 +19,9 @@ from millrace.sinks.folders import split_into_folders
 from millrace.sources.tables import read_table
 from millrace.storage import materialize, work_folder
 
+DATABASE_LIST = ("mydb", "billing")
+TABLE_LIST = ("mydb.users", "mydb.users_archive", "billing.contacts", "staging.users")
+
 
 def cdc_diff(spark: SparkSession, tables: str) -> DataFrame:
     """The inserts, updates and deletes that lead from the backup to the snapshot."""
@@ -29,8 +32,8 @@ def cdc_diff(spark: SparkSession, tables: str) -> DataFrame:
 def cdc_filter_tables(
     spark: SparkSession,
     tables: str,
-    databases: Sequence[str] = ("mydb", "billing"),
-    captured: Sequence[str] = ("mydb.users", "mydb.users_archive", "billing.contacts", "staging.users"),
+    databases: Sequence[str] = DATABASE_LIST,
+    captured: Sequence[str] = TABLE_LIST,
 ) -> DataFrame:
     """Store the distinct changes of each listed table of a listed database in its own folder."""
     listed = listed_tables(read_table(spark, tables, "change_log"), databases, captured)
@@ -80,6 +83,12 @@ def cdc_chain_check(spark: SparkSession, tables: str) -> DataFrame:
     return audit.broken_chains(read_table(spark, tables, "change_log"))
 
 
+def cdc_snapshot_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The users for whom the snapshot and the log do not join up, to check before capturing."""
+    changes = all_changes(spark, tables)
+    return audit.handover_gaps(snapshot(spark, tables), SNAPSHOT_POSITION, changes)
+
+
 def cdc_daily_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Inserts, updates, deletes and running growth per logged table and day."""
     return audit.daily_growth(read_table(spark, tables, "change_log"))
@@ -109,7 +118,8 @@ def duplicate_user_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def addresses_with_captured_user(spark: SparkSession, tables: str) -> DataFrame:
     """Every address message with its owner's database row as it stood when the message was sent."""
     sent = addresses(entities(read_table(spark, tables, "entity_messages"), ["address_id"]))
-    owned = history.with_row_at_the_time(sent, snapshot(spark, tables), later_changes(spark, tables))
+    users, changes = snapshot(spark, tables), later_changes(spark, tables)
+    owned = history.with_row_at_the_time(sent, users, changes)
     return owned.drop("msg_ts").withColumnRenamed("row_state", "user_state")
 
 

@@ -19,14 +19,16 @@ from millrace.operators.records import (
 from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
 from millrace.session import default_parallelism
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sources.tables import MESSAGE_SCHEMA, read_table
+from millrace.sources.replay import replay_table
+from millrace.sources.tables import MESSAGE_SCHEMA, read_table, table_path
 from millrace.streaming.runner import run_stream
 
 
 def configured_job_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``latest_records`` configuration and return the records in its enabled sink."""
     work = Workspace(spark, "latest-records")
-    work.run_job("latest_records", tables, "entity_messages", parallelism=default_parallelism(spark))
+    archive = table_path(tables, "entity_messages")
+    work.run_job("latest_records", archive, parallelism=default_parallelism(spark))
     details = texts("entity_type", *USER_DETAILS, "source_type")
     written = work.results(f"user_id string, msg_ts timestamp_ntz, {details}", "latest", "json")
     return written.withColumnRenamed("msg_ts", "published_at")
@@ -35,7 +37,7 @@ def configured_job_run(spark: SparkSession, tables: str) -> DataFrame:
 def topic_relay_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``topic_relay`` job and return the JSON records that it wrote, parsed back."""
     work = Workspace(spark, "topic-relay")
-    work.run_job("topic_relay", tables, "entity_messages")
+    work.run_job("topic_relay", table_path(tables, "entity_messages"))
     schema = texts("source_type", *ENTITY_FIELDS, "message", "raw_message")
     return work.results(schema, "records", "json").withColumnRenamed("timestamp", "payload_ts")
 
@@ -45,15 +47,16 @@ def document_warehouse_job(
 ) -> DataFrame:
     """Load user documents into a table keyed by user: the older ones first, then all others."""
     work = Workspace(spark, "document-warehouse")
+    collection = table_path(tables, "user_documents")
     for since, before in (("", first_load_before), (first_load_before, "")):
-        work.run_job("document_warehouse", tables, "user_documents", since=since, before=before)
+        work.run_job("document_warehouse", collection, since=since, before=before)
     return KeyedTable(spark, work / "users", ["user_id"], ["modified_at", "doc_key"]).read()
 
 
 def warehouse_user_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Replay user messages into a table in which each user's newest message is its whole row."""
     work = Workspace(spark, "user-warehouse")
-    replay = work.replay(tables, "entity_messages")
+    replay = replay_table(spark, tables, "entity_messages")
     users = routing.users(routing.entities(replay.stream, USER_DETAILS))
     table = KeyedTable(spark, work / "users", ["user_id"], MESSAGE_ORDER).create(users.schema)
     for _ in replay.deliveries():
@@ -64,7 +67,7 @@ def warehouse_user_upsert(spark: SparkSession, tables: str) -> DataFrame:
 def file_sink(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``order_landing`` job and return its JSON and its Parquet records side by side."""
     work = Workspace(spark, "order-landing")
-    work.run_job("order_landing", tables, "order_messages")
+    work.run_job("order_landing", table_path(tables, "order_messages"))
     schema = f"{POSITION_SCHEMA}, msg_day date, {texts(*ORDER_FIELDS)}"
     landed = {name: work.results(schema, name, name) for name in ("json", "parquet")}
     return _labelled_union(landed, "file_format")
@@ -73,9 +76,10 @@ def file_sink(spark: SparkSession, tables: str) -> DataFrame:
 def fan_out(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``topic_fan_out`` job and sum up, per partition, what each of its sinks holds."""
     work, table = Workspace(spark, "topic-fan-out"), f"message_archive_{uuid.uuid4().hex[:12]}"
-    work.run_job("topic_fan_out", tables, "entity_messages", table=table)
+    work.run_job("topic_fan_out", table_path(tables, "entity_messages"), table=table)
     held = {name: work.results(MESSAGE_SCHEMA, name, "json") for name in ("relay", "audit")}
-    held["archive"] = spark.table(table).select(*held["relay"].columns)
+    if spark.catalog.tableExists(table):
+        held["archive"] = spark.table(table).select(*held["relay"].columns)
     return (
         _labelled_union(held, "sink_name")
         .groupBy("sink_name", "topic", "msg_partition")
@@ -90,8 +94,9 @@ def fan_out(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def console_sink(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the ``topic_preview`` job, which prints for want of sinks, and return all of its lines."""
-    Workspace(spark, "topic-preview").run_job("topic_preview", tables, "entity_messages")
+    """Run the ``topic_preview`` job, which prints for want of sinks, and return every line."""
+    work = Workspace(spark, "topic-preview")
+    work.run_job("topic_preview", table_path(tables, "entity_messages"))
     records = to_records(read_table(spark, tables, "entity_messages"), keep_text=False)
     return records.select(*POSITION, record_line(records).alias("printed_line"))
 

@@ -10,7 +10,7 @@ from millrace.plans.job import Plugins
 from millrace.queries.workspace import Workspace, texts
 from millrace.sinks import Sink
 from millrace.sinks.folders import folder_sink
-from millrace.sources.tables import USERS_SCHEMA
+from millrace.sources.tables import USERS_SCHEMA, table_path
 
 
 def users_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -41,5 +41,5 @@ def custom_plugin_chain(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``masked_users`` configuration with these plugins and return the exported users."""
     work, plugins = Workspace(spark, "masked-users"), Plugins()
     register(plugins)
-    work.run_job("masked_users", tables, "users_snapshot", plugins)
+    work.run_job("masked_users", table_path(tables, "users_snapshot"), plugins)
     return work.results(texts("user_id", "name", "email", "source_type"), "masked")

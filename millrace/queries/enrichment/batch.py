@@ -88,7 +88,8 @@ def collect_children(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's newest message, which replaces all earlier ones whole."""
-    return latest.latest_per_key(routing.users(_entities(spark, tables, *USER_DETAILS)), ["user_id"])
+    users = routing.users(_entities(spark, tables, *USER_DETAILS))
+    return latest.latest_per_key(users, ["user_id"])
 
 
 def current_address_book(spark: SparkSession, tables: str) -> DataFrame:

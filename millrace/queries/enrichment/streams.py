@@ -12,7 +12,8 @@ from millrace.plans.backfill import JOB_TIMING
 from millrace.queries.enrichment.batch import publication_summary
 from millrace.queries.workspace import Workspace
 from millrace.sinks import Sink
-from millrace.sources.tables import stream_table
+from millrace.sources.replay import replay_table
+from millrace.sources.tables import stream_table, table_path
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.debounce import debounce_on_wall_clock, stop_when_released
 from millrace.streaming.enrichment import alert_stream, enrichment_stream
@@ -32,16 +33,16 @@ _TICK = timedelta(seconds=1)
 def user_enrichment_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``user_enrichment`` job and summarise the JSON records that it published."""
     work = Workspace(spark, "user-enrichment")
-    work.run_job("user_enrichment", tables, "entity_messages")
+    work.run_job("user_enrichment", table_path(tables, "entity_messages"))
     published = work.results(PUBLISHED_SCHEMA, "enriched-users", "json")
     published_at = F.col("enriched_at").cast("timestamp_ntz") + JOB_TIMING.quiet
     return publication_summary(published.withColumn("published_at", published_at))
 
 
 def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the messages in several batches and append an emission for each message and timeout."""
+    """Replay the messages in several batches and emit on every message and timeout."""
     work = Workspace(spark, "emissions")
-    replay = work.replay(tables, "entity_messages")
+    replay = replay_table(spark, tables, "entity_messages")
     routed = routing.entities(replay.stream, [*USER_DETAILS, "address_id"])
     consumer = enrichment_stream(
         spark, _emission_sink(work), work.settings, RecordClock(replay.lateness)
@@ -54,7 +55,7 @@ def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
 def stream_missing_address_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the messages and raise an alert whenever a user's timeout finds no live address."""
     work = Workspace(spark, "alerts")
-    replay = work.replay(tables, "entity_messages")
+    replay = replay_table(spark, tables, "entity_messages")
     routed = routing.entities(replay.stream)
     sink = work.selecting("user_id", F.col("msg_ts").alias("alert_at"), "user_count")
     consumer = alert_stream(spark, sink, work.settings, replay.lateness)
@@ -70,15 +71,16 @@ def enrich_wall_clock(spark: SparkSession, tables: str, timing: Timing = Timing(
     """
     work = Workspace(spark, "live-emissions")
     messages = stream_table(spark, tables, "entity_messages")
-    consumer = enrichment_stream(spark, _emission_sink(work), work.every(_TICK), WallClock(), timing)
-    consumer.stop_when_idle(consumer.run(routing.entities(messages, [*USER_DETAILS, "address_id"])))
+    routed, sink = routing.entities(messages, [*USER_DETAILS, "address_id"]), _emission_sink(work)
+    consumer = enrichment_stream(spark, sink, work.every(_TICK), WallClock(), timing)
+    consumer.stop_when_idle(consumer.run(routed))
     return work.results(EMISSION_SCHEMA)
 
 
 def debounce_wall_clock(
     spark: SparkSession, tables: str, quiet: timedelta = timedelta(seconds=5)
 ) -> DataFrame:
-    """Release each user's last message to arrive once the machine's clock has run on by ``quiet``."""
+    """Release each user's last arrival once the machine's clock has run on by ``quiet``."""
     work = Workspace(spark, "live-bursts")
     messages = stream_table(spark, tables, "entity_messages")
     users = routing.users(routing.entities(messages, USER_DETAILS))

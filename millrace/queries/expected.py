@@ -20,7 +20,9 @@ def expected_sql() -> dict[str, str]:
 def with_views(statement: str) -> str:
     """The statement together with the definitions of the views that it depends on."""
     definitions = [f"{name} AS (\n{text})" for name, text in _views_read(statement).items()]
-    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
+    if not definitions:
+        return statement
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})"
 
 
 def _views_read(statement: str) -> dict[str, str]:

@@ -15,7 +15,9 @@ from millrace.sources.tables import read_table
 TRAIN_BEFORE = "2025-03-24"
 
 
-def state_ttl(spark: SparkSession, tables: str, retention: timedelta = Timing.retention) -> DataFrame:
+def state_ttl(
+    spark: SparkSession, tables: str, retention: timedelta = Timing.retention
+) -> DataFrame:
     """The users and addresses that enrichment holds, every ten minutes."""
     return tuning.state_size(entities(_messages(spark, tables)), retention, timedelta(minutes=10))
 
@@ -34,6 +36,13 @@ def retention_sweep(
     return tuning.retention_sweep(entities(_messages(spark, tables)), minutes)
 
 
+def lateness_sweep(
+    spark: SparkSession, tables: str, seconds: Sequence[int] = (0, 60, 600, 3600, 86_400, 604_800)
+) -> DataFrame:
+    """Values of a job's ``lateness_seconds`` compared by the messages that would exceed them."""
+    return tuning.lateness_sweep(_messages(spark, tables), seconds)
+
+
 def approx_address_wait(spark: SparkSession, tables: str) -> DataFrame:
     """Per channel, estimated percentiles of the wait for a user's next address."""
     return tuning.address_waits(entities(_messages(spark, tables), ["channel"]), Timing.retention)

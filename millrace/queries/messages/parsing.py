@@ -14,7 +14,7 @@ from millrace.storage import work_folder
 
 
 def extract_fields(spark: SparkSession, tables: str) -> DataFrame:
-    """The known fields of every message as text, and payloads that are plain text in ``message``."""
+    """The known fields of every message as text, and plain-text payloads in ``message``."""
     parsed = records.to_records(read_table(spark, tables, "entity_messages"))
     fields = parsed.select(*POSITION, *ENTITY_FIELDS, "message")
     return fields.withColumnRenamed("timestamp", "payload_ts")

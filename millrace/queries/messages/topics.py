@@ -9,18 +9,18 @@ from millrace.functions import clock
 from millrace.operators.routing import entities, route_messages
 from millrace.queries.workspace import Workspace
 from millrace.sources import topics
+from millrace.sources.replay import replay_table
 from millrace.sources.tables import MESSAGE_SCHEMA, read_table, stream_files, stream_table
 from millrace.streaming.counters import keep_table_current, route_counts, user_activity
 from millrace.streaming.dedup import drop_resent
 from millrace.streaming.runner import run_stream
 
 ARCHIVES = ("entity_messages", "order_messages", "change_messages")
+SUBSCRIPTION = ("address-events", "input-orders", "user-changes", "enriched-users")
 
 
 def union_topics(
-    spark: SparkSession,
-    tables: str,
-    subscribed: Sequence[str] = ("address-events", "input-orders", "user-changes", "enriched-users"),
+    spark: SparkSession, tables: str, subscribed: Sequence[str] = SUBSCRIPTION
 ) -> DataFrame:
     """The messages of the subscribed topics, whichever archive holds them."""
     archives = {name: read_table(spark, tables, name) for name in ARCHIVES}
@@ -52,7 +52,7 @@ def consumer_backlog(spark: SparkSession, tables: str) -> DataFrame:
 def stream_drop_resent(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the messages, restarting between batches, and let each through once only."""
     work = Workspace(spark, "distinct-messages")
-    replay = work.replay(tables, "entity_messages")
+    replay = replay_table(spark, tables, "entity_messages")
     distinct = drop_resent(replay.stream.select("topic", "msg_ts", "msg_key", "msg_value"))
     for _ in replay.deliveries():
         run_stream(distinct, work.sink, work.settings)
@@ -69,12 +69,13 @@ def stream_route_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def checkpointed_run(spark: SparkSession, tables: str, stop_at: str = "2025-03-16") -> DataFrame:
-    """Count each user's messages up to ``stop_at``, stop, and resume from saved state for the rest."""
+    """Count each user's messages up to ``stop_at``, stop, and resume for the rest."""
     work = Workspace(spark, "user-activity")
     messages = read_table(spark, tables, "entity_messages")
     early = F.col("msg_ts") < clock.instant(stop_at)
     for arriving in (early, ~early):
         messages.where(arriving).write.mode("append").parquet(work / "inbox")
-        activity = user_activity(entities(stream_files(spark, work / "inbox", MESSAGE_SCHEMA), ["name"]))
+        inbox = stream_files(spark, work / "inbox", MESSAGE_SCHEMA)
+        activity = user_activity(entities(inbox, ["name"]))
         table = keep_table_current(activity, ["user_id"], work / "activity", work.settings)
     return table.read().select(*activity.columns)

@@ -23,7 +23,9 @@ from millrace.sources.tables import read_table
 from millrace.storage import work_folder
 
 
-def json_parser(spark: SparkSession, tables: str, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
+def json_parser(
+    spark: SparkSession, tables: str, fields: Sequence[str] = ORDER_FIELDS
+) -> DataFrame:
     """The listed fields of every order message, as text."""
     return _orders(spark, tables, *fields)
 

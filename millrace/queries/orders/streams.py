@@ -10,7 +10,8 @@ from millrace.operators.routing import entities
 from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
 from millrace.sinks.fan_out import split_rejects
 from millrace.sinks.folders import folder_sink
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.replay import replay_table, together
+from millrace.sources.tables import read_table, stream_table, table_path
 from millrace.streaming.debounce import debounce_on_record_clock
 from millrace.streaming.enrichment import order_address_stream, orders_and_addresses
 from millrace.streaming.runner import run_stream
@@ -19,7 +20,7 @@ from millrace.streaming.runner import run_stream
 def order_processing_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``order_processing`` job and return the orders that it published."""
     work = Workspace(spark, "order-processing")
-    work.run_job("order_processing", tables, "order_messages")
+    work.run_job("order_processing", table_path(tables, "order_messages"))
     schema = f"{POSITION_SCHEMA}, {texts(*ORDER_FIELDS, 'processed_time')}"
     return work.results(schema, "processed-orders", "json")
 
@@ -29,7 +30,7 @@ def stream_debounce_orders(
 ) -> DataFrame:
     """Replay the orders and release the latest message of each ``key`` once that has gone quiet."""
     work = Workspace(spark, "settled-orders")
-    replay = work.replay(tables, "order_messages")
+    replay = replay_table(spark, tables, "order_messages")
     details = [name for name in ("status", "quantity", "price") if name != key]
     orders = _orders(replay.stream, key, *details)
     sink = split_rejects(work.sink, folder_sink(work / "rejects"))
@@ -56,17 +57,18 @@ def stream_order_customer_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def stream_orders_with_address(spark: SparkSession, tables: str) -> DataFrame:
     """Replay both topics and give each order the addresses its customer sent in the past hour."""
     work = Workspace(spark, "addressed-orders")
-    replays = [work.replay(tables, name) for name in ("order_messages", "entity_messages")]
+    orders = replay_table(spark, tables, "order_messages")
+    customers = replay_table(spark, tables, "entity_messages")
     both = orders_and_addresses(
-        _orders(replays[0].stream, "order_id", "customer_id"),
-        entities(replays[1].stream, ["address_id", "city"]),
+        _orders(orders.stream, "order_id", "customer_id"),
+        entities(customers.stream, ["address_id", "city"]),
     )
     address = ("last_address.address_id", "last_address.city")
     sink = work.selecting(*POSITION, "order_id", "customer_id", "live_addresses", *address)
-    lateness = max(replay.lateness for replay in replays)
+    lateness = max(orders.lateness, customers.lateness)
     consumer = order_address_stream(spark, sink, work.settings, lateness)
-    for ended in zip(*(replay.deliveries() for replay in replays)):
-        consumer.run(both, final=all(ended))
+    for is_last in together(orders, customers):
+        consumer.run(both, final=is_last)
     return work.results(
         f"{POSITION_SCHEMA}, {texts('order_id', 'customer_id')}, "
         f"live_addresses bigint, {texts('address_id', 'city')}"

@@ -1,4 +1,4 @@
-"""The folder in which one run of a query keeps its input copies, progress and output."""
+"""The folder in which one run of a query keeps its progress and output."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -10,8 +10,6 @@ from millrace.plans.config import bundled_config
 from millrace.plans.job import Job, Mode, Plugins
 from millrace.sinks import Sink
 from millrace.sinks.folders import folder_sink, read_folder
-from millrace.sources.replay import Replay
-from millrace.sources.tables import read_table, table_path
 from millrace.storage import work_folder
 from millrace.streaming.runner import StreamSettings
 
@@ -48,13 +46,9 @@ class Workspace:
         """What ``sink`` has stored, or the content of another ``folder``."""
         return read_folder(self._spark, self / folder, schema, file_format)
 
-    def replay(self, tables: str, table: str) -> Replay:
-        """A message table, ready to be streamed in several batches."""
-        return Replay(read_table(self._spark, tables, table), self / table)
-
     def run_job(
-        self, job: str, tables: str, table: str, plugins: Plugins | None = None, /, **variables: object
+        self, job: str, input_path: str, plugins: Plugins | None = None, **variables: object
     ) -> None:
-        """Run a bundled configuration over a whole table, with its output in this folder."""
-        config = bundled_config(job, input=table_path(tables, table), output=self._folder, **variables)
+        """Run a bundled configuration over all of its input, with its output in this folder."""
+        config = bundled_config(job, input=input_path, output=self._folder, **variables)
         Job(self._spark, config, plugins).run(Mode.FINAL)

@@ -56,7 +56,7 @@ class SegmentedFolder:
         note: Callable[[], dict] = dict,
         merge_all: bool = False,
     ) -> Commit:
-        """Store ``merge`` of ``rows`` and the segments that are due, then commit with ``note()``."""
+        """Store ``merge`` of ``rows`` and the segments that are due; commit with ``note()``."""
         before = self.create(rows.schema)
         names, sizes = list(before.segments), list(before.segments.values())
         due = (i for i, size in enumerate(sizes) if merge_all or size <= sum(sizes[i + 1 :]))

@@ -9,6 +9,9 @@ from millrace.operators.rejects import accepted, rejected
 from millrace.session import scoped_settings
 from millrace.sinks import Sink
 
+# Compressing a batch would take longer than the few reads that it gets.
+_UNCOMPRESSED = {"spark.sql.inMemoryColumnarStorage.compressed": False}
+
 
 @contextmanager
 def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
@@ -16,8 +19,7 @@ def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
     if not worthwhile:
         yield rows
         return
-    # Compressing the rows would take longer than the few reads that they get.
-    with scoped_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+    with scoped_settings(rows.sparkSession, _UNCOMPRESSED):
         rows.persist()
     try:
         yield rows

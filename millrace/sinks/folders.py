@@ -42,7 +42,7 @@ def topic_folder_sink(path: str) -> Sink:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Store ``rows`` as Parquet in place of the partitions they fall in; return the whole folder."""
+    """Store ``rows`` in place of the partitions that they fall in; return the whole folder."""
     _replace(_gathered(rows, partition_by), path, "parquet", partition_by)
     return read_folder(rows.sparkSession, path, rows.schema)
 

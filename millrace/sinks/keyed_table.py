@@ -30,7 +30,7 @@ class KeyedTable:
         return self
 
     def upsert(self, rows: DataFrame, compact: bool = False) -> None:
-        """Merge ``rows`` in, creating the table if need be. ``compact`` rewrites it as one piece."""
+        """Merge ``rows`` in, creating the table if need be. ``compact`` rewrites it whole."""
         self._folder.append(rows, self._newest, merge_all=compact)
 
     def __call__(self, rows: DataFrame, batch: str) -> None:

@@ -57,7 +57,7 @@ def stream_files(
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns, so turn the name into a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)

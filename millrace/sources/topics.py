@@ -3,14 +3,18 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small, lookup_join
 from millrace.operators.latest import latest_per_key
+from millrace.operators.running import lowest_ahead, running, total_ahead
 
 PARTITION = ("topic", "msg_partition")
 
+_OFFSETS_PER_PAGE = 2**12
+_OFFSETS_PER_BLOCK = 2**22
+
 
 def subscribe(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """The messages of the listed topics; without a list, all of them."""
@@ -37,21 +41,41 @@ def resume(
 ) -> DataFrame:
     """The messages that a group has not read. A partition without a commit starts at its end."""
     own_commits = subscribe(commits, topics).where(F.col("group_id") == group_id)
-    unread = _unread(subscribe(messages, topics), current_positions(own_commits))
-    return unread.select(*messages.columns)
+    positions = broadcast_if_small(current_positions(own_commits))
+    placed = lookup_join(subscribe(messages, topics), positions, PARTITION, "inner")
+    return placed.where(F.col("msg_offset") >= F.col("next_offset")).select(*messages.columns)
 
 
 def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group and partition, the position, how many messages lie beyond it, and the oldest."""
-    positions = current_positions(commits)
-    unread = _unread(messages.select(*PARTITION, "msg_offset", "msg_ts"), positions)
-    return (
-        unread.unionByName(positions, allowMissingColumns=True)
-        .groupBy(*positions.columns)
-        .agg(F.count("msg_offset").alias("unread_count"), F.min("msg_ts").alias("oldest_unread_ts"))
+    """Per group and partition, the position, how many messages lie beyond it, and the oldest.
+
+    Messages are summed up per page of offsets, except on pages with a position in them. Running
+    totals from each partition's end then serve all groups at once, however many there are.
+    """
+    positions = current_positions(commits).withColumn("_offset", F.col("next_offset"))
+    pages = positions.select(*PARTITION, _page("_offset").alias("_page")).distinct()
+    opened = broadcast_if_small(pages.withColumn("_is_open", F.lit(True)))
+    paged = messages.withColumn("_page", _page("msg_offset"))
+    offset = F.when(F.col("_is_open"), F.col("msg_offset")).otherwise(F.col("_page"))
+    sums = (
+        lookup_join(paged, opened, [*PARTITION, "_page"])
+        .groupBy(*PARTITION, offset.alias("_offset"))
+        .agg(F.count("*").alias("_count"), F.min("msg_ts").alias("_oldest"))
+    )
+    # A position has no count, so it sorts before the message at its own offset.
+    totals = running(
+        positions.unionByName(sums, allowMissingColumns=True),
+        PARTITION,
+        ["_offset", "_count"],
+        F.floor(F.col("_offset") / _OFFSETS_PER_BLOCK),
+        unread_count=total_ahead(F.col("_count")),
+        oldest_unread_ts=lowest_ahead(F.col("_oldest")),
+    )
+    return totals.where(F.col("_count").isNull()).select(
+        "group_id", *PARTITION, "next_offset", "unread_count", "oldest_unread_ts"
     )
 
 
-def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    matched = lookup_join(messages, broadcast_if_small(positions), PARTITION, "inner")
-    return matched.where(F.col("msg_offset") >= F.col("next_offset"))
+def _page(offset: str) -> Column:
+    """The first offset of the page that holds the one in column ``offset``."""
+    return F.col(offset) - F.pmod(offset, F.lit(_OFFSETS_PER_PAGE))

@@ -138,8 +138,8 @@ class Scratch:
         root = SharedPath(spark, shared_root(spark))
         self._outer = OwnFolders(root)
         self._name = self._outer.new(purpose)
-        self._folder = root / self._name
-        self._inner = OwnFolders(self._folder)
+        self.folder = root / self._name
+        self._inner = OwnFolders(self.folder)
         self._stored: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
@@ -151,7 +151,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from files."""
         name = self._inner.new("rows")
-        stored = materialize(rows, str(self._folder / name))
+        stored = materialize(rows, str(self.folder / name))
         self._stored[stored] = name
         return stored
 

@@ -97,7 +97,8 @@ def rows_of(result: DataFrame, *columns) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     def rank(value):
-        return (value is not None, [*map(rank, value)] if isinstance(value, list | tuple) else value)
+        is_nested = isinstance(value, list | tuple)
+        return (value is not None, [*map(rank, value)] if is_nested else value)
 
     return sorted(map(tuple, rows), key=rank)
 

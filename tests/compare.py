@@ -14,7 +14,8 @@ def run_sql(statement: str, tables: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(table_path(tables, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -55,7 +55,8 @@ def test_bootstrap_seeds_only_a_table_without_rows(spark, tmp_path):
 
 
 def test_an_event_writes_its_nulls_out(spark):
-    (row,) = encode_events(log_events(log_frame(spark, [change("c", 2, 7, new=("Bo", None))]))).collect()
+    log = log_frame(spark, [change("c", 2, 7, new=("Bo", None))])
+    (row,) = encode_events(log_events(log)).collect()
     encoded = json.loads(row.msg_value)
     assert row.msg_key == "2" and encoded.pop("ts_ms") > 0
     assert encoded == {
@@ -70,7 +71,8 @@ def test_capture_publishes_the_snapshot_first_and_nothing_twice(spark, settings,
     log, published = Inbox(spark, tmp_path / "log", CHANGE_LOG_SCHEMA), []
 
     def run(sink):
-        capture(users_frame(spark, {1: ANN}), SNAPSHOT_AT, log.stream, CapturedTable(), sink, settings)
+        snapshot = users_frame(spark, {1: ANN})
+        capture(snapshot, SNAPSHOT_AT, log.stream, CapturedTable(), sink, settings)
 
     def publish(messages, batch):
         published.extend(rows_of(decode_events(messages), "op", "id", "log_pos"))
@@ -183,7 +185,8 @@ def test_history_is_followed_in_both_directions_from_the_snapshot(spark):
         ],
     )
     points = {file: LogPosition(file) for file in ("log.1", "log.3", "log.4")}
-    assert rows_of(history.table_as_of(snapshot, SNAPSHOT_AT, log, points), "as_of", "id", "name") == [
+    restored = history.table_as_of(snapshot, SNAPSHOT_AT, log, points)
+    assert rows_of(restored, "as_of", "id", "name") == [
         ("log.1", 1, "Ann"),
         ("log.3", 2, None),
         ("log.4", 1, None),

@@ -57,8 +57,12 @@ def test_capture_creates_and_seeds_its_table(run, tmp_path):
 
 def test_replicate_fills_a_copy(spark, run, tmp_path):
     write_parquet(tmp_path / "in.parquet", [event("c", 1, 1, "Ann")])
-    run("replicate --folder ~/in.parquet --copy ~/copy --quarantine ~/bad --checkpoint ~/saved --once")
-    assert rows_of(replica_table(spark, str(tmp_path / "copy")).read(), "id", "name") == [(1, "Ann")]
+    run(
+        "replicate --folder ~/in.parquet --copy ~/copy --quarantine ~/bad "
+        "--checkpoint ~/saved --once"
+    )
+    copy = replica_table(spark, str(tmp_path / "copy"))
+    assert rows_of(copy.read(), "id", "name") == [(1, "Ann")]
 
 
 def test_backfill_takes_its_timing_from_the_options(spark, run, tmp_path):

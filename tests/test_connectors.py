@@ -93,7 +93,8 @@ def test_the_live_job_goes_from_topics_to_a_topic(spark, broker, connectors, tmp
     ]
     sent = {options["topic"]: row for options, (row,) in connectors.writes}
     assert sent["enriched-users"].asDict().keys() == {"value"}
-    assert json.loads(sent["enriched-users"].value)["addresses"] == [{"user_id": "1", "street": "Elm"}]
+    enriched = json.loads(sent["enriched-users"].value)
+    assert enriched["addresses"] == [{"user_id": "1", "street": "Elm"}]
     assert json.loads(sent["enrichment-rejects"].value)["message"] == "noise"
 
 

@@ -10,7 +10,17 @@ from millrace.operators.enrichment import Timing, enrich, missing_address_alerts
 from millrace.operators.routing import entities, users
 from millrace.plans.backfill import JOB_TIMING, backfill
 from tests import models
-from tests.builders import address, at, frame, in_order, message, random_traffic, rows_of, seconds, user
+from tests.builders import (
+    address,
+    at,
+    frame,
+    in_order,
+    message,
+    random_traffic,
+    rows_of,
+    seconds,
+    user,
+)
 
 MINUTE = timedelta(minutes=1)
 EMISSION = ("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
@@ -78,7 +88,8 @@ def test_impossible_timings_are_refused():
 
 def test_an_address_meets_a_deadline_from_then_until_it_expires(spark):
     rows = [user(0, key) for key in ("none", "none", "just", "late", "old", "expired")]
-    rows += [address(30, "just"), address(31, "late"), address(-3569, "old"), address(-3570, "expired")]
+    rows += [address(30, "just"), address(31, "late")]
+    rows += [address(-3569, "old"), address(-3570, "expired")]
     assert rows_of(missing_address_alerts(routed(spark, rows))) == [
         ("expired", at(30), 1),
         ("late", at(30), 1),
@@ -103,7 +114,8 @@ def test_only_a_difference_from_the_previous_message_is_a_version(spark):
     names = [None, None, "", "Ann", "Ann", "ann", "Ann", "Ann"]
     rows = [user(200 * place, name=name) for place, name in enumerate(names)]
     versions = suppress_unchanged(users(routed(spark, rows)), "user_id", ["name", "email"])
-    assert rows_of(versions, "version_no", "name") == [*enumerate([None, "", "Ann", "ann", "Ann"], 1)]
+    kept = [None, "", "Ann", "ann", "Ann"]
+    assert rows_of(versions, "version_no", "name") == list(enumerate(kept, 1))
 
 
 def test_all_addresses_are_listed_in_order_under_the_last_user(spark):
@@ -151,7 +163,8 @@ def test_a_backfill_can_be_run_again(spark, tmp_path):
     messages = frame(spark, [user(0), address(5, city="Oslo"), user(86_400), message("noise")])
     for _ in range(2):
         stored = backfill(messages, str(tmp_path / "users"), str(tmp_path / "rejects"))
-    assert rows_of(stored, "published_at", "addresses.city") == [(at(90), ["Oslo"]), (at(86_490), [])]
+    published = rows_of(stored, "published_at", "addresses.city")
+    assert published == [(at(90), ["Oslo"]), (at(86_490), [])]
     days = sorted(folder.name for folder in (tmp_path / "users").glob("published*"))
     assert days == ["published_day=2025-03-09", "published_day=2025-03-10"]
     rejects = spark.read.parquet(str(tmp_path / "rejects"))

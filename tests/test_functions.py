@@ -97,5 +97,5 @@ def test_records_are_stamped_in_the_chosen_format(spark, time_format, text):
 
 
 def test_emails_compare_without_case_and_padding(spark):
-    assert_maps(spark, normalized_email, {" A@B.example ": "a@b.example", "nobody": None, None: None})
+    assert_maps(spark, normalized_email, {" A@B.example ": "a@b.example", "a": None, None: None})
     assert_maps(spark, email_domain, {"a@b@ C.example ": "c.example", "a@": "", "a": "", None: ""})

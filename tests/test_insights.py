@@ -136,10 +136,8 @@ def test_the_router_generalises_and_ignores_later_labels(spark):
     rows += [address(100, fullName="n", novel=1) for _ in range(50)]
     rows += [message({"town": "t", "mail": None}, 100), message({"gone": None})]
     routed = learning.learn_router(frame(spark, rows), clock.instant(str(at(50))))
-    assert rows_of(routed.where("NOT in_training").select("known_type", "predicted_type").distinct()) == [
-        (None, "address"),
-        ("address", "user"),
-    ]
+    held_out = rows_of(routed.where("NOT in_training"), "known_type", "predicted_type")
+    assert set(held_out) == {(None, "address"), ("address", "user")}
 
 
 def test_arrival_probabilities_are_as_good_as_channel_rates(run, exact):

@@ -80,7 +80,8 @@ def test_an_unknown_source_is_fatal_but_other_unknown_stages_are_skipped(spark,
 
 
 @pytest.mark.parametrize(
-    ("sections", "prints"), [({}, True), ({"sinks": []}, True), ({"sinks": [{"type": "file"}]}, False)]
+    ("sections", "prints"),
+    [({}, True), ({"sinks": []}, True), ({"sinks": [{"type": "file"}]}, False)],
 )
 def test_a_job_prints_only_if_it_lists_no_sinks(spark, inbox, capsys, sections, prints):
     inbox.add(user(0))
@@ -153,7 +154,8 @@ def test_the_enrichment_job_resumes_and_publishes_complete_records(spark, inbox,
     config = bundled_config("user_enrichment", input=inbox.path, output=tmp_path)
     inbox.add(address(20, address_id="b", city="Rome"), message({"name": "keyless"}))
     Job(spark, config).run(Mode.AVAILABLE)
-    inbox.add(message({"user_id": 1, "name": "Zoe", "timestamp": 5}), address(10, street="1 Main, 2"))
+    inbox.add(message({"user_id": 1, "name": "Zoe", "timestamp": 5}))
+    inbox.add(address(10, street="1 Main, 2"))
     for _ in range(2):
         Job(spark, config).run(Mode.FINAL)
     assert json_lines(tmp_path / "enriched-users") == [

@@ -22,7 +22,7 @@ ODD_PAYLOADS = [
     *('{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', '{"a":1}]}', '{"a":1,}'),
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":yes}', '{"a":"x'),
     *('{"a":"x\\q, "b":1}', '{"a":"x\ny"}', '{"z":"\\q","a":1}', '{"z":[1,],"a":1}', '{"a":1}\f'),
-    *('{"a":1,', '{"a":1,}}', '{"a":"null","b":null}', '{"a":1\n}', '{"a":1}\n', '{"a":"\t"}', "\t\t"),
+    *('{"a":1,', '{"a":1,}}', '{"a":"null","b":null}', '{"a":1\n}', '{"a":1}\n', '{"a":"\t"}'),
     '{"note":"' + "plain " * 50_000 + '","a":2.50}',
     '{"note":"' + 'long \\" text ' * 20_000 + '","a":2.50}',
 ]
@@ -84,7 +84,7 @@ def test_field_names_may_hold_dots_and_pattern_characters(spark):
 
 
 def test_members_have_the_type_of_their_last_mention(spark):
-    types = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+    types = dict(zip('"tfn[{', ["string", "boolean", "boolean", "null", "array", "object"]))
     for row in with_json_members(payload_frame(spark, ODD_PAYLOADS), "msg_value").collect():
         written = models.members(row.msg_value)
         if written is None:

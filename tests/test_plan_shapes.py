@@ -10,7 +10,10 @@ from tests.plans import executed_plan
 
 
 def plan_of(spark, tables, name):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 999,
+    }
     with scoped_settings(spark, settings):
         return executed_plan(all_queries()[name](spark, tables))
 

@@ -16,7 +16,7 @@ from tests.plans import executed_plan
 @pytest.mark.parametrize("block_size", [None, 1, 7, 1000])
 def test_blocks_never_change_a_running_value(spark, block_size):
     draw = random.Random(1)
-    rows = [(draw.choice("aab"), n, draw.choice([None, None, draw.randrange(50)])) for n in range(90)]
+    rows = [(draw.choice("aab"), n, draw.choice([None, None, n * 37 % 50])) for n in range(90)]
     value = F.col("value")
     result = folds.running(
         frame(spark, rows, "key string, place int, value int"),
@@ -38,7 +38,8 @@ def test_blocks_never_change_a_running_value(spark, block_size):
         own = [value for n, value in known if n == row.place]
         after = [value for n, value in known if n > row.place]
         assert (row.total, row.rest) == (sum(before + own), sum(after))
-        assert (row.highest, row.lowest) == (max(before, default=None), min(own + after, default=None))
+        assert row.highest == max(before, default=None)
+        assert row.lowest == min(own + after, default=None)
         assert (row.latest, row.following) == ([None, *before, *own][-1], [*after, None][0])
 
 
@@ -53,7 +54,8 @@ def test_the_latest_row_wins_whole_and_nulls_rank_lowest(spark):
 
 def test_as_of_join_sees_its_own_instant_and_keeps_unmatched_rows(spark):
     updates = [("a", at(0), 1), ("a", at(9000), 2), ("", at(0), 3), (None, at(0), 4)]
-    asked = {("a", -1): None, ("a", 0): 1, ("a", 8999): 1, ("a", 9000): 2, ("", 5): 3, (None, 5): None}
+    asked = {("a", -1): None, ("a", 0): 1, ("a", 8999): 1, ("a", 9000): 2}
+    asked |= {("", 5): 3, (None, 5): None}
     joined = as_of_join(
         frame(spark, [(key, at(time)) for key, time in asked], "key string, msg_ts timestamp_ntz"),
         frame(spark, updates, "key string, msg_ts timestamp_ntz, version int"),
@@ -73,7 +75,7 @@ def test_null_keys_match_nothing_in_a_lookup(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_busy_key_is_split_even_against_an_aggregated_lookup(spark, how):
     number = F.col("id")
-    rows = spark.range(60_000).select(F.when(number % 2 == 0, 7).otherwise(number).alias("key"), "id")
+    rows = spark.range(60_000).withColumn("key", F.when(number % 2 == 0, 7).otherwise(number))
     lookup = spark.range(500).groupBy(number.alias("key")).count()
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -1,6 +1,7 @@
 """Reading positions and documents."""
 
 import json
+import random
 
 from millrace.operators.enrichment import Timing, enrich
 from millrace.operators.rejects import accepted
@@ -38,6 +39,19 @@ def test_the_backlog_counts_messages_rather_than_offsets(spark):
     ]
 
 
+def test_the_backlog_of_many_groups_over_a_long_partition(spark):
+    draw = random.Random(9)
+    offsets = [base + step for base in range(0, 20_000_000, 700_000) for step in (0, 1, 5000)]
+    rows = [message(None, draw.randrange(999), "t", offset=offset) for offset in offsets]
+    starts = [offset + draw.choice([0, 1]) for offset in draw.sample(offsets, 20)]
+    commits = [(f"group {n}", "t", 0, start, at(0)) for n, start in enumerate(starts)]
+    found = backlog(frame(spark, rows), frame(spark, commits, COMMIT_SCHEMA)).collect()
+    assert len(found) == len(commits)
+    for row in found:
+        unread = [time for _, _, offset, time, *_ in rows if offset >= row.next_offset]
+        assert (row.unread_count, row.oldest_unread_ts) == (len(unread), min(unread, default=None))
+
+
 def test_only_objects_in_an_address_array_become_records(spark):
     bodies = {
         "mixed": '{"user_id":42,"name":"Ann","addresses":[{"address_id":1.50},null,"{}",[],{}]}',

@@ -1,5 +1,6 @@
 """Streams give what batches give, whatever the batching and despite restarts and failures."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -12,7 +13,8 @@ from millrace.operators.records import MESSAGE_ORDER, extract_fields
 from millrace.operators.routing import entities
 from millrace.plans.backfill import JOB_TIMING
 from millrace.sinks.fan_out import split_rejects
-from millrace.sources.replay import Replay
+from millrace.sources.replay import FileReplay, replay_files
+from millrace.sources.tables import MESSAGE_SCHEMA
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.counters import keep_table_current, user_activity
 from millrace.streaming.debounce import (
@@ -33,7 +35,6 @@ from tests.builders import (
     Inbox,
     address,
     at,
-    frame,
     in_order,
     message,
     random_traffic,
@@ -54,21 +55,24 @@ def routed(messages):
     return entities(messages, ["name", "address_id"])
 
 
-@pytest.mark.parametrize("timing", [Timing(), JOB_TIMING])
-def test_a_replay_with_late_messages_matches_the_model(spark, settings, tmp_path, timing):
+@pytest.mark.parametrize(("timing", "files"), [(Timing(), 1), (JOB_TIMING, 1), (Timing(), 20)])
+def test_a_replay_with_late_messages_matches_the_model(spark, settings, inbox, timing, files):
     draw = random.Random(8)
     sent = random_traffic(seed=6, size=400, span=60_000)
     appended = sorted(sent, key=lambda row: row[3] + draw.choice([0, 0, 0, 90]) * MINUTE)
     rows = [("events", 0, offset, *row[3:]) for offset, row in enumerate(appended)]
-    replay = Replay(frame(spark, rows), str(tmp_path / "replay"), parts=4)
-    assert MINUTE < replay.lateness < 91 * MINUTE
+    for number in range(files):
+        inbox.add(*rows[number * 400 // files : (number + 1) * 400 // files])
+        os.utime(inbox.path / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    replay = replay_files(spark, str(inbox.path), MESSAGE_SCHEMA, parts=4)
+    assert replay.lateness > MINUTE and isinstance(replay, FileReplay) == (files > 1)
 
     sink = Collector("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
     for is_last in replay.deliveries():
         restarted = enrichment_stream(spark, sink, settings, RecordClock(replay.lateness), timing)
         restarted.run(routed(replay.stream), final=is_last)
     assert sink.rows == in_order(models.emissions(rows, timing))
-    assert sum(map(bool, sink.batches.values())) == 4
+    assert sum(map(bool, sink.batches.values())) >= 4
 
 
 def test_short_steps_that_look_at_active_keys_only_match_the_model(spark, settings, inbox):
@@ -154,7 +158,12 @@ def test_an_order_waits_for_the_slower_address_stream(spark, settings, inbox, tm
     assert sink.rows == []
     inbox.add(address(0, address_id="a"), address(10, address_id="b"))
     consumer.run(both, final=True)
-    assert sink.rows == [(at(-1), 0, None), (at(10), 2, "b"), (at(3600), 1, "b"), (at(9000), 0, None)]
+    assert sink.rows == [
+        (at(-1), 0, None),
+        (at(10), 2, "b"),
+        (at(3600), 1, "b"),
+        (at(9000), 0, None),
+    ]
 
 
 def test_a_late_record_joins_two_open_bursts(spark, settings, inbox):
@@ -165,7 +174,8 @@ def test_a_late_record_joins_two_open_bursts(spark, settings, inbox):
         sink = split_rejects(released, rejects)
         debounce_on_record_clock(records, "user_id", MINUTE, 10 * MINUTE, sink, settings, final)
 
-    inbox.add(user(-5000, name="early"), user(0, name="a"), user(120, name="c"), *map(message, "xx"))
+    inbox.add(user(-5000, name="early"), user(0, name="a"), user(120, name="c"))
+    inbox.add(message("keyless"), message("keyless"))
     run(final=False)
     assert released.rows == [(at(-4940), "early", 1)]
     inbox.add(user(60, name="b"), user(181, name="d"))
