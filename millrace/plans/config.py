@@ -3,7 +3,7 @@
 import inspect
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from importlib import resources
@@ -96,24 +96,23 @@ def parse_config(document: Mapping[str, object], /, **variables: object) -> JobC
 
 
 def options_for(plugin: Callable, stage: Stage, strict: bool) -> dict[str, object]:
-    """A stage's options as arguments, with text converted for ``int`` and ``bool`` parameters."""
-    parameters = inspect.signature(plugin, eval_str=True).parameters
+    """A stage's options as keyword arguments for its plugin."""
+    parameters = dict(inspect.signature(plugin, eval_str=True).parameters)
+    if not inspect.isclass(plugin):
+        # A function's first parameter takes the session or the records.
+        del parameters[next(iter(parameters))]
     takes_any = any(each.kind is each.VAR_KEYWORD for each in parameters.values())
+
     arguments = {}
-    for name, value in stage.options.items():
-        if name not in parameters:
-            if takes_any:
-                arguments[name] = value
-            else:
-                report(f"Ignoring unknown option {name!r} of {stage.type}", strict)
-            continue
-        declared, default = parameters[name].annotation, parameters[name].default
-        if value is not None and (declared is bool or isinstance(default, bool)):
-            value = as_flag(value)
-        elif declared in (int, int | None) or isinstance(default, int):
-            value = as_integer(value, None, strict)
-        if value is not None:
+    for name, given in stage.options.items():
+        if name not in parameters and not takes_any:
+            report(f"Ignoring unknown option {name!r} of {stage.type}", strict)
+        elif (value := _converted(given, parameters.get(name), strict)) is not None:
             arguments[name] = value
+    try:
+        inspect.Signature(list(parameters.values())).bind(**arguments)
+    except TypeError as error:
+        raise ConfigError(f"{stage.type}: {error}") from error
     return arguments
 
 
@@ -140,6 +139,19 @@ def report(problem: str, strict: bool) -> None:
     log.warning(problem)
 
 
+def _converted(value: object, parameter: inspect.Parameter | None, strict: bool) -> object:
+    """The value with text read as the parameter's type; none if its default should apply."""
+    if value is None or parameter is None:
+        return value
+    if parameter.annotation is bool or isinstance(parameter.default, bool):
+        return as_flag(value)
+    if parameter.annotation in (int, int | None) or isinstance(parameter.default, int):
+        return as_integer(value, None, strict)
+    if parameter.annotation in (Sequence[str], Sequence[str] | None) and isinstance(value, str):
+        return [item.strip() for item in value.split(",")]
+    return value
+
+
 def _stage(entry: Mapping[str, object]) -> Stage:
     return Stage(str(entry.get("type")), entry.get("config") or {})
 

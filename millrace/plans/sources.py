@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions import clock
 from millrace.operators.records import ENTITY_FIELDS, to_records
+from millrace.session import default_parallelism
 from millrace.sources.database import read_database_table
 from millrace.sources.documents import document_records, document_users
 from millrace.sources.kafka import read_kafka
 from millrace.sources.tables import DOCUMENT_SCHEMA, MESSAGE_SCHEMA, stream_files
 from millrace.sources.topics import subscribe
 
+_MEGABYTES_PER_TASK = 128
+
 
 def kafka(
     spark: SparkSession,
@@ -35,14 +38,19 @@ def archive(
     spark: SparkSession,
     path: str,
     topics: Sequence[str] | None = None,
-    max_files_per_batch: int | None = None,
+    batch_megabytes: int | None = None,
     extraction: str = "lenient",
     fields: Sequence[str] = ENTITY_FIELDS,
     keep_text: bool = True,
     skip_null_payloads: bool = False,
 ) -> DataFrame:
-    """Archived topics, all of them by default, streamed as if they came from the broker."""
-    messages = subscribe(stream_files(spark, path, MESSAGE_SCHEMA, max_files_per_batch), topics)
+    """Archived topics, all of them by default, streamed as if they came from the broker.
+
+    A batch takes whole files up to ``batch_megabytes``, by default as much as suits the cluster.
+    """
+    megabytes = batch_megabytes or _MEGABYTES_PER_TASK * default_parallelism(spark)
+    files = stream_files(spark, path, MESSAGE_SCHEMA, maxBytesPerTrigger=megabytes * 2**20)
+    messages = subscribe(files, topics)
     return _records(messages, extraction, fields, keep_text, skip_null_payloads)
 
 

@@ -12,7 +12,7 @@ from millrace.storage import SharedPath
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) {_location(location)}"
+    statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) {_location(spark, location)}"
     spark.sql(statement, {"name": database})
 
 
@@ -31,7 +31,7 @@ def ensure_table(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) "
-        f"USING parquet {partitioning} {_location(location)}",
+        f"USING parquet {partitioning} {_location(spark, location)}",
         {"name": table},
     )
 
@@ -60,7 +60,9 @@ def table_sink(table: str, location: str | None = None) -> Sink:
     return write
 
 
-def _location(path: str | None) -> str:
+def _location(spark: SparkSession, path: str | None) -> str:
     if not path:
         return ""
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # The catalog would look for a relative path below the warehouse, not the working directory.
+    escaped = SharedPath(spark, path).absolute.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

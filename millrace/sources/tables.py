@@ -1,7 +1,5 @@
 """The stored tables that the jobs read, with their declared schemas."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import SharedPath
@@ -50,14 +48,12 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(folder, table), SCHEMAS[table])
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream one Parquet file, or the files that are in a folder now or appear there later."""
+def stream_files(spark: SparkSession, path: str, schema: str, **limits: int) -> DataFrame:
+    """Stream one Parquet file, or the files that are in a folder now or appear there later.
+
+    ``limits`` are options of Spark's file source, such as ``maxFilesPerTrigger``.
+    """
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns, so turn the name into a pattern.
-        path = re.sub(r"(.)$", r"[\1]", path)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**limits).parquet(path)

@@ -33,6 +33,12 @@ class SharedPath:
         system, _ = self._open()
         return system.getUri().getScheme()
 
+    @property
+    def absolute(self) -> str:
+        """The path in full, with its scheme."""
+        system, location = self._open()
+        return system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         system, location = self._open()
         return system.exists(location)
@@ -111,7 +117,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()

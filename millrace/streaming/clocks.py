@@ -50,7 +50,9 @@ class RecordClock:
 
     def due(self, arrival: int, newest: dict[str, int]) -> int:
         """The time up to which no more records are expected."""
-        return min(newest.get(name, BEGINNING) for name in self.inputs or [INPUT]) - self.wait - 1
+        slowest = min(newest.get(name, BEGINNING) for name in self.inputs or [INPUT])
+        # One record with a wrong date far ahead must not make all the others late.
+        return min(slowest, machine_micros()) - self.wait - 1
 
 
 def machine_micros() -> int:

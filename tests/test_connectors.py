@@ -42,11 +42,11 @@ class Connectors:
         real = {name: getattr(builder, name) for name in ("format", "options", action)}
 
         def set_format(instance, name):
-            instance.given = {"format": name}
+            vars(instance).setdefault("given", {})["format"] = name
             return real["format"](instance, name)
 
         def set_options(instance, **options):
-            instance.given.update(options)
+            vars(instance).setdefault("given", {}).update(options)
             return real["options"](instance, **options)
 
         def act(instance, *arguments):
@@ -98,6 +98,27 @@ def test_the_live_job_goes_from_topics_to_a_topic(spark, broker, connectors, tmp
     assert json.loads(sent["enrichment-rejects"].value)["message"] == "noise"
 
 
+def test_orders_are_parsed_stamped_and_validated_between_topics(spark, broker, connectors):
+    payloads = [b'{"order_id":"o-1","price":1.50}', b'{"order_id":"o-2","price":-1}']
+    broker.add(*((None, text, "orders", 0, n, SENT_AT) for n, text in enumerate(payloads)))
+    servers = {"bootstrap_servers": "b:9092"}
+    processors = {
+        "json_parser": {"fields_to_extract": ["order_id", "price"]},
+        "timestamp_enricher": {"timestamp_field": "seen", "format": "EPOCH_MILLIS"},
+        "data_validator": {"rules": [{"field": "price", "min_value": 0}]},
+    }
+    document = {
+        "source": {"type": "kafka", "config": {"kafka": {**servers, "topics": ["orders"]}}},
+        "processors": [{"type": n, "enabled": True, "config": c} for n, c in processors.items()],
+        "sinks": [{"type": "kafka", "enabled": True, "config": {**servers, "topic": "valid"}}],
+    }
+    Job(spark, parse_config(document)).run()
+    ((_, (row,)),) = connectors.writes
+    order = json.loads(row.value)
+    assert list(order) == ["source_type", "order_id", "price", "seen", "raw_message"]
+    assert order["price"] == "1.50" and order["seen"].isdigit()
+
+
 def test_keyed_messages_are_sent_in_order(spark, connectors):
     rows = [("k", f"change {place}", place) for place in (3, 1, 2)]
     messages = frame(spark, rows, "msg_key string, msg_value string, place int")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.plans.config import ConfigError, Stage, bundled_config, options_for, parse_config
 from millrace.plans.job import Job, Mode, Plugins
 from millrace.plans.processors import Enrichment
+from millrace.plans.sources import kafka
 from millrace.queries.expected import with_views
 from millrace.queries.orders.streams import order_processing_job
 from tests.builders import Collector, Inbox, address, at, frame, json_lines, message, user
@@ -69,6 +70,13 @@ def test_text_options_are_converted_and_a_bad_integer_takes_the_default(caplog):
         options_for(Enrichment, Stage("enrichment", given), strict=True)
 
 
+def test_a_list_may_be_text_and_a_required_option_must_be_there():
+    given = {"bootstrap_servers": "broker:9092", "topics": "users, addresses"}
+    assert options_for(kafka, Stage("kafka", given), False)["topics"] == ["users", "addresses"]
+    with pytest.raises(ConfigError, match="bootstrap_servers"):
+        options_for(kafka, Stage("kafka", {"topics": ["users"]}), False)
+
+
 def test_an_unknown_source_is_fatal_but_other_unknown_stages_are_skipped(spark, inbox, caplog):
     with pytest.raises(ConfigError, match="pigeon"):
         job_for(spark, inbox, source=stage("pigeon"))

@@ -1,5 +1,6 @@
 """Sinks and stored tables."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,12 @@ def test_the_table_sink_never_overwrites_a_table_that_is_not_its_own(spark):
         table_sink("someone_elses")(spark.range(1), "one")
 
 
+def test_a_relative_table_location_starts_from_the_working_directory(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "dump"))
+    ensure_table(spark, "dumped", "id long", os.path.relpath(tmp_path / "dump"))
+    assert spark.table("dumped").count() == 3
+
+
 def test_versions_decide_whatever_the_order_of_the_upserts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     newer = [(1, 2, None, False), (2, 2, None, True), (3, 2, "back", False)]

@@ -115,6 +115,16 @@ def test_a_message_later_than_allowed_counts_from_when_it_came(spark, settings,
     assert sink.rows == [(at(0), "1", 0), (at(600), "1", 1)]
 
 
+def test_a_message_from_the_far_future_makes_no_other_late(spark, settings, inbox):
+    sink, century = Collector("msg_ts"), timedelta(days=36_500)
+    consumer = enrichment_stream(spark, sink, settings, RecordClock(century), Timing(timeout=None))
+    inbox.add(user(5 * century.total_seconds()))
+    consumer.run(routed(inbox.stream))
+    inbox.add(user(0))
+    consumer.run(routed(inbox.stream), final=True)
+    assert sink.rows == [(at(0),), (at(0) + 5 * century,)]
+
+
 def test_expired_records_leave_the_state(spark, settings, inbox):
     consumer = enrichment_stream(spark, lambda rows, batch: None, settings, PROMPT)
     for day in range(6):
