@@ -25,6 +25,7 @@ from millrace.sinks.kafka import kafka_sink
 from millrace.sources.database import read_database_table
 from millrace.sources.kafka import read_kafka
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, MESSAGE_SCHEMA, USERS_SCHEMA, stream_files
+from millrace.sources.topics import stream_topic_folder
 from millrace.streaming.runner import SAVE_INTERVAL, StreamSettings
 
 
@@ -56,11 +57,12 @@ def _capture(options: argparse.Namespace) -> None:
     name = f"{table.database}.{table.table}"
     if options.jdbc_url:
         snapshot = read_database_table(spark, options.jdbc_url, name)
+    elif options.dump:
+        # The dump is what goes out, also if the catalog has a table of that name elsewhere.
+        snapshot = spark.read.schema(USERS_SCHEMA).parquet(options.dump)
+        ensure_table(spark, name, USERS_SCHEMA, options.dump)
     else:
-        if options.dump:
-            ensure_table(spark, name, USERS_SCHEMA, options.dump)
-        else:
-            bootstrap_users(spark, table.database, table.table)
+        bootstrap_users(spark, table.database, table.table)
         snapshot = spark.table(name)
     if options.brokers:
         sink = kafka_sink(options.brokers, options.topic, order=LOG_ORDER)
@@ -77,8 +79,10 @@ def _replicate(options: argparse.Namespace) -> None:
     spark = build_session("change-replication")
     if options.brokers:
         events = read_kafka(spark, options.brokers, [options.topic], starting_offsets="earliest")
+    elif options.archive:
+        events = stream_files(spark, options.archive, MESSAGE_SCHEMA)
     else:
-        events = stream_files(spark, options.folder, MESSAGE_SCHEMA)
+        events = stream_topic_folder(spark, options.folder)
     replicate(events, options.copy, folder_sink(options.quarantine), _stream_settings(options))
     _await_streams(spark)
 
@@ -152,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--log", required=True, help="Parquet files with the change log")
     add("--remember-days", type=float, help="the most that the log can be late; bounds the state")
 
-    add = _with_topic_options(command(_replicate)).add_argument
+    add = _with_topic_options(command(_replicate), reads=True).add_argument
     add("--copy", required=True, help="the folder of the stored table")
     add("--quarantine", required=True, help="the folder for messages that are no changes")
 
@@ -174,10 +178,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _with_topic_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+def _with_topic_options(
+    parser: argparse.ArgumentParser, reads: bool = False
+) -> argparse.ArgumentParser:
     place = parser.add_mutually_exclusive_group(required=True).add_argument
     place("--brokers", help="the Kafka servers that hold the topic")
-    place("--folder", help="a folder that stands in for the topic")
+    place("--folder", help="a folder of JSON lines that stands in for the topic")
+    if reads:
+        place("--archive", help="Parquet files with the topic's messages")
     parser.add_argument("--topic", default="user-changes")
     parser.add_argument("--checkpoint", required=True, help="the folder in which progress is saved")
     parser.add_argument("--once", action="store_true", help="end after the input that is there")

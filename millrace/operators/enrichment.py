@@ -76,25 +76,29 @@ class Timing:
 
 
 def enrich(
-    routed: DataFrame, timing: Timing = Timing(), key: str = "user_id", crowded: bool = False
+    routed: DataFrame,
+    timing: Timing = Timing(),
+    key: str = "user_id",
+    crowded: bool = False,
+    with_ages: bool = False,
 ) -> DataFrame:
     """Emit the live user with its live addresses on every user, address and timeout.
 
     The latest user of a key and each of its addresses are live while younger than the retention.
     Nothing is emitted without a live user, and timers of one key and instant merge. Set ``crowded``
-    if very many records fall into one slab, as they do when whole batches are stamped on arrival;
+    if very many records share an instant, as they do when whole batches are stamped on arrival;
     slabs are then divided further, by offset.
 
     Each emission has ``key``, the position of the message that caused it, and:
 
     - ``emitted_at``, and ``msg_ts`` for when it comes out, which is after the quiet period;
     - ``cause``: ``user``, ``address`` or ``timer``;
-    - ``user``, ``first_address``, ``last_address`` and the array ``addresses``: structs of all the
-      fields of ``routed``;
-    - ``address_count``, and ``new_addresses`` for those younger than the timeout.
+    - ``user``, ``last_address`` and the array ``addresses``: structs of the fields of ``routed``;
+    - ``address_count``;
+    - with ``with_ages``, the oldest as ``first_address`` and, as ``new_addresses``, the number of
+      those younger than the timeout.
 
-    Only columns that are read get computed. In particular, no list is built to count addresses or
-    for an emission that a later one replaces.
+    Lists are built only if ``addresses`` is read, and never for an emission that is replaced.
     """
     slab = [key, "_slab"]
     timeline, block = _timeline(routed, key, timing), None
@@ -104,25 +108,13 @@ def enrich(
     else:
         timeline = shuffle_once(timeline, slab)
 
-    at, is_timer = F.col("_at"), F.col(ROUTE) == TIMER
-    state = running(
-        timeline,
-        slab,
-        _TIMELINE_ORDER,
-        block,
-        _user=latest(F.when(is_user(), F.struct("_at", "_record"))),
-        _previous_timer=latest(F.when(is_timer, at), inclusive=False),
-        **_address_folds(),
-    )
-    emissions = (
-        _with_address_ages(state, slab, timing)
-        .where(F.col(ROUTE) != _EXPIRY)
-        .where(at - F.col("_user._at") < micros(timing.retention))
-        .where(~(is_timer & at.eqNullSafe(F.col("_previous_timer"))))
-    )
-    comes_out_at = at + micros(timing.hold)
+    state = running(timeline, slab, _TIMELINE_ORDER, block, **_user_folds(), **_address_folds())
+    ages = _address_ages(slab, timing) if with_ages else {}
+    emissions = state.withColumns(ages).where(_emits(timing))
+
+    comes_out_at = F.col("_at") + micros(timing.hold)
     if timing.quiet is not None:
-        following = upcoming(at, inclusive=False)
+        following = upcoming(F.col("_at"), inclusive=False)
         emissions = running(emissions, slab, _TIMELINE_ORDER, block, _next=following)
         emissions = emissions.where(F.col("_next").isNull() | (F.col("_next") > comes_out_at))
 
@@ -135,14 +127,13 @@ def enrich(
             key,
             clock.from_epoch_micros(comes_out_at).alias("msg_ts"),
             *POSITION,
-            clock.from_epoch_micros(at).alias("emitted_at"),
+            clock.from_epoch_micros(F.col("_at")).alias("emitted_at"),
             F.col(ROUTE).alias("cause"),
             F.col("_user._record").alias("user"),
-            F.when(count > 0, F.col("_first_address")).alias("first_address"),
             F.when(count > 0, F.col("_last_address")).alias("last_address"),
             F.coalesce(live, F.array()).alias("addresses"),
             count.alias("address_count"),
-            (F.col("_arrived") - F.col("_settled")).cast("int").alias("new_addresses"),
+            *ages,
         )
     )
 
@@ -233,6 +224,20 @@ def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
     )
 
 
+def _user_folds() -> dict[str, Fold]:
+    return {
+        "_user": latest(F.when(is_user(), F.struct("_at", "_record"))),
+        "_previous_timer": latest(F.when(F.col(ROUTE) == TIMER, F.col("_at")), inclusive=False),
+    }
+
+
+def _emits(timing: Timing) -> Column:
+    """Whether an event is a message or the first timer of its instant, and finds a live user."""
+    is_merged = (F.col(ROUTE) == TIMER) & F.col("_at").eqNullSafe(F.col("_previous_timer"))
+    has_user = F.col("_at") - F.col("_user._at") < micros(timing.retention)
+    return (F.col(ROUTE) != _EXPIRY) & ~is_merged & has_user
+
+
 def _address_folds() -> dict[str, Fold]:
     return {
         "_arrived": count_where(is_address()),
@@ -249,16 +254,14 @@ def _ranked_address() -> Column:
     return F.when(is_address(), F.struct(*_TIMELINE_ORDER, "_record"))
 
 
-def _with_address_ages(state: DataFrame, slab: list[str], timing: Timing) -> DataFrame:
-    """Add the number of addresses as old as the timeout, and the oldest one that is unexpired.
-
-    Both frames only ever grow. Spark would aggregate a sliding frame anew for every row.
-    """
+def _address_ages(slab: list[str], timing: Timing) -> dict[str, Column]:
+    # Both frames only ever grow. Spark would aggregate a sliding frame anew for every row.
     by_slab, start = Window.partitionBy(*slab), Window.unboundedPreceding
-    old = by_slab.orderBy("_at").rangeBetween(start, -micros(timing.timeout or timedelta(0)))
+    settled = by_slab.orderBy("_at").rangeBetween(start, -micros(timing.timeout or timedelta(0)))
     unexpired = by_slab.orderBy(F.desc("_at")).rangeBetween(start, micros(timing.retention) - 1)
-    state = state.withColumn("_settled", F.count_if(is_address()).over(old))
-    return state.withColumn("_first_address", F.min(_ranked_address()).over(unexpired)["_record"])
+    new = F.col("_arrived") - F.greatest(F.count_if(is_address()).over(settled), "_expired")
+    oldest = F.min(_ranked_address()).over(unexpired)["_record"]
+    return {"new_addresses": new.cast("int"), "first_address": F.when(_live_count() > 0, oldest)}
 
 
 def _address_lists(timeline: DataFrame, slab: list[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def enrich_without_timers(
 ) -> DataFrame:
     """The last enriched record of each burst when only messages, and no timeouts, emit."""
     routed = _entities(spark, tables, *USER_DETAILS, "address_id")
-    return enrichment.enrich(routed, Timing(timeout=None, quiet=quiet)).select(
+    return enrichment.enrich(routed, Timing(timeout=None, quiet=quiet), with_ages=True).select(
         "user_id",
         F.col("msg_ts").alias("published_at"),
         "user.name",
@@ -56,7 +56,7 @@ def enrich_without_timers(
 
 def timeout_reemit(spark: SparkSession, tables: str, timing: Timing = Timing()) -> DataFrame:
     """What each timeout emits, and how many of its addresses came while it was running."""
-    emissions = enrichment.enrich(_entities(spark, tables, *USER_DETAILS), timing)
+    emissions = enrichment.enrich(_entities(spark, tables, *USER_DETAILS), timing, with_ages=True)
     return emissions.where(F.col("cause") == enrichment.TIMER).select(
         "user_id",
         F.col("emitted_at").alias("fired_at"),

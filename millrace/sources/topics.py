@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import clock
 from millrace.operators.joins import broadcast_if_small, lookup_join
 from millrace.operators.latest import latest_per_key
 from millrace.operators.running import lowest_ahead, running, total_ahead
+from millrace.sinks import BATCH_COLUMN
 
 PARTITION = ("topic", "msg_partition")
 
@@ -16,6 +18,17 @@ _OFFSETS_PER_PAGE = 2**12
 _OFFSETS_PER_BLOCK = 2**22
 
 
+def stream_topic_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the lines that ``topic_folder_sink`` writes, as messages without key or offset."""
+    return spark.readStream.text(f"{path}/{BATCH_COLUMN}=*").select(
+        F.lit(path).alias("topic"),
+        F.lit(None).cast("int").alias("msg_partition"),
+        F.lit(None).cast("long").alias("msg_offset"),
+        clock.without_zone(F.col("_metadata.file_modification_time")).alias("msg_ts"),
+        F.col("value").alias("msg_value"),
+    )
+
+
 def subscribe(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """The messages of the listed topics; without a list, all of them."""
     return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))

@@ -1,5 +1,7 @@
 """Look at how Spark ran a DataFrame."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 
@@ -7,3 +9,25 @@ def executed_plan(result: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_shuffle_share(result: DataFrame) -> tuple[float, int]:
+    """Run the DataFrame and measure its shuffles.
+
+    This gives the largest partition of any shuffle relative to the largest shuffle, and the size of
+    that shuffle in bytes.
+    """
+    result.collect()
+    shuffles = list(_partition_sizes(result._jdf.queryExecution().executedPlan().executedPlan()))
+    largest = max(map(sum, shuffles))
+    return max(map(max, shuffles)) / largest, largest
+
+
+def _partition_sizes(node) -> Iterator[list[int]]:
+    kind = node.nodeName()
+    if kind == "ShuffleQueryStage" and node.mapStats().isDefined():
+        yield list(node.mapStats().get().bytesByPartitionId())
+    if kind.endswith("QueryStage"):
+        yield from _partition_sizes(node.plan())
+    for place in range(node.children().size()):
+        yield from _partition_sizes(node.children().apply(place))

@@ -6,8 +6,10 @@ import pytest
 
 from millrace import cli
 from millrace.cdc.replicate import replica_table
+from millrace.queries.expected import with_views
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, USERS_SCHEMA
 from tests.builders import address, at, change, event, json_lines, rows_of, user, write_parquet
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -58,13 +60,23 @@ def test_capture_creates_and_seeds_its_table(run, tmp_path):
 def test_replicate_fills_a_copy(spark, run, tmp_path):
     write_parquet(tmp_path / "in.parquet", [event("c", 1, 1, "Ann")])
     run(
-        "replicate --folder ~/in.parquet --copy ~/copy --quarantine ~/bad "
+        "replicate --archive ~/in.parquet --copy ~/copy --quarantine ~/bad "
         "--checkpoint ~/saved --once"
     )
     copy = replica_table(spark, str(tmp_path / "copy"))
     assert rows_of(copy.read(), "id", "name") == [(1, "Ann")]
 
 
+def test_replicating_what_was_captured_gives_the_current_table(spark, run, tables, tmp_path):
+    run(
+        f"capture --dump {tables}/users_snapshot.parquet --snapshot-at binlog.000060:504000000 "
+        f"--log {tables}/change_log.parquet --folder ~/topic --checkpoint ~/captured --once"
+    )
+    run("replicate --folder ~/topic --copy ~/copy --quarantine ~/bad --checkpoint ~/copied --once")
+    copy = replica_table(spark, str(tmp_path / "copy")).read().select("id", "name", "email")
+    assert_matches_sql(copy, with_views("SELECT id, name, email FROM current_users"), tables)
+
+
 def test_backfill_takes_its_timing_from_the_options(spark, run, tmp_path):
     write_parquet(tmp_path / "in.parquet", [address(-55), user(0)])
     run(

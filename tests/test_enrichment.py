@@ -74,7 +74,7 @@ def test_random_traffic_matches_the_model(spark, timing, crowded):
 
 
 def test_the_summaries_of_a_list_agree_with_it(spark):
-    for row in enrich(routed(spark, random_traffic(seed=4, size=300))).collect():
+    for row in enrich(routed(spark, random_traffic(seed=4, size=300)), with_ages=True).collect():
         assert row.address_count == len(row.addresses) >= row.new_addresses
         assert row.first_address == [*row.addresses, None][0]
         assert row.last_address == [None, *row.addresses][-1]
