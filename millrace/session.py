@@ -12,6 +12,7 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording call sites doubles the calls to the JVM, and streams build plans for every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -44,5 +45,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    """The number of shuffle partitions if the session sets one, otherwise the number of cores."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The session's shuffle partitions if it sets them, and otherwise one per core.
+
+    A cluster may not have all its executors yet, so it gets no fewer than Spark's own default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")

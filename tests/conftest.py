@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     # A zone that changes its clocks in March shows up any code that depends on the session's zone.
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn512m",
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
