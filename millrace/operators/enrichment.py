@@ -43,11 +43,15 @@ class Timing:
 
     ``timeout`` is the wait before each user message is emitted once more; ``None`` sets no timers.
     With ``quiet``, an emission is held back that long and dropped if its key emits again by then.
+
+    ``block`` changes no result. It divides slabs into pieces of that length, which is worth its
+    extra shuffles of summaries when one key is very busy and cores far outnumber the slabs.
     """
 
     timeout: timedelta | None = timedelta(seconds=30)
     retention: timedelta = timedelta(minutes=60)
     quiet: timedelta | None = None
+    block: timedelta | None = None
 
     def __post_init__(self):
         waits = [wait for wait in (self.timeout, self.quiet) if wait is not None]
@@ -101,11 +105,8 @@ def enrich(
     Lists are built only if ``addresses`` is read, and never for an emission that is replaced.
     """
     slab = [key, "_slab"]
-    timeline, block = _timeline(routed, key, timing), None
-    if crowded:
-        offsets = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK).alias("offsets")
-        block = F.struct(*_TIMELINE_ORDER[:-1], offsets)
-    else:
+    timeline, block = _timeline(routed, key, timing), _block(timing, crowded)
+    if block is None:
         timeline = shuffle_once(timeline, slab)
 
     state = running(timeline, slab, _TIMELINE_ORDER, block, **_user_folds(), **_address_folds())
@@ -224,6 +225,13 @@ def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
     )
 
 
+def _block(timing: Timing, crowded: bool) -> Column | None:
+    if crowded:
+        offsets = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK).alias("offsets")
+        return F.struct(*_TIMELINE_ORDER[:-1], offsets)
+    return clock.period_of_micros(F.col("_at"), timing.block) if timing.block else None
+
+
 def _user_folds() -> dict[str, Fold]:
     return {
         "_user": latest(F.when(is_user(), F.struct("_at", "_record"))),

@@ -17,8 +17,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     own ``origin``; other columns are kept. Each pass doubles the distance that a node looks back.
     """
     scratch = Scratch(links.sparkSession, "chains")
-    start = links.withColumn("depth", F.lit(1).cast("long"))
-    state, unfinished = scratch.store_counting(start, "parent")
+    is_finished = F.col("parent").isNull()
+    state = scratch.store(links.withColumn("depth", F.lit(1).cast("long")))
+    unfinished = state.where(~is_finished).count()
     while unfinished:
         ancestors = state.select(
             F.col("node").alias("parent"), F.struct("parent", "origin", "depth").alias("_ancestor")
@@ -29,8 +30,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.col("_ancestor.depth"),
         }
         advanced = state.join(ancestors, "parent").withColumns(jump).drop("_ancestor")
-        finished = state.where(F.col("parent").isNull())
-        following, remaining = scratch.store_counting(finished.unionByName(advanced), "parent")
+        following = scratch.store(state.where(is_finished).unionByName(advanced))
+        remaining = following.where(~is_finished).count()
         if remaining == unfinished:
             raise ValueError("The links contain a cycle")
         scratch.discard(state)
@@ -48,15 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     with Scratch(spark, "contraction") as scratch:
-        graph, size = scratch.store_counting(_both_ways(edges), "a")
-        passes = []
-        while size or not passes:
+        graph, passes = scratch.store(_both_ways(edges)), []
+        while not passes or not graph.isEmpty():
             seed = F.lit(len(passes))
             ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("to")) for end in "ab"]
             lowest = F.min(F.least(*ends))["to"].alias("to")
             moves = scratch.store(graph.groupBy(F.col("a").alias("node")).agg(lowest))
             moved = _moved(_moved(graph.where(F.col("a") < F.col("b")), "a", moves), "b", moves)
-            graph, size = scratch.store_counting(_both_ways(moved), "a")
+            graph = scratch.store(_both_ways(moved))
             passes.append(moves)
 
         destinations = passes.pop()

@@ -86,6 +86,7 @@ class Enrichment(TimedProcessor):
     state_retention_minutes: int = 60
     enable_partial_enrichment: bool = True
     quiet_minutes: int | None = None
+    block_seconds: int = 0
     key: str = "user_id"
 
     @property
@@ -94,6 +95,7 @@ class Enrichment(TimedProcessor):
             timedelta(seconds=self.timeout_seconds) if self.enable_partial_enrichment else None,
             timedelta(minutes=self.state_retention_minutes),
             None if self.quiet_minutes is None else timedelta(minutes=self.quiet_minutes),
+            timedelta(seconds=self.block_seconds) or None,
         )
 
     @property

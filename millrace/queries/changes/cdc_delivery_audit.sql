@@ -7,7 +7,8 @@ SELECT id, count(*) AS delivery_count, count(*) - count(DISTINCT place) AS repea
        count(*) FILTER (stale) AS stale_count, count(DISTINCT msg_partition) AS partition_count,
        arg_max(stale, seq) AS ends_stale
 FROM (
-    SELECT *, EXISTS (FROM placed e WHERE e.id = d.id AND e.seq < d.seq AND e.place > d.place) AS stale
+    SELECT *, EXISTS (FROM placed e
+                      WHERE e.id = d.id AND e.seq < d.seq AND e.place > d.place) AS stale
     FROM placed d
 )
 GROUP BY id

@@ -11,5 +11,6 @@ WITH points(as_of_file) AS (
 )
 SELECT as_of_file, id, name, email FROM deciding WHERE present
 UNION ALL
-SELECT * FROM (SELECT unnest((SELECT list(as_of_file) FROM points)) AS as_of_file, * FROM users_snapshot)
+SELECT *
+FROM (SELECT unnest((SELECT list(as_of_file) FROM points)) AS as_of_file, * FROM users_snapshot)
 ANTI JOIN deciding USING (as_of_file, id)

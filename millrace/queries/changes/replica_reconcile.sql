@@ -7,6 +7,8 @@ SELECT id,
        coalesce(r.copies, 0) AS replica_rows, e.name AS expected_name, e.email AS expected_email
 FROM current_users e
 FULL JOIN (
-    SELECT id, count(*) AS copies, min(name) AS name, min(email) AS email FROM users_replica GROUP BY id
+    SELECT id, count(*) AS copies, min(name) AS name, min(email) AS email
+    FROM users_replica
+    GROUP BY id
 ) r USING (id)
 WHERE problem IS NOT NULL

@@ -2,5 +2,6 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS version
        msg_ts, name, email
 FROM (
     SELECT * FROM user_messages
-    QUALIFY lag([name, email]) OVER (PARTITION BY user_id ORDER BY seq) IS DISTINCT FROM [name, email]
+    QUALIFY lag([name, email]) OVER (PARTITION BY user_id ORDER BY seq)
+            IS DISTINCT FROM [name, email]
 )

@@ -7,7 +7,8 @@ WITH marked AS (
     SELECT gap_minutes, user_id, count(*) AS size,
            (epoch_us(max(msg_ts) + to_minutes(gap_minutes)) - epoch_us(min(msg_ts))) / 1e6 AS hold
     FROM (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY gap_minutes, user_id ORDER BY seq) AS burst
+        SELECT *, count(*) FILTER (opens)
+                  OVER (PARTITION BY gap_minutes, user_id ORDER BY seq) AS burst
         FROM marked
     )
     GROUP BY gap_minutes, user_id, burst

@@ -13,7 +13,8 @@ FROM (
                msg_value LIKE '{%}' AS braced,
                CASE WHEN braced THEN [
                    regexp_replace(
-                       nullif(regexp_extract(msg_value, '"' || field || '"\s*:\s*"?([^,}"]+)', 1), ''),
+                       nullif(regexp_extract(msg_value,
+                                             '"' || field || '"\s*:\s*"?([^,}"]+)', 1), ''),
                        '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
                    FOR field IN ['entity_type', 'user_id', 'address_id', 'email',
                                  'name', 'street', 'city', 'timestamp']

@@ -4,7 +4,8 @@ SELECT * EXCLUDE (quoted),
        list_reverse(json_keys(quoted)) AS names,
        list_reverse(json_extract_string(quoted, '$.*')) AS texts
 FROM (
-    SELECT *, regexp_replace(body, '"((?:[^"\\]|\\.)*)"|(-?\d[\d.eE+-]*)', '"\1\2"', 'g') AS quoted
+    SELECT *,
+           regexp_replace(body, '"((?:[^"\\]|\\.)*)"|(-?\d[\d.eE+-]*)', '"\1\2"', 'g') AS quoted
     FROM (
         SELECT *,
                CASE WHEN json_valid(msg_value)

@@ -53,10 +53,10 @@ class SegmentedFolder:
         self,
         rows: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        note: Callable[[], dict] = dict,
+        note: Callable[[DataFrame], dict] = lambda stored: {},
         merge_all: bool = False,
     ) -> Commit:
-        """Store ``merge`` of ``rows`` and the segments that are due; commit with ``note()``."""
+        """Store ``merge`` of ``rows`` and any segments due; commit that with its ``note``."""
         before = self.create(rows.schema)
         names, sizes = list(before.segments), list(before.segments.values())
         due = (i for i, size in enumerate(sizes) if merge_all or size <= sum(sizes[i + 1 :]))
@@ -66,7 +66,8 @@ class SegmentedFolder:
         merged = merge(self._read(rows.sparkSession, before, names[kept:]).unionByName(rows))
         merged.write.parquet(str(self._root / folder))
         segments = {**dict(zip(names[:kept], sizes)), folder: (self._root / folder).size()}
-        return self._commit(folder, Commit(before.number + 1, before.schema, segments, note()))
+        noted = note(self._read(rows.sparkSession, before, [folder]))
+        return self._commit(folder, Commit(before.number + 1, before.schema, segments, noted))
 
     def annotate(self, note: dict, clear: bool = False) -> Commit:
         """Commit a new note for the same rows, or with ``clear`` for none."""

@@ -62,7 +62,7 @@ class TotalsTable:
         """Add the increments, unless this number or a higher one has been added before."""
         commit = self._folder.current()
         if commit is None or not commit.note or commit.note["number"] < number:
-            self._folder.append(increments, self._sums, lambda: {"number": number})
+            self._folder.append(increments, self._sums, lambda stored: {"number": number})
 
     def read(self) -> DataFrame:
         """The keys whose sum is not zero."""

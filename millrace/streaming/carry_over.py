@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -157,14 +157,11 @@ class CarryOver:
         # Whenever as much has expired as is kept, all segments are rewritten without it.
         sweep = before.released_until - before.swept_at > self._memory + self._clock.wait
         swept = replace(before, swept_at=before.released_until) if sweep else before
-        seen = Observation()
-
-        def unexpired(rows: DataFrame) -> DataFrame:
-            kept = rows.where(F.col("msg_ts") >= _instant(horizon))
-            return kept.observe(seen, *self._clock.newest_times())
-
         commit = self._recent.append(
-            records, unexpired, lambda: note(swept.having_seen(seen.get)), merge_all=sweep
+            records,
+            merge=lambda rows: rows.where(F.col("msg_ts") >= _instant(horizon)),
+            note=lambda stored: note(swept.having_seen(self._clock.newest_times(stored))),
+            merge_all=sweep,
         )
         return Progress(**commit.note)
 

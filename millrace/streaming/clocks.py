@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
@@ -42,11 +42,9 @@ class RecordClock:
         """The time that a record gets."""
         return F.greatest("msg_ts", arrival)
 
-    def newest_times(self) -> list[Column]:
-        """Aggregates for the newest time of each input, named after it."""
-        micros = clock.epoch_micros(F.col("msg_ts"))
-        by_input = [F.max(F.when(F.col(INPUT) == name, micros)).alias(name) for name in self.inputs]
-        return by_input or [F.max(micros).alias(INPUT)]
+    def newest_times(self, records: DataFrame) -> dict[str, int | None]:
+        """The newest time of each input among the records."""
+        return _newest_times(records, self.inputs)
 
     def due(self, arrival: int, newest: dict[str, int]) -> int:
         """The time up to which no more records are expected."""
@@ -77,8 +75,14 @@ class WallClock:
     def stamp(self, arrival: Column) -> Column:
         return arrival
 
-    def newest_times(self) -> list[Column]:
-        return [F.max(clock.epoch_micros(F.col("msg_ts"))).alias(INPUT)]
+    def newest_times(self, records: DataFrame) -> dict[str, int | None]:
+        return _newest_times(records, ())
 
     def due(self, arrival: int, newest: dict[str, int]) -> int:
         return arrival
+
+
+def _newest_times(records: DataFrame, inputs: Sequence[str]) -> dict[str, int | None]:
+    micros = clock.epoch_micros(F.col("msg_ts"))
+    by_input = [F.max(F.when(F.col(INPUT) == name, micros)).alias(name) for name in inputs]
+    return records.agg(*by_input or [F.max(micros).alias(INPUT)]).first().asDict()

@@ -62,6 +62,7 @@ def test_known_timelines(spark, timing, column):
         (Timing(), True),
         (JOB_TIMING, False),
         (JOB_TIMING, True),
+        (Timing(quiet=MINUTE, block=MINUTE), False),
         (Timing(timeout=None, retention=2 * MINUTE, quiet=5 * MINUTE), False),
         (Timing(timeout=10 * MINUTE, retention=MINUTE, quiet=MINUTE / 2), False),
         (Timing(timeout=timedelta(0), retention=MINUTE, quiet=timedelta(0)), False),

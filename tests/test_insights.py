@@ -59,11 +59,7 @@ def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_tracks(spark):
 
 def test_hot_keys_of_the_archive(run, exact):
     found = {(row.topic, row.user_id): row for row in run("approx_hot_keys").collect()}
-    counts = exact(
-        "SELECT topic, user_id, count(*), sum(count(*)) OVER (PARTITION BY topic) "
-        "FROM keyed_messages GROUP BY topic, user_id"
-    )
-    for topic, key, count, total in counts:
+    for topic, key, count, total in exact("FROM key_counts"):
         if row := found.pop((topic, key), None):
             assert count >= 0.005 * total >= abs(row.estimated_count - count)
             assert row.topic_count == total

@@ -14,16 +14,7 @@ from millrace.queries.changes.feeds import cdc_to_json
 from millrace.queries.enrichment.streams import debounce_wall_clock, enrich_wall_clock
 from millrace.queries.expected import expected_sql, with_views
 from millrace.queries.messages.parsing import records_to_json
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-
-# A table is read as one batch, whose messages arrive in the order of their positions.
-IN_ARRIVAL_ORDER = """
-    SELECT *, count(*) FILTER (kind = 'user') OVER so_far AS users,
-              count(*) FILTER (kind = 'address') OVER so_far AS addresses
-    FROM keyed_messages
-    WHERE kind IN ('user', 'address')
-    WINDOW so_far AS (PARTITION BY user_id ORDER BY topic, msg_partition, msg_offset)
-"""
+from tests.compare import assert_matches_sql, run_sql
 
 
 @pytest.mark.parametrize("name", expected_sql())
@@ -45,33 +36,19 @@ def test_json_records_parse_back_to_their_fields(spark, tables):
 def test_change_events_parse_back_to_the_log(spark, tables):
     decoded = decode_events(cdc_to_json(spark, tables))
     changes = decoded.select(*TABLE, *LOG_ORDER, "op", "id", *flat_images(), "source_ts_ms")
-    statement = """
-        SELECT DISTINCT source_db, source_table, log_file, log_pos, log_row, op, id,
-               old_name, old_email, new_name, new_email, epoch_ms(changed_at)
-        FROM change_log
-    """
-    assert_same_rows(changes.collect(), run_sql(statement, tables)[1])
+    assert_matches_sql(changes, with_views("FROM logged_events"), tables)
 
 
 def test_live_enrichment_emits_on_arrival_and_once_more_per_user(spark, tables):
     timeout = timedelta(seconds=3)
     emissions = enrich_wall_clock(spark, tables, Timing(timeout))
-    statement = f"""
-        SELECT user_id, kind, addresses FROM ({IN_ARRIVAL_ORDER}) WHERE users > 0
-        UNION ALL
-        SELECT user_id, 'timer', max(addresses) FROM ({IN_ARRIVAL_ORDER}) WHERE users > 0 GROUP BY 1
-    """
-    found = emissions.select("user_id", "cause", "address_count").collect()
-    assert_same_rows(found, run_sql(with_views(statement), tables)[1])
+    counted = emissions.select("user_id", "cause", "address_count")
+    assert_matches_sql(counted, with_views("FROM arrival_emissions"), tables)
     times = dict(emissions.select("cause", "emitted_at").distinct().collect())
     assert times["timer"] - timeout == times["user"] == times["address"]
 
 
-def test_live_debouncing_releases_each_user_s_last_arrival(spark, tables):
+def test_live_debouncing_releases_the_last_arrival_of_each_user(spark, tables):
     released = debounce_wall_clock(spark, tables, timedelta(milliseconds=100))
-    statement = f"""
-        SELECT user_id, max(users) AS burst_size, arg_max_null(name, users) AS name
-        FROM ({IN_ARRIVAL_ORDER}) WHERE kind = 'user' GROUP BY user_id
-    """
     assert released.where(F.col("published_at").isNull()).isEmpty()
-    assert_matches_sql(released.drop("published_at", "email"), with_views(statement), tables)
+    assert_matches_sql(released.drop("published_at"), with_views("FROM last_arrivals"), tables)
