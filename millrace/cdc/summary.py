@@ -30,7 +30,12 @@ def keep_domain_counts(
     one = F.lit(1).cast("long").alias("user_count")
     table.add(snapshot.select(email_domain(F.col("email")).alias("email_domain"), one), -1)
 
+    def add(batch: DataFrame, number: int) -> None:
+        if not table.add(batch, number):
+            # The stream saves its state only for a batch that has been computed in full.
+            batch.write.format("noop").mode("append").save()
+
     needed = later_changes.select(*LOG_ORDER, "op", "old_email", "new_email", "changed_at")
     increments = domain_increments(first_copies(needed, LOG_ORDER, "changed_at"))
-    run_batches(increments, table.add, settings)
+    run_batches(increments, add, settings)
     return table

@@ -58,11 +58,13 @@ class TotalsTable:
         self._folder = SegmentedFolder(spark, path)
         self._key, self._amount = key, amount
 
-    def add(self, increments: DataFrame, number: int) -> None:
-        """Add the increments, unless this number or a higher one has been added before."""
+    def add(self, increments: DataFrame, number: int) -> bool:
+        """Add the increments unless this number or a higher one was added; tell if they were."""
         commit = self._folder.current()
-        if commit is None or not commit.note or commit.note["number"] < number:
-            self._folder.append(increments, self._sums, lambda stored: {"number": number})
+        if commit and commit.note and commit.note["number"] >= number:
+            return False
+        self._folder.append(increments, self._sums, lambda stored: {"number": number})
+        return True
 
     def read(self) -> DataFrame:
         """The keys whose sum is not zero."""

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, MESSAGE_SCHEMA, stream_files
+from millrace.streaming.runner import StreamSettings
 
 # Clocks in the tests' session zone skip the hour that begins 30 minutes after this.
 START = datetime(2025, 3, 9, 1, 30)
@@ -109,6 +110,14 @@ def json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def forget_last_batch(settings: StreamSettings) -> None:
+    """Leave the checkpoint as a crash would just after the last batch was delivered."""
+    commits = Path(settings.checkpoint, "stream", "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    for file in (last, commits / f".{last.name}.crc"):
+        file.unlink(missing_ok=True)
+
+
 class Inbox:
     """A folder that a test adds files to and a stream reads."""
 

@@ -21,6 +21,7 @@ from tests.builders import (
     at,
     change,
     event,
+    forget_last_batch,
     frame,
     log_frame,
     message,
@@ -136,10 +137,15 @@ def test_deliveries_are_audited_and_put_back_in_sequence(spark):
 def test_domain_counts_take_a_change_once_across_restarts(spark, settings, tmp_path):
     log, snapshot = Inbox(spark, tmp_path / "log", CHANGE_LOG_SCHEMA), users_frame(spark, {1: ANN})
     move = change("u", 1, 1, ANN, BO)
-    for delivery in ([move, move], [move, change("d", 9, 2, old=BLANK)]):
-        log.add(*delivery)
-        counts = keep_domain_counts(snapshot, log.stream, str(tmp_path / "counts"), settings)
-    assert rows_of(counts.read()) == [("", -1), ("b.example", 1)]
+
+    def run():
+        return keep_domain_counts(snapshot, log.stream, str(tmp_path / "counts"), settings)
+
+    log.add(move, move)
+    run()
+    forget_last_batch(settings)
+    log.add(move, change("d", 9, 2, old=BLANK))
+    assert rows_of(run().read()) == [("", -1), ("b.example", 1)]
 
 
 @few_examples

@@ -1,6 +1,7 @@
 """Every query over the sample tables: against its SQL, or else by a round trip or invariants."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -17,9 +18,24 @@ from millrace.queries.messages.parsing import records_to_json
 from tests.compare import assert_matches_sql, run_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected comparisons, running side by side because each mostly waits for planning."""
+
+    def compare(name):
+        result = all_queries()[name](spark.newSession(), tables)
+        assert_matches_sql(result, expected_sql()[name], tables)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [item.callspec.params["name"] for item in selected]
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", expected_sql())
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(all_queries()[name](spark, tables), expected_sql()[name], tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_json_records_parse_back_to_their_fields(spark, tables):

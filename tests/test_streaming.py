@@ -35,6 +35,7 @@ from tests.builders import (
     Inbox,
     address,
     at,
+    forget_last_batch,
     in_order,
     message,
     random_traffic,
@@ -210,6 +211,7 @@ def test_resent_messages_are_recognised_after_a_restart(spark, settings, inbox,
     sink = Collector("msg_ts", "msg_key", "msg_value")
     inbox.add(message("a"), message("a", partition=1), message(None), message(""))
     run_stream(drop_resent(inbox.stream, remember), sink, settings)
+    forget_last_batch(settings)
     inbox.add(message("a"), message(None), message(None, key="a"), message("a", time=0.000001))
     run_stream(drop_resent(inbox.stream, remember), sink, settings)
     assert sink.rows == [
@@ -232,4 +234,6 @@ def test_a_restart_reads_only_new_messages_and_keeps_its_counts(spark, settings,
     run()
     (inbox.path / "0.parquet").unlink()
     inbox.add(user(5, name="older"))
+    run()
+    forget_last_batch(settings)
     assert run() == run() == [("1", 2, 1, at(20), "Ann"), ("2", 0, 1, at(0), None)]
