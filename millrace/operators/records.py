@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from millrace.functions import clock, json_text
 from millrace.operators.parsing import with_json_fields, with_lenient_fields
@@ -116,7 +117,11 @@ def record_json(
 
 def record_line(records: DataFrame) -> Column:
     """Each record as a line for people to read: its fields, source type and time."""
-    pairs = [F.concat(F.lit(f"{n}="), quoted(n).cast("string")) for n in field_names(records)]
+    pairs = []
+    for name in field_names(records):
+        is_nested = isinstance(records.schema[name].dataType, ArrayType | MapType | StructType)
+        text = F.to_json(quoted(name)) if is_nested else quoted(name).cast("string")
+        pairs.append(F.concat(F.lit(f"{name}="), text))
     source_type = F.col("source_type") if "source_type" in records.columns else F.lit(None)
     time = F.col("msg_ts") if "msg_ts" in records.columns else clock.now()
     fields = F.concat_ws(", ", *pairs)

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.storage import OwnFolders, SharedPath
+from millrace.storage import OwnFolders, SharedPath, no_rows
 
 _COMMIT_FILE = "_commit.json"
 
@@ -79,8 +79,9 @@ class SegmentedFolder:
         return self._own.new(f"{number:012d}")
 
     def _read(self, spark: SparkSession, commit: Commit, names: list[str]) -> DataFrame:
-        reader = spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(str(self._root / name) for name in names))
+        schema = StructType.fromJson(commit.schema).toNullable()
+        paths = [str(self._root / name) for name in names]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _commit(self, folder: str, commit: Commit) -> Commit:
         before = self.current()

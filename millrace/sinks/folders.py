@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from millrace.operators.records import JSON_TIME_FORMATS
 from millrace.operators.reuse import quoted
 from millrace.sinks import BATCH_COLUMN, Sink
-from millrace.storage import SharedPath
+from millrace.storage import SharedPath, no_rows
 
 FORMATS = ("json", "parquet")
 
@@ -58,8 +58,9 @@ def read_folder(
 ) -> DataFrame:
     """What has been written to a folder; no rows if nothing has."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(columns).format(file_format)
-    stored = reader.load([path] if SharedPath(spark, path).exists() else [])
+    if not SharedPath(spark, path).exists():
+        return no_rows(spark, columns)
+    stored = spark.read.schema(columns).format(file_format).load(path)
     return stored.select(*map(quoted, columns.names))
 
 

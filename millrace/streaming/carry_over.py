@@ -62,6 +62,7 @@ class Progress:
     released_after: int = BEGINNING
     released_until: int = BEGINNING
     swept_at: int = BEGINNING
+    is_closing: bool = False
 
     def moved_to(self, time: int) -> "Progress":
         """The progress of the next step, which releases what is due up to ``time``."""
@@ -111,9 +112,11 @@ class CarryOver:
             self._release_due(batch.sparkSession, progress, label)
 
         awake = kept_awake(stream) if isinstance(self._clock, WallClock) else stream
+        self._finish_closing()
         query = run_batches(awake, handle, self._settings)
         if final:
-            self._release_rest()
+            self._begin_closing()
+            self._finish_closing()
         return query
 
     def stop_when_idle(self, query: StreamingQuery) -> None:
@@ -178,14 +181,20 @@ class CarryOver:
             recent = lookup_join(recent, broadcast_if_small(active), [self._key], "left_semi")
         self._release(recent, label, time.between(_instant(after + 1), _instant(until)))
 
-    def _release_rest(self) -> None:
+    def _begin_closing(self) -> None:
+        """Declare all remaining results due, so that the next run delivers them if this fails."""
         last = self.progress()
         rest = last.moved_to(self._last_due(last))
         if rest.released_until > rest.released_after:
-            label = f"{self._settings.label(self._spark, last.batch)}-end"
+            self._recent.annotate(asdict(replace(rest, is_closing=True)))
+
+    def _finish_closing(self) -> None:
+        progress = self.progress()
+        if progress.is_closing:
+            label = f"{self._settings.label(self._spark, progress.batch)}-end"
             with scoped_settings(self._spark, self._settings.partitioning(self._spark)):
-                self._release_due(self._spark, rest, label)
-            self._recent.annotate(asdict(rest))
+                self._release_due(self._spark, progress, label)
+            self._recent.annotate(asdict(replace(progress, is_closing=False)))
 
 
 def _instant(micros: int) -> Column:

@@ -106,6 +106,16 @@ def test_a_batch_that_failed_in_the_sink_is_delivered_again_unchanged(spark, set
     assert sink.rows == [(at(0), 0), (at(10), 1), (at(30), 1), (at(100), 2), (at(200), 3)]
 
 
+def test_a_final_release_that_failed_is_completed_before_new_input(spark, settings, inbox):
+    sink = Collector("msg_ts", "cause", failures=1)
+    inbox.add(user(0))
+    with pytest.raises(ConnectionError):
+        enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
+    inbox.add(address(100))
+    enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
+    assert sink.rows == [(at(0), "user"), (at(30), "timer"), (at(100), "address")]
+
+
 def test_a_message_later_than_allowed_counts_from_when_it_came(spark, settings, inbox):
     sink = Collector("msg_ts", "user_id", "address_count")
     consumer = enrichment_stream(spark, sink, settings, RecordClock(MINUTE), Timing(timeout=None))
