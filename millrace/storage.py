@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.session import is_local
+from millrace.session import is_local, scoped_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,15 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file so that a reader sees either all of it or nothing."""
         draft = SharedPath(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         system, location = draft._open()
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -135,12 +139,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def materialize(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in a new folder and read them from there.
+def materialize(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Store ``rows`` in a new folder, with Parquet's ``options``, and read them from there.
 
-    This cuts the lineage in a way that outlives any executor.
+    This cuts the lineage in a way that outlives any executor, so Spark may release the shuffle
+    files behind the rows at once.
     """
-    rows.write.parquet(path)
+    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
