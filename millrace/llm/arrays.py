@@ -9,7 +9,7 @@ import pyarrow as pa
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths begin, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

@@ -47,6 +47,14 @@ def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return joined.select(*map(quoted, docs.columns))
 
 
+def with_texts(docs: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a replacement, with its ``text``; ``n_chars`` follows suit."""
+    new = docs.drop("text").join(replacements.select("doc_id", "text"), "doc_id")
+    if "n_chars" in docs.columns:
+        new = new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return new.select(*map(quoted, docs.columns))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a fresh shared folder, which stays because they are read from it."""
     return materialize(rows, work_folder(rows.sparkSession, purpose))

@@ -1,10 +1,15 @@
 """Each corpus operator over a folder of tables, with digests in place of its bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe
+from millrace.llm import bpe, language_id
 from millrace.llm.decontamination import find_contamination
+from millrace.llm.expressions import single_spaced
+from millrace.llm.extraction.main_text import extract_main_text, train_labeller
+from millrace.llm.licenses import NAMES, scan_licenses
+from millrace.llm.near_dedup import near_duplicate_groups
+from millrace.llm.substring_dedup import remove_repeats
 from millrace.llm.token_counts import count_tokens
 from millrace.llm.token_files import read_token_files, write_token_files
 from millrace.llm.vocabulary import Vocabulary
@@ -33,12 +38,53 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, by a model that never saw the fifth marked ``held_out``."""
+    docs = read(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds one context."""
     counts = count_tokens(read(spark, tables), Vocabulary.load())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LENGTH)
 
 
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_groups(read(spark, tables))
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document names one of the three base licenses, and all licenses that it shows."""
+    base = F.filter("notices", lambda notice: notice["template"] < len(NAMES))
+    return scan_licenses(read(spark, tables)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and a digest of the others."""
+    kept = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
+    return remove_repeats(read(spark, tables)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read(spark, tables, "pages")
+    extracted = extract_main_text(pages, train_labeller(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     vocabulary = Vocabulary.load()
@@ -59,3 +105,7 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.crc32("id_bytes").alias("ids_crc32"),
     )
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

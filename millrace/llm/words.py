@@ -22,13 +22,15 @@ _BASE = 0x9E3779B97F4A7C13
 class Words:
     """The words of several texts, end to end; text ``i`` has ``bounds[i]:bounds[i + 1]``.
 
-    Word ``j`` is ``vocabulary[codes[j]]`` and lies at ``data[starts[j]:ends[j]]``.
+    Word ``j`` is ``vocabulary[codes[j]]`` and lies at ``data[starts[j]:ends[j]]``. In ``data``,
+    each text has ``padding`` spaces on either side.
     """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    padding: int = 0
 
     @property
     def counts(self) -> np.ndarray:
@@ -56,6 +58,15 @@ class Words:
         lengths = np.repeat(np.minimum(counts, size), per_text)
         return Windows(ranges(self.bounds[:-1], per_text), lengths, offsets_of(per_text))
 
+    def offsets_in_texts(self, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where words of the given texts begin in the texts end to end, without any padding."""
+        return self.starts[words] - self.padding * (2 * texts + 1)
+
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        distinct = map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
+        return np.fromiter(distinct, np.uint64)[self.codes]
+
     def hashes(self, first: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of each run of words, which depends on nothing but those words."""
         sums, back = self._polynomial
@@ -68,8 +79,7 @@ class Words:
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         """Prefix sums of ``hash * base ** place``, and the inverse powers that undo a shift."""
-        distinct = map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        terms = np.fromiter(distinct, np.uint64)[self.codes]
+        terms = self.word_hashes()
         terms *= np.cumprod(np.full(len(terms), _BASE, np.uint64))
         sums = np.zeros(len(terms) + 1, np.uint64)
         np.cumsum(terms, out=sums[1:])
@@ -99,7 +109,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes, lower: boo
     outside = is_one_of(data, separators)
     edges = np.flatnonzero(outside[1:] != outside[:-1]) + 1
     starts, ends = edges[::2].copy(), edges[1::2].copy()
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), padding=1)
 
 
 def is_one_of(data: bytes, members: bytes) -> np.ndarray:
