@@ -111,9 +111,12 @@ def scan_licenses(
     """
     worded = _template_words(docs.sparkSession, templates, gram_words)
     sizes = sorted(size for (size,) in worded.select("size").distinct().collect()) or [gram_words]
-    known = _grams(worded.withColumnRenamed("size", "wanted"), sizes).where("size = wanted")
-    known = known.withColumnsRenamed({"gram": "template_gram", "place": "offset"})
-    known = known.drop("text", "size", "wanted")
+    known = (
+        _grams(worded.withColumnRenamed("size", "wanted"), sizes)
+        .where("size = wanted AND place + size <= length")
+        .withColumnsRenamed({"gram": "template_gram", "place": "offset"})
+        .drop("text", "size", "wanted")
+    )
 
     words = one_per_id(texts_of(docs)).select("doc_id", _words("text").alias("words"))
     grams = _grams(words.withColumn("n_words", F.size("words").cast("long")), sizes)
@@ -125,7 +128,8 @@ def scan_licenses(
     notice = F.struct("start", "end", "template", "label", "score")
     notices = _verified(_merged(_diagonals(hits, max(sizes)))).groupBy("doc_id")
     notices = notices.agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-    found = hits.where(is_first).select("doc_id", "n_words").join(notices, "doc_id", "left")
+    lengths = hits.where(is_first).groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
+    found = lengths.join(notices, "doc_id", "left")
     return found.withColumn("notices", F.coalesce("notices", F.array()))
 
 
