@@ -17,25 +17,20 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MAYBE_RESPELLED = r'\n(?:[\[{]|(?:-?\d++\.[\dE-]++|0|"-?Infinity")\n)'
 _RESPELLABLE = r":\s*+([\[{]|(?:-?\d++[.eE][\d.eE+-]*+|-0)(?=[\s,}]))"
 
-# A regular expression can follow brackets only to a fixed depth. Deeper payloads yield the same
-# values in the parser's own spelling.
-_SPELLING_DEPTH = 12
+_SPACE = " \t\r\n"
+_MEMBER_NAME = rf"\A{_STRING}\s*+:\s*+"
 
-
-def _bracketed(depth: int) -> str:
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-_VALUE = rf'({_STRING}|[^"\[\]{{}},\s]++|{_bracketed(_SPELLING_DEPTH)})'
-_NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
-_NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
+# A token is a comma, a bracket, or a run of anything else. To keep tokens few, a run takes in
+# whole values of up to two levels; the brackets of deeper ones are left to be counted.
+_FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
+_SHALLOW = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{_FLAT})*+[\]}}]'
+_TOKEN = rf'(?:{_STRING}|[^"\[\]{{}},]++|{_SHALLOW})++|[\[\]{{}},]'
 
 
 def is_braced(text: Column, padded: bool = False) -> Column:
     """Whether the text is wrapped in braces, with ``padded`` ignoring white space around them."""
     braced = text.startswith("{") & text.endswith("}")
-    return braced | is_braced(F.btrim(text, F.lit(" \t\r\n"))) if padded else braced
+    return braced | is_braced(_trimmed(text)) if padded else braced
 
 
 def lenient_match(payload: Column, name: str) -> Column:
@@ -75,25 +70,53 @@ def as_written(payload: Column, names: Sequence[str], parsed: Column) -> Column:
 
 
 def written_members(payload: Column) -> Column:
-    """The ``names`` and the untouched ``texts`` of a valid object's members, last one first."""
+    """The ``names`` and the whole ``texts`` of a valid object's members, last one first."""
     return F.struct(
         F.reverse(F.json_object_keys(payload)).alias("names"),
-        F.reverse(F.regexp_extract_all(payload, F.lit(_NEXT_MEMBER))).alias("texts"),
+        F.reverse(_parts(_trimmed(payload))).alias("texts"),
     )
 
 
 def written_member(members: Column, name: Column | str) -> Column:
-    """The untouched text of the last of ``written_members`` called ``name``; null if not known."""
+    """The untouched value of the last of ``written_members`` called ``name``; null if none is."""
     place = F.array_position(members["names"], name).cast("int")
-    complete = F.size(members["names"]) == F.size(members["texts"])
-    return F.when(complete, F.get(members["texts"], place - 1))
+    return F.regexp_replace(F.get(members["texts"], place - 1), _MEMBER_NAME, "")
 
 
 def written_elements(text: Column) -> Column:
     """The untouched texts of a valid array's elements; none for any other JSON value."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT))
+
+    def elements(value: Column) -> Column:
+        return F.when(value.startswith("["), _parts(value)).otherwise(F.array())
+
+    return F.transform(F.array(text), elements)[0]
 
 
 def tag_strings(payload: Column, tag: str) -> Column:
     """The payload with ``tag`` at the start of every string, member names included."""
     return F.regexp_replace(payload, f'"({_STRING[1:]})', f'"{tag}$1')
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_SPACE))
+
+
+def _parts(text: Column) -> Column:
+    """What stands between the top-level commas of a valid object or array, at any nesting."""
+
+    def state(depth: Column, last: Column, earlier: Column) -> Column:
+        return F.struct(depth.alias("depth"), last.alias("last"), earlier.alias("earlier"))
+
+    def all_parts(so_far: Column) -> Column:
+        return F.concat(so_far["earlier"], F.array(_trimmed(so_far["last"])))
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"]
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        continued = state(depth + change, F.concat(so_far["last"], token), so_far["earlier"])
+        ended = state(depth, F.lit(""), all_parts(so_far))
+        return F.when((token == ",") & (depth == 0), ended).otherwise(continued)
+
+    tokens = F.regexp_extract_all(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(_TOKEN), 0)
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.array_remove(F.aggregate(tokens, start, step, all_parts), "")

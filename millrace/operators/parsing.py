@@ -1,5 +1,6 @@
 """Turn JSON payloads into columns."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ _STRICT_JSON = {
 }
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
+# Names that no payload can know: those of the wrapper's array and of the marker that ends it.
+_BODY, _END = (f"_{uuid.uuid4().hex[:16]}" for _ in range(2))
+
 _STRING_TAG = "s"
 _TYPE_BY_INITIAL = {
     _STRING_TAG: "string",
@@ -43,22 +47,24 @@ def with_json_object(
     A member that does not fit its type in ``schema`` is null and leaves the others intact.
     """
     # from_json stops after the first value and ignores what follows. The payload is therefore
-    # parsed inside a wrapper, whose end is only reached if nothing is left over. A failed parse is
-    # slow, so text that cannot be an object is not tried.
+    # parsed inside an array, where a marker must come right after it. A failed parse is slow, so
+    # text that cannot be an object is not tried.
     wrapped = F.when(
         json_text.is_braced(F.col(payload), padded=True),
-        F.concat(F.lit('{"body":['), payload, F.lit('],"end":true}')),
+        F.concat(F.lit(f'{{"{_BODY}":['), payload, F.lit(f',{{"{_END}":""}}]}}')),
     )
 
     def parse(body: T.DataType) -> Column:
-        wrapper = text_schema(["error"]).add("body", T.ArrayType(body)).add("end", "boolean")
+        wrapper = text_schema(["error"]).add(_BODY, T.ArrayType(body))
         return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
     parsed = F.col(name)
+    body, value = parsed[_BODY], parsed[_BODY][0]
+    if isinstance(schema, T.StructType):
+        schema, value = T.StructType([*schema, *text_schema([_END])]), value.dropFields(_END)
     # After an error, a second look that accepts any type tells bad syntax from a misfit.
     well_formed = parsed["error"].isNull() | parse(_ANY_OBJECT)["error"].isNull()
-    valid = parsed["end"].isNotNull() & (F.size(parsed["body"]) == 1) & well_formed
-    checked = F.when(valid, convert(parsed["body"][0]))
+    checked = F.when(F.get(body, 1)[_END].isNotNull() & well_formed, convert(value))
     return compute_once(rows.withColumn(name, parse(schema)), {name: checked})
 
 
@@ -97,8 +103,7 @@ def with_json_elements(rows: DataFrame, payload: str, field: str) -> DataFrame:
     """Add the texts of the elements of a valid object's array ``field``; none if it is no array."""
     rows = rows.withColumn(field, json_text.written_members(F.col(payload)))
     written = json_text.written_elements(json_text.written_member(F.col(field), field))
-    parsed = F.from_json(payload, T.StructType().add(field, T.ArrayType(T.StringType())))[field]
-    return rows.withColumn(field, F.coalesce(written, parsed, F.array()))
+    return rows.withColumn(field, written)
 
 
 def with_json_members(rows: DataFrame, payload: str, name: str = "members") -> DataFrame:

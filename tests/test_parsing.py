@@ -23,6 +23,8 @@ ODD_PAYLOADS = [
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":yes}', '{"a":"x'),
     *('{"a":"x\\q, "b":1}', '{"a":"x\ny"}', '{"z":"\\q","a":1}', '{"z":[1,],"a":1}', '{"a":1}\f'),
     *('{"a":1,', '{"a":1,}}', '{"a":"null","b":null}', '{"a":1\n}', '{"a":1}\n', '{"a":"\t"}'),
+    *('{"a":1}],"more":[{"b":2}', '{"a":1}],"end":true,"x":[{}', '{"a":1},{"b":""}],"x":[{}'),
+    *('{"a":1}]} {}', '{"a":[{}', '{"a":"}', '{"a":1}],"error":null,"x":[{}'),
     '{"note":"' + "plain " * 50_000 + '","a":2.50}',
     '{"note":"' + 'long \\" text ' * 20_000 + '","a":2.50}',
 ]
@@ -45,7 +47,10 @@ def arrays(values):
 
 
 OBJECTS = objects(st.recursive(SCALARS, lambda inner: objects(inner) | arrays(inner), max_leaves=6))
-DAMAGED = st.builds(lambda text, cut: text[:cut] + text[cut + 1 :], OBJECTS, st.integers(0, 30))
+DAMAGED = st.one_of(
+    st.builds(lambda text, cut: text[:cut] + text[cut + 1 :], OBJECTS, st.integers(0, 30)),
+    st.builds(lambda first, second: f'{first}],"b":[{second}', OBJECTS, OBJECTS),
+)
 
 
 def payload_frame(spark, payloads):
@@ -70,11 +75,12 @@ def test_generated_payloads_are_parsed_like_the_model(spark, payloads):
     assert_parsed_like_the_model(spark, payloads)
 
 
-def test_very_deep_nesting_keeps_the_values(spark):
-    payload = '{"deep":' + "[" * 40 + "]" * 40 + ',"a":1.50,"b":[{"x":"y"},2]}'
-    messages = payload_frame(spark, [payload])
-    assert float(with_json_fields(messages, "msg_value", ["a"]).first().a) == 1.5
-    assert with_json_elements(messages, "msg_value", "b").first().b == ['{"x":"y"}', "2"]
+def test_very_deep_nesting_keeps_the_spelling(spark):
+    deep = '[1.0, {"]": ' * 40 + '"[,"' + "}, 2e0]" * 40
+    payload = f'{{"deep":{deep},"a":1.50,"b":[{{"x":"y"}}, {deep} ,1e999]}}'
+    assert_parsed_like_the_model(spark, [payload])
+    elements = with_json_elements(payload_frame(spark, [payload]), "msg_value", "b")
+    assert elements.first().b == ['{"x":"y"}', deep, "1e999"]
 
 
 def test_field_names_may_hold_dots_and_pattern_characters(spark):
