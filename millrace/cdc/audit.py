@@ -18,7 +18,7 @@ from millrace.cdc.log import (
     old_values,
 )
 from millrace.operators.records import MESSAGE_ORDER
-from millrace.operators.running import highest, latest, running, time_block
+from millrace.operators.running import highest, if_busy, latest, running, time_block
 
 
 def broken_chains(log: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
@@ -32,7 +32,8 @@ def broken_chains(log: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> Data
         new_values(columns).alias("after"),
     ).distinct()
     outcome = latest(F.struct("log_file", "log_pos", "after"), inclusive=False)
-    linked = running(steps, [*TABLE, "id"], LOG_ORDER, log_block(), previous=outcome)
+    block = if_busy(log, [*TABLE, "id"], LOG_ORDER, log_block())
+    linked = running(steps, [*TABLE, "id"], LOG_ORDER, block, previous=outcome)
 
     found, left = F.col("before"), F.col("previous.after")
     problem = (

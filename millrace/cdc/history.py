@@ -20,7 +20,7 @@ from millrace.cdc.log import (
 from millrace.cdc.replicate import log_upserts, snapshot_upserts
 from millrace.functions import clock
 from millrace.operators.joins import as_of_join
-from millrace.operators.running import count_where, highest, running, upcoming
+from millrace.operators.running import count_where, if_busy, highest, running, upcoming
 from millrace.sinks.keyed_table import DELETED
 
 
@@ -75,7 +75,7 @@ def version_history(snapshot: DataFrame, later_changes: DataFrame) -> DataFrame:
         steps,
         ["id"],
         LOG_ORDER,
-        log_block(),
+        if_busy(later_changes, ["id"], LOG_ORDER, log_block()),
         version_no=count_where(~F.col(DELETED)),
         _next=upcoming(F.struct("last_op", "changed_at"), inclusive=False),
     )

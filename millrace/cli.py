@@ -93,7 +93,7 @@ def _backfill(options: argparse.Namespace) -> None:
         None if options.no_timeout else timedelta(seconds=options.timeout_seconds),
         timedelta(minutes=options.retention_minutes),
         timedelta(seconds=options.quiet_seconds),
-        timedelta(seconds=options.block_seconds) or None,
+        timedelta(seconds=options.block_seconds),
     )
     messages = build_session("backfill").read.schema(MESSAGE_SCHEMA).parquet(options.input)
     backfill(messages, options.output, options.rejects, timing)
@@ -169,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--no-timeout", action="store_true", help="emit on messages only")
     add("--retention-minutes", type=float, default=60)
     add("--quiet-seconds", type=float, default=60)
-    add("--block-seconds", type=float, default=0, help="divide busy users into pieces this short")
+    add("--block-seconds", type=float, default=30, help="divide busy users into pieces this short")
 
     add = command(_query).add_argument
     add("name", choices=all_queries(), metavar="NAME")

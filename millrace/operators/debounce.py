@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 from millrace.operators.latest import latest_per_key
 from millrace.operators.records import MESSAGE_ORDER
-from millrace.operators.running import count_where, latest, running, time_block
+from millrace.operators.running import count_where, if_busy, latest, running, time_block
 
 
 def debounce(records: DataFrame, key: str, quiet: timedelta) -> DataFrame:
@@ -29,7 +29,7 @@ def debounce(records: DataFrame, key: str, quiet: timedelta) -> DataFrame:
         burst_size=F.count("*"),
     )
     pieces = stretches.drop("_stretch").withColumn("published_at", F.col("msg_ts") + quiet)
-    return merge_bursts(pieces, [key])
+    return merge_bursts(pieces, [key]) if quiet else pieces
 
 
 def merge_bursts(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,9 +67,9 @@ def suppress_unchanged(records: DataFrame, key: str, fields: Sequence[str]) -> D
 
     The result adds ``version_no``, which counts a key's kept records from 1.
     """
-    content = F.struct(*fields)
+    content, block = F.struct(*fields), if_busy(records, [key], MESSAGE_ORDER, time_block())
     compared = running(
-        records, [key], MESSAGE_ORDER, time_block(), _before=latest(content, inclusive=False)
+        records, [key], MESSAGE_ORDER, block, _before=latest(content, inclusive=False)
     )
     changed = compared.where(~content.eqNullSafe(F.col("_before"))).drop("_before")
-    return running(changed, [key], MESSAGE_ORDER, time_block(), version_no=count_where(F.lit(True)))
+    return running(changed, [key], MESSAGE_ORDER, block, version_no=count_where(F.lit(True)))

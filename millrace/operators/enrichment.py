@@ -2,7 +2,7 @@
 
 Nothing is remembered for longer than the retention, so a key's timeline can be cut into *slabs* of
 time that are worked on independently, each with a copy of the stretch just before it. That takes
-one shuffle and spreads a busy key over as many tasks as there are slabs.
+one shuffle. The slabs of a busy key are divided further, into blocks.
 
 Addresses expire in the order in which they came. Counting arrivals and expiries along the timeline
 therefore tells which of them are live, without comparing any emission with any address.
@@ -11,18 +11,20 @@ therefore tells which of them are live, without comparing any emission with any
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
 from millrace.functions.clock import micros
+from millrace.operators.joins import lookup_join
 from millrace.operators.records import MESSAGE_ORDER, POSITION, field_names
 from millrace.operators.reuse import quoted, shuffle_once
 from millrace.operators.routing import ADDRESS, ROUTE, is_address, is_user
-from millrace.operators.running import Fold, count_where, latest, running, upcoming
+from millrace.operators.running import Fold, count_where, if_busy, latest, running, upcoming
 
 TIMER = "timer"
 _EXPIRY = "expiry"
+_SETTLING = "settling"
 _LOOKUP = "lookup"
 
 # The labels by which consumers recognise an enriched record.
@@ -44,19 +46,19 @@ class Timing:
     ``timeout`` is the wait before each user message is emitted once more; ``None`` sets no timers.
     With ``quiet``, an emission is held back that long and dropped if its key emits again by then.
 
-    ``block`` changes no result. It divides slabs into pieces of that length, which is worth its
-    extra shuffles of summaries when one key is very busy and cores far outnumber the slabs.
+    ``block`` changes no result. It is the length of the pieces that a busy key is divided into.
     """
 
     timeout: timedelta | None = timedelta(seconds=30)
     retention: timedelta = timedelta(minutes=60)
     quiet: timedelta | None = None
-    block: timedelta | None = None
+    block: timedelta = timedelta(seconds=30)
 
     def __post_init__(self):
         waits = [wait for wait in (self.timeout, self.quiet) if wait is not None]
-        if self.retention <= timedelta(0) or any(wait < timedelta(0) for wait in waits):
-            raise ValueError(f"The retention must be positive and no wait negative: {self}")
+        shortest = min(self.retention, self.block)
+        if shortest <= timedelta(0) or any(wait < timedelta(0) for wait in waits):
+            raise ValueError(f"Retention and block must be positive and no wait negative: {self}")
 
     @property
     def hold(self) -> timedelta:
@@ -64,14 +66,14 @@ class Timing:
         return self.quiet or timedelta(0)
 
     @property
-    def delay(self) -> timedelta:
-        """How long after a message the last result that it causes comes out."""
-        return (self.timeout or timedelta(0)) + self.hold
+    def delays(self) -> frozenset[timedelta]:
+        """How long after a message the results that it causes come out."""
+        return frozenset({self.hold, (self.timeout or timedelta(0)) + self.hold})
 
     @property
     def memory(self) -> timedelta:
         """How long after a message it can still make a difference to a result."""
-        return max(self.delay, self.retention + self.hold)
+        return max(*self.delays, self.retention + self.hold)
 
     @property
     def slab(self) -> timedelta:
@@ -91,7 +93,7 @@ def enrich(
     The latest user of a key and each of its addresses are live while younger than the retention.
     Nothing is emitted without a live user, and timers of one key and instant merge. Set ``crowded``
     if very many records share an instant, as they do when whole batches are stamped on arrival;
-    slabs are then divided further, by offset.
+    busy keys are then divided by offset rather than by time.
 
     Each emission has ``key``, the position of the message that caused it, and:
 
@@ -102,15 +104,17 @@ def enrich(
     - with ``with_ages``, the oldest as ``first_address`` and, as ``new_addresses``, the number of
       those younger than the timeout.
 
-    Lists are built only if ``addresses`` is read, and never for an emission that is replaced.
+    Addresses are gathered only if ``addresses`` is read, and only for slabs that publish some.
     """
     slab = [key, "_slab"]
-    timeline, block = _timeline(routed, key, timing), _block(timing, crowded)
+    timeline = _timeline(routed, key, timing, with_ages)
+    block = _block(routed, key, timing, crowded)
     if block is None:
         timeline = shuffle_once(timeline, slab)
 
-    state = running(timeline, slab, _TIMELINE_ORDER, block, **_user_folds(), **_address_folds())
-    ages = _address_ages(slab, timing) if with_ages else {}
+    folds = _user_folds() | _address_folds() | (_age_folds() if with_ages else {})
+    state = running(timeline, slab, _TIMELINE_ORDER, block, **folds)
+    ages = _address_ages() if with_ages else {}
     emissions = state.withColumns(ages).where(_emits(timing))
 
     comes_out_at = F.col("_at") + micros(timing.hold)
@@ -119,23 +123,23 @@ def enrich(
         emissions = running(emissions, slab, _TIMELINE_ORDER, block, _next=following)
         emissions = emissions.where(F.col("_next").isNull() | (F.col("_next") > comes_out_at))
 
+    emissions = emissions.where(F.col("_slab") == clock.period_of_micros(comes_out_at, timing.slab))
+    lists = _address_lists(state, emissions, slab, timing)
+    # Undivided slabs lie where their lists do. Divided ones need a join that can be split.
+    join = DataFrame.join if block is None else lookup_join
     count = _live_count().cast("int")
-    live = F.slice("_addresses", (F.col("_expired") + 1).cast("int"), count)
-    return (
-        emissions.where(F.col("_slab") == clock.period_of_micros(comes_out_at, timing.slab))
-        .join(_address_lists(timeline, slab), slab, "left")
-        .select(
-            key,
-            clock.from_epoch_micros(comes_out_at).alias("msg_ts"),
-            *POSITION,
-            clock.from_epoch_micros(F.col("_at")).alias("emitted_at"),
-            F.col(ROUTE).alias("cause"),
-            F.col("_user._record").alias("user"),
-            F.when(count > 0, F.col("_last_address")).alias("last_address"),
-            F.coalesce(live, F.array()).alias("addresses"),
-            count.alias("address_count"),
-            *ages,
-        )
+    live = F.slice("_addresses", (F.col("_expired") - F.col("_skipped") + 1).cast("int"), count)
+    return join(emissions, lists, slab, "left").select(
+        key,
+        clock.from_epoch_micros(comes_out_at).alias("msg_ts"),
+        *POSITION,
+        clock.from_epoch_micros(F.col("_at")).alias("emitted_at"),
+        F.col(ROUTE).alias("cause"),
+        F.col("_user._record").alias("user"),
+        F.when(count > 0, F.col("_last_address")).alias("last_address"),
+        F.when(count > 0, live).otherwise(F.array()).alias("addresses"),
+        count.alias("address_count"),
+        *ages,
     )
 
 
@@ -161,9 +165,9 @@ def look_up_addresses(records: DataFrame, retention: timedelta, key: str = "user
     """
     timing, slab = Timing(timeout=None, retention=retention), [key, "_slab"]
     relabelled = records.withColumn(ROUTE, F.when(is_address(), ADDRESS).otherwise(_LOOKUP))
-    timeline = _timeline(relabelled, key, timing)
+    timeline, block = _timeline(relabelled, key, timing), _block(records, key, timing)
     return (
-        running(timeline, slab, _TIMELINE_ORDER, None, **_address_folds())
+        running(timeline, slab, _TIMELINE_ORDER, block, **_address_folds())
         .where(F.col(ROUTE) == _LOOKUP)
         .select(
             clock.from_epoch_micros(F.col("_at")).alias("msg_ts"),
@@ -192,44 +196,53 @@ def missing_address_alerts(
     )
 
 
-def _timeline(routed: DataFrame, key: str, timing: Timing) -> DataFrame:
-    """Each record and the timer or expiry that it sets, once in every slab that needs it."""
+def _timeline(routed: DataFrame, key: str, timing: Timing, with_ages: bool = False) -> DataFrame:
+    """Each record and the timer or expiry that it sets, once in every slab that needs it.
+
+    For ages, an address also *settles* after the timeout, its expiry repeats its content, and both
+    go into every slab that has the address.
+    """
     record = F.struct(*(quoted(name) for name in field_names(routed) if name != ROUTE))
     is_lookup = F.col(ROUTE) == _LOOKUP
 
     def event(kind: Column, after: timedelta, phase: Column | int, content: Column) -> Column:
         return F.struct(
             kind.alias(ROUTE),
-            (F.col("_at") + micros(after)).alias("_at"),
+            (F.col("_sent") + micros(after)).alias("_at"),
             F.lit(phase).alias("_phase"),
             content.alias("_record"),
         )
 
+    expiring = F.when(F.lit(with_ages), record)
     events = [
         event(F.col(ROUTE), timedelta(0), F.when(is_lookup, _LOOKS).otherwise(_ARRIVES), record),
-        event(F.when(is_address(), _EXPIRY), timing.retention, _EXPIRES, F.lit(None)),
+        event(F.when(is_address(), _EXPIRY), timing.retention, _EXPIRES, expiring),
     ]
     if timing.timeout is not None:
         events.append(event(F.when(is_user(), TIMER), timing.timeout, _LOOKS, F.lit(None)))
-
-    lasts = F.when(F.col("_phase") == _ARRIVES, micros(timing.retention)).otherwise(0)
-    slabs = F.sequence(
-        clock.period_of_micros(F.col("_at"), timing.slab),
-        clock.period_of_micros(F.col("_at") + lasts + micros(timing.hold), timing.slab),
-    )
+    if with_ages:
+        settles_after = timing.timeout or timedelta(0)
+        events.append(event(F.when(is_address(), _SETTLING), settles_after, _EXPIRES, F.lit(None)))
+
+    with_record = F.col("_phase").isin([_ARRIVES, _EXPIRES] if with_ages else [_ARRIVES])
+    since = F.when(with_record, F.col("_sent")).otherwise(F.col("_at"))
+    until = since + F.when(with_record, micros(timing.retention)).otherwise(0) + micros(timing.hold)
+    slabs = F.sequence(*(clock.period_of_micros(end, timing.slab) for end in (since, until)))
     return (
-        routed.withColumn("_at", clock.epoch_micros(F.col("msg_ts")))
-        .select(key, *POSITION, F.inline(F.array(*events)))
+        routed.withColumn("_sent", clock.epoch_micros(F.col("msg_ts")))
+        .select(key, *POSITION, "_sent", F.inline(F.array(*events)))
         .where(F.col(ROUTE).isNotNull())
         .withColumn("_slab", F.explode(slabs))
+        .drop("_sent")
     )
 
 
-def _block(timing: Timing, crowded: bool) -> Column | None:
+def _block(records: DataFrame, key: str, timing: Timing, crowded: bool = False) -> Column | None:
+    block = clock.period_of_micros(F.col("_at"), timing.block)
     if crowded:
         offsets = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK).alias("offsets")
-        return F.struct(*_TIMELINE_ORDER[:-1], offsets)
-    return clock.period_of_micros(F.col("_at"), timing.block) if timing.block else None
+        block = F.struct(*_TIMELINE_ORDER[:-1], offsets)
+    return if_busy(records, [key], POSITION, block)
 
 
 def _user_folds() -> dict[str, Fold]:
@@ -243,7 +256,7 @@ def _emits(timing: Timing) -> Column:
     """Whether an event is a message or the first timer of its instant, and finds a live user."""
     is_merged = (F.col(ROUTE) == TIMER) & F.col("_at").eqNullSafe(F.col("_previous_timer"))
     has_user = F.col("_at") - F.col("_user._at") < micros(timing.retention)
-    return (F.col(ROUTE) != _EXPIRY) & ~is_merged & has_user
+    return ~F.col(ROUTE).isin(_EXPIRY, _SETTLING) & ~is_merged & has_user
 
 
 def _address_folds() -> dict[str, Fold]:
@@ -258,26 +271,37 @@ def _live_count() -> Column:
     return F.col("_arrived") - F.col("_expired")
 
 
-def _ranked_address() -> Column:
-    return F.when(is_address(), F.struct(*_TIMELINE_ORDER, "_record"))
+def _age_folds() -> dict[str, Fold]:
+    return {
+        "_settled": count_where(F.col(ROUTE) == _SETTLING),
+        "_next_to_expire": upcoming(F.when(F.col(ROUTE) == _EXPIRY, F.col("_record"))),
+    }
 
 
-def _address_ages(slab: list[str], timing: Timing) -> dict[str, Column]:
-    # Both frames only ever grow. Spark would aggregate a sliding frame anew for every row.
-    by_slab, start = Window.partitionBy(*slab), Window.unboundedPreceding
-    settled = by_slab.orderBy("_at").rangeBetween(start, -micros(timing.timeout or timedelta(0)))
-    unexpired = by_slab.orderBy(F.desc("_at")).rangeBetween(start, micros(timing.retention) - 1)
-    new = F.col("_arrived") - F.greatest(F.count_if(is_address()).over(settled), "_expired")
-    oldest = F.min(_ranked_address()).over(unexpired)["_record"]
-    return {"new_addresses": new.cast("int"), "first_address": F.when(_live_count() > 0, oldest)}
+def _address_ages() -> dict[str, Column]:
+    new = F.greatest(F.col("_arrived") - F.greatest("_settled", "_expired"), F.lit(0))
+    oldest = F.when(_live_count() > 0, F.col("_next_to_expire"))
+    return {"new_addresses": new.cast("int"), "first_address": oldest}
 
 
-def _address_lists(timeline: DataFrame, slab: list[str]) -> DataFrame:
-    """The addresses of each slab in order, for the slabs that have a user to attach them to."""
-    in_order = F.sort_array(F.collect_list(_ranked_address()))
+def _address_lists(
+    timeline: DataFrame, emissions: DataFrame, slab: list[str], timing: Timing
+) -> DataFrame:
+    """Per slab, its addresses from the first to the last that an emission lists, in order.
+
+    ``_skipped`` counts the slab's addresses before those.
+    """
+    wanted = emissions.where(_live_count() > 0).groupBy(*slab)
+    wanted = wanted.agg(
+        (F.min("_at") - micros(timing.retention) + 1).alias("_oldest"),
+        F.max("_at").alias("_newest"),
+        F.min("_expired").alias("_skipped"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*_TIMELINE_ORDER, "_record")))
     return (
         timeline.where(is_address())
-        .join(timeline.where(is_user()), slab, "left_semi")
-        .groupBy(*slab)
+        .join(wanted, slab)
+        .where(F.col("_at").between(F.col("_oldest"), F.col("_newest")))
+        .groupBy(*slab, "_skipped")
         .agg(in_order["_record"].alias("_addresses"))
     )

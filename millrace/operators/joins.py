@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.running import Fold, running, time_block
+from millrace.operators.running import Fold, if_busy, running, time_block
 
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -43,11 +43,14 @@ def as_of_join(
     value. Apart from ``key`` and ``time`` they must not share column names. Updates at the same
     time are in no particular order, so fold them with ``highest`` or ``total``.
     """
+    # Rows without a key find nothing. They are spread out by their time rather than kept together.
+    lane = F.coalesce(F.concat(F.lit("="), F.col(key)), F.col(time).cast("string"), F.lit(""))
     timeline = (
         updates.where(F.col(key).isNotNull())
         .withColumn("_asks", F.lit(False))
         .unionByName(rows.withColumn("_asks", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_key", F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit("")))
+        .withColumn("_key", lane)
     )
-    answered = running(timeline, ["_key"], [time, "_asks"], time_block(time), **folds)
+    block = if_busy(timeline, ["_key"], [time], time_block(time))
+    answered = running(timeline, ["_key"], [time, "_asks"], block, **folds)
     return answered.where("_asks").select(*rows.columns, *folds)

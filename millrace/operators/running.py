@@ -7,7 +7,8 @@ rows into consecutive blocks instead and works in three steps:
 2. run over each key's summaries to find what every block inherits from the others;
 3. run over the rows of each block, starting from what it inherits.
 
-The rows are shuffled once. Only step 2 sees a whole key, as one row per block.
+The rows are shuffled once. Only step 2 sees a whole key, as one row per block. Summaries of keys
+with few rows are hardly smaller than the rows, so ``if_busy`` gives blocks to the other keys alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,11 @@ from millrace.operators.reuse import shuffle_once
 # A month of one key becomes 8,640 blocks.
 TIME_BLOCK = timedelta(minutes=5)
 
+# A key is busy from about this many rows, as judged from one row in so many.
+BUSY_ROWS = 100_000
+_ONE_IN = 64
+_MAX_LISTED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -87,26 +93,44 @@ def time_block(time: str = "msg_ts", length: timedelta = TIME_BLOCK) -> Column:
     return clock.period(F.col(time), length)
 
 
+def if_busy(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+) -> Column | None:
+    """``block`` for the keys with many rows and null for the others; none if no key has many.
+
+    This runs a job, and it decides only how the work is divided. The rows to count are chosen by
+    their ``order``, so the choice is made before any parsing that the keys need.
+    """
+    key = F.xxhash64(*keys)
+    counts = rows.where(F.xxhash64(*order) % _ONE_IN == 0).groupBy(key).count()
+    busy = counts.where(F.col("count") * _ONE_IN >= BUSY_ROWS).take(_MAX_LISTED_KEYS + 1)
+    if len(busy) > _MAX_LISTED_KEYS:
+        return block
+    return F.when(key.isin([row[0] for row in busy]), block) if busy else None
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **folds: Fold
 ) -> DataFrame:
     """Add one column per fold, computed over each key's rows in ``order``.
 
-    ``block`` must never decrease along ``order``, and neither it nor a key may be null. Pass
-    ``None`` only if the keys already cut the data into pieces that fit a task.
+    No key may be null. ``block`` must never decrease along ``order``, or be null for all rows of a
+    key that fits a task. Pass ``None`` if all keys do.
     """
     if block is None:
         within, inherited = keys, dict.fromkeys(folds, F.lit(None))
     else:
         within, inherited = [*keys, "_block"], {name: F.col(f"_rest.{name}") for name in folds}
-        rows = shuffle_once(rows.withColumn("_block", block), within)
-        rows = rows.join(_inheritance(rows, keys, order, folds), within)
+        placed = {"_block": F.struct(block.alias("number")), "_is_divided": block.isNotNull()}
+        rows = shuffle_once(rows.withColumns(placed), within)
+        rests = _inheritance(rows.where("_is_divided"), keys, order, folds)
+        rows = rows.join(rests, within, "left")
 
     columns = {}
     for name, fold in folds.items():
         own = fold.accumulate(fold.value).over(fold.frame(within, order, fold.inclusive))
         columns[name] = fold.combine(own, inherited[name])
-    return rows.withColumns(columns).drop("_block", "_rest")
+    return rows.withColumns(columns).drop("_block", "_is_divided", "_rest")
 
 
 def _inheritance(

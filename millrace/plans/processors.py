@@ -86,7 +86,7 @@ class Enrichment(TimedProcessor):
     state_retention_minutes: int = 60
     enable_partial_enrichment: bool = True
     quiet_minutes: int | None = None
-    block_seconds: int = 0
+    block_seconds: int = 30
     key: str = "user_id"
 
     @property
@@ -95,12 +95,12 @@ class Enrichment(TimedProcessor):
             timedelta(seconds=self.timeout_seconds) if self.enable_partial_enrichment else None,
             timedelta(minutes=self.state_retention_minutes),
             None if self.quiet_minutes is None else timedelta(minutes=self.quiet_minutes),
-            timedelta(seconds=self.block_seconds) or None,
+            timedelta(seconds=self.block_seconds),
         )
 
     @property
     def reach(self) -> Reach:
-        return Reach(self.timing.memory, self.timing.delay, self.key)
+        return Reach(self.timing.memory, max(self.timing.delays), self.key)
 
     def screen(self, records: DataFrame) -> DataFrame:
         return route(records, self.key)

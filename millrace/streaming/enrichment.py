@@ -67,4 +67,4 @@ def order_address_stream(
 
 
 def _reach(timing: Timing) -> Reach:
-    return Reach(timing.memory, timing.delay, "user_id")
+    return Reach(timing.memory, max(timing.delays), "user_id")

@@ -17,12 +17,17 @@ def largest_shuffle_share(result: DataFrame) -> tuple[float, int]:
     This gives the largest partition of any shuffle relative to the largest shuffle, and the size of
     that shuffle in bytes.
     """
-    result.collect()
-    shuffles = list(_partition_sizes(result._jdf.queryExecution().executedPlan().executedPlan()))
+    shuffles = shuffle_sizes(result)
     largest = max(map(sum, shuffles))
     return max(map(max, shuffles)) / largest, largest
 
 
+def shuffle_sizes(result: DataFrame) -> list[list[int]]:
+    """Run the DataFrame and return, for each of its shuffles, the bytes per partition."""
+    result.collect()
+    return list(_partition_sizes(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _partition_sizes(node) -> Iterator[list[int]]:
     kind = node.nodeName()
     if kind == "ShuffleQueryStage" and node.mapStats().isDefined():

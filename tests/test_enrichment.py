@@ -3,8 +3,9 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.operators import addresses
+from millrace.operators import addresses, enrichment
 from millrace.operators.debounce import debounce, suppress_unchanged
 from millrace.operators.enrichment import Timing, enrich, missing_address_alerts
 from millrace.operators.routing import entities, users
@@ -55,26 +56,37 @@ def test_known_timelines(spark, timing, column):
         assert " ".join(timeline) == case[column], name
 
 
+@pytest.fixture
+def division(request, monkeypatch):
+    """Unless this is ``none``, the key ``hot`` counts as busy although it has few rows."""
+    if request.param != "none":
+        is_hot = F.col("user_id") == "hot"
+        monkeypatch.setattr(enrichment, "if_busy", lambda *given: F.when(is_hot, given[-1]))
+    return request.param
+
+
 @pytest.mark.parametrize(
-    ("timing", "crowded"),
+    ("timing", "division"),
     [
-        (Timing(), False),
-        (Timing(), True),
-        (JOB_TIMING, False),
-        (JOB_TIMING, True),
-        (Timing(quiet=MINUTE, block=MINUTE), False),
-        (Timing(timeout=None, retention=2 * MINUTE, quiet=5 * MINUTE), False),
-        (Timing(timeout=10 * MINUTE, retention=MINUTE, quiet=MINUTE / 2), False),
-        (Timing(timeout=timedelta(0), retention=MINUTE, quiet=timedelta(0)), False),
+        (Timing(), "none"),
+        (Timing(), "by offset"),
+        (JOB_TIMING, "none"),
+        (JOB_TIMING, "by offset"),
+        (JOB_TIMING, "by time"),
+        (Timing(timeout=None, retention=2 * MINUTE, quiet=5 * MINUTE), "none"),
+        (Timing(timeout=10 * MINUTE, retention=MINUTE, quiet=MINUTE / 2), "by time"),
+        (Timing(timeout=timedelta(0), retention=MINUTE, quiet=timedelta(0)), "none"),
     ],
+    indirect=["division"],
 )
-def test_random_traffic_matches_the_model(spark, timing, crowded):
+def test_random_traffic_matches_the_model(spark, timing, division):
     rows = random_traffic(seed=3, size=500)
-    emissions = enrich(routed(spark, rows), timing, crowded=crowded)
+    emissions = enrich(routed(spark, rows), timing, crowded=division == "by offset")
     assert rows_of(emissions, *EMISSION) == in_order(models.emissions(rows, timing))
 
 
-def test_the_summaries_of_a_list_agree_with_it(spark):
+@pytest.mark.parametrize("division", ["none", "by time"], indirect=True)
+def test_the_summaries_of_a_list_agree_with_it(spark, division):
     for row in enrich(routed(spark, random_traffic(seed=4, size=300)), with_ages=True).collect():
         assert row.address_count == len(row.addresses) >= row.new_addresses
         assert row.first_address == [*row.addresses, None][0]

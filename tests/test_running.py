@@ -10,7 +10,7 @@ from millrace.operators.joins import as_of_join, broadcast_if_small, lookup_join
 from millrace.operators.latest import latest_per_key
 from millrace.session import scoped_settings
 from tests.builders import at, frame, rows_of
-from tests.plans import executed_plan
+from tests.plans import executed_plan, shuffle_sizes
 
 
 @pytest.mark.parametrize("block_size", [None, 1, 7, 1000])
@@ -43,6 +43,20 @@ def test_blocks_never_change_a_running_value(spark, block_size):
         assert (row.latest, row.following) == ([None, *before, *own][-1], [*after, None][0])
 
 
+def test_only_busy_keys_are_summarised_by_block(spark):
+    number, size = F.col("id"), 4 * folds.BUSY_ROWS
+    rows = spark.range(size).withColumn("key", F.when(number % 2 == 0, 0).otherwise(number))
+    stretch = F.floor(number / 5000)
+    assert folds.if_busy(rows.where("key > 0"), ["key"], ["id"], stretch) is None
+
+    block = folds.if_busy(rows, ["key"], ["id"], stretch)
+    counted = folds.running(rows, ["key"], ["id"], block, n=folds.count_where(F.lit(True)))
+    last = counted.where(F.col("n") >= size // 2)
+    assert rows_of(last, "id", "n") == [(size - 2, size // 2)]
+    *summaries, of_rows = sorted(map(sum, shuffle_sizes(last)))
+    assert sum(summaries) < of_rows / 100
+
+
 def test_the_latest_row_wins_whole_and_nulls_rank_lowest(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, None, "keyless")]
     versions = frame(spark, rows, "key string, version int, name string")

@@ -45,10 +45,23 @@ def test_a_key_that_is_always_active_is_divided_by_time(spark, operator):
     assert share < 0.25
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        pytest.param(lambda rows: enrich(rows, JOB_TIMING, with_ages=True), id="enrich"),
+        pytest.param(missing_address_alerts, id="alerts"),
+    ],
+)
+def test_a_flood_within_one_slab_is_divided_by_default(spark, operator):
+    share, _ = largest_shuffle_share(operator(one_user(spark, timedelta(milliseconds=5))))
+    assert share < 0.25
+
+
 def test_a_key_whose_messages_arrive_at_once_is_divided_by_offset(spark):
     emissions = enrich(one_user(spark, timedelta(0)), JOB_TIMING, crowded=True)
-    share, _ = largest_shuffle_share(emissions.drop("addresses"))
+    share, _ = largest_shuffle_share(emissions)
     assert share < 0.25
+    assert [len(row.addresses) for row in emissions.collect()] == [SIZE // 25]
 
 
 def test_a_burst_is_reduced_before_it_is_shuffled(spark):
