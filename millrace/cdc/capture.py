@@ -1,7 +1,5 @@
 """Publish a table: first every row that it has, then every change."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,6 @@ from millrace.operators.running import count_where, running
 from millrace.sinks import Sink
 from millrace.sinks.catalog import ensure_database, ensure_table, seed_if_empty
 from millrace.sources.tables import USERS_SCHEMA
-from millrace.streaming.dedup import first_copies
 from millrace.streaming.runner import StreamSettings, run_stream
 
 # The row that a new users table starts with.
@@ -37,13 +34,12 @@ def capture(
     table: CapturedTable,
     sink: Sink,
     settings: StreamSettings,
-    remember: timedelta | None = None,
 ) -> StreamingQuery:
     """Give ``sink`` the snapshot and then each later change in the stream ``log``, as messages.
 
     A restart skips a snapshot that went out completely and carries on in the log. A change is
-    published once, however often and however late the log repeats it. That takes a few bytes of
-    state per change; if the log is never later than ``remember``, older state can go.
+    published once, however often and however late the log repeats it. That takes one small row
+    of state per change.
     """
     published = settings.folder(snapshot.sparkSession, "snapshot-published")
     if not published.exists():
@@ -53,20 +49,21 @@ def capture(
         published.write_text(f"{taken_at.file}:{taken_at.pos}")
 
     later = table.changes(log, after=LogPosition.parse(published.read_text()))
-    events = log_events(first_copies(later, LOG_ORDER, "changed_at", remember), table.columns)
+    events = log_events(later.dropDuplicates(list(LOG_ORDER)), table.columns)
     return run_stream(encode_events(events), sink, settings)
 
 
-def sequence_by_key(changes: DataFrame) -> DataFrame:
+def sequence_by_key(changes: DataFrame, segment_size: int = 1_000_000) -> DataFrame:
     """Decoded changes as keyed messages, each once, numbered per key in log order.
 
-    ``msg_value`` is the text of the first delivery. The rows are sorted by key and number across
-    partitions, so a busy key runs on from one into the next instead of filling a single one.
+    ``msg_value`` is the text of the first delivery. A key's messages lie in order in one
+    partition. Only a key with more than ``segment_size`` goes on in others, that many at a time.
     """
     first_delivery = F.min_by("msg_value", F.struct(*MESSAGE_ORDER))
     distinct = changes.groupBy("id", *LOG_ORDER).agg(first_delivery.alias("msg_value"))
     return (
         running(distinct, ["id"], LOG_ORDER, log_block(), sequence_no=count_where(F.lit(True)))
         .select(F.col("id").cast("string").alias("msg_key"), "sequence_no", "msg_value")
-        .orderBy("msg_key", "sequence_no")
+        .repartition("msg_key", F.floor((F.col("sequence_no") - 1) / segment_size))
+        .sortWithinPartitions("msg_key", "sequence_no")
     )

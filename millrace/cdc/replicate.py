@@ -54,14 +54,14 @@ def current_rows(snapshot: DataFrame, later_changes: DataFrame) -> DataFrame:
 
 def load_snapshot(snapshot: DataFrame, path: str) -> KeyedTable:
     """Store a snapshot as a table that takes ``log_upserts``."""
-    table = KeyedTable(snapshot.sparkSession, path, ["id"], LOG_ORDER)
+    table = KeyedTable(snapshot.sparkSession, path, ["id"], LOG_ORDER, DELETED)
     table.upsert(snapshot_upserts(snapshot))
     return table
 
 
 def replica_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``replicate`` keeps at ``path``."""
-    return KeyedTable(spark, path, ["id"], [*LOG_ORDER, *POSITION])
+    return KeyedTable(spark, path, ["id"], [*LOG_ORDER, *POSITION], DELETED)
 
 
 def replicate(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.cdc.log import CREATE, DELETE, LOG_ORDER
 from millrace.functions.emails import email_domain
 from millrace.sinks.keyed_table import TotalsTable
-from millrace.streaming.dedup import first_copies
 from millrace.streaming.runner import StreamSettings, run_batches
 
 
@@ -35,7 +34,7 @@ def keep_domain_counts(
             # The stream saves its state only for a batch that has been computed in full.
             batch.write.format("noop").mode("append").save()
 
-    needed = later_changes.select(*LOG_ORDER, "op", "old_email", "new_email", "changed_at")
-    increments = domain_increments(first_copies(needed, LOG_ORDER, "changed_at"))
+    needed = later_changes.select(*LOG_ORDER, "op", "old_email", "new_email")
+    increments = domain_increments(needed.dropDuplicates(list(LOG_ORDER)))
     run_batches(increments, add, settings)
     return table

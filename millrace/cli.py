@@ -5,13 +5,14 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.cdc.capture import bootstrap_users, capture
 from millrace.cdc.log import LOG_ORDER, CapturedTable, LogPosition
+from millrace.cdc.mirror import ROW_LOG_SCHEMA, MirroredTable, capture_tables, mirror_tables
 from millrace.cdc.replicate import replicate
 from millrace.operators.enrichment import Timing
 from millrace.plans.backfill import backfill
@@ -19,12 +20,19 @@ from millrace.plans.config import ConfigError, bundled_config, load_config
 from millrace.plans.job import Job, Mode, Plugins
 from millrace.queries.catalog import all_queries
 from millrace.session import build_session
+from millrace.sinks import Sink
 from millrace.sinks.catalog import ensure_table
 from millrace.sinks.folders import folder_sink, topic_folder_sink
 from millrace.sinks.kafka import kafka_sink
 from millrace.sources.database import read_database_table
 from millrace.sources.kafka import read_kafka
-from millrace.sources.tables import CHANGE_LOG_SCHEMA, MESSAGE_SCHEMA, USERS_SCHEMA, stream_files
+from millrace.sources.tables import (
+    CHANGE_LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    USERS_SCHEMA,
+    stream_files,
+    table_path,
+)
 from millrace.sources.topics import stream_topic_folder
 from millrace.streaming.runner import SAVE_INTERVAL, StreamSettings
 
@@ -64,29 +72,44 @@ def _capture(options: argparse.Namespace) -> None:
     else:
         bootstrap_users(spark, table.database, table.table)
         snapshot = spark.table(name)
-    if options.brokers:
-        sink = kafka_sink(options.brokers, options.topic, order=LOG_ORDER)
-    else:
-        sink = topic_folder_sink(options.folder)
-    log = stream_files(spark, options.log, CHANGE_LOG_SCHEMA)
-    remember = None if options.remember_days is None else timedelta(days=options.remember_days)
-    capture(snapshot, options.snapshot_at, log, table, sink, _stream_settings(options), remember)
+    log, sink = stream_files(spark, options.log, CHANGE_LOG_SCHEMA), _topic_sink(options)
+    capture(snapshot, options.snapshot_at, log, table, sink, _stream_settings(options))
     _await_streams(spark)
 
 
 def _replicate(options: argparse.Namespace) -> None:
     """Keep a stored copy of a users table current from its change events."""
     spark = build_session("change-replication")
-    if options.brokers:
-        events = read_kafka(spark, options.brokers, [options.topic], starting_offsets="earliest")
-    elif options.archive:
-        events = stream_files(spark, options.archive, MESSAGE_SCHEMA)
-    else:
-        events = stream_topic_folder(spark, options.folder)
+    events = _topic_stream(spark, options)
     replicate(events, options.copy, folder_sink(options.quarantine), _stream_settings(options))
     _await_streams(spark)
 
 
+def _capture_tables(options: argparse.Namespace) -> None:
+    """Publish tables of any shape onto one topic: every row, then every change in the log."""
+    spark = build_session("table-capture")
+
+    def snapshot(table: MirroredTable) -> DataFrame:
+        if options.jdbc_url:
+            return read_database_table(spark, options.jdbc_url, table.name, table.key[0])
+        if options.dumps:
+            return spark.read.parquet(table_path(options.dumps, table.name.partition(".")[2]))
+        return spark.table(table.name)
+
+    log = stream_files(spark, options.log, ROW_LOG_SCHEMA)
+    sink, settings = _topic_sink(options), _stream_settings(options)
+    capture_tables(options.table, snapshot, options.snapshot_at, log, sink, settings)
+    _await_streams(spark)
+
+
+def _mirror(options: argparse.Namespace) -> None:
+    """Keep a stored copy of each table current from what capture-tables publishes."""
+    spark = build_session("table-mirror")
+    events, quarantine = _topic_stream(spark, options), folder_sink(options.quarantine)
+    mirror_tables(events, options.table, options.copies, quarantine, _stream_settings(options))
+    _await_streams(spark)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Recompute enriched users from archived messages and store them by day."""
     timing = Timing(
@@ -96,7 +119,7 @@ def _backfill(options: argparse.Namespace) -> None:
         timedelta(seconds=options.block_seconds),
     )
     messages = build_session("backfill").read.schema(MESSAGE_SCHEMA).parquet(options.input)
-    backfill(messages, options.output, options.rejects, timing)
+    backfill(messages, options.output, options.rejects, timing, options.days)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -114,6 +137,20 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _topic_sink(options: argparse.Namespace) -> Sink:
+    if options.brokers:
+        return kafka_sink(options.brokers, options.topic, order=LOG_ORDER)
+    return topic_folder_sink(options.folder)
+
+
+def _topic_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.brokers:
+        return read_kafka(spark, options.brokers, [options.topic], starting_offsets="earliest")
+    if options.archive:
+        return stream_files(spark, options.archive, MESSAGE_SCHEMA)
+    return stream_topic_folder(spark, options.folder)
+
+
 def _stream_settings(options: argparse.Namespace) -> StreamSettings:
     return StreamSettings(options.checkpoint, None if options.once else SAVE_INTERVAL)
 
@@ -135,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        name, summary = function.__name__.lstrip("_"), function.__doc__
+        name, summary = function.__name__.lstrip("_").replace("_", "-"), function.__doc__
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=function)
         return added
@@ -155,16 +192,31 @@ def _parser() -> argparse.ArgumentParser:
     add("--table", default=CapturedTable.table)
     add("--snapshot-at", type=LogPosition.parse, required=True, help="FILE:POS of those rows")
     add("--log", required=True, help="Parquet files with the change log")
-    add("--remember-days", type=float, help="the most that the log can be late; bounds the state")
 
     add = _with_topic_options(command(_replicate), reads=True).add_argument
     add("--copy", required=True, help="the folder of the stored table")
     add("--quarantine", required=True, help="the folder for messages that are no changes")
 
+    listed = {"type": MirroredTable.parse, "action": "append", "required": True}
+    capturing = _with_topic_options(command(_capture_tables))
+    origin = capturing.add_mutually_exclusive_group().add_argument
+    origin("--dumps", help="a folder with each TABLE.parquet, unless the catalog has the rows")
+    origin("--jdbc-url", help="a database to read the rows from")
+    add = capturing.add_argument
+    add("--table", **listed, help="DATABASE.TABLE:KEY[,KEY...], once per table")
+    add("--snapshot-at", type=LogPosition.parse, required=True, help="FILE:POS of those rows")
+    add("--log", required=True, help="Parquet files with the log of row images")
+
+    add = _with_topic_options(command(_mirror), reads=True).add_argument
+    add("--table", **listed, help="DATABASE.TABLE:KEY[,KEY...], once per table")
+    add("--copies", required=True, help="the folder of the stored tables")
+    add("--quarantine", required=True, help="the folder for messages that are no changes")
+
     add = command(_backfill).add_argument
     add("--input", required=True, help="Parquet files with the messages")
     add("--output", required=True)
     add("--rejects", required=True)
+    add("--days", type=date.fromisoformat, nargs=2, help="replace only the first to the last day")
     add("--timeout-seconds", type=float, default=30)
     add("--no-timeout", action="store_true", help="emit on messages only")
     add("--retention-minutes", type=float, default=60)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.casts import cast_decimal, cast_int
-from millrace.operators.joins import lookup_join
+from millrace.functions.casts import cast_decimal, cast_int, cast_long
+from millrace.operators.joins import broadcast_if_small, lookup_join
 from millrace.operators.latest import latest_per_key
 from millrace.operators.records import MESSAGE_ORDER
 from millrace.operators.validation import Rule
@@ -37,6 +37,12 @@ def status_totals(valid_orders: DataFrame) -> DataFrame:
     )
 
 
+def customers_of(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The users that some orders may refer to, so that a small batch need not shuffle them all."""
+    ids = orders.select(cast_long(F.col("customer_id")).alias("id")).distinct()
+    return users.join(broadcast_if_small(ids), "id", "left_semi")
+
+
 def with_customer(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``match_status`` and the details of the user whose id, as text, is ``customer_id``."""
     customers = users.select(

@@ -4,8 +4,9 @@ A *message* has the envelope columns below and its payload in ``msg_value``. A *
 envelope, which orders it, and adds ``source_type``, one column per field, and metadata columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -85,6 +86,8 @@ def to_records(
 
 def fill_envelope(records: DataFrame) -> DataFrame:
     """Give records that do not come from a topic a time and a position, in the order read."""
+    if records.isStreaming and "msg_offset" not in records.columns:
+        records = _numbered(records, "msg_offset")
     defaults = {
         "topic": F.lit(""),
         "msg_partition": F.spark_partition_id(),
@@ -95,6 +98,18 @@ def fill_envelope(records: DataFrame) -> DataFrame:
     return records.withColumns(missing)
 
 
+def _numbered(stream: DataFrame, name: str) -> DataFrame:
+    """Number each task's rows. Spark has no expression for that which streams may use."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for batch in batches:
+            yield batch.append_column(name, pa.arange(start, start + len(batch)))
+            start += len(batch)
+
+    return stream.mapInArrow(number, StructType(list(stream.schema)).add(name, "long"))
+
+
 def field_names(records: DataFrame) -> list[str]:
     """The columns that hold a record's own data."""
     reserved = {*ENVELOPE, *METADATA, "source_type"}

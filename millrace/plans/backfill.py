@@ -1,15 +1,16 @@
 """The enrichment job as one batch over archived messages."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import clock
 from millrace.operators.enrichment import Timing, enrich, enriched_records
 from millrace.operators.records import ENTITY_FIELDS, MESSAGE_ORDER, POSITION
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
 from millrace.operators.routing import ROUTE, route_messages
-from millrace.sinks.folders import replace_partitions
+from millrace.sinks.folders import replace_days
 from millrace.storage import Scratch
 
 # The timing that the streaming job is configured with.
@@ -17,19 +18,28 @@ JOB_TIMING = Timing(quiet=timedelta(minutes=1))
 
 
 def backfill(
-    messages: DataFrame, output: str, rejects: str, timing: Timing = JOB_TIMING
+    messages: DataFrame,
+    output: str,
+    rejects: str,
+    timing: Timing = JOB_TIMING,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Store enriched users by day of publication and unusable messages by day; return the former.
 
-    A rerun replaces the days that it writes and leaves other days as they are.
+    A rerun replaces the whole output. With a first and last of ``days`` it replaces exactly those,
+    and reads only the messages that can bear on them.
     """
+    if days:
+        start, last = (clock.instant(str(day)) for day in days)
+        sent = F.col("msg_ts")
+        messages = messages.where((sent >= start - timing.memory) & (sent < last + timedelta(1)))
     # The messages are read and parsed once. Only rejects need their payload after that.
     payload = F.when(F.col(REJECT_REASON).isNotNull(), F.col("msg_value"))
     parsed = route_messages(messages, ENTITY_FIELDS).withColumn("msg_value", payload)
     with Scratch(messages.sparkSession, "parsed") as scratch:
         marked, day = scratch.store(parsed), F.to_date("msg_ts")
         unusable = rejected(marked).select(*messages.columns, REJECT_REASON, day.alias("msg_day"))
-        replace_partitions(unusable, rejects, ["msg_day"])
+        replace_days(unusable, rejects, "msg_day", days)
 
         routed = accepted(marked).select(*MESSAGE_ORDER, ROUTE, *ENTITY_FIELDS)
         published = (
@@ -38,4 +48,4 @@ def backfill(
             .withColumnRenamed("msg_ts", "published_at")
             .drop(*POSITION)
         )
-        return replace_partitions(published, output, ["published_day"])
+        return replace_days(published, output, "published_day", days)

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from millrace.operators.records import fill_envelope
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
+from millrace.operators.routing import ROUTE
 from millrace.plans.processors import TimedProcessor
 from millrace.sinks import Sink
 from millrace.sinks.fan_out import cached
-from millrace.streaming.carry_over import Reach
+from millrace.streaming.clocks import Reach
+from millrace.streaming.timed import Intake
+
+OUTCOME_SCHEMA = "step string, topic string, outcome string, entity_type string, record_count long"
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,13 @@ def build_steps(plugins: Sequence[partial], crowded: bool) -> list[Step]:
 
 
 @dataclass(frozen=True)
-class Chain:
-    """Steps, the sink for their results, and maybe one for the records that they set aside."""
+class Chain(Intake):
+    """Steps, and sinks for their results, the records that they set aside, and their counts."""
 
     steps: Sequence[Step]
     sink: Sink
-    reject_sink: Sink | None = None
+    reject_sink: Sink
+    outcome_sink: Sink
 
     @property
     def reach(self) -> Reach | None:
@@ -60,6 +65,12 @@ class Chain:
         first = next(place for place, step in enumerate(self.steps) if step.reach)
         return replace(self, steps=self.steps[:first]), replace(self, steps=self.steps[first:])
 
+    def usable(self, records: DataFrame) -> DataFrame:
+        """The results of the steps, delivering nothing."""
+        for step in self.steps:
+            records = accepted(records.transform(step.transform))
+        return records
+
     @contextmanager
     def applied(
         self, records: DataFrame, batch: str, due: Column | None = None
@@ -69,9 +80,11 @@ class Chain:
         with ExitStack() as caches:
             for step in self.steps:
                 records = records.transform(step.transform)
-                if self.reject_sink and REJECT_REASON in records.columns:
+                if REJECT_REASON in records.columns:
                     records = caches.enter_context(cached(records))
-                    self.reject_sink(rejected(records).where(due), f"{batch}-step{step.name}")
+                    judged, label = records.where(due), f"{batch}-step{step.name}"
+                    self.reject_sink(rejected(judged), label)
+                    self.outcome_sink(_outcomes(judged, step.name), label)
                 records = accepted(records)
             yield records.where(due)
 
@@ -81,6 +94,20 @@ class Chain:
             self.sink(results, batch)
 
 
+def _outcomes(marked: DataFrame, step: str) -> DataFrame:
+    """How many records of each topic and type a step accepted, or set aside for each reason."""
+
+    def text(name: str) -> Column:
+        return F.coalesce(name, F.lit("")) if name in marked.columns else F.lit("")
+
+    return marked.groupBy(
+        F.lit(step).alias("step"),
+        text("topic").alias("topic"),
+        F.coalesce(REJECT_REASON, F.lit("accepted")).alias("outcome"),
+        text(ROUTE).alias("entity_type"),
+    ).agg(F.count("*").alias("record_count"))
+
+
 def _merged(plugins: Sequence[partial]) -> list[Callable | TimedProcessor]:
     """The processors, with timed ones constructed and merged with their follower where they can."""
     processors = []

@@ -44,6 +44,7 @@ class JobConfig:
     checkpoint_location: str | None = None
     clock: str = "wall"
     lateness: timedelta = timedelta(0)
+    revise: bool = False
     strict: bool = False
 
 
@@ -91,6 +92,7 @@ def parse_config(document: Mapping[str, object], /, **variables: object) -> JobC
         checkpoint_location=saving.get("location"),
         clock=clock,
         lateness=timedelta(seconds=as_integer(general.get("lateness_seconds"), 0, strict)),
+        revise=as_flag(general.get("revise")),
         strict=strict,
     )
 

@@ -1,26 +1,31 @@
 """Run a configured job."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.chain import Chain, build_steps
-from millrace.plans.config import ConfigError, JobConfig, Stage, options_for, report
+from millrace.plans.chain import OUTCOME_SCHEMA, Chain, build_steps
+from millrace.plans.config import ConfigError, JobConfig, Stage, as_flag, options_for, report
 from millrace.plans.processors import PROCESSORS
 from millrace.plans.sinks import SINKS
 from millrace.plans.sources import SOURCES
 from millrace.session import scoped_settings
 from millrace.sinks import Sink
 from millrace.sinks.fan_out import fan_out
-from millrace.storage import shared_root, work_folder
-from millrace.streaming.carry_over import CarryOver
+from millrace.sinks.folders import folder_sink, read_folder
+from millrace.storage import CHECKPOINT_DIR, work_folder
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.runner import SAVE_INTERVAL, StreamSettings, run_stream
+from millrace.streaming.timed import TimedStream
+
+log = logging.getLogger(__name__)
 
 
 class Mode(Enum):
@@ -51,18 +56,28 @@ class Plugins:
 
 
 class Job:
-    """One source, then the processors in their order, then every sink."""
+    """One source, then the processors in their order, then every sink.
+
+    The job's ``folder`` holds its progress and its counts of ``outcomes``. Unless the configuration
+    names other places, the records that it drops are in ``dropped`` there and the lines that it
+    prints in ``printed``.
+    """
 
     def __init__(self, spark: SparkSession, config: JobConfig, plugins: Plugins | None = None):
         self._spark, self._config, self._plugins = spark, config, plugins or Plugins()
         if config.source.type not in self._plugins.sources:
             raise ConfigError(f"Unknown source type {config.source.type!r}")
+        if config.revise and not all(map(_replaces_whole_batches, config.sinks)):
+            raise ConfigError("Only file sinks without by_day can have their records revised")
+        self.folder = self._own_folder()
         (self._source,) = self._resolve("source", self._plugins.sources, [config.source])
         processors = self._resolve("processor", self._plugins.processors, config.processors)
+        dropped = folder_sink(f"{self.folder}/dropped", "json")
         self._chain = Chain(
             build_steps(processors, crowded=config.clock == "wall"),
             self._sink(config.sinks),
-            self._sink([config.rejects]) if config.rejects else None,
+            self._sink([config.rejects]) if config.rejects else dropped,
+            folder_sink(f"{self.folder}/outcomes"),
         )
 
     def run(self, mode: Mode = Mode.FINAL) -> StreamingQuery | None:
@@ -71,6 +86,8 @@ class Job:
         In continuous mode this returns as soon as the stream has started.
         """
         records, settings = self._source(self._spark), self._settings(mode)
+        if self._chain.steps and not self._config.rejects:
+            log.warning("Any records that the job drops are kept in %s/dropped", self.folder)
         if not records.isStreaming:
             with scoped_settings(self._spark, settings.partitioning(self._spark)):
                 self._chain.deliver(records, self._run_label())
@@ -79,10 +96,18 @@ class Job:
             return run_stream(records, self._chain.deliver, settings)
 
         on_arrival, when_due = self._chain.split()
-        is_live = self._config.clock == "wall"
-        timekeeper = WallClock() if is_live else RecordClock(self._config.lateness)
-        carry_over = CarryOver(self._spark, when_due.deliver, when_due.reach, timekeeper, settings)
-        return carry_over.run(records, final=mode is Mode.FINAL, intake=on_arrival.applied)
+        by_records = RecordClock(self._config.lateness, revise=self._config.revise)
+        clock = WallClock() if self._config.clock == "wall" else by_records
+        consumer = TimedStream(
+            self._spark, when_due.deliver, when_due.reach, clock, settings, self._chain.reject_sink
+        )
+        return consumer.run(records, final=mode is Mode.FINAL, intake=on_arrival)
+
+    def outcomes(self) -> DataFrame:
+        """So far, the records that each step accepted or dropped, by topic, outcome and type."""
+        counts = read_folder(self._spark, f"{self.folder}/outcomes", OUTCOME_SCHEMA)
+        *groups, amount = counts.columns
+        return counts.groupBy(*groups).agg(F.sum(amount).alias(amount))
 
     def _resolve(
         self, kind: str, known: Mapping[str, Callable], stages: Sequence[Stage]
@@ -97,21 +122,36 @@ class Job:
         return resolved
 
     def _sink(self, stages: Sequence[Stage]) -> Sink:
+        printed = {"path": f"{self.folder}/printed"}
+        stages = [
+            Stage(stage.type, {**printed, **stage.options}) if stage.type == "console" else stage
+            for stage in stages
+        ]
         plugins = self._resolve("sink", self._plugins.sinks, stages)
         return fan_out([plugin(self._spark) for plugin in plugins])
 
-    def _settings(self, mode: Mode) -> StreamSettings:
+    def _own_folder(self) -> str:
+        """A fresh folder, or if progress is saved, one that the next process will find again."""
         config = self._config
         if config.checkpoint_interval is None:
-            interval, checkpoint = SAVE_INTERVAL, work_folder(self._spark, "job")
-        else:
-            interval = config.checkpoint_interval
-            checkpoint = config.checkpoint_location or f"{shared_root(self._spark)}/{config.name}"
-        if mode is not Mode.CONTINUOUS:
-            interval = None
-        return StreamSettings(checkpoint, interval, config.name, config.parallelism)
+            return work_folder(self._spark, "job")
+        if config.checkpoint_location:
+            return config.checkpoint_location
+        if root := self._spark.conf.get(CHECKPOINT_DIR, None):
+            return f"{root.rstrip('/')}/{config.name}"
+        raise ConfigError(f"To be resumed, a job needs checkpointing.location or {CHECKPOINT_DIR}")
+
+    def _settings(self, mode: Mode) -> StreamSettings:
+        config = self._config
+        every = config.checkpoint_interval or SAVE_INTERVAL
+        interval = every if mode is Mode.CONTINUOUS else None
+        return StreamSettings(self.folder, interval, config.name, config.parallelism)
 
     def _run_label(self) -> str:
         """The batch label of a one-off run: the same whenever the job reads the same input."""
         identity = repr((self._config.name, self._config.source))
         return f"run-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
+
+
+def _replaces_whole_batches(sink: Stage) -> bool:
+    return sink.type == "file" and not as_flag(sink.options.get("by_day"))

@@ -1,7 +1,8 @@
 """The processors that a configuration can name.
 
 A plain processor is a function of a batch of records and its options. It may set records aside
-with ``mark_rejects``. One that depends on earlier batches is a ``TimedProcessor``.
+with ``mark_rejects``. One that depends on earlier batches is a ``TimedProcessor``. Plain
+processors in front of a timed one also see the stream itself, so they must work row by row.
 """
 
 from abc import ABC, abstractmethod
@@ -16,11 +17,11 @@ from millrace.operators.debounce import debounce
 from millrace.operators.enrichment import Timing, enrich, enriched_records
 from millrace.operators.parsing import with_json_fields
 from millrace.operators.records import METADATA, stamp_time
-from millrace.operators.rejects import require_field
+from millrace.operators.rejects import mark_rejects, require_field
 from millrace.operators.reuse import quoted
 from millrace.operators.routing import route
 from millrace.operators.validation import parse_rules, validate
-from millrace.streaming.carry_over import Reach
+from millrace.streaming.clocks import Reach
 
 
 class TimedProcessor(ABC):
@@ -67,7 +68,7 @@ class Debounce(TimedProcessor):
 
     @property
     def reach(self) -> Reach:
-        return Reach(self.quiet, self.quiet, self.key)
+        return Reach(self.quiet, frozenset({self.quiet}), self.key)
 
     def screen(self, records: DataFrame) -> DataFrame:
         return require_field(records, self.key)
@@ -100,9 +101,11 @@ class Enrichment(TimedProcessor):
 
     @property
     def reach(self) -> Reach:
-        return Reach(self.timing.memory, max(self.timing.delays), self.key)
+        return Reach(self.timing.memory, self.timing.delays, self.key)
 
     def screen(self, records: DataFrame) -> DataFrame:
+        if "raw_message" in records.columns:
+            records = mark_rejects(records, F.when(F.col("raw_message").isNull(), "no_payload"))
         return route(records, self.key)
 
     def slim(self, records: DataFrame) -> DataFrame:

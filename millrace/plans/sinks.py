@@ -50,9 +50,9 @@ def file(
     return write
 
 
-def console(spark: SparkSession, max_lines: int = 20) -> Sink:
-    """Standard output."""
-    return console_sink(max_lines)
+def console(spark: SparkSession, path: str, max_lines: int = 20) -> Sink:
+    """Standard output. All lines are kept at ``path``, by default in the job's own folder."""
+    return console_sink(path, max_lines)
 
 
 def table(
@@ -68,10 +68,14 @@ def table(
 
 
 def keyed_table(
-    spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = MESSAGE_ORDER
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    version: Sequence[str] = MESSAGE_ORDER,
+    tombstone: str | None = None,
 ) -> Sink:
     """A stored table in which the record with the highest version replaces its key's row."""
-    return KeyedTable(spark, path, keys, version)
+    return KeyedTable(spark, path, keys, version, tombstone)
 
 
 def connector(

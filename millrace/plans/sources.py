@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions import clock
 from millrace.operators.records import ENTITY_FIELDS, to_records
-from millrace.session import default_parallelism
 from millrace.sources.database import read_database_table
 from millrace.sources.documents import document_records, document_users
 from millrace.sources.kafka import read_kafka
 from millrace.sources.tables import DOCUMENT_SCHEMA, MESSAGE_SCHEMA, stream_files
 from millrace.sources.topics import subscribe
 
-_MEGABYTES_PER_TASK = 128
-
 
 def kafka(
     spark: SparkSession,
@@ -48,8 +45,7 @@ def archive(
 
     A batch takes whole files up to ``batch_megabytes``, by default as much as suits the cluster.
     """
-    megabytes = batch_megabytes or _MEGABYTES_PER_TASK * default_parallelism(spark)
-    files = stream_files(spark, path, MESSAGE_SCHEMA, maxBytesPerTrigger=megabytes * 2**20)
+    files = stream_files(spark, path, MESSAGE_SCHEMA, batch_megabytes and batch_megabytes << 20)
     messages = subscribe(files, topics)
     return _records(messages, extraction, fields, keep_text, skip_null_payloads)
 

@@ -17,9 +17,12 @@ from millrace.cdc.events import (
     snapshot_events,
 )
 from millrace.cdc.log import LOG_ORDER, TABLE, USER_COLUMNS, flat_images
+from millrace.cdc.profiles import keep_profiles
 from millrace.cdc.replicate import replicate
 from millrace.cdc.summary import keep_domain_counts
 from millrace.functions import clock
+from millrace.operators import routing
+from millrace.operators.addresses import ADDRESS_DETAILS
 from millrace.operators.records import POSITION
 from millrace.operators.rejects import REJECT_REASON, accepted, rejected
 from millrace.queries.changes._users import SNAPSHOT_POSITION, USERS, later_changes, snapshot
@@ -27,7 +30,7 @@ from millrace.queries.workspace import Workspace
 from millrace.sinks.catalog import ensure_database, ensure_table
 from millrace.sinks.fan_out import split_rejects
 from millrace.sinks.folders import folder_sink, topic_folder_sink
-from millrace.sources.replay import replay_table
+from millrace.sources.replay import Replay, replay_table, together
 from millrace.sources.tables import USERS_SCHEMA, read_table, stream_table, table_path
 from millrace.storage import Scratch, materialize
 from millrace.streaming.runner import run_stream
@@ -109,16 +112,29 @@ def cdc_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
 def stream_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the snapshot's users per email domain and keep that current from the replayed log."""
     work = Workspace(spark, "domain-counts")
-    progress = clock.epoch_micros(F.col("changed_at"))
-    replay = replay_table(
-        spark, tables, "change_log", lanes=TABLE, progress=progress, time="changed_at"
-    )
+    replay = _replay_log(spark, tables)
     users, changes = snapshot(spark, tables), USERS.changes(replay.stream, after=SNAPSHOT_POSITION)
     for _ in replay.deliveries():
         counts = keep_domain_counts(users, changes, work / "counts", work.settings)
     return counts.read()
 
 
+def captured_user_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep each database user with all its addresses stored, from the log and the address topic."""
+    work = Workspace(spark, "user-profiles")
+    log, messages = _replay_log(spark, tables), replay_table(spark, tables, "entity_messages")
+    users, changes = snapshot(spark, tables), USERS.changes(log.stream, after=SNAPSHOT_POSITION)
+    addresses = routing.addresses(routing.entities(messages.stream, ADDRESS_DETAILS))
+    for _ in together(log, messages):
+        profiles = keep_profiles(users, changes, addresses, work / "profiles", work.settings)
+    return profiles.read().select("id", *USER_COLUMNS, "address_count", "addresses")
+
+
+def _replay_log(spark: SparkSession, tables: str) -> Replay:
+    order = {"lanes": TABLE, "progress": clock.epoch_micros(F.col("changed_at"))}
+    return replay_table(spark, tables, "change_log", time="changed_at", **order)
+
+
 def _event_columns() -> list[Column | str]:
     source = [F.col("source")[name].alias(f"source_{name}") for name in SOURCE_FIELDS]
     return ["id", "op", *source, *flat_images()]

@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 
 from millrace.operators import routing
 from millrace.operators.addresses import USER_DETAILS
-from millrace.operators.records import (
-    ENTITY_FIELDS,
-    MESSAGE_ORDER,
-    ORDER_FIELDS,
-    POSITION,
-    record_line,
-    to_records,
-)
+from millrace.operators.records import ENTITY_FIELDS, MESSAGE_ORDER, ORDER_FIELDS
 from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
 from millrace.session import default_parallelism
+from millrace.sinks.folders import read_folder
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.replay import replay_table
-from millrace.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from millrace.sources.tables import MESSAGE_SCHEMA, table_path
 from millrace.streaming.runner import run_stream
 
 
@@ -96,9 +90,15 @@ def fan_out(spark: SparkSession, tables: str) -> DataFrame:
 def console_sink(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ``topic_preview`` job, which prints for want of sinks, and return every line."""
     work = Workspace(spark, "topic-preview")
-    work.run_job("topic_preview", table_path(tables, "entity_messages"))
-    records = to_records(read_table(spark, tables, "entity_messages"), keep_text=False)
-    return records.select(*POSITION, record_line(records).alias("printed_line"))
+    job = work.run_job("topic_preview", table_path(tables, "entity_messages"))
+    return read_folder(spark, f"{job.folder}/printed", f"{POSITION_SCHEMA}, printed_line string")
+
+
+def dropped_record_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the ``user_emissions`` job, which names no place for rejects, and return its counts."""
+    work = Workspace(spark, "user-emissions")
+    job = work.run_job("user_emissions", table_path(tables, "entity_messages"))
+    return job.outcomes().drop("step")
 
 
 def _labelled_union(parts: dict[str, DataFrame], label: str) -> DataFrame:

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import routing
-from millrace.operators.addresses import USER_DETAILS
+from millrace.operators.addresses import USER_DETAILS, address_list_text
 from millrace.operators.enrichment import Timing
+from millrace.operators.latest import latest_per_key
 from millrace.plans.backfill import JOB_TIMING
+from millrace.plans.config import bundled_config, load_config
+from millrace.plans.job import Job, Mode
 from millrace.queries.enrichment.batch import publication_summary
-from millrace.queries.workspace import Workspace
+from millrace.queries.workspace import Workspace, texts
 from millrace.sinks import Sink
 from millrace.sources.replay import replay_table
 from millrace.sources.tables import stream_table, table_path
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.debounce import debounce_on_wall_clock, stop_when_released
 from millrace.streaming.enrichment import alert_stream, enrichment_stream
+from millrace.streaming.timed import stop_when_idle
 
 EMISSION_SCHEMA = (
     "user_id string, emitted_at timestamp_ntz, cause string, name string, email string, "
@@ -39,6 +43,34 @@ def user_enrichment_job(spark: SparkSession, tables: str) -> DataFrame:
     return publication_summary(published.withColumn("published_at", published_at))
 
 
+def user_enrichment_wall_clock_job(
+    spark: SparkSession, tables: str, config_file: str | None = None
+) -> DataFrame:
+    """Run the enrichment job on the machine's clock until it is idle; each user's last record.
+
+    The timeout, retention and quiet period come from ``config_file``, by default the bundled
+    ``user_enrichment_wall_clock``. The run lasts at least the timeout and the quiet period.
+    """
+    work = Workspace(spark, "live-enrichment")
+    places = {"input": table_path(tables, "entity_messages"), "output": work.folder}
+    if config_file:
+        config = load_config(config_file, **places)
+    else:
+        config = bundled_config("user_enrichment_wall_clock", **places)
+    stop_when_idle(Job(spark, config).run(Mode.CONTINUOUS))
+
+    times = ["user_arrived_at", "enriched_at", "published_at"]
+    schema = f"{PUBLISHED_SCHEMA}, {texts('user_arrived_at', 'published_at')}"
+    summaries = work.results(schema, "enriched-users", "json").select(
+        "user_id",
+        *USER_DETAILS,
+        "address_count",
+        address_list_text(F.col("addresses")).alias("addresses"),
+        *(F.col(name).cast("timestamp_ntz") for name in times),
+    )
+    return latest_per_key(summaries, ["user_id"], ["enriched_at"])
+
+
 def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the messages in several batches and emit on every message and timeout."""
     work = Workspace(spark, "emissions")
@@ -73,7 +105,7 @@ def enrich_wall_clock(spark: SparkSession, tables: str, timing: Timing = Timing(
     messages = stream_table(spark, tables, "entity_messages")
     routed, sink = routing.entities(messages, [*USER_DETAILS, "address_id"]), _emission_sink(work)
     consumer = enrichment_stream(spark, sink, work.every(_TICK), WallClock(), timing)
-    consumer.stop_when_idle(consumer.run(routed))
+    stop_when_idle(consumer.run(routed))
     return work.results(EMISSION_SCHEMA)
 
 

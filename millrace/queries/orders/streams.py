@@ -4,11 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.orders import with_customer
+from millrace.operators.orders import customers_of, with_customer
 from millrace.operators.records import MESSAGE_ORDER, ORDER_FIELDS, POSITION, extract_fields
 from millrace.operators.routing import entities
 from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
-from millrace.sinks.fan_out import split_rejects
+from millrace.sinks.fan_out import cached, split_rejects
 from millrace.sinks.folders import folder_sink
 from millrace.sources.replay import replay_table, together
 from millrace.sources.tables import read_table, stream_table, table_path
@@ -48,7 +48,8 @@ def stream_order_customer_lookup(spark: SparkSession, tables: str) -> DataFrame:
     orders = _orders(stream_table(spark, tables, "order_messages"), "order_id", "customer_id")
 
     def look_up(batch: DataFrame, label: str) -> None:
-        work.sink(with_customer(batch, users), label)
+        with cached(batch):
+            work.sink(with_customer(batch, customers_of(batch, users)), label)
 
     run_stream(orders, look_up, work.settings)
     return work.results(with_customer(orders, users).schema).drop("msg_ts")

@@ -25,12 +25,12 @@ class Workspace:
     """A fresh folder on the shared file system; ``workspace / "name"`` is a path inside it."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark, self._folder = spark, work_folder(spark, purpose)
+        self._spark, self.folder = spark, work_folder(spark, purpose)
         self.settings = StreamSettings(self / "checkpoint")
         self.sink = folder_sink(self / "results")
 
     def __truediv__(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        return f"{self.folder}/{name}"
 
     def every(self, interval: timedelta) -> StreamSettings:
         """Settings for a stream that keeps running."""
@@ -47,8 +47,10 @@ class Workspace:
         return read_folder(self._spark, self / folder, schema, file_format)
 
     def run_job(
-        self, job: str, input_path: str, plugins: Plugins | None = None, **variables: object
-    ) -> None:
+        self, name: str, input_path: str, plugins: Plugins | None = None, **variables: object
+    ) -> Job:
         """Run a bundled configuration over all of its input, with its output in this folder."""
-        config = bundled_config(job, input=input_path, output=self._folder, **variables)
-        Job(self._spark, config, plugins).run(Mode.FINAL)
+        config = bundled_config(name, input=input_path, output=self.folder, **variables)
+        job = Job(self._spark, config, plugins)
+        job.run(Mode.FINAL)
+        return job

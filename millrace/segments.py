@@ -28,6 +28,8 @@ class SegmentedFolder:
     A failed write leaves the previous commit in force. New rows are merged with the youngest
     segments when those have caught up with an older one, so there are few segments and a row is
     rewritten a logarithmic number of times. There must be one writer at a time.
+
+    Merged segments are removed if this process wrote them; ``superseded`` lists the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,15 +47,15 @@ class SegmentedFolder:
         """Start the folder without rows unless it exists; return its newest commit."""
         return self.current() or self._commit(self._new_folder(0), Commit(0, schema.jsonValue()))
 
-    def read(self, commit: Commit, spark: SparkSession | None = None) -> DataFrame:
+    def read(self, commit: Commit) -> DataFrame:
         """All rows of the commit's segments."""
-        return self._read(spark or self._root.spark, commit, list(commit.segments))
+        return self._read(self._root.spark, commit, list(commit.segments))
 
     def append(
         self,
         rows: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        note: Callable[[DataFrame], dict] = lambda stored: {},
+        note: dict | None = None,
         merge_all: bool = False,
     ) -> Commit:
         """Store ``merge`` of ``rows`` and any segments due; commit that with its ``note``."""
@@ -63,17 +65,18 @@ class SegmentedFolder:
         kept = next(due, len(names))
 
         folder = self._new_folder(before.number + 1)
-        merged = merge(self._read(rows.sparkSession, before, names[kept:]).unionByName(rows))
+        younger = self._read(rows.sparkSession, before, names[kept:])
+        merged = merge(younger.unionByName(rows, allowMissingColumns=True))
         merged.write.parquet(str(self._root / folder))
         segments = {**dict(zip(names[:kept], sizes)), folder: (self._root / folder).size()}
-        noted = note(self._read(rows.sparkSession, before, [folder]))
-        return self._commit(folder, Commit(before.number + 1, before.schema, segments, noted))
-
-    def annotate(self, note: dict, clear: bool = False) -> Commit:
-        """Commit a new note for the same rows, or with ``clear`` for none."""
-        before = self.current()
-        after = Commit(before.number + 1, before.schema, {} if clear else before.segments, note)
-        return self._commit(self._new_folder(after.number), after)
+        after = Commit(before.number + 1, merged.schema.jsonValue(), segments, note or {})
+        return self._commit(folder, after)
+
+    def superseded(self) -> list[str]:
+        """The paths of earlier segments that the newest commit does not read."""
+        commit = self.current()
+        names = (name for name in self._root.names() if commit and name not in commit.segments)
+        return [str(self._root / name) for name in names if "0" <= name < f"{commit.number:012d}"]
 
     def _new_folder(self, number: int) -> str:
         return self._own.new(f"{number:012d}")

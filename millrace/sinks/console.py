@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.records import record_line
+from millrace.operators.records import POSITION, record_line
 from millrace.sinks import Sink
+from millrace.sinks.folders import batch_folder, folder_sink, read_folder
 
 
-def console_sink(max_lines: int = 20) -> Sink:
-    """A sink that prints the first ``max_lines`` records of each batch and says if more exist."""
+def console_sink(path: str, max_lines: int = 20) -> Sink:
+    """A sink that stores a ``printed_line`` for every record and shows the start of each batch."""
+    store = folder_sink(path)
 
     def write(records: DataFrame, batch: str) -> None:
-        lines = records.select(record_line(records)).take(max_lines + 1)
+        position = [name for name in POSITION if name in records.columns]
+        store(records.select(*position, record_line(records).alias("printed_line")), batch)
+        folder = batch_folder(path, batch)
+        lines = read_folder(records.sparkSession, folder, "printed_line string").take(max_lines + 1)
         for (line,) in lines[:max_lines]:
             print(line)
         if len(lines) > max_lines:
-            print(f"... batch {batch} has more records")
+            print(f"... all lines of this batch are in {folder}")
 
     return write

@@ -1,6 +1,7 @@
 """Folders of JSON lines or Parquet files."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,20 @@ def folder_sink(
         raise ValueError(f"Unknown file format {file_format!r}; use one of {FORMATS}")
 
     def write(records: DataFrame, batch: str) -> None:
-        labelled = _gathered(records, partition_by).withColumn(BATCH_COLUMN, F.lit(batch))
-        _replace(labelled, path, file_format, [*partition_by, BATCH_COLUMN], keep_nulls)
+        if partition_by:
+            labelled = _gathered(records, partition_by).withColumn(BATCH_COLUMN, F.lit(batch))
+            _replace(labelled, path, file_format, [*partition_by, BATCH_COLUMN], keep_nulls)
+        else:
+            _replace(records, batch_folder(path, batch), file_format, [], keep_nulls)
 
     return write
 
 
+def batch_folder(path: str, batch: str) -> str:
+    """Where a ``folder_sink`` without partitions keeps a batch, even one without records."""
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch}"
+
+
 def topic_folder_sink(path: str) -> Sink:
     """A sink that stands in for a topic: it writes each message's ``msg_value`` as one line."""
 
@@ -41,10 +50,25 @@ def topic_folder_sink(path: str) -> Sink:
     return write
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Store ``rows`` in place of the partitions that they fall in; return the whole folder."""
-    _replace(_gathered(rows, partition_by), path, "parquet", partition_by)
-    return read_folder(rows.sparkSession, path, rows.schema)
+def replace_days(
+    rows: DataFrame, path: str, column: str, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Store ``rows`` in one subfolder per date in ``column``; return the whole folder.
+
+    They take the place of all that is stored, or with ``days`` of exactly the days from the first
+    to the last, in which case rows of other days are not written.
+    """
+    spark, folder, prefix = rows.sparkSession, SharedPath(rows.sparkSession, path), f"{column}="
+    stored = [name for name in folder.names() if name.startswith(prefix)]
+    if days:
+        rows = rows.where(F.col(column).between(*days))
+        stored = [name for name in stored if f"{prefix}{days[0]}" <= name <= f"{prefix}{days[1]}"]
+    files_before = {name: (folder / name).names() for name in stored}
+    _replace(_gathered(rows, [column]), path, "parquet", [column])
+    for name, files in files_before.items():
+        if (folder / name).names() == files:
+            _replace(no_rows(spark, rows.drop(column).schema), str(folder / name), "parquet", [])
+    return read_folder(spark, path, rows.schema)
 
 
 def split_into_folders(rows: DataFrame, path: str, *columns: str) -> DataFrame:
@@ -66,7 +90,7 @@ def read_folder(
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together to avoid small files. Large ones are split again."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by)
 
 
 def _replace(

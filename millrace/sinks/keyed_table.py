@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.latest import latest_per_key
+from millrace.operators.reuse import quoted
 from millrace.segments import SegmentedFolder
 
 DELETED = "deleted"
@@ -15,14 +16,22 @@ DELETED = "deleted"
 class KeyedTable:
     """A stored table in which each key has the row with the highest ``version``.
 
-    Because versions decide, batches may come in any order and more than once. A row whose optional
-    ``deleted`` column is true hides its key and stays on file, so that no older row can revive it.
+    Because versions decide, batches may come in any order and more than once. If a ``tombstone``
+    column is named, a row in which it is true hides its key and stays on file, so that no older
+    row can revive it. Rows may bring new columns, which are null in the earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        version: Sequence[str],
+        tombstone: str | None = None,
+    ):
         self.path = path
         self._folder = SegmentedFolder(spark, path)
-        self._keys, self._version = list(keys), list(version)
+        self._keys, self._version, self._tombstone = list(keys), list(version), tombstone
 
     def create(self, schema: StructType) -> "KeyedTable":
         """Create the table without rows unless it exists."""
@@ -37,18 +46,26 @@ class KeyedTable:
         """Serve as a sink."""
         self.upsert(rows)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._folder.current() is not None
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys are ``among`` the given ones."""
         commit = self._folder.current()
         if commit is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         rows = self._folder.read(commit)
+        if among is not None:
+            rows = rows.join(among, self._keys, "left_semi")
         if len(commit.segments) > 1:
             rows = self._newest(rows)
-        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+        if self._tombstone is None:
+            return rows
+        return rows.where(~quoted(self._tombstone).eqNullSafe(True)).drop(self._tombstone)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._version).select(*rows.columns)
+        return latest_per_key(rows, self._keys, self._version).select(*map(quoted, rows.columns))
 
 
 class TotalsTable:
@@ -63,7 +80,7 @@ class TotalsTable:
         commit = self._folder.current()
         if commit and commit.note and commit.note["number"] >= number:
             return False
-        self._folder.append(increments, self._sums, lambda stored: {"number": number})
+        self._folder.append(increments, self._sums, {"number": number})
         return True
 
     def read(self) -> DataFrame:

@@ -1,7 +1,9 @@
 """The stored tables that the jobs read, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from millrace.session import default_parallelism
 from millrace.storage import SharedPath
 
 MESSAGE_SCHEMA = (
@@ -32,6 +34,9 @@ SCHEMAS = {
     "user_documents": DOCUMENT_SCHEMA,
 }
 
+# Unless told otherwise, Spark's file streams ignore files a week older than the newest one.
+EVERY_FILE = {"maxFileAge": "365000d"}
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them, named after the table."""
@@ -48,12 +53,26 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(folder, table), SCHEMAS[table])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, **limits: int) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream one Parquet file, or the files that are in a folder now or appear there later.
 
-    ``limits`` are options of Spark's file source, such as ``maxFilesPerTrigger``.
+    A batch takes whole files up to ``batch_bytes``, by default ``default_batch_bytes``.
     """
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns, so turn the name into a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**limits).parquet(path)
+    return file_reader(spark, batch_bytes).schema(schema).parquet(path)
+
+
+def file_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of file streams that takes every file, however old, in batches of bounded size."""
+    limit = batch_bytes or default_batch_bytes(spark)
+    return spark.readStream.options(maxBytesPerTrigger=limit, **EVERY_FILE)
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """As much input as keeps all tasks busy once."""
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return per_task * default_parallelism(spark)

@@ -11,6 +11,7 @@ from millrace.operators.joins import broadcast_if_small, lookup_join
 from millrace.operators.latest import latest_per_key
 from millrace.operators.running import lowest_ahead, running, total_ahead
 from millrace.sinks import BATCH_COLUMN
+from millrace.sources.tables import file_reader
 
 PARTITION = ("topic", "msg_partition")
 
@@ -20,7 +21,7 @@ _OFFSETS_PER_BLOCK = 2**22
 
 def stream_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Stream the lines that ``topic_folder_sink`` writes, as messages without key or offset."""
-    return spark.readStream.text(f"{path}/{BATCH_COLUMN}=*").select(
+    return file_reader(spark).text(f"{path}/{BATCH_COLUMN}=*").select(
         F.lit(path).alias("topic"),
         F.lit(None).cast("int").alias("msg_partition"),
         F.lit(None).cast("long").alias("msg_offset"),

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -95,22 +96,23 @@ class SharedPath:
 
 
 class OwnFolders:
-    """Hands out new folder names below ``parent`` and can remove those folders, but no others."""
+    """Hands out new folder names below ``parent``, and removes only folders that this run made."""
+
+    _made: ClassVar[set[str]] = set()
 
     def __init__(self, parent: SharedPath):
         self._parent = parent
-        self._names: set[str] = set()
 
     def new(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        self._names.add(name)
+        self._made.add(str(self._parent / name))
         return name
 
     def discard(self, name: str) -> None:
-        """Remove the folder if it came from ``new``; leave any other alone."""
-        if name in self._names:
-            self._names.remove(name)
-            system, location = (self._parent / name)._open()
+        """Remove the folder if it came from ``new`` in this process; leave any other alone."""
+        if (folder := self._parent / name).path in self._made:
+            self._made.remove(folder.path)
+            system, location = folder._open()
             system.delete(location, True)
 
 
@@ -134,7 +136,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 

@@ -1,88 +1,180 @@
-"""The two ways in which a stream can tell the time. Plain numbers are microseconds since 1970."""
+"""The two ways in which a stream can tell the time, and how Spark holds its records under each.
 
-import time
+Both cut time into steps. When the watermark passes the end of a step, Spark's state gives up the
+records that the results of that step depend on, and forgets those that no later step needs.
+"""
+
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
-
-# Earlier than any record.
-BEGINNING = -(10**17)
+from millrace.operators.records import MESSAGE_ORDER
+from millrace.streaming.runner import heartbeat
+from millrace.streaming.watermarks import END_OF_TIME, Ending, watermarked
 
 # The column that says which of several united streams a record came from.
 INPUT = "input"
 
+_OFFSETS_PER_STATE_ROW = 512
+_STEPS_PER_DELAY = 16
+_MILLISECOND = 1000
+
 
 @dataclass(frozen=True)
-class RecordClock:
-    """Time is the records' own ``msg_ts``, so a rerun gives the same results.
+class Reach:
+    """Which records a result can depend on. A result is due at its ``msg_ts``.
 
-    Results wait ``lateness`` for stragglers. A record that is later still is not lost: it counts as
-    sent just after the last instant whose results are out. If the stream is a union, name its
-    ``inputs`` here and in each record's ``input`` column, and results wait for the slowest.
+    It is caused by a record one of the ``delays`` before that and looks no further back than
+    ``memory``. If there is a ``key``, it depends only on records that share that column's value.
     """
 
-    lateness: timedelta
-    inputs: Sequence[str] = ()
-
-    @property
-    def wait(self) -> int:
-        """How far results stay behind the newest record."""
-        return clock.micros(self.lateness)
+    memory: timedelta
+    delays: frozenset[timedelta] = frozenset({timedelta(0)})
+    key: str | None = None
 
-    def arrival(self, earliest: int) -> int:
-        """The lowest time that a record arriving now can get, given that ``earliest`` is open."""
-        return earliest
+    def __add__(self, following: "Reach") -> "Reach":
+        """The reach of one transformation applied to the results of another."""
+        delays = frozenset(one + other for one in self.delays for other in following.delays)
+        return Reach(self.memory + following.memory, delays)
 
-    def stamp(self, arrival: Column) -> Column:
-        """The time that a record gets."""
-        return F.greatest("msg_ts", arrival)
 
-    def newest_times(self, records: DataFrame) -> dict[str, int | None]:
-        """The newest time of each input among the records."""
-        return _newest_times(records, self.inputs)
+@dataclass(frozen=True)
+class Steps:
+    """Sliding windows, each one step of the given ``length`` with the ``overlap`` before it."""
 
-    def due(self, arrival: int, newest: dict[str, int]) -> int:
-        """The time up to which no more records are expected."""
-        slowest = min(newest.get(name, BEGINNING) for name in self.inputs or [INPUT])
-        # One record with a wrong date far ahead must not make all the others late.
-        return min(slowest, machine_micros()) - self.wait - 1
+    length: timedelta
+    overlap: timedelta
 
+    def window(self) -> Column:
+        return F.window("_time", *map(clock.duration, (self.overlap + self.length, self.length)))
 
-def machine_micros() -> int:
-    """The machine's clock."""
-    return time.time_ns() // 1000
+    def closed_until(self, watermark: int) -> int:
+        """The end of the last window that a watermark closes, in microseconds since 1970."""
+        return watermark - (watermark - clock.micros(self.overlap)) % clock.micros(self.length)
 
 
 @dataclass(frozen=True)
-class WallClock:
-    """Time is the moment of arrival, and it passes whether or not records come.
-
-    The records of one batch arrive together, in the order of their positions. The methods mean the
-    same as those of ``RecordClock``.
-    """
+class RecordClock:
+    """Time is the records' own ``msg_ts``, which is never altered, so reruns give equal results.
 
-    now: Callable[[], int] = machine_micros
-    wait = 0
+    Results wait ``lateness`` for stragglers, and for the end of their step, which is twice as long
+    as the memory. A record that is later still is set aside as too late, or with ``revise`` has
+    the results that it affects delivered anew. If the stream is a union, name its ``inputs`` here
+    and in each record's ``input`` column, and results wait for the slowest.
 
-    def arrival(self, earliest: int) -> int:
-        return max(self.now(), earliest)
+    The state is a windowed aggregate. It groups records by offset, so no key can crowd it.
+    """
 
-    def stamp(self, arrival: Column) -> Column:
-        return arrival
+    lateness: timedelta
+    inputs: Sequence[str] = ()
+    revise: bool = False
+
+    def steps(self, reach: Reach) -> Steps:
+        return Steps(_whole_seconds(2 * reach.memory), _whole_seconds(reach.memory))
+
+    def stamp(self, records: DataFrame, ending: Ending) -> DataFrame:
+        """The records with the time that counts as ``msg_ts``."""
+        return records
+
+    def ticks(self, ending: Ending) -> DataFrame:
+        """What moves time on while no records come."""
+        return ending.ticks
+
+    def end(self, spark: SparkSession, reach: Reach, ending: Ending) -> int:
+        """A time by which all results of the input so far are due."""
+        return END_OF_TIME
+
+    def hold(self, records: DataFrame, ticks: DataFrame, reach: Reach) -> DataFrame:
+        """A stream of each ``_record`` that a step needs, with the ``_end`` of that step."""
+        inputs = [records.where(F.col(INPUT) == name) for name in self.inputs] or [records]
+        timed = reduce(DataFrame.union, [watermarked(one, ticks, self.lateness) for one in inputs])
+        offsets = F.floor(F.col("_record.msg_offset") / _OFFSETS_PER_STATE_ROW)
+        place = ["_record.topic", "_record.msg_partition", offsets]
+        return (
+            timed.groupBy(self.steps(reach).window(), *place)
+            .agg(F.collect_list("_record").alias("_records"))
+            .selectExpr("unix_micros(window.end) AS _end", "explode(_records) AS _record")
+        )
+
+    def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
+        """The records of the steps from ``start`` on, without the copies in later overlaps."""
+        step_start = F.col("_end") - clock.micros(self.steps(reach).length)
+        is_own = clock.epoch_micros(F.col("_record.msg_ts")) >= step_start
+        return held.where(is_own | (step_start == start)).select("_record.*")
 
-    def newest_times(self, records: DataFrame) -> dict[str, int | None]:
-        return _newest_times(records, ())
 
-    def due(self, arrival: int, newest: dict[str, int]) -> int:
-        return arrival
+@dataclass(frozen=True)
+class WallClock:
+    """Time is the moment of arrival, and it passes whether or not records come.
 
+    The records of one batch arrive together, in the order of their positions. Steps are a few
+    seconds long. A windowed aggregate notes which keys have anything due in which step, and a
+    time-bounded stream join fetches their records, which lie in ``lanes`` parts per key. The
+    methods mean the same as those of ``RecordClock``.
+    """
 
-def _newest_times(records: DataFrame, inputs: Sequence[str]) -> dict[str, int | None]:
-    micros = clock.epoch_micros(F.col("msg_ts"))
-    by_input = [F.max(F.when(F.col(INPUT) == name, micros)).alias(name) for name in inputs]
-    return records.agg(*by_input or [F.max(micros).alias(INPUT)]).first().asDict()
+    now: Callable[[], Column] = clock.now
+    lanes: int = 8
+    lateness = timedelta(0)
+    revise = False
+
+    def steps(self, reach: Reach) -> Steps:
+        longest = max(reach.delays)
+        return Steps(_whole_seconds(longest / _STEPS_PER_DELAY), _whole_seconds(longest))
+
+    def stamp(self, records: DataFrame, ending: Ending) -> DataFrame:
+        return records.withColumn("msg_ts", self._arrival(ending))
+
+    def ticks(self, ending: Ending) -> DataFrame:
+        return ending.ticks.union(heartbeat(ending.ticks.sparkSession).select(self.now()))
+
+    def end(self, spark: SparkSession, reach: Reach, ending: Ending) -> int:
+        steps = self.steps(reach)
+        last_due = self._arrival(ending) + steps.overlap + steps.length
+        return spark.range(1).select(clock.epoch_micros(last_due)).first()[0]
+
+    def hold(self, records: DataFrame, ticks: DataFrame, reach: Reach) -> DataFrame:
+        steps = self.steps(reach)
+        # A hash is never null. A join would drop null keys, and so the ticks, before the watermark.
+        key = F.xxhash64(F.col("_record")[reach.key] if reach.key else F.isnull("_record"))
+        timed = watermarked(records, ticks, self.lateness).withColumn("_key", key)
+
+        age = F.unix_micros("window.end") - F.unix_micros("_time")
+        falls_due = [
+            age.between(clock.micros(delay) + 1, clock.micros(delay + steps.length))
+            for delay in sorted(reach.delays)
+        ]
+        every_lane = F.explode(F.lit(list(range(self.lanes))).cast("array<long>"))
+        wanted = (
+            timed.select("_key", "_time", steps.window())
+            .where(reduce(or_, falls_due))
+            .groupBy("_key", "window")
+            .count()
+            .select("_key", F.window_time("window").alias("_until"), every_lane.alias("_lane"))
+        )
+        lane = F.pmod(F.xxhash64("_record.msg_offset"), F.lit(self.lanes))
+        oldest = F.col("_until") - _whole_seconds(reach.memory + steps.length)
+        return (
+            wanted.join(timed.withColumn("_lane", lane), ["_key", "_lane"])
+            .where(F.col("_time").between(oldest, F.col("_until")))
+            .select((F.unix_micros("_until") + 1).alias("_end"), "_record")
+        )
+
+    def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
+        return held.select("_record.*").dropDuplicates(list(MESSAGE_ORDER))
+
+    def _arrival(self, ending: Ending) -> Column:
+        """Now, unless declaring an earlier input complete has run the clock ahead of that."""
+        earliest = clock.from_epoch_micros(F.lit(ending.last_tick + _MILLISECOND))
+        return F.greatest(self.now(), earliest)
+
+
+def _whole_seconds(length: timedelta) -> timedelta:
+    return timedelta(seconds=max(math.ceil(length.total_seconds()), 1))

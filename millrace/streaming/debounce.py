@@ -1,6 +1,5 @@
 """Debounce a stream with session windows. The state is one record per open burst."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions import clock
 from millrace.operators.records import MESSAGE_ORDER, POSITION
-from millrace.operators.rejects import require_field
-from millrace.operators.reuse import quoted
+from millrace.operators.rejects import REJECT_REASON, mark_rejects, require_field
 from millrace.sinks import Sink
-from millrace.sources.tables import stream_files
-from millrace.streaming.clocks import BEGINNING
 from millrace.streaming.runner import StreamSettings, heartbeat, run_stream, stop_when
-
-log = logging.getLogger(__name__)
-
-_END_OF_TIME = "9999-01-01"
+from millrace.streaming.watermarks import (
+    END_OF_TIME,
+    TOO_LATE,
+    Ending,
+    batch_watermarks,
+    watermarked,
+)
 
 
 def debounce_stream(
@@ -32,21 +31,12 @@ def debounce_stream(
     """
     if quiet <= timedelta(0):
         raise ValueError("The quiet period must be positive")
-    held = records.select(
-        "msg_ts",
-        F.col(key).alias("_key"),
-        F.when(F.col(key).isNull(), F.concat_ws("/", *POSITION)).alias("_loner"),
-        F.struct(*map(quoted, records.columns)).alias("_record"),
-    )
-    order = F.struct(*(F.col("_record")[name] for name in MESSAGE_ORDER))
-    # Ticks are dropped after they have moved the watermark. Mentioning the time, which is never
-    # this early, keeps the optimizer from dropping them before.
-    is_no_tick = F.col("_record").isNotNull() | (F.unix_micros("_time") < BEGINNING)
+    record = F.col("_record")
+    loner = F.when(record[key].isNull(), F.concat_ws("/", *(record[name] for name in POSITION)))
+    order = F.struct(*(record[name] for name in MESSAGE_ORDER))
     bursts = (
-        held.unionByName(ticks.select("msg_ts"), allowMissingColumns=True)
-        .withColumn("_time", clock.with_zone(F.col("msg_ts")))
-        .withWatermark("_time", clock.duration(lateness))
-        .where(is_no_tick)
+        watermarked(records, ticks, lateness)
+        .withColumns({"_key": record[key], "_loner": loner})
         .groupBy("_key", "_loner", F.session_window("_time", clock.duration(quiet)))
         .agg(F.max_by("_record", order).alias("_last"), F.count("*").alias("burst_size"))
         .select("_last.*", (F.col("_last.msg_ts") + quiet).alias("published_at"), "burst_size")
@@ -63,29 +53,29 @@ def debounce_on_record_clock(
     settings: StreamSettings,
     final: bool = False,
 ) -> StreamingQuery:
-    """Debounce by the records' own times; none may be more than ``lateness`` out of order.
+    """Debounce by the records' own times, waiting ``lateness`` for stragglers.
 
+    A record whose own quiet period is over by then comes through at once, marked as too late.
     ``final`` declares the input complete and releases the bursts that are still open.
     """
     spark = records.sparkSession
-    ending = settings.folder(spark, "ending")
-    ending.make_folder()
-    if final:
-        settings.require_end()
-    elif ending.names():
+    ending = Ending(spark, settings)
+    if ending.last_tick and not final:
         raise ValueError(f"The stream saved in {settings.checkpoint} has been declared complete")
 
-    ticks = stream_files(spark, str(ending), "msg_ts timestamp_ntz")
-    released = debounce_stream(records, ticks, key, quiet, lateness)
-    query = run_stream(released, sink, settings)
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if too_late := sum(state.numRowsDroppedByWatermark for state in operators):
-        log.warning("%d bursts came more than %s late and were not released", too_late, lateness)
-    if not final:
-        return query
-    last_tick = spark.range(1).select(clock.instant(_END_OF_TIME).alias("msg_ts"))
-    last_tick.coalesce(1).write.mode("append").parquet(str(ending))
-    return run_stream(released, sink, settings)
+    # The state ignores late records without a trace, so all records also pass beside it.
+    beside = records.withColumn("published_at", F.col("msg_ts") + quiet)
+    beside = mark_rejects(beside, F.lit(TOO_LATE))
+    released = debounce_stream(records, ending.ticks, key, quiet, lateness)
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        watermark, _ = batch_watermarks(spark, settings, number)
+        is_held = clock.epoch_micros(F.col("published_at")) > watermark
+        is_beside = F.col(REJECT_REASON).eqNullSafe(TOO_LATE)
+        sink(batch.where(~(is_beside & is_held)), settings.label(spark, number))
+
+    rows = released.unionByName(beside, allowMissingColumns=True)
+    return ending.run(rows, deliver, (lambda: END_OF_TIME) if final else None)
 
 
 def debounce_on_wall_clock(

@@ -1,39 +1,16 @@
-"""Drop repeated rows from a stream."""
-
-from collections.abc import Sequence
-from datetime import timedelta
+"""Drop repeated messages from a stream."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import clock
 from millrace.operators.records import JSON_TIME_FORMATS
 
 
-def first_copies(
-    rows: DataFrame, identity: Sequence[str], time: str, remember: timedelta | None = None
-) -> DataFrame:
-    """Pass on one of each set of rows that agree in ``identity``, across batches and restarts.
-
-    By default every identity is remembered for good, so a row may be any amount late. ``remember``
-    bounds the state for rows whose copies share ``time``; a row later than that is then dropped.
-    """
-    keys = list(identity)
-    if remember is not None:
-        rows = rows.withColumn("_time", clock.with_zone(F.col(time)))
-        rows = rows.withWatermark("_time", clock.duration(remember))
-        keys.append("_time")
-    # Streaming deduplication shuffles every copy. Thinning them out per input partition first
-    # keeps a flood of one row from landing on a single task.
-    thinned = rows.withColumn("_lane", F.spark_partition_id()).dropDuplicates([*keys, "_lane"])
-    return thinned.dropDuplicates(keys).drop("_lane", "_time")
-
-
-def drop_resent(messages: DataFrame, remember: timedelta | None = None) -> DataFrame:
+def drop_resent(messages: DataFrame) -> DataFrame:
     """Drop producer retries: messages with the same topic, time, key and payload as another.
 
-    The state holds a SHA-256 digest per message, never the payload.
+    The state is one SHA-256 digest per message and is kept for good, so no message is too late.
     """
     content = F.to_json(F.struct("topic", "msg_ts", "msg_key", "msg_value"), JSON_TIME_FORMATS)
     digested = messages.withColumn("_digest", F.unhex(F.sha2(content, 256)))
-    return first_copies(digested, ["_digest"], "msg_ts", remember).drop("_digest")
+    return digested.dropDuplicates(["_digest"]).drop("_digest")

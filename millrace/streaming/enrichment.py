@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from millrace.operators.enrichment import Timing, enrich, look_up_addresses, missing_address_alerts
 from millrace.operators.routing import is_address
 from millrace.sinks import Sink
-from millrace.streaming.carry_over import CarryOver, Reach, deliver_due
-from millrace.streaming.clocks import INPUT, RecordClock, WallClock
+from millrace.streaming.clocks import INPUT, Reach, RecordClock, WallClock
 from millrace.streaming.runner import StreamSettings
+from millrace.streaming.timed import TimedStream, deliver_due
 
 
 def enrichment_stream(
@@ -20,10 +20,10 @@ def enrichment_stream(
     settings: StreamSettings,
     timekeeper: RecordClock | WallClock,
     timing: Timing = Timing(),
-) -> CarryOver:
+) -> TimedStream:
     """A consumer of routed records that delivers the emissions of ``enrich``."""
     emissions = partial(enrich, timing=timing, crowded=isinstance(timekeeper, WallClock))
-    return CarryOver(spark, deliver_due(emissions, sink), _reach(timing), timekeeper, settings)
+    return TimedStream(spark, deliver_due(emissions, sink), _reach(timing), timekeeper, settings)
 
 
 def alert_stream(
@@ -32,10 +32,10 @@ def alert_stream(
     settings: StreamSettings,
     lateness: timedelta,
     timing: Timing = Timing(),
-) -> CarryOver:
+) -> TimedStream:
     """A consumer of routed records that delivers their ``missing_address_alerts``."""
     release = deliver_due(partial(missing_address_alerts, timing=timing), sink)
-    return CarryOver(spark, release, _reach(timing), RecordClock(lateness), settings)
+    return TimedStream(spark, release, _reach(timing), RecordClock(lateness), settings)
 
 
 def orders_and_addresses(orders: DataFrame, routed: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def order_address_stream(
     settings: StreamSettings,
     lateness: timedelta,
     retention: timedelta = Timing.retention,
-) -> CarryOver:
+) -> TimedStream:
     """A consumer that gives each order its customer's live addresses, as ``look_up_addresses``.
 
     An order waits until both streams have passed its time, however unevenly they are read.
@@ -62,9 +62,9 @@ def order_address_stream(
         return look_up_addresses(records.drop(INPUT), retention, "customer_id")
 
     timekeeper = RecordClock(lateness, inputs=("orders", "addresses"))
-    reach = Reach(memory=retention, delay=timedelta(0), key="customer_id")
-    return CarryOver(spark, deliver_due(matched, sink), reach, timekeeper, settings)
+    reach = Reach(memory=retention, key="customer_id")
+    return TimedStream(spark, deliver_due(matched, sink), reach, timekeeper, settings)
 
 
 def _reach(timing: Timing) -> Reach:
-    return Reach(timing.memory, max(timing.delays), "user_id")
+    return Reach(timing.memory, timing.delays, "user_id")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -121,13 +120,7 @@ def heartbeat(spark: SparkSession) -> DataFrame:
     Spark starts a batch only when some input has news. This input always has.
     """
     reader = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return reader.load().select(clock.now().alias("msg_ts"), F.col("value").alias("beat"))
-
-
-def kept_awake(rows: DataFrame) -> DataFrame:
-    """The same stream, with a batch on every trigger even if that batch is empty."""
-    silent = heartbeat(rows.sparkSession).where(F.col("beat") < 0).drop("beat")
-    return rows.unionByName(silent, allowMissingColumns=True)
+    return reader.load().select(clock.now().alias("msg_ts"))
 
 
 def _session_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, object]:
@@ -140,6 +133,8 @@ def _session_settings(spark: SparkSession, settings: StreamSettings) -> dict[str
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": (
             settings.interval is not None
         ),
+        # Both sides of a join share one store rather than four.
+        "spark.sql.streaming.join.stateFormatVersion": 3,
         # Each task merges a busy key's sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }

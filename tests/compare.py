@@ -6,16 +6,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from millrace.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(statement: str, tables: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(tables, name))
+        for path in Path(tables).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -1,11 +1,14 @@
 """Change capture. The broken payloads are made up for the tests."""
 
 import json
+import os
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.cdc import audit, history, identity, replicate
 from millrace.cdc.capture import bootstrap_users, capture, sequence_by_key
@@ -13,6 +16,7 @@ from millrace.cdc.events import decode_events, encode_events, log_events, requir
 from millrace.cdc.log import CapturedTable, LogPosition
 from millrace.cdc.summary import keep_domain_counts
 from millrace.operators.rejects import REJECT_REASON, accepted
+from millrace.session import scoped_settings
 from millrace.sinks.catalog import ensure_table
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, USERS_SCHEMA
 from tests.builders import (
@@ -131,7 +135,36 @@ def test_deliveries_are_audited_and_put_back_in_sequence(spark):
     assert rows_of(audit.delivery_audit(changes)) == [(1, 4, 2, 2, 2, True), (2, 1, 0, 0, 1, False)]
     texts = [delivery[-1] for delivery in deliveries]
     in_sequence = [("1", 1, texts[1]), ("1", 2, texts[0]), ("2", 1, texts[4])]
-    assert sequence_by_key(changes).collect() == in_sequence
+    assert rows_of(sequence_by_key(changes)) == in_sequence
+
+
+def test_only_a_very_long_key_is_published_from_several_partitions(spark):
+    sizes = {key: 100 if key == 0 else 10 for key in range(30)}
+    deliveries = [event("u", key, pos) for key, size in sizes.items() for pos in range(size)]
+    changes = accepted(decode_events(frame(spark, deliveries[::-1])))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        published = sequence_by_key(changes, segment_size=10)
+        rows = published.select(F.spark_partition_id(), "msg_key", "sequence_no").collect()
+    assert rows == sorted(rows)
+    spread = Counter(key for _, key in {row[:2] for row in rows})
+    assert spread.pop("0") > 1 and set(spread.values()) == {1}
+
+
+def test_capture_saves_progress_within_a_long_log_and_reads_old_files(spark, settings, tmp_path):
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        log, sink = Inbox(spark, tmp_path / "log", CHANGE_LOG_SCHEMA), Collector("log_pos")
+
+    def run():
+        snapshot = users_frame(spark, {})
+        return capture(snapshot, SNAPSHOT_AT, log.stream, CapturedTable(), sink, settings)
+
+    for pos in (201, 202, 202):
+        log.add(change("c", pos, pos))
+    assert len(run().recentProgress) == 3
+    log.add(change("c", 1, 203))
+    os.utime(log.path / "3.parquet", (86_400, 86_400))
+    assert [state.numRowsTotal for state in run().lastProgress.stateOperators] == [3]
+    assert sink.rows == [(201,), (202,), (203,)]
 
 
 def test_domain_counts_take_a_change_once_across_restarts(spark, settings, tmp_path):

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from millrace import cli
+from millrace.cdc.mirror import ROW_LOG_SCHEMA, MirroredTable
 from millrace.cdc.replicate import replica_table
 from millrace.queries.expected import with_views
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, USERS_SCHEMA
@@ -77,6 +78,18 @@ def test_replicating_what_was_captured_gives_the_current_table(spark, run, table
     assert_matches_sql(copy, with_views("SELECT id, name, email FROM current_users"), tables)
 
 
+def test_a_table_of_another_shape_is_captured_and_mirrored(spark, run, tmp_path):
+    columns = "sku string, kg double"
+    write_parquet(tmp_path / "parts.parquet", [("bolt", 1.5), ("nut", 2.0)], columns)
+    delete = ("shop", "parts", "log.1", 9, 0, "d", '{"sku":"nut"}', None, columns)
+    write_parquet(tmp_path / "log.parquet", [delete], ROW_LOG_SCHEMA)
+    shared = "--table shop.parts:sku --folder ~/topic --once --checkpoint"
+    run(f"capture-tables {shared} ~/captured --dumps ~ --snapshot-at log.1:5 --log ~/log.parquet")
+    run(f"mirror {shared} ~/mirrored --copies ~/copies --quarantine ~/bad")
+    copy = MirroredTable.parse("shop.parts:sku").copy(spark, str(tmp_path / "copies"))
+    assert rows_of(copy.read(), "sku", "kg") == [("bolt", 1.5)]
+
+
 def test_backfill_takes_its_timing_from_the_options(spark, run, tmp_path):
     write_parquet(tmp_path / "in.parquet", [address(-55), user(0)])
     run(

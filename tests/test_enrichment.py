@@ -1,6 +1,6 @@
 """Enrichment and debouncing of a batch."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +172,21 @@ def test_an_orphan_is_a_whole_retention_away_from_every_user(spark):
     ]
 
 
+def test_a_changed_or_partial_backfill_neither_doubles_nor_loses_rows(spark, tmp_path):
+    midnight, folders = 81_000, (str(tmp_path / "users"), str(tmp_path / "rejects"))
+    messages = frame(spark, [user(midnight - 100), user(midnight + 500, "2")])
+
+    def published(*arguments):
+        return rows_of(backfill(*arguments), "user_id", "published_at")
+
+    assert published(messages, *folders)[0] == ("1", at(midnight - 10))
+    slower = Timing(quiet=2 * MINUTE)
+    expected = [("1", at(midnight + 50)), ("2", at(midnight + 650))]
+    assert published(messages, *folders, slower) == expected
+    for day, given in ((date(2025, 3, 9), messages.limit(1)), (date(2025, 3, 10), messages)):
+        assert published(given, *folders, slower, (day, day)) == expected
+
+
 def test_a_backfill_can_be_run_again(spark, tmp_path):
     messages = frame(spark, [user(0), address(5, city="Oslo"), user(86_400), message("noise")])
     for _ in range(2):

@@ -1,6 +1,7 @@
 """Configurations and the jobs that they describe."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,7 +13,7 @@ from millrace.plans.processors import Enrichment
 from millrace.plans.sources import kafka
 from millrace.queries.expected import with_views
 from millrace.queries.orders.streams import order_processing_job
-from tests.builders import Collector, Inbox, address, at, frame, json_lines, message, user
+from tests.builders import Collector, Inbox, address, at, frame, json_lines, message, rows_of, user
 from tests.compare import assert_matches_sql
 
 
@@ -187,6 +188,65 @@ def test_the_enrichment_job_resumes_and_publishes_complete_records(spark, inbox,
     assert (reject["reject_reason"], reject["raw_message"]) == ("no_user_id", '{"name": "keyless"}')
 
 
+def test_late_and_misdated_messages_give_the_same_result_after_a_stop(spark, inbox, tmp_path):
+    day = 86_400
+    first = [user(0), user(10 * day, "2"), user(365 * day, "misdated")]
+    second = [address(20), address(80), user(11 * day, "2"), user(12 * day, "2")]
+
+    def published(name, mode):
+        config = bundled_config("user_enrichment", input=inbox.path, output=tmp_path / name)
+        Job(spark, replace(config, parallelism=2)).run(mode)
+        return sorted(
+            (line["user_id"], datetime.fromisoformat(line["enriched_at"]), line["address_count"])
+            for line in json_lines(tmp_path / name / "enriched-users")
+        )
+
+    inbox.add(*first)
+    assert published("stopped", Mode.AVAILABLE) == [("1", at(30), 0), ("2", at(10 * day + 30), 0)]
+    inbox.add(*second)
+    expected = [("1", at(80), 2), *(("2", at(days * day + 30), 0) for days in (10, 11, 12))]
+    expected.append(("misdated", at(365 * day + 30), 0))
+    assert published("stopped", Mode.FINAL) == published("at once", Mode.FINAL) == expected
+
+
+def test_only_sinks_that_replace_batches_can_be_revised(spark, inbox):
+    with pytest.raises(ConfigError, match="revised"):
+        job_for(spark, inbox, pipeline={"revise": True})
+
+
+def test_saved_progress_needs_a_folder_that_outlasts_the_process(spark, inbox, monkeypatch):
+    monkeypatch.setattr("millrace.plans.job.CHECKPOINT_DIR", "spark.setting.that.is.unset")
+    with pytest.raises(ConfigError, match="location"):
+        job_for(spark, inbox, pipeline={"checkpointing": {"enabled": True, "interval": 5000}})
+
+
+def test_dropped_records_are_traced_and_counted_by_default(spark, inbox, tmp_path):
+    config = bundled_config("user_emissions", input=inbox.path, output=tmp_path)
+    for payloads in ([None, '{"entity_type":"robot"}'], [None, '{"user_id":1,"name":"Ann"}']):
+        inbox.add(*map(message, payloads))
+        job = Job(spark, replace(config, parallelism=2))
+        job.run(Mode.AVAILABLE)
+    assert rows_of(job.outcomes(), "outcome", "entity_type", "record_count") == [
+        ("accepted", "user", 1),
+        ("no_payload", "", 2),
+        ("unknown_type", "robot", 1),
+    ]
+    dropped = json_lines(tmp_path / "checkpoint" / "dropped")
+    traces = Counter((line.get("route"), line.get("raw_message")) for line in dropped)
+    assert traces == {(None, None): 2, ("robot", '{"entity_type":"robot"}'): 1}
+
+
+def test_a_stream_without_an_envelope_is_debounced_in_the_order_read(spark, tmp_path):
+    plugins, sink = Plugins(), Collector("user_id", "name")
+    rows = Inbox(spark, tmp_path / "rows", "user_id string, name string")
+    rows.add(("1", "z"), ("1", "last"), ("2", "only"))
+    plugins.sources["rows"], plugins.sinks["keep"] = lambda spark: rows.stream, lambda spark: sink
+    stages = {"processors": [stage("deduplication-processor")], "sinks": [stage("keep")]}
+    document = {"pipeline": {"parallelism": 1}, "source": stage("rows"), **stages}
+    Job(spark, parse_config(document), plugins).run()
+    assert sink.rows == [("1", "last"), ("2", "only")]
+
+
 def test_every_order_is_published_or_quarantined_once(spark, inbox, tmp_path):
     config = bundled_config("order_processing", input=inbox.path, output=tmp_path)
     for payloads in (['{"order_id":"o-1","price":1.50}', None], ['{"order_id":"o","price":1}']):

@@ -1,8 +1,11 @@
 """Every query over the sample tables: against its SQL, or else by a round trip or invariants."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from importlib import resources
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,30 +15,43 @@ from millrace.cdc.log import LOG_ORDER, TABLE, flat_images
 from millrace.operators.enrichment import Timing
 from millrace.queries.catalog import all_queries
 from millrace.queries.changes.feeds import cdc_to_json
-from millrace.queries.enrichment.streams import debounce_wall_clock, enrich_wall_clock
+from millrace.queries.enrichment.streams import (
+    debounce_wall_clock,
+    enrich_wall_clock,
+    user_enrichment_wall_clock_job,
+)
 from millrace.queries.expected import expected_sql, with_views
 from millrace.queries.messages.parsing import records_to_json
-from tests.compare import assert_matches_sql, run_sql
+from millrace.session import SHUFFLE_PARTITIONS
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+
+# The sample tables with the shuffle partitions to use on them. The odd ones have nulls and repeats.
+SAMPLES = {"sf0.01": 8, "odd": 2}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tables):
+def comparisons(request, spark):
     """The selected comparisons, running side by side because each mostly waits for planning."""
 
-    def compare(name):
-        result = all_queries()[name](spark.newSession(), tables)
-        assert_matches_sql(result, expected_sql()[name], tables)
+    def compare(name, folder):
+        session = spark.newSession()
+        session.conf.set(SHUFFLE_PARTITIONS, SAMPLES[folder])
+        tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        if not os.path.isdir(tables):
+            pytest.skip(f"There are no tables in {tables}")
+        assert_matches_sql(all_queries()[name](session, tables), expected_sql()[name], tables)
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        names = [item.callspec.params["name"] for item in selected]
-        yield {name: pool.submit(compare, name) for name in names}
+        cases = [itemgetter("name", "folder")(item.callspec.params) for item in selected]
+        yield {case: pool.submit(compare, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", SAMPLES)
 @pytest.mark.parametrize("name", expected_sql())
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 def test_json_records_parse_back_to_their_fields(spark, tables):
@@ -64,6 +80,18 @@ def test_live_enrichment_emits_on_arrival_and_once_more_per_user(spark, tables):
     assert times["timer"] - timeout == times["user"] == times["address"]
 
 
+def test_the_deployed_job_publishes_on_real_timers(spark, tables, tmp_path):
+    shipped = resources.files("millrace.plans") / "jobs" / "user_enrichment_wall_clock.yaml"
+    hurried = shipped.read_text().replace("seconds: 30", "seconds: 2").replace("5000", "1000")
+    (tmp_path / "job.yaml").write_text(hurried.replace("timeout_minutes: 1", "timeout_minutes: 0"))
+    published = user_enrichment_wall_clock_job(spark, tables, str(tmp_path / "job.yaml")).collect()
+
+    _, expected = run_sql(with_views("FROM last_arrival_publications"), tables)
+    assert_same_rows([row[:5] for row in published], expected)
+    for row in published:
+        assert row.user_arrived_at + timedelta(seconds=2) == row.enriched_at <= row.published_at
+
+
 def test_live_debouncing_releases_the_last_arrival_of_each_user(spark, tables):
     released = debounce_wall_clock(spark, tables, timedelta(milliseconds=100))
     assert released.where(F.col("published_at").isNull()).isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.segments import SegmentedFolder
 from millrace.sinks.catalog import ensure_table, table_sink
+from millrace.sinks.console import console_sink
 from millrace.sinks.fan_out import fan_out
 from millrace.sinks.folders import folder_sink, read_folder
 from millrace.sinks.keyed_table import KeyedTable, TotalsTable
@@ -59,7 +60,7 @@ def test_a_relative_table_location_starts_from_the_working_directory(spark, tmp_
 
 
 def test_versions_decide_whatever_the_order_of_the_upserts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], "deleted")
     newer = [(1, 2, None, False), (2, 2, None, True), (3, 2, "back", False)]
     older = [(1, 1, "old", False), (2, 1, "old", False), (3, 1, None, True), (4, 1, "only", False)]
     expected = [(1, 2, None), (3, 2, "back"), (4, 1, "only")]
@@ -69,8 +70,39 @@ def test_versions_decide_whatever_the_order_of_the_upserts(spark, tmp_path):
         assert rows_of(table.read()) == expected
 
 
+def test_only_a_named_tombstone_that_is_true_hides_a_row(spark, tmp_path):
+    rows = [(1, 1, "a", None), (2, 1, "b", True), (3, 1, "c", False)]
+    plain = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    plain.upsert(frame(spark, rows, VERSIONED))
+    assert rows_of(plain.read()) == rows
+    hiding = KeyedTable(spark, str(tmp_path), ["id"], ["version"], "deleted")
+    assert rows_of(hiding.read()) == [(1, 1, "a"), (3, 1, "c")]
+
+
+def test_a_reopened_folder_removes_what_this_run_wrote_and_lists_the_rest(spark, tmp_path):
+    inherited = tmp_path / "000000000000-earlier"
+    inherited.mkdir()
+    for _ in range(5):
+        folder = SegmentedFolder(spark, str(tmp_path))
+        folder.append(spark.range(1), lambda rows: rows, merge_all=True)
+    assert len(list(tmp_path.iterdir())) == 3
+    assert folder.superseded()[0] == str(inherited) and len(folder.superseded()) == 2
+
+
+def test_a_batch_can_replace_itself_by_nothing(spark, tmp_path):
+    for size in (3, 0):
+        folder_sink(str(tmp_path), "json")(spark.range(size), "only")
+    assert read_folder(spark, str(tmp_path), "id long", "json").collect() == []
+
+
+def test_the_console_shows_a_few_lines_and_keeps_all(spark, tmp_path, capsys):
+    console_sink(str(tmp_path), max_lines=2)(spark.range(50), "only")
+    assert capsys.readouterr().out.count("DataRecord") == 2
+    assert read_folder(spark, str(tmp_path), "printed_line string").distinct().count() == 50
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"], "deleted")
     rows = frame(spark, [(1, 1, "kept", False)], VERSIONED)
     table.upsert(rows)
     with pytest.raises(PySparkException):

@@ -1,19 +1,19 @@
 """Streams give what batches give, whatever the batching and despite restarts and failures."""
 
-import os
 import random
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.functions import clock
 from millrace.operators.enrichment import Timing
 from millrace.operators.records import MESSAGE_ORDER, extract_fields
 from millrace.operators.routing import entities
 from millrace.plans.backfill import JOB_TIMING
 from millrace.sinks.fan_out import split_rejects
-from millrace.sources.replay import FileReplay, replay_files
+from millrace.sources.replay import Replay
 from millrace.sources.tables import MESSAGE_SCHEMA
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.counters import keep_table_current, user_activity
@@ -40,11 +40,14 @@ from tests.builders import (
     message,
     random_traffic,
     rows_of,
+    seconds,
     user,
 )
 
 MINUTE = timedelta(minutes=1)
 PROMPT = RecordClock(timedelta(0))
+REVISING = RecordClock(timedelta(0), revise=True)
+DAY = 86_400
 
 
 @pytest.fixture
@@ -56,17 +59,24 @@ def routed(messages):
     return entities(messages, ["name", "address_id"])
 
 
-@pytest.mark.parametrize(("timing", "files"), [(Timing(), 1), (JOB_TIMING, 1), (Timing(), 20)])
+def stopped_at(second):
+    return WallClock(lambda: clock.instant(str(at(second))))
+
+
+def state_rows(query):
+    return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+
+
+@pytest.mark.parametrize(("timing", "files"), [(Timing(), 1), (JOB_TIMING, 6)])
 def test_a_replay_with_late_messages_matches_the_model(spark, settings, inbox, timing, files):
     draw = random.Random(8)
     sent = random_traffic(seed=6, size=400, span=60_000)
     appended = sorted(sent, key=lambda row: row[3] + draw.choice([0, 0, 0, 90]) * MINUTE)
     rows = [("events", 0, offset, *row[3:]) for offset, row in enumerate(appended)]
     for number in range(files):
-        inbox.add(*rows[number * 400 // files : (number + 1) * 400 // files])
-        os.utime(inbox.path / f"{number}.parquet", (1_700_000_000 + number,) * 2)
-    replay = replay_files(spark, str(inbox.path), MESSAGE_SCHEMA, parts=4)
-    assert replay.lateness > MINUTE and isinstance(replay, FileReplay) == (files > 1)
+        inbox.add(*rows[number::files])
+    replay = Replay(spark, str(inbox.path), MESSAGE_SCHEMA, parts=4)
+    assert MINUTE < replay.lateness < 91 * MINUTE
 
     sink = Collector("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
     for is_last in replay.deliveries():
@@ -76,95 +86,96 @@ def test_a_replay_with_late_messages_matches_the_model(spark, settings, inbox, t
     assert sum(map(bool, sink.batches.values())) >= 4
 
 
-def test_short_steps_that_look_at_active_keys_only_match_the_model(spark, settings, inbox):
-    steps = [
-        [address(0, "a", address_id="old"), user(5, "idle"), user(900, "b", name="first")],
-        [user(920, "a"), address(985, "b", address_id="in time")],
-        [address(1011, "a", address_id="after the release")],
-        [address(1100, "idle", address_id="wakes it")],
-    ]
+def test_enriching_and_debouncing_on_the_wall_clock_matches_the_model(spark, settings, inbox):
+    arrivals = {
+        0: [address(0, "a", address_id="old"), user(0, "idle")],
+        900: [user(900, "b", name="first"), user(900, "a")],
+        990: [address(990, "b", address_id="just in time")],
+        991: [address(991, "a", address_id="too slow"), address(991, "idle", address_id="wakes")],
+    }
     sink = Collector("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
-    consumer = enrichment_stream(spark, sink, settings, PROMPT, JOB_TIMING)
-    for step in steps:
-        inbox.add(*step)
-        consumer.run(routed(inbox.stream))
-    consumer.run(routed(inbox.stream), final=True)
-    assert sink.rows == in_order(models.emissions(sum(steps, []), JOB_TIMING))
+    for second, messages in arrivals.items():
+        inbox.add(*messages)
+        consumer = enrichment_stream(spark, sink, settings, stopped_at(second), JOB_TIMING)
+        consumer.run(routed(inbox.stream), final=second == 991)
+    assert sink.rows == in_order(models.emissions(sum(arrivals.values(), []), JOB_TIMING))
 
 
 def test_a_batch_that_failed_in_the_sink_is_delivered_again_unchanged(spark, settings, inbox):
     sink = Collector("msg_ts", "address_count", failures=1)
-    inbox.add(user(0), address(10), address(100))
+    inbox.add(user(0), address(10), address(100), address(DAY))
     with pytest.raises(StreamingQueryException):
         enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream))
     first_attempt = dict(sink.batches)
 
-    inbox.add(address(200))
+    inbox.add(user(DAY + 5))
     for _ in range(2):
         enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
     assert first_attempt.items() <= sink.batches.items()
-    assert sink.rows == [(at(0), 0), (at(10), 1), (at(30), 1), (at(100), 2), (at(200), 3)]
+    counts = {0: 0, 10: 1, 30: 1, 100: 2, DAY + 5: 1, DAY + 35: 1}
+    assert sink.rows == [(at(time), count) for time, count in counts.items()]
 
 
 def test_a_final_release_that_failed_is_completed_before_new_input(spark, settings, inbox):
     sink = Collector("msg_ts", "cause", failures=1)
     inbox.add(user(0))
-    with pytest.raises(ConnectionError):
-        enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
+    with pytest.raises(StreamingQueryException):
+        enrichment_stream(spark, sink, settings, REVISING).run(routed(inbox.stream), final=True)
     inbox.add(address(100))
-    enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
+    enrichment_stream(spark, sink, settings, REVISING).run(routed(inbox.stream), final=True)
     assert sink.rows == [(at(0), "user"), (at(30), "timer"), (at(100), "address")]
 
 
-def test_a_message_later_than_allowed_counts_from_when_it_came(spark, settings, inbox):
+def test_a_message_later_than_allowed_is_set_aside_with_its_own_time(spark, settings, inbox):
     sink = Collector("msg_ts", "user_id", "address_count")
     consumer = enrichment_stream(spark, sink, settings, RecordClock(MINUTE), Timing(timeout=None))
-    inbox.add(user(0), address(660, "other"))
+    inbox.add(user(0), address(DAY, "other"))
     consumer.run(routed(inbox.stream))
     inbox.add(address(5))
     consumer.run(routed(inbox.stream), final=True)
-    assert sink.rows == [(at(0), "1", 0), (at(600), "1", 1)]
+    assert sink.rows == [(at(0), "1", 0)]
+    too_late = spark.read.parquet(f"{settings.checkpoint}/too_late")
+    assert rows_of(too_late, "msg_ts", "reject_reason") == [(at(5), "too_late")]
 
 
-def test_a_message_from_the_far_future_makes_no_other_late(spark, settings, inbox):
-    sink, century = Collector("msg_ts"), timedelta(days=36_500)
-    consumer = enrichment_stream(spark, sink, settings, RecordClock(century), Timing(timeout=None))
-    inbox.add(user(5 * century.total_seconds()))
+def test_a_message_from_the_future_moves_time_no_further_than_now(spark, settings, inbox):
+    sink, now = Collector("msg_ts"), int(seconds(spark.range(1).select(clock.now()).first()[0]))
+    consumer = enrichment_stream(spark, sink, settings, RecordClock(60 * MINUTE), Timing(None))
+    inbox.add(user(now + 365 * DAY))
     consumer.run(routed(inbox.stream))
-    inbox.add(user(0))
+    inbox.add(user(now))
     consumer.run(routed(inbox.stream), final=True)
-    assert sink.rows == [(at(0),), (at(0) + 5 * century,)]
+    assert sink.rows == [(at(now),), (at(now + 365 * DAY),)]
 
 
-def test_expired_records_leave_the_state(spark, settings, inbox):
-    consumer = enrichment_stream(spark, lambda rows, batch: None, settings, PROMPT)
-    for day in range(6):
-        inbox.add(*[address(day * 86_400) for _ in range(500 if day == 0 else 1)])
-        consumer.run(routed(inbox.stream))
-    assert min(rows_of(consumer.held(), "msg_ts")) >= (at(4 * 86_400),)
+def test_results_come_out_and_records_leave_the_state_as_time_passes(spark, settings, inbox):
+    sink = Collector("cause")
+    consumer = enrichment_stream(spark, sink, settings, PROMPT, Timing(timeout=None))
+    inbox.add(*(message({"user_id": 1, "name": ""}, partition=number) for number in range(50)))
+    assert state_rows(consumer.run(routed(inbox.stream))) >= 50
+    inbox.add(address(DAY))
+    assert state_rows(consumer.run(routed(inbox.stream))) <= 2
+    assert len(sink.rows) == 50
 
 
 def test_the_wall_clock_ignores_record_times_and_runs_without_input(spark, settings, inbox):
     sink = Collector("msg_ts", "cause", "addresses.address_id")
 
     def run_at(second):
-        micros = (at(second) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-        consumer = enrichment_stream(spark, sink, settings, WallClock(lambda: micros))
-        consumer.run(routed(inbox.stream))
-        return consumer
+        consumer = enrichment_stream(spark, sink, settings, stopped_at(second))
+        return consumer.run(routed(inbox.stream))
 
     inbox.add(user(99_999), address(-99_999, address_id="a"))
     run_at(0)
     run_at(29)
     assert sink.rows == [(at(0), "address", ["a"]), (at(0), "user", [])]
-    run_at(31)
+    run_at(33)
     assert sink.rows[2:] == [(at(30), "timer", ["a"])]
 
     inbox.add(address(0, address_id="b"), user(0))
     run_at(3600)
-    assert sink.rows[3:] == [(at(3600), "user", ["b"])]
-    run_at(9000)
-    assert run_at(9001).held().isEmpty()
+    assert state_rows(run_at(9000)) == 0
+    assert sink.rows[3:] == [(at(3600), "user", ["b"]), (at(3630), "timer", ["b"])]
 
 
 def test_an_order_waits_for_the_slower_address_stream(spark, settings, inbox, tmp_path):
@@ -199,10 +210,10 @@ def test_a_late_record_joins_two_open_bursts(spark, settings, inbox):
     inbox.add(message("keyless"), message("keyless"))
     run(final=False)
     assert released.rows == [(at(-4940), "early", 1)]
-    inbox.add(user(60, name="b"), user(181, name="d"))
+    inbox.add(user(60, name="b"), user(181, name="d"), user(-3000, name="too late"))
     run(final=True)
     assert released.rows[1:] == [(at(180), "c", 3), (at(241), "d", 1)]
-    assert rejects.rows == [("no_user_id",)] * 2
+    assert rejects.rows == [("no_user_id",), ("no_user_id",), ("too_late",)]
     with pytest.raises(ValueError, match="complete"):
         run(final=False)
 
@@ -216,15 +227,16 @@ def test_the_wall_clock_releases_a_burst_that_nothing_follows(spark, settings, i
     assert sink.rows == [("1", "last to arrive", 2), ("2", "alone", 1)]
 
 
-@pytest.mark.parametrize("remember", [None, timedelta(days=1)])
-def test_resent_messages_are_recognised_after_a_restart(spark, settings, inbox, remember):
+def test_resent_messages_are_recognised_after_a_restart(spark, settings, inbox):
     sink = Collector("msg_ts", "msg_key", "msg_value")
     inbox.add(message("a"), message("a", partition=1), message(None), message(""))
-    run_stream(drop_resent(inbox.stream, remember), sink, settings)
+    run_stream(drop_resent(inbox.stream), sink, settings)
     forget_last_batch(settings)
     inbox.add(message("a"), message(None), message(None, key="a"), message("a", time=0.000001))
-    run_stream(drop_resent(inbox.stream, remember), sink, settings)
+    inbox.add(message("late", time=-400 * DAY))
+    assert state_rows(run_stream(drop_resent(inbox.stream), sink, settings)) == 6
     assert sink.rows == [
+        (at(-400 * DAY), None, "late"),
         (at(0), None, None),
         (at(0), None, ""),
         (at(0), None, "a"),
