@@ -2,7 +2,7 @@
 
 Nothing is remembered for longer than the retention, so a key's timeline can be cut into *slabs* of
 time that are worked on independently, each with a copy of the stretch just before it. That takes
-one shuffle. The slabs of a busy key are divided further, into blocks.
+one shuffle. A slab in which its key is very busy is divided further, into blocks.
 
 Addresses expire in the order in which they came. Counting arrivals and expiries along the timeline
 therefore tells which of them are live, without comparing any emission with any address.
@@ -108,7 +108,7 @@ def enrich(
     """
     slab = [key, "_slab"]
     timeline = _timeline(routed, key, timing, with_ages)
-    block = _block(routed, key, timing, crowded)
+    block = _block(timeline, slab, timing, crowded)
     if block is None:
         timeline = shuffle_once(timeline, slab)
 
@@ -165,7 +165,8 @@ def look_up_addresses(records: DataFrame, retention: timedelta, key: str = "user
     """
     timing, slab = Timing(timeout=None, retention=retention), [key, "_slab"]
     relabelled = records.withColumn(ROUTE, F.when(is_address(), ADDRESS).otherwise(_LOOKUP))
-    timeline, block = _timeline(relabelled, key, timing), _block(records, key, timing)
+    timeline = _timeline(relabelled, key, timing)
+    block = _block(timeline, slab, timing, crowded=False)
     return (
         running(timeline, slab, _TIMELINE_ORDER, block, **_address_folds())
         .where(F.col(ROUTE) == _LOOKUP)
@@ -237,12 +238,12 @@ def _timeline(routed: DataFrame, key: str, timing: Timing, with_ages: bool = Fal
     )
 
 
-def _block(records: DataFrame, key: str, timing: Timing, crowded: bool = False) -> Column | None:
+def _block(timeline: DataFrame, slab: list[str], timing: Timing, crowded: bool) -> Column | None:
     block = clock.period_of_micros(F.col("_at"), timing.block)
     if crowded:
         offsets = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK).alias("offsets")
         block = F.struct(*_TIMELINE_ORDER[:-1], offsets)
-    return if_busy(records, [key], POSITION, block)
+    return if_busy(timeline, slab, POSITION, block)
 
 
 def _user_folds() -> dict[str, Fold]:

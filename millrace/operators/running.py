@@ -27,7 +27,7 @@ TIME_BLOCK = timedelta(minutes=5)
 # A key is busy from about this many rows, as judged from one row in so many.
 BUSY_ROWS = 100_000
 _ONE_IN = 64
-_MAX_LISTED_KEYS = 1000
+_MAX_LISTED_KEYS = 5000
 
 
 @dataclass(frozen=True)

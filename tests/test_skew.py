@@ -9,13 +9,13 @@ from millrace.cdc.audit import broken_chains
 from millrace.functions import clock
 from millrace.operators.addresses import orphans
 from millrace.operators.debounce import debounce, suppress_unchanged
-from millrace.operators.enrichment import enrich, missing_address_alerts
+from millrace.operators.enrichment import enrich, look_up_addresses, missing_address_alerts
 from millrace.operators.routing import ROUTE
 from millrace.plans.backfill import JOB_TIMING
 from tests.plans import largest_shuffle_share
 
 SIZE = 400_000
-MINUTE = timedelta(minutes=1)
+MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 
 
 def one_user(spark, spacing):
@@ -49,7 +49,7 @@ def test_a_key_that_is_always_active_is_divided_by_time(spark, operator):
     "operator",
     [
         pytest.param(lambda rows: enrich(rows, JOB_TIMING, with_ages=True), id="enrich"),
-        pytest.param(missing_address_alerts, id="alerts"),
+        pytest.param(lambda rows: look_up_addresses(rows, HOUR).where("name < '001'"), id="lookup"),
     ],
 )
 def test_a_flood_within_one_slab_is_divided_by_default(spark, operator):
