@@ -56,5 +56,5 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in a single process, with no executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
