@@ -229,13 +229,16 @@ def _gram_counts(texts: pa.Array) -> np.ndarray:
     repeats = np.flatnonzero((data[1:] == 0x20) & (data[:-1] == 0x20))
     data, offsets = np.delete(data, repeats), offsets - np.searchsorted(repeats, offsets)
 
-    # N-grams that start in the padding reach into the next text, so they go to a spare row.
-    cells = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets))
-    cells[data == _PADDING] = len(texts) << _FEATURE_BITS
-    four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
+    four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
     counts = np.zeros((len(texts) + 1) << _FEATURE_BITS, np.int64)
-    for size, multiplier in _GRAM_MULTIPLIERS.items():
-        grams = four_bytes & np.uint32(256**size - 1)
-        buckets = grams * np.uint32(multiplier) >> np.uint32(32 - _FEATURE_BITS)
-        counts += np.bincount(cells[:-3] + buckets, minlength=len(counts))
+    for start in range(0, len(four_bytes), _CELLS_AT_ONCE):
+        longest = four_bytes[start : start + _CELLS_AT_ONCE].copy()
+        rows = arrays.owners(np.diff(offsets.clip(start, start + len(longest))))
+        # N-grams that start in the padding reach into the next text, so they go to a spare row.
+        rows[data[start : start + len(longest)] == _PADDING] = len(texts)
+        rows <<= _FEATURE_BITS
+        for size, multiplier in _GRAM_MULTIPLIERS.items():
+            grams = longest & np.uint32(256**size - 1)
+            buckets = grams * np.uint32(multiplier) >> np.uint32(32 - _FEATURE_BITS)
+            counts += np.bincount(rows + buckets, minlength=len(counts))
     return counts.reshape(-1, _FEATURES)[:-1]

@@ -1,6 +1,8 @@
 """Run Arrow functions in Spark tasks, on portions of bounded size."""
 
 import io
+import os
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -10,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.arrays import portions
+from millrace.session import is_local
 from millrace.storage import SharedPath, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 PORTION_BYTES = 2 << 20
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).absolute().parents[1]
 _ARCHIVE = "millrace-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -41,17 +45,25 @@ def _portioned(batches: Batches, size: int) -> Batches:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package's sources to the executors, once per application.
+    """Let the tasks import this package: from its folder locally, else from a shipped archive.
 
     A package that was itself loaded from an archive came through ``--py-files`` and is there.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if is_local(spark):
+            known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+            folders = dict.fromkeys(filter(None, [*known, str(_PACKAGE.parent)]))
+            context.environment["PYTHONPATH"] = os.pathsep.join(folders)
+        elif _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            target = SharedPath(spark, work_folder(spark, "code")) / _ARCHIVE
+            target.write_bytes(_archived_sources())
+            context.addPyFile(target.absolute)
+
+
+def _archived_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = SharedPath(spark, work_folder(spark, "code")) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.absolute)
+    return content.getvalue()
