@@ -9,13 +9,18 @@ from millrace.streaming.runner import StreamSettings
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run many short jobs, on which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xms2g -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone that changes its clocks in March shows up any code that depends on the session's zone.
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
