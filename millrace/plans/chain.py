@@ -82,12 +82,15 @@ class Chain(Intake):
                 records = records.transform(step.transform)
                 if REJECT_REASON in records.columns:
                     records = caches.enter_context(cached(records))
-                    judged, label = records.where(due), f"{batch}-step{step.name}"
-                    self.reject_sink(rejected(judged), label)
-                    self.outcome_sink(_outcomes(judged, step.name), label)
+                    self.report(step.name, records.where(due), f"{batch}-step{step.name}")
                 records = accepted(records)
             yield records.where(due)
 
+    def report(self, step: str, marked: DataFrame, batch: str) -> None:
+        """Deliver the rejects among the records that a step has judged, and the counts of all."""
+        self.reject_sink(rejected(marked), batch)
+        self.outcome_sink(_outcomes(marked, step), batch)
+
     def deliver(self, records: DataFrame, batch: str, due: Column | None = None) -> None:
         """Like ``applied``, giving the results to the sink."""
         with self.applied(records, batch, due) as results:

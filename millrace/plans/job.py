@@ -98,8 +98,9 @@ class Job:
         on_arrival, when_due = self._chain.split()
         by_records = RecordClock(self._config.lateness, revise=self._config.revise)
         clock = WallClock() if self._config.clock == "wall" else by_records
+        too_late = partial(self._chain.report, "clock")
         consumer = TimedStream(
-            self._spark, when_due.deliver, when_due.reach, clock, settings, self._chain.reject_sink
+            self._spark, when_due.deliver, when_due.reach, clock, settings, too_late
         )
         return consumer.run(records, final=mode is Mode.FINAL, intake=on_arrival)
 

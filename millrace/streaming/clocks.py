@@ -96,9 +96,9 @@ class RecordClock:
         inputs = [records.where(F.col(INPUT) == name) for name in self.inputs] or [records]
         timed = reduce(DataFrame.union, [watermarked(one, ticks, self.lateness) for one in inputs])
         offsets = F.floor(F.col("_record.msg_offset") / _OFFSETS_PER_STATE_ROW)
-        place = ["_record.topic", "_record.msg_partition", offsets]
+        place = F.xxhash64("_record.topic", "_record.msg_partition", offsets)
         return (
-            timed.groupBy(self.steps(reach).window(), *place)
+            timed.groupBy(self.steps(reach).window(), place)
             .agg(F.collect_list("_record").alias("_records"))
             .selectExpr("unix_micros(window.end) AS _end", "explode(_records) AS _record")
         )

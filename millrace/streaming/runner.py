@@ -101,10 +101,10 @@ def run_stream(
 
 
 def stop_when(query: StreamingQuery, done: Callable[[StreamingQueryProgress], bool]) -> None:
-    """Let a running stream go on until ``done`` holds for the batch that it completed last."""
+    """Let a running stream go on until ``done`` holds for a batch that found no new input."""
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if (completed := query.lastProgress) and done(completed):
+            if (completed := query.lastProgress) and _was_empty(completed) and done(completed):
                 break
         # Interrupting a batch is safe but noisy, so give the stream a moment to come to rest.
         deadline = time.monotonic() + _GRACE_SECONDS
@@ -123,6 +123,11 @@ def heartbeat(spark: SparkSession) -> DataFrame:
     return reader.load().select(clock.now().alias("msg_ts"))
 
 
+def _was_empty(batch: StreamingQueryProgress) -> bool:
+    inputs = (source for source in batch.sources if "RatePerMicroBatch" not in source.description)
+    return all(source.startOffset == source.endOffset for source in inputs)
+
+
 def _session_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, object]:
     preferred = {
         # State lives off the heap and can exceed memory.

@@ -30,7 +30,8 @@ def shuffle_sizes(result: DataFrame) -> list[list[int]]:
 
 def _partition_sizes(node) -> Iterator[list[int]]:
     kind = node.nodeName()
-    if kind == "ShuffleQueryStage" and node.mapStats().isDefined():
+    is_shuffle = kind == "ShuffleQueryStage" and node.plan().nodeName() != "ReusedExchange"
+    if is_shuffle and node.mapStats().isDefined():
         yield list(node.mapStats().get().bytesByPartitionId())
     if kind.endswith("QueryStage"):
         yield from _partition_sizes(node.plan())

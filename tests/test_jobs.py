@@ -209,6 +209,20 @@ def test_late_and_misdated_messages_give_the_same_result_after_a_stop(spark, inb
     assert published("stopped", Mode.FINAL) == published("at once", Mode.FINAL) == expected
 
 
+def test_a_job_that_cannot_revise_traces_and_counts_late_records(spark, inbox):
+    sinks = {"out": Collector("msg_ts"), "aside": Collector("msg_ts", "reject_reason")}
+    sections = {
+        "pipeline": {"clock": "record", "parallelism": 1},
+        "processors": [stage("deduplication-processor", timeout_minutes=1)],
+    }
+    job = job_for(spark, inbox, sinks, sinks=[stage("out")], rejects=stage("aside"), **sections)
+    for time, mode in ((9000, Mode.AVAILABLE), (0, Mode.FINAL)):
+        inbox.add(user(time))
+        job.run(mode)
+    assert (sinks["out"].rows, sinks["aside"].rows) == ([(at(9060),)], [(at(0), "too_late")])
+    assert rows_of(job.outcomes(), "outcome", "record_count") == [("accepted", 2), ("too_late", 1)]
+
+
 def test_only_sinks_that_replace_batches_can_be_revised(spark, inbox):
     with pytest.raises(ConfigError, match="revised"):
         job_for(spark, inbox, pipeline={"revise": True})
