@@ -25,10 +25,11 @@ _TAG_CUES = {
 }
 NAME_CUES = {
     FURNITURE: "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget",
+    "breadcrumbs byline comment comments complementary consent contentinfo cookie cookies "
+    "copyright disclaimer disqus foot footer gdpr login masthead menu meta modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
+    "teaser toolbar topbar widget",
     HEADER: "head header",
     CONTENT: "article content entry main post story",
 }
@@ -62,13 +63,15 @@ class Element(NamedTuple):
     """An open element, with the ``path`` bits and ``cues`` of itself and all its ancestors.
 
     ``family`` numbers the innermost block element, its parent and its grandparent, and
-    ``block_tag`` and ``depth`` describe the first of those.
+    ``block_tag`` and ``depth`` describe the first of those. ``boxes`` counts the elements on the
+    path that look like furniture.
     """
 
     tag: str
     block_tag: str
     path: int
     cues: int
+    boxes: int
     depth: int
     family: tuple[int, int, int]
 
@@ -94,7 +97,22 @@ def page_blocks(html: str | None) -> list[Block]:
         if text:
             page.add_text(text)
     page.end_block()
-    return page.blocks
+    return _unwrapped(page.blocks)
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Disregard what looks like furniture but wraps the title, as a form around a page does."""
+    marked = ARTICLE | CONTENT
+    if any(block.cues & marked and not block.element.boxes for block in blocks):
+        return blocks
+    titles = (b.element for b in blocks if b.element.block_tag == "h1" and b.cues & marked)
+    wrappers = min((title.boxes for title in titles), default=0)
+    return [
+        block._replace(cues=block.cues & ~FURNITURE)
+        if block.cues & marked and block.element.boxes <= wrappers
+        else block
+        for block in blocks
+    ]
 
 
 class _Page:
@@ -102,7 +120,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [Element("", "div", 0, 0, 0, (0, 0, 0))]
+        self._stack = [Element("", "div", 0, 0, 0, 0, (0, 0, 0))]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Element]] = []
         self._elements = 0
@@ -123,15 +141,16 @@ class _Page:
         if tag in _VOID_TAGS or tag in _FRAME_TAGS or _is_self_closed(attributes):
             return
 
-        _, block_tag, path, cues, depth, family = self._stack[-1]
+        _, block_tag, path, cues, boxes, depth, family = self._stack[-1]
         if tag == "main":
-            cues &= ~(FURNITURE | HEADER)
-        cues |= _CUE_OF_TAG.get(tag, 0) | (_attribute_cues(attributes) if attributes else 0)
+            cues, boxes = cues & ~(FURNITURE | HEADER), 0
+        own = _CUE_OF_TAG.get(tag, 0) | (_attribute_cues(attributes) if attributes else 0)
+        cues, boxes = cues | own, boxes + bool(own & FURNITURE)
         if tag in _PATH_BITS:
             self._elements += 1
             block_tag, path, depth = tag, path | _PATH_BITS[tag], depth + 1
             family = (self._elements, *family[:2])
-        self._stack.append(Element(tag, block_tag, path, cues, depth, family))
+        self._stack.append(Element(tag, block_tag, path, cues, boxes, depth, family))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:

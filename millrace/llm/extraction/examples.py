@@ -68,7 +68,9 @@ class Typesetter:
         above = random.sample(
             (self._banner, self._menu, self._menu, self._notice, self._links), random.randint(0, 4)
         )
-        below = random.sample((self._links, self._comments, self._notice), random.randint(0, 3))
+        below = random.sample(
+            (self._links, self._teasers, self._comments, self._notice), random.randint(0, 3)
+        )
         below += [self._footer] * (random.random() < 0.8)
         parts = [
             (random.choice(("", "<div>", "<div><div>", "<table><tr><td>")), 0),
@@ -102,6 +104,8 @@ class Typesetter:
             parts.append((form.format(short=self._words(7), long=self._words(400)), 1))
             if random.random() < 0.12 * marked:
                 parts.append((random.choice((self._notice, self._links, self._comments))(1.0), 0))
+        if random.random() < 0.3 * marked:
+            parts.append((self._comments(1.0), 0))
         return [*parts, (closing, 0)]
 
     def _banner(self, marked: float) -> str:
@@ -114,7 +118,8 @@ class Typesetter:
         return self._box("nav", self._random.choice((as_list, " | ".join(links))), marked)
 
     def _notice(self, marked: float) -> str:
-        text = self._words(20) + self._random.choice(("", f" <a>{self._words(2)}</a>"))
+        text = self._words(self._random.choice((20, 200)) if marked == 1 else 20)
+        text += self._random.choice(("", f" <a>{self._words(2)}</a>"))
         tag = self._random.choice(("aside", "form", "dialog"))
         return self._box(tag, self._random.choice((text, f"<p>{text}</p>")), marked)
 
@@ -123,6 +128,14 @@ class Typesetter:
         items = "".join(f"<li><a>{self._words(8)}</a>" for _ in range(self._random.randint(2, 5)))
         return self._box("aside", f"<h3>{self._words(2)}</h3>{teaser}<ul>{items}</ul>", marked)
 
+    def _teasers(self, marked: float) -> str:
+        tag = "article" if marked else "div"
+        teasers = "".join(
+            f"<{tag}><h3><a>{self._words(8)}</a></h3><p>{self._words(25)}</p></{tag}>"
+            for _ in range(self._random.randint(2, 4))
+        )
+        return self._box("aside", teasers, marked / 2)
+
     def _comments(self, marked: float) -> str:
         tag = "article" if marked == 1 and self._random.random() < 0.3 else "div"
         author = self._random.choice(("<div><a>{}</a></div>", "<h4>{}</h4>", "<b>{}</b>", ""))
@@ -130,7 +143,8 @@ class Typesetter:
             f"<{tag}>{author.format(self._words(2))}<p>{self._words(80)}</p></{tag}>"
             for _ in range(self._random.randint(1, 5))
         )
-        return self._box(None, f"<h3>{self._words(2)}</h3>{comments}", marked)
+        heading = f"<h3>{self._words(2)}</h3>" * (self._random.random() > marked / 2)
+        return self._box(None, heading + comments, marked)
 
     def _footer(self, marked: float) -> str:
         link = self._random.choice(("", f"<p><a>{self._words(2)}</a></p>"))

@@ -11,6 +11,8 @@ from millrace.llm.words import NOT_ALPHANUMERIC, split_words
 
 WORD_BUCKETS = 32
 
+# A mark of furniture is the surest evidence, so it is the input that weighs most from the start.
+_CUE_STRENGTHS = {FURNITURE: 6, HEADER: 2, ARTICLE: 2, CONTENT: 2}
 _LEAF_KINDS = {"p": 1, "li": 2, "h1": 3} | dict.fromkeys(("h2", "h3", "h4", "h5", "h6"), 4)
 
 
@@ -32,9 +34,9 @@ def _tag_paths(blocks: list[Block]) -> np.ndarray:
 def _cues(blocks: list[Block], page: np.ndarray) -> np.ndarray:
     """The block's own cues, and whether its page marks an article or content anywhere."""
     cues = np.array([block.cues for block in blocks], np.int64)
-    own = [cues & cue != 0 for cue in (FURNITURE, HEADER, ARTICLE, CONTENT)]
+    own = [strength * (cues & cue != 0) for cue, strength in _CUE_STRENGTHS.items()]
     marked = [cues & (cue | FURNITURE) == cue for cue in (ARTICLE, CONTENT)]
-    return 2.0 * np.column_stack([*own, *(_group_totals(page, flags) > 0 for flags in marked)])
+    return np.column_stack([*own, *(2 * (_group_totals(page, flags) > 0) for flags in marked)])
 
 
 def _hashed_words(blocks: list[Block]) -> np.ndarray:

@@ -131,7 +131,7 @@ class BiLstm:
 def fit(
     examples: Sequence[tuple[np.ndarray, np.ndarray]],
     width: int = 24,
-    updates: int = 300,
+    updates: int = 500,
     batch_size: int = 24,
     rate: float = 0.02,
 ) -> BiLstm:

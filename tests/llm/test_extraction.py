@@ -27,6 +27,7 @@ LAYOUTS = {
     "furniture inside": f"<article><header><h1>The title</h1></header><p>{FIRST}</p>"
     f"<div class=ad>{OTHER}</div><p>Short.<form><p>Subscribe now.</p></form><p>{SECOND}"
     f"<div class=comments><p>{OTHER}</div></article>",
+    "wrapped": f"<form><nav>{MENU}</nav><div id=content>{STORY}<aside>{OTHER}</aside></div></form>",
     "unmarked": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>&copy; Site</div>",
     "bare": STORY,
 }
