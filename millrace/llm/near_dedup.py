@@ -89,7 +89,7 @@ class _LinkSearch:
         first_links = self._confirmed(to_pivots)
 
         best_pivots = first_links.groupBy(F.col("b").alias("doc_id")).agg(
-            F.max(F.struct("weight", "a"))["a"].alias("clan")
+            F.min_by("a", F.struct(-F.col("weight"), "a")).alias("clan")
         )
         members = members.join(best_pivots, "doc_id", "left")
         members = self._store(members.withColumn("clan", F.coalesce("clan", "doc_id")))
@@ -99,9 +99,8 @@ class _LinkSearch:
 
     def _pivot_pairs(self, members: DataFrame) -> DataFrame:
         seats = _seats(members)
-        pivots = seats.groupBy("bucket").agg(
-            F.max(F.struct("weight", "doc_id", "sketch")).alias("pivot")
-        )
+        heaviest = F.min(F.struct(-F.col("weight"), "doc_id", "weight", "sketch"))
+        pivots = seats.groupBy("bucket").agg(heaviest.alias("pivot"))
         pairs = lookup_join(seats, pivots, ["bucket"], "inner").where("doc_id != pivot.doc_id")
         likely = pairs.where(self._may_be_linked("sketch", "pivot.sketch"))
         return likely.selectExpr("pivot.doc_id AS a", "doc_id AS b", "pivot.weight").distinct()
@@ -133,18 +132,7 @@ class _LinkSearch:
         percent = self._similarity.percent
         prefixes = ranked.join(crowd, "doc_id").where(f"100 * rest >= {percent} * size")
         prefixes = self._store(prefixes)
-        smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
-        larger = prefixes.withColumnRenamed("clan", "other_clan")
-        # Meeting the clans first keeps the members of one clan from being paired with each other.
-        clans = larger.select("shingle", "other_clan").distinct()
-        visits = lookup_join(smaller, clans, ["shingle"], "inner").where("clan != other_clan")
-        pairs = (
-            visits.alias("x")
-            .join(larger.alias("y"), ["shingle", "other_clan"])
-            .where("(x.size, x.doc_id) < (y.size, y.doc_id)")
-            .where(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)")
-            .where(self._may_be_linked("x.sketch", "y.sketch"))
-        )
+        pairs = _prefix_pairs(prefixes, percent).where(self._may_be_linked("x.sketch", "y.sketch"))
         return pairs.selectExpr("x.doc_id AS a", "y.doc_id AS b")
 
     def _may_be_linked(self, sketch: str, other: str) -> Column:
@@ -213,17 +201,47 @@ def _shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The documents that share buckets, with those. The fuller they are, the higher the weight."""
+    """The documents that share buckets, with those and a ``weight``.
+
+    The weight grows with the product of the buckets' populations, so within a family of near
+    copies it is highest for the text that the others were derived from.
+    """
     seats = signed.select("doc_id", F.explode("bands").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.count("*").alias("population")).where("population > 1")
     members = lookup_join(seats, shared, ["bucket"], "inner").groupBy("doc_id")
     members = members.agg(
         F.collect_list(F.struct("bucket", "population")).alias("buckets"),
-        F.sum("population").alias("weight"),
+        F.sum(F.floor(1000 * F.log("population"))).alias("weight"),
     )
     return members.join(signed.select("doc_id", "size", "sketch"), "doc_id")
 
 
+def _prefix_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Rows ``x`` and ``y`` of one shingle and two clans that can still overlap by enough.
+
+    The larger document, ``y``, needs a partner that is small enough. It is held against the
+    smallest partner that the shingle has, and then against the smallest of each other clan, so that
+    it only ever meets partners that qualify.
+    """
+
+    def can_reach(partner_size: str) -> str:
+        return f"{100 + percent} * y.rest >= {percent} * ({partner_size} + y.size)"
+
+    row = F.struct("doc_id", "clan", "size", "rest", "sketch")
+    smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
+    by_clan = smaller.groupBy("shingle", "clan").agg(F.min("size").alias("least_in_clan"))
+    by_shingle = smaller.groupBy("shingle").agg(F.min("size").alias("least"))
+
+    larger = prefixes.select("shingle", row.alias("y"))
+    larger = lookup_join(larger, by_shingle, ["shingle"], "inner").where(can_reach("least"))
+    visits = lookup_join(larger, by_clan, ["shingle"], "inner")
+    return (
+        visits.where(f"clan != y.clan AND {can_reach('least_in_clan')}")
+        .join(smaller.select("shingle", "clan", row.alias("x")), ["shingle", "clan"])
+        .where(f"(x.size, x.doc_id) < (y.size, y.doc_id) AND {can_reach('x.size')}")
+    )
+
+
 def _seats(members: DataFrame) -> DataFrame:
     return members.select("*", F.inline("buckets")).drop("buckets")
 

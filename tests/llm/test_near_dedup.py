@@ -1,12 +1,12 @@
 """Min-max signatures and groups of near copies, against a comparison of all pairs."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from millrace.llm.minmax_hash import ShingleSets, band_keys
-from millrace.llm.near_dedup import Similarity, near_duplicate_groups
+from millrace.llm.near_dedup import Similarity, _prefix_pairs, near_duplicate_groups
 from millrace.storage import Scratch
+from tests.builders import frame, rows_of
 from tests.llm import models
 from tests.llm.builders import ODD_TEXTS, Prose, by_id, documents, with_faulty_rows
 
@@ -81,5 +81,16 @@ def test_large_groups_and_shared_boilerplate_take_few_comparisons(spark, monkeyp
     assert len(found) == 3 * size and size <= max(compared) < 20 * size
 
 
+def test_variants_that_strayed_too_far_are_not_paired_with_their_family(spark):
+    def prefix(key, clan, first_rest):
+        return [(shingle, key, clan, 100, first_rest - shingle, []) for shingle in range(5)]
+
+    family = [row for key in range(200) for row in prefix(key, 0, 95)]
+    strays = [row for key in range(200, 400) for row in prefix(key, key, 85)]
+    schema = "shingle long, doc_id long, clan long, size long, rest long, sketch array<long>"
+    pairs = _prefix_pairs(frame(spark, [*family, *strays, *prefix(400, 400, 86)], schema), 75)
+    assert rows_of(pairs, "x.doc_id", "y.doc_id") == [(key, 400) for key in range(200)]
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
