@@ -5,6 +5,7 @@ their occurrences by a broadcast of bounded size; only occurrences of the others
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from millrace.storage import Scratch
 
 BROADCAST_WORDS = 400_000
 _BROADCAST_WORD_BYTES = 32
-_PARTS_AT_ONCE = 400_000
+_ITEMS_PER_ROW = 12
+_OPEN = np.uint32(0xFFFFFFFF)
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -56,8 +58,8 @@ def encode(
         rare = stored(rare.groupBy("doc_id").agg(in_order.alias("rare")), "rare-words")
 
     with_rare = docs.join(rare, "doc_id", "left")
-    words = _spelled_out(with_rare, word_list("text"), "word", header=["doc_id", "rare"])
-    return _reassembled(words.join(common, "word", "left"), _ids, f"doc_id long, {ID_COLUMNS}")
+    parts = _joined(with_rare, word_list("text"), common, _OPEN.tobytes(), ["doc_id", "rare"])
+    return _reassembled(parts, _ids, f"doc_id long, {ID_COLUMNS}")
 
 
 def decode(
@@ -68,8 +70,8 @@ def decode(
     Special tokens are spelled out. Null and unknown ids spell nothing, as does a null list, and
     bytes that are not UTF-8 become U+FFFD. Rows are independent, so repeated ones stay.
     """
-    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces()).toDF("id", "part")
-    parts = _spelled_out(encoded, F.col("ids"), "id", keep).join(F.broadcast(pieces), "id", "left")
+    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces())
+    parts = _joined(encoded, F.col("ids"), stored(pieces.coalesce(1), "pieces"), b"", keep)
     kept = encoded.select(*map(quoted, keep)).schema.toNullable().toDDL()
     return _reassembled(parts, _texts, f"{kept}, text string")
 
@@ -85,62 +87,69 @@ def _common_words(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _spelled_out(rows: DataFrame, items: Column, name: str, header: Sequence[str]) -> DataFrame:
-    """One row per ``place`` in ``items``, or one for none. The first has the ``header`` columns."""
-    spread = rows.select(
-        F.struct(*map(quoted, header)).alias("header"),
-        F.posexplode_outer(items).alias("place", name),
-    )
-    place = F.coalesce("place", F.lit(-1))
-    return spread.withColumns({"header": F.when(place <= 0, F.col("header")), "place": place})
+def _joined(
+    rows: DataFrame, items: Column, table: DataFrame, missing: bytes, header: Sequence[str]
+) -> DataFrame:
+    """Join every one of the ``items`` to the broadcast ``table`` of items and their bytes.
+
+    Each row becomes rows numbered by ``place``, whose ``part`` holds the bytes of a few successive
+    items, with ``missing`` for any that the table lacks. The first also has the ``header`` columns.
+    Handing a row to Python costs far more than a broadcast join, which is why one row takes several
+    items, each through a join of its own.
+    """
+    rows = rows.select(F.struct(*map(quoted, header)).alias("header"), items.alias("items"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("items") - 1, F.lit(0)), F.lit(_ITEMS_PER_ROW))
+    spread = rows.select("header", "items", F.posexplode_outer(starts).alias("place", "start"))
+    parts = []
+    for lane in range(_ITEMS_PER_ROW):
+        key, part, index = f"key{lane}", f"part{lane}", F.col("start") + lane
+        lookup = F.broadcast(table.toDF(key, part))
+        spread = spread.join(lookup, F.get("items", index) == F.col(key), "left").drop(key)
+        absent = F.when(index < F.size("items"), F.lit(missing)).otherwise(F.lit(b""))
+        parts.append(F.coalesce(part, absent))
+    first_only = F.when(F.col("place") == 0, F.col("header"))
+    return spread.select(first_only.alias("header"), "place", F.concat(*parts).alias("part"))
 
 
 def _reassembled(parts: DataFrame, finish: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    """Undo ``_spelled_out`` after a broadcast join, which leaves the rows in place and in order."""
+    """Put the parts from ``_joined`` together. Broadcast joins left them in place and in order."""
 
     def whole_rows(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(pending)
         places = rows["place"].to_numpy()
-        if places[0] > 0 or np.any((places[1:] > 0) & (np.diff(places) != 1)):
-            raise RuntimeError("The join moved the parts of a document")
-        firsts = np.flatnonzero(places <= 0)
+        if np.any((places > 0) & (np.diff(places, prepend=-1) != 1)):
+            raise RuntimeError("A join moved the parts of a document")
+        firsts = np.flatnonzero(places == 0)
+        data, offsets = flat_bytes(rows["part"])
         headers = pa.RecordBatch.from_struct_array(rows["header"].take(firsts))
-        return finish(headers, rows["part"], places, np.append(firsts, len(places)))
+        return finish(headers, data, offsets[np.append(firsts, len(places))])
 
     def reassemble(batches: Batches) -> Batches:
-        pending, size = [], 0
+        pending = []
         for batch in batches:
-            size += len(batch)
-            if size >= _PARTS_AT_ONCE and 0 < (cut := _last_beginning(batch)):
-                yield whole_rows([*pending, batch[:cut]])
-                pending, size, batch = [], len(batch) - cut, batch[cut:]
+            last_begins = len(batch) - 1 - batch["place"][-1].as_py()
+            if last_begins > 0:
+                yield whole_rows([*pending, batch[:last_begins]])
+                pending, batch = [], batch[last_begins:]
             pending.append(batch)
-        if size:
+        if pending:
             yield whole_rows(pending)
 
-    return map_batches(parts.select("header", "place", "part"), reassemble, schema)
-
-
-def _last_beginning(batch: pa.RecordBatch) -> int:
-    """The row at which the last document of the batch begins; negative if that was earlier."""
-    return len(batch) - 1 - max(batch["place"][-1].as_py(), 0)
+    return map_batches(parts, reassemble, schema)
 
 
-def _ids(
-    headers: pa.RecordBatch, parts: pa.Array, places: np.ndarray, bounds: np.ndarray
-) -> pa.RecordBatch:
+def _ids(headers: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
     """Put the ids of rare words, in their order, into the places that the broadcast left open."""
-    is_open = parts.is_null().to_numpy(zero_copy_only=False) & (places >= 0)
-    source = np.where(is_open, len(parts) + offsets_of(is_open)[:-1], np.arange(len(parts)))
-    data, offsets = flat_bytes(pa.concat_arrays([parts, headers["rare"].flatten()]).take(source))
-    columns = id_columns(data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize)
+    rare, rare_offsets = flat_bytes(headers["rare"].flatten())
+    ids = data.view(ID_TYPE)
+    widths = np.ones(len(ids), np.int64)
+    widths[ids == _OPEN] = np.diff(rare_offsets) // ID_TYPE.itemsize
+    ids = np.repeat(ids, widths)
+    ids[ids == _OPEN] = rare.view(ID_TYPE)
+    columns = id_columns(ids, offsets_of(widths)[offsets // ID_TYPE.itemsize])
     return pa.record_batch({"doc_id": headers["doc_id"], **columns})
 
 
-def _texts(
-    headers: pa.RecordBatch, parts: pa.Array, places: np.ndarray, bounds: np.ndarray
-) -> pa.RecordBatch:
-    data, offsets = flat_bytes(parts)
-    edges = offsets[bounds].tolist()
-    texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(edges, edges[1:])]
+def _texts(headers: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets.tolist())]
     return headers.append_column("text", pa.array(texts, pa.string()))
