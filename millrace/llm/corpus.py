@@ -57,7 +57,7 @@ def with_texts(docs: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a fresh shared folder, which stays because they are read from it."""
-    return materialize(rows, work_folder(rows.sparkSession, purpose))
+    return materialize(rows, work_folder(rows.sparkSession, purpose), compression="zstd")
 
 
 def text_size(docs: DataFrame) -> int:
