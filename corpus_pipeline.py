@@ -58,8 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with ``n_tokens``, its ``ids``, and the ``text`` that they decode to."""
     vocabulary = Vocabulary.load()
-    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
-    return bpe.decode(encoded, vocabulary, keep=["doc_id", "n_tokens", "ids"])
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    # Without the table in between, every task would keep two Python processes.
+    encoded = stored(bpe.encode(docs, vocabulary).select("doc_id", n_tokens, "ids"), "token-ids")
+    return bpe.decode(encoded, vocabulary, keep=encoded.columns)
 
 
 STAGES = [
