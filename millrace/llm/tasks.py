@@ -24,9 +24,18 @@ _SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` on executors that need not have this package installed."""
+    """``mapInArrow`` on executors that need not have this package installed.
+
+    Python processes outlive their tasks, so each task hands its free memory back when it ends.
+    """
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(
