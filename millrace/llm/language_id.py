@@ -13,7 +13,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
@@ -145,9 +145,9 @@ def _sample(usable: DataFrame, sizes: Mapping[str, int], max_examples: int) -> D
     """Each language's texts of lowest hash. A filter first spares the shuffle all but a few."""
     quota = max_examples // max(len(sizes), 1)
     shares = [(language, 2 * (quota + 20) / size) for language, size in sizes.items()]
-    shares = usable.sparkSession.createDataFrame(shares, "lang string, share double")
+    shares = _small_table(usable.sparkSession, shares, lang="string", share="double")
     draw = F.xxhash64("text") / 2.0**64 + 0.5
-    few = usable.join(F.broadcast(shares), "lang").where(draw <= F.col("share"))
+    few = usable.join(shares, "lang").where(draw <= F.col("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     ranked = few.select("lang", "text").distinct().withColumn("rank", rank)
     return ranked.where(F.col("rank") <= quota)
@@ -163,8 +163,8 @@ def _fit_all(sample: DataFrame, contests: list[tuple[Sequence[str], Sequence[str
         for sign, side in zip((1, -1), sides)
         for language in side
     ]
-    roles = spark.createDataFrame(roles, "contest int, lang string, sign int")
-    examples = sample.join(F.broadcast(roles), "lang").repartition(4 * len(contests) + 1, "contest")
+    roles = _small_table(spark, roles, contest="int32", lang="string", sign="int32")
+    examples = sample.join(roles, "lang").repartition(4 * len(contests) + 1, "contest")
     fitted = examples.groupBy("contest").applyInArrow(_fit, "contest int, weights binary")
     weights = np.zeros((_FEATURES, len(contests)), np.float32)
     for contest, column in fitted.collect():
@@ -172,6 +172,12 @@ def _fit_all(sample: DataFrame, contests: list[tuple[Sequence[str], Sequence[str
     return weights
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **types: str) -> DataFrame:
+    """Rows to broadcast. Given as a plain list, they would start more Python on every executor."""
+    table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _fit(examples: pa.Table) -> pa.Table:
     """Fit one contest on whole texts and on short excerpts, which prepare it for short input."""
     examples = examples.sort_by([("rank", "ascending"), ("lang", "ascending")])
