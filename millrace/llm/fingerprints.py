@@ -9,6 +9,7 @@ estimates discount the bins that agree by chance (Li and Koenig, "b-bit minwise
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,13 @@ class Scheme:
         """The estimated Jaccard similarity, from 0 to 1, behind two fingerprints; null for null."""
         digits, by_chance = self.bits // 4, 2.0**-self.bits
         starts = F.lit(list(range(1, self.bins * digits, digits)))
-        agreeing = F.filter(
-            starts, lambda at: F.substring(one, at, digits) == F.substring(other, at, digits)
-        )
+
+        def agreeing_bins(both: Column) -> Column:
+            first, second = (partial(F.substring, both[i], len=digits) for i in (0, 1))
+            return F.filter(starts, lambda at: first(at) == second(at))
+
+        # Bytes can be indexed directly, whereas a text is walked from its start for every bin.
+        agreeing = let(F.array(one, other).cast("array<binary>"), agreeing_bins)
         estimate = (F.size(agreeing) / self.bins - by_chance) / (1 - by_chance)
         return F.when(F.isnotnull(one) & F.isnotnull(other), F.greatest(estimate, F.lit(0.0)))
 
