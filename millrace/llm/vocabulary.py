@@ -30,7 +30,8 @@ ID_COLUMNS = "ids array<int>, id_bytes binary"
 _SPACE = r"\s\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _STOPS = b".,;:!?"
-_WORD = rf" ?\p{{L}}++(?![^\x00-\x7F])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+# The JVM has a fast loop for greedy runs of characters but none for possessive ones.
+_WORD = rf" ?(?>\p{{L}}+)(?![^\x00-\x7F])|(?>[{_SPACE}]*)[^{_SPACE}]+|[{_SPACE}]+"
 _WORDS_PER_CALL = 2048
 
 
