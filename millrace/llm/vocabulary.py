@@ -70,11 +70,11 @@ class Vocabulary:
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = sorted(set(range(256)) - set(visible))
         to_bytes = {0x100 + number: byte for number, byte in enumerate(hidden)}
-        pieces = {
-            number: token.translate(to_bytes).encode("latin-1")
-            for token, number in self.tokenizer.get_vocab().items()
-        }
-        return pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+        spec = json.loads(self.definition)
+        tokens = {number: token for token, number in spec["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        pieces = [token.translate(to_bytes).encode("latin-1") for token in tokens.values()]
+        return pa.table({"id": pa.array(list(tokens), pa.int32()), "piece": pieces})
 
     def encode(self, words: Sequence[str]) -> pa.Array:
         """The ids of each word, packed as ``ID_TYPE``."""
