@@ -12,6 +12,8 @@ from millrace.session import is_local, scoped_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch for a Python function lies outside the heap twice, once in each process.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def materialize(rows: DataFrame, path: str, **options: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, so Spark may release the shuffle
     files behind the rows at once.
     """
-    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES | _SMALL_BATCHES):
         rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
