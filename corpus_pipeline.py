@@ -5,6 +5,9 @@ the last return the columns of ``docs``, extra ones included. A row without a ``
 out, and of rows that share one, that with the greatest text stays. No documents give no documents.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from millrace.llm.near_dedup import near_duplicate_groups
 from millrace.llm.queries import read
 from millrace.llm.substring_dedup import remove_repeats
 from millrace.llm.vocabulary import Vocabulary
-from millrace.storage import Scratch
+from millrace.session import build_session
+from millrace.storage import Scratch, SharedPath, materialize
 
 MIN_LANGUAGE_SCORE = 0.55
 
@@ -81,3 +85,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.store(stage(spark, docs, sf_dir))
         name, last_stage = STAGES[-1]
         return stored(last_stage(spark, docs, sf_dir), name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, keeping each stage's result in a folder of its name below ``output``.
+
+    A folder gets that name only once it is complete, and a stage that has one is not run again. A
+    run that was ended therefore goes on after its last finished stage; other tables need another
+    ``output``.
+    """
+    docs, folder = read(spark, sf_dir), SharedPath(spark, output)
+    for name, stage in STAGES:
+        result = folder / name
+        if not result.exists():
+            draft = folder / f"{name}.unfinished-{uuid.uuid4().hex[:12]}"
+            materialize(stage(spark, docs, sf_dir), str(draft))
+            draft.move_to(result)
+        docs = spark.read.parquet(str(result))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--tables", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a shared folder for each stage's result")
+    arguments = parser.parse_args()
+    run_into(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

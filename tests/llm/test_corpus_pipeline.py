@@ -64,3 +64,26 @@ def test_without_labels_only_texts_without_letters_go(spark, corpus, tmp_path):
 def test_no_documents_give_no_tokens(spark, corpus, tmp_path):
     write_parquet(tmp_path / "documents.parquet", [], SCHEMA)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_an_ended_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def short_texts(spark, docs, sf_dir):
+        calls.append("short")
+        return docs.where("n_chars < 10")
+
+    def ids_on_second_try(spark, docs, sf_dir):
+        calls.append("ids")
+        if calls.count("ids") == 1:
+            return docs.select(F.raise_error("ended").cast("long").alias("doc_id"))
+        return docs.select("doc_id")
+
+    stages = [("short", short_texts), ("ids", ids_on_second_try)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    places = str(tmp_path), str(tmp_path / "stages")
+    with pytest.raises(Exception, match="ended"):
+        corpus_pipeline.run_into(spark, *places)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_into(spark, *places), "doc_id") == [(1,), (2,), (3,)]
+    assert calls == ["short", "ids", "ids"]
