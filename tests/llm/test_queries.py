@@ -1,4 +1,4 @@
-"""The corpus queries over whole sample tables, against the models and the tokenizer library."""
+"""The corpus queries over whole sample tables, against SQL, models and the tokenizer library."""
 
 import html
 import os
@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm import queries
+from millrace.llm.expected import CONTAMINATION_SQL, NEAR_COPY_GROUPS_SQL, REPEATED_WORDS_SQL
+from tests.compare import run_sql
 from tests.llm import models
 from tests.llm.builders import by_id
 
@@ -35,6 +37,10 @@ def whole(result):
     return by_id(result, *result.columns[1:])
 
 
+def stated(statement, tables):
+    return {row[0]: row[1:] for row in run_sql(statement, tables)[1]}
+
+
 def digest(content):
     return sha256(content).hexdigest()
 
@@ -47,7 +53,9 @@ def test_benchmark_contamination(spark, tables):
     items = pairs(tables, "benchmark", "item_id", "text").items()
     modelled = models.contamination(texts_in(tables), items)
     assert any(verdict for *_, verdict in modelled.values())
-    assert whole(queries.benchmark_contamination(spark, tables)) == {
+    found = whole(queries.benchmark_contamination(spark, tables))
+    assert found == stated(CONTAMINATION_SQL, tables)
+    assert found == {
         key: (words, hit, len(ids), digest(",".join(ids).encode()), verdict)
         for key, (words, hit, ids, verdict) in modelled.items()
     }
@@ -70,8 +78,9 @@ def test_token_counts(spark, small, library_ids):
 
 
 def test_near_duplicates(spark, tables):
-    expected = models.near_duplicate_groups(texts_in(tables))
-    assert whole(queries.near_duplicates(spark, tables)) == expected
+    found = whole(queries.near_duplicates(spark, tables))
+    assert found == stated(NEAR_COPY_GROUPS_SQL, tables)
+    assert found == models.near_duplicate_groups(texts_in(tables))
 
 
 def test_license_labels(spark, tables):
@@ -89,7 +98,9 @@ def test_license_labels(spark, tables):
 
 
 def test_repeated_passages(spark, tables):
-    assert whole(queries.repeated_passages(spark, tables)) == {
+    found = whole(queries.repeated_passages(spark, tables))
+    assert found == stated(REPEATED_WORDS_SQL, tables)
+    assert found == {
         key: (words, removed, digest(b" ".join(kept)))
         for key, (words, removed, kept) in models.without_repeats(texts_in(tables)).items()
     }
