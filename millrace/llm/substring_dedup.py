@@ -82,8 +82,8 @@ def _trace_windows(
 ) -> DataFrame:
     """Runs of windows that also stand in an earlier document, their ``origin``.
 
-    The windows of a crowded anchor are salted over several groups. Those that are the first in
-    their group then meet once more, by their own hashes, and at most once per salt.
+    The windows of a crowded anchor are salted over several groups. Those that no earlier document
+    of their group holds are then traced across the groups.
     """
     groups = group_count(docs, size, sizing.traced_bytes)
     # There are fewer windows than half the bytes, which bounds the broadcast of crowded anchors.
@@ -92,15 +92,30 @@ def _trace_windows(
     salts = loads.agg(F.ceil(F.sum("n_windows") / limit).alias("salts"))
     crowded = F.broadcast(scratch.store(salts.where("salts > 1")))
 
-    def trace(rows: DataFrame, group: Column, is_salted: Column) -> DataFrame:
-        columns = [group.alias("group"), is_salted.alias("is_salted"), "doc_id", "start", "hashes"]
-        return rows.select(columns).groupBy("group").applyInArrow(_trace_group, _TRACE_SCHEMA)
-
     stretches = _stretches(docs, window, with_hashes=True).join(crowded, "anchor", "left")
     salt = F.pmod(F.xxhash64("doc_id"), "salts")
-    traced = scratch.store(trace(stretches, _bucket(groups, "anchor", salt), salt.isNotNull()))
-    across_salts = trace(traced.where("origin IS NULL"), _bucket(groups, "hashes"), F.lit(False))
-    return traced.where("origin IS NOT NULL").union(across_salts)
+    keys = _bucket(groups, "anchor", salt).alias("group"), salt.isNotNull().alias("is_salted")
+    grouped = stretches.select(*keys, "doc_id", "start", "hashes").groupBy("group")
+    traced = scratch.store(grouped.applyInArrow(_trace_group, _TRACE_SCHEMA))
+    across_salts = _trace_across_salts(traced.where("origin IS NULL"))
+    return traced.where("origin IS NOT NULL").drop("hashes").unionByName(across_salts)
+
+
+def _trace_across_salts(undecided: DataFrame) -> DataFrame:
+    """Trace single windows, whose ``origin_start`` is their first place in their own document.
+
+    Only those first places meet, so a window comes at most once per salt however often a document
+    repeats it. The origin found then goes to all places of the window in that document.
+    """
+    place = F.struct(F.col("doc_id").alias("origin"), "origin_start")
+    origins = (
+        undecided.where("start = origin_start")
+        .withColumn("earliest", F.min(place).over(Window.partitionBy("hashes")))
+        .select("doc_id", "hashes", "earliest.*")
+        .where("origin < doc_id")
+    )
+    places = undecided.select("doc_id", "hashes", "start", F.lit(1).alias("n_windows"))
+    return places.join(origins, ["doc_id", "hashes"]).drop("hashes")
 
 
 def _stretches(docs: DataFrame, window: int, with_hashes: bool) -> DataFrame:
@@ -140,7 +155,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _trace_group(stretches: pa.Table) -> pa.Table:
-    """The group's runs of repeated windows, and without an origin its salted first occurrences."""
+    """The group's runs of repeated windows, and without an origin all its other salted windows."""
     stretches = stretches.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = arrays.flat_bytes(stretches["hashes"])
     hashes, counts = data.view(np.int64), np.diff(offsets) // 8
@@ -169,9 +184,14 @@ def _trace_group(stretches: pa.Table) -> pa.Table:
         "n_windows": np.diff(runs),
     }
     is_salted = np.repeat(stretches["is_salted"].to_numpy(), counts)
-    is_open = is_salted & (first == np.arange(len(first)))
+    is_open = is_salted & (doc[first] == doc)
     open_hashes = arrays.binary_array(hashes[is_open], 8 * np.arange(is_open.sum() + 1))
-    undecided = {"doc_id": doc[is_open], "start": place[is_open], "hashes": open_hashes}
+    undecided = {
+        "doc_id": doc[is_open],
+        "start": place[is_open],
+        "origin_start": place[first[is_open]],
+        "hashes": open_hashes,
+    }
     return pa.concat_tables([pa.table(repeats), pa.table(undecided)], promote_options="default")
 
 

@@ -34,6 +34,16 @@ def test_planted_passages_match_the_model(spark, sizing):
     assert_matches_the_model(spark, dict(zip(ids, texts)), 50, sizing)
 
 
+@pytest.mark.parametrize("sizing, copies", [(Sizing(), 1500), (CRAMPED, 30)])
+def test_an_excerpt_after_a_very_common_passage_goes_too(spark, sizing, copies):
+    passage = Prose(2).words(200)
+    texts = {
+        key: " ".join([*passage, f"before{key}", *passage[key % 140 :][:60], f"after{key}"])
+        for key in range(copies)
+    }
+    assert_matches_the_model(spark, texts, 50, sizing)
+
+
 def test_chance_repeats_of_short_windows_match_the_model(spark):
     draw = Prose(1).random
     texts = {key: " ".join(draw.choices(["a", "b", "ab"], k=key % 40)) for key in range(150)}
