@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.cdc.log import CREATE, DELETE, LOG_ORDER
 from millrace.functions.emails import email_domain
-from millrace.sinks.keyed_table import TotalsTable
+from millrace.sinks.fan_out import cached
+from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.streaming.runner import StreamSettings, run_batches
 
 
@@ -23,18 +24,38 @@ def domain_increments(changes: DataFrame) -> DataFrame:
 
 def keep_domain_counts(
     snapshot: DataFrame, later_changes: DataFrame, path: str, settings: StreamSettings
-) -> TotalsTable:
-    """Store the users per email domain and update that from a stream of changes, each once."""
-    table = TotalsTable(snapshot.sparkSession, path, "email_domain", "user_count")
-    one = F.lit(1).cast("long").alias("user_count")
-    table.add(snapshot.select(email_domain(F.col("email")).alias("email_domain"), one), -1)
-
-    def add(batch: DataFrame, number: int) -> None:
-        if not table.add(batch, number):
-            # The stream saves its state only for a batch that has been computed in full.
-            batch.write.format("noop").mode("append").save()
+) -> KeyedTable:
+    """Store the ``user_count`` per email domain and update that from a stream of changes.
+
+    The stream's state sums the changes, each once. A stored row is that sum plus the domain's
+    ``snapshot_count``, so a repeated batch changes nothing. Domains that count zero are hidden.
+    """
+    layout = snapshot.sparkSession, path, ["email_domain"], ["as_of_batch"]
+    domains = snapshot.groupBy(email_domain(F.col("email")).alias("email_domain"))
+    initial = _counts(domains.agg(F.count("*").alias("snapshot_count"), F.lit(0).alias("net")), -1)
+    table = KeyedTable(*layout).create(initial.schema)
+    if table.read().isEmpty():
+        table.upsert(initial)
+
+    def update(sums: DataFrame, number: int) -> None:
+        with cached(sums):
+            known = table.read(among=sums).select("email_domain", "snapshot_count")
+            table.upsert(_counts(sums.join(known, "email_domain", "left"), number))
 
     needed = later_changes.select(*LOG_ORDER, "op", "old_email", "new_email")
     increments = domain_increments(needed.dropDuplicates(list(LOG_ORDER)))
-    run_batches(increments, add, settings)
-    return table
+    sums = increments.groupBy("email_domain").agg(F.sum("user_count").alias("net"))
+    run_batches(sums, update, settings, "update")
+    return KeyedTable(*layout, tombstone=DELETED)
+
+
+def _counts(domains: DataFrame, batch: int) -> DataFrame:
+    """The rows to store for domains with a ``snapshot_count`` and a ``net`` change since."""
+    user_count = F.coalesce("snapshot_count", F.lit(0)) + F.col("net")
+    return domains.select(
+        "email_domain",
+        user_count.alias("user_count"),
+        "snapshot_count",
+        F.lit(batch).cast("long").alias("as_of_batch"),
+        (user_count == 0).alias(DELETED),
+    )

@@ -116,7 +116,7 @@ def stream_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
     users, changes = snapshot(spark, tables), USERS.changes(replay.stream, after=SNAPSHOT_POSITION)
     for _ in replay.deliveries():
         counts = keep_domain_counts(users, changes, work / "counts", work.settings)
-    return counts.read()
+    return counts.read().select("email_domain", "user_count")
 
 
 def captured_user_profile_job(spark: SparkSession, tables: str) -> DataFrame:

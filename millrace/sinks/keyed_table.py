@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.latest import latest_per_key
@@ -66,27 +65,3 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._version).select(*map(quoted, rows.columns))
-
-
-class TotalsTable:
-    """A stored sum per key that takes each numbered batch of increments exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, amount: str):
-        self._folder = SegmentedFolder(spark, path)
-        self._key, self._amount = key, amount
-
-    def add(self, increments: DataFrame, number: int) -> bool:
-        """Add the increments unless this number or a higher one was added; tell if they were."""
-        commit = self._folder.current()
-        if commit and commit.note and commit.note["number"] >= number:
-            return False
-        self._folder.append(increments, self._sums, {"number": number})
-        return True
-
-    def read(self) -> DataFrame:
-        """The keys whose sum is not zero."""
-        return self._sums(self._folder.read(self._folder.current()))
-
-    def _sums(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(self._key).agg(F.sum(self._amount).alias(self._amount))
-        return sums.where(F.col(self._amount) != 0)

@@ -178,7 +178,26 @@ def test_domain_counts_take_a_change_once_across_restarts(spark, settings, tmp_p
     run()
     forget_last_batch(settings)
     log.add(move, change("d", 9, 2, old=BLANK))
-    assert rows_of(run().read()) == [("", -1), ("b.example", 1)]
+    assert rows_of(run().read(), "email_domain", "user_count") == [("", -1), ("b.example", 1)]
+
+
+def test_domain_counts_add_the_snapshot_to_sums_in_the_stream_state(spark, settings, tmp_path):
+    log = Inbox(spark, tmp_path / "log", CHANGE_LOG_SCHEMA)
+
+    def counts(users):
+        snapshot = users_frame(spark, users)
+        table = keep_domain_counts(snapshot, log.stream, str(tmp_path / "counts"), settings)
+        return rows_of(table.read(), "email_domain", "user_count")
+
+    assert counts({1: ANN, 2: BO}) == [("a.example", 1), ("b.example", 1)]
+    log.add(change("d", 1, 1, old=ANN))
+    assert counts({}) == [("b.example", 1)]
+    forget_last_batch(settings)
+    log.add(change("c", 3, 2, new=ANN), change("c", 4, 3, new=ANN))
+    assert counts({}) == [("a.example", 2), ("b.example", 1)]
+
+    state = spark.read.format("statestore").load(str(settings.folder(spark, "stream")))
+    assert rows_of(state, "key.*", "value.*") == [("a.example", 1)]
 
 
 @few_examples
