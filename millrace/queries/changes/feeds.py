@@ -20,7 +20,6 @@ from millrace.cdc.log import LOG_ORDER, TABLE, USER_COLUMNS, flat_images
 from millrace.cdc.profiles import keep_profiles
 from millrace.cdc.replicate import replicate
 from millrace.cdc.summary import keep_domain_counts
-from millrace.functions import clock
 from millrace.operators import routing
 from millrace.operators.addresses import ADDRESS_DETAILS
 from millrace.operators.records import POSITION
@@ -30,7 +29,7 @@ from millrace.queries.workspace import Workspace
 from millrace.sinks.catalog import ensure_database, ensure_table
 from millrace.sinks.fan_out import split_rejects
 from millrace.sinks.folders import folder_sink, topic_folder_sink
-from millrace.sources.replay import Replay, replay_table, together
+from millrace.sources.feeds import OpenFeed, table_feed, together
 from millrace.sources.tables import USERS_SCHEMA, read_table, stream_table, table_path
 from millrace.storage import Scratch, materialize
 from millrace.streaming.runner import run_stream
@@ -93,13 +92,15 @@ def cdc_publish(spark: SparkSession, tables: str) -> DataFrame:
         return materialize(sequence_by_key(accepted(marked)), work / "user-changes")
 
 
-def change_replication_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the change topic into a stored copy of the users table, restarting between batches."""
+def change_replication_job(
+    spark: SparkSession, tables: str, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Stream the change topic into a stored copy of the users table."""
     work = Workspace(spark, "replication")
-    replay = replay_table(spark, tables, "change_messages")
+    source = feed(spark, tables, "change_messages")
     quarantine = folder_sink(work / "quarantine")
-    for _ in replay.deliveries():
-        copy = replicate(replay.stream, work / "users", quarantine, work.settings)
+    for _ in source.deliveries():
+        copy = replicate(source.stream, work / "users", quarantine, work.settings)
     return copy.read().select("id", *USER_COLUMNS, *LOG_ORDER)
 
 
@@ -109,20 +110,24 @@ def cdc_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
     return delivery_audit(accepted(decoded))
 
 
-def stream_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the snapshot's users per email domain and keep that current from the replayed log."""
+def stream_domain_counts(
+    spark: SparkSession, tables: str, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Count the snapshot's users per email domain and keep that current from the streamed log."""
     work = Workspace(spark, "domain-counts")
-    replay = _replay_log(spark, tables)
-    users, changes = snapshot(spark, tables), USERS.changes(replay.stream, after=SNAPSHOT_POSITION)
-    for _ in replay.deliveries():
+    source = feed(spark, tables, "change_log")
+    users, changes = snapshot(spark, tables), USERS.changes(source.stream, after=SNAPSHOT_POSITION)
+    for _ in source.deliveries():
         counts = keep_domain_counts(users, changes, work / "counts", work.settings)
     return counts.read().select("email_domain", "user_count")
 
 
-def captured_user_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+def captured_user_profile_job(
+    spark: SparkSession, tables: str, feed: OpenFeed = table_feed
+) -> DataFrame:
     """Keep each database user with all its addresses stored, from the log and the address topic."""
     work = Workspace(spark, "user-profiles")
-    log, messages = _replay_log(spark, tables), replay_table(spark, tables, "entity_messages")
+    log, messages = feed(spark, tables, "change_log"), feed(spark, tables, "entity_messages")
     users, changes = snapshot(spark, tables), USERS.changes(log.stream, after=SNAPSHOT_POSITION)
     addresses = routing.addresses(routing.entities(messages.stream, ADDRESS_DETAILS))
     for _ in together(log, messages):
@@ -130,11 +135,6 @@ def captured_user_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.read().select("id", *USER_COLUMNS, "address_count", "addresses")
 
 
-def _replay_log(spark: SparkSession, tables: str) -> Replay:
-    order = {"lanes": TABLE, "progress": clock.epoch_micros(F.col("changed_at"))}
-    return replay_table(spark, tables, "change_log", time="changed_at", **order)
-
-
 def _event_columns() -> list[Column | str]:
     source = [F.col("source")[name].alias(f"source_{name}") for name in SOURCE_FIELDS]
     return ["id", "op", *source, *flat_images()]

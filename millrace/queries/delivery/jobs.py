@@ -13,7 +13,7 @@ from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
 from millrace.session import default_parallelism
 from millrace.sinks.folders import read_folder
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.sources.replay import replay_table
+from millrace.sources.feeds import OpenFeed, table_feed
 from millrace.sources.tables import MESSAGE_SCHEMA, table_path
 from millrace.streaming.runner import run_stream
 
@@ -47,13 +47,15 @@ def document_warehouse_job(
     return KeyedTable(spark, work / "users", ["user_id"], ["modified_at", "doc_key"]).read()
 
 
-def warehouse_user_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay user messages into a table in which each user's newest message is its whole row."""
+def warehouse_user_upsert(
+    spark: SparkSession, tables: str, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Stream user messages into a table in which each user's newest message is its whole row."""
     work = Workspace(spark, "user-warehouse")
-    replay = replay_table(spark, tables, "entity_messages")
-    users = routing.users(routing.entities(replay.stream, USER_DETAILS))
+    source = feed(spark, tables, "entity_messages")
+    users = routing.users(routing.entities(source.stream, USER_DETAILS))
     table = KeyedTable(spark, work / "users", ["user_id"], MESSAGE_ORDER).create(users.schema)
-    for _ in replay.deliveries():
+    for _ in source.deliveries():
         run_stream(users, table, work.settings)
     return table.read().select("user_id", *USER_DETAILS, "msg_ts")
 

@@ -15,9 +15,9 @@ from millrace.plans.job import Job, Mode
 from millrace.queries.enrichment.batch import publication_summary
 from millrace.queries.workspace import Workspace, texts
 from millrace.sinks import Sink
-from millrace.sources.replay import replay_table
+from millrace.sources.feeds import OpenFeed, table_feed
 from millrace.sources.tables import stream_table, table_path
-from millrace.streaming.clocks import RecordClock, WallClock
+from millrace.streaming.clocks import LATENESS, RecordClock, WallClock
 from millrace.streaming.debounce import debounce_on_wall_clock, stop_when_released
 from millrace.streaming.enrichment import alert_stream, enrichment_stream
 from millrace.streaming.timed import stop_when_idle
@@ -71,27 +71,38 @@ def user_enrichment_wall_clock_job(
     return latest_per_key(summaries, ["user_id"], ["enriched_at"])
 
 
-def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the messages in several batches and emit on every message and timeout."""
+def stream_enrich(
+    spark: SparkSession, tables: str, lateness: timedelta = LATENESS, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Stream the messages and emit on every message and timeout.
+
+    Emissions are only appended, unless a message is later than ``lateness``. The stored batches
+    that such a message changes are replaced.
+    """
     work = Workspace(spark, "emissions")
-    replay = replay_table(spark, tables, "entity_messages")
-    routed = routing.entities(replay.stream, [*USER_DETAILS, "address_id"])
+    source = feed(spark, tables, "entity_messages")
+    routed = routing.entities(source.stream, [*USER_DETAILS, "address_id"])
     consumer = enrichment_stream(
-        spark, _emission_sink(work), work.settings, RecordClock(replay.lateness)
+        spark, _emission_sink(work), work.settings, RecordClock(lateness, revise=True)
     )
-    for is_last in replay.deliveries():
+    for is_last in source.deliveries():
         consumer.run(routed, final=is_last)
     return work.results(EMISSION_SCHEMA)
 
 
-def stream_missing_address_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the messages and raise an alert whenever a user's timeout finds no live address."""
+def stream_missing_address_alerts(
+    spark: SparkSession, tables: str, lateness: timedelta = LATENESS, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Stream the messages and raise an alert whenever a user's timeout finds no live address.
+
+    A message that is later than ``lateness`` has the stored alerts revised.
+    """
     work = Workspace(spark, "alerts")
-    replay = replay_table(spark, tables, "entity_messages")
-    routed = routing.entities(replay.stream)
+    source = feed(spark, tables, "entity_messages")
+    routed = routing.entities(source.stream)
     sink = work.selecting("user_id", F.col("msg_ts").alias("alert_at"), "user_count")
-    consumer = alert_stream(spark, sink, work.settings, replay.lateness)
-    for is_last in replay.deliveries():
+    consumer = alert_stream(spark, sink, work.settings, lateness, revise=True)
+    for is_last in source.deliveries():
         consumer.run(routed, final=is_last)
     return work.results("user_id string, alert_at timestamp_ntz, user_count bigint")
 

@@ -9,7 +9,7 @@ from millrace.functions import clock
 from millrace.operators.routing import entities, route_messages
 from millrace.queries.workspace import Workspace
 from millrace.sources import topics
-from millrace.sources.replay import replay_table
+from millrace.sources.feeds import OpenFeed, table_feed
 from millrace.sources.tables import MESSAGE_SCHEMA, read_table, stream_files, stream_table
 from millrace.streaming.counters import keep_table_current, route_counts, user_activity
 from millrace.streaming.dedup import drop_resent
@@ -49,12 +49,12 @@ def consumer_backlog(spark: SparkSession, tables: str) -> DataFrame:
     return topics.backlog(messages, read_table(spark, tables, "offset_commits"))
 
 
-def stream_drop_resent(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the messages, restarting between batches, and let each through once only."""
+def stream_drop_resent(spark: SparkSession, tables: str, feed: OpenFeed = table_feed) -> DataFrame:
+    """Stream the messages and let each through once only, even across restarts."""
     work = Workspace(spark, "distinct-messages")
-    replay = replay_table(spark, tables, "entity_messages")
-    distinct = drop_resent(replay.stream.select("topic", "msg_ts", "msg_key", "msg_value"))
-    for _ in replay.deliveries():
+    source = feed(spark, tables, "entity_messages")
+    distinct = drop_resent(source.stream.select("topic", "msg_ts", "msg_key", "msg_value"))
+    for _ in source.deliveries():
         run_stream(distinct, work.sink, work.settings)
     return work.results(distinct.schema)
 

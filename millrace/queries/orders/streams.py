@@ -10,8 +10,9 @@ from millrace.operators.routing import entities
 from millrace.queries.workspace import POSITION_SCHEMA, Workspace, texts
 from millrace.sinks.fan_out import cached, split_rejects
 from millrace.sinks.folders import folder_sink
-from millrace.sources.replay import replay_table, together
+from millrace.sources.feeds import OpenFeed, table_feed, together
 from millrace.sources.tables import read_table, stream_table, table_path
+from millrace.streaming.clocks import LATENESS
 from millrace.streaming.debounce import debounce_on_record_clock
 from millrace.streaming.enrichment import order_address_stream, orders_and_addresses
 from millrace.streaming.runner import run_stream
@@ -26,16 +27,26 @@ def order_processing_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_debounce_orders(
-    spark: SparkSession, tables: str, key: str = "order_id", quiet: timedelta = timedelta(minutes=5)
+    spark: SparkSession,
+    tables: str,
+    key: str = "order_id",
+    quiet: timedelta = timedelta(minutes=5),
+    lateness: timedelta = LATENESS,
+    feed: OpenFeed = table_feed,
 ) -> DataFrame:
-    """Replay the orders and release the latest message of each ``key`` once that has gone quiet."""
+    """Stream the orders and release the latest message of each ``key`` once that has gone quiet.
+
+    A message that is later than ``lateness`` has the stored releases revised.
+    """
     work = Workspace(spark, "settled-orders")
-    replay = replay_table(spark, tables, "order_messages")
+    source = feed(spark, tables, "order_messages")
     details = [name for name in ("status", "quantity", "price") if name != key]
-    orders = _orders(replay.stream, key, *details)
+    orders = _orders(source.stream, key, *details)
     sink = split_rejects(work.sink, folder_sink(work / "rejects"))
-    for is_last in replay.deliveries():
-        debounce_on_record_clock(orders, key, quiet, replay.lateness, sink, work.settings, is_last)
+    for is_last in source.deliveries():
+        debounce_on_record_clock(
+            orders, key, quiet, lateness, sink, work.settings, is_last, revise=True
+        )
     return work.results(
         f"{texts(key)}, published_at timestamp_ntz, {texts(*details)}, burst_size bigint"
     )
@@ -55,19 +66,23 @@ def stream_order_customer_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return work.results(with_customer(orders, users).schema).drop("msg_ts")
 
 
-def stream_orders_with_address(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay both topics and give each order the addresses its customer sent in the past hour."""
+def stream_orders_with_address(
+    spark: SparkSession, tables: str, lateness: timedelta = LATENESS, feed: OpenFeed = table_feed
+) -> DataFrame:
+    """Stream both topics and give each order the addresses its customer sent in the past hour.
+
+    A message that is later than ``lateness`` has the stored orders revised.
+    """
     work = Workspace(spark, "addressed-orders")
-    orders = replay_table(spark, tables, "order_messages")
-    customers = replay_table(spark, tables, "entity_messages")
+    orders = feed(spark, tables, "order_messages")
+    customers = feed(spark, tables, "entity_messages")
     both = orders_and_addresses(
         _orders(orders.stream, "order_id", "customer_id"),
         entities(customers.stream, ["address_id", "city"]),
     )
     address = ("last_address.address_id", "last_address.city")
     sink = work.selecting(*POSITION, "order_id", "customer_id", "live_addresses", *address)
-    lateness = max(orders.lateness, customers.lateness)
-    consumer = order_address_stream(spark, sink, work.settings, lateness)
+    consumer = order_address_stream(spark, sink, work.settings, lateness, revise=True)
     for is_last in together(orders, customers):
         consumer.run(both, final=is_last)
     return work.results(

@@ -22,6 +22,9 @@ from millrace.streaming.watermarks import END_OF_TIME, Ending, watermarked
 # The column that says which of several united streams a record came from.
 INPUT = "input"
 
+# How long results wait for stragglers, unless told otherwise.
+LATENESS = timedelta(minutes=10)
+
 _OFFSETS_PER_STATE_ROW = 512
 _STEPS_PER_DELAY = 16
 _MILLISECOND = 1000

@@ -1,15 +1,19 @@
 """Debounce a stream with session windows. The state is one record per open burst."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions import clock
+from millrace.operators.debounce import debounce
 from millrace.operators.records import MESSAGE_ORDER, POSITION
 from millrace.operators.rejects import REJECT_REASON, mark_rejects, require_field
+from millrace.operators.reuse import quoted
 from millrace.sinks import Sink
+from millrace.streaming.revision import History, Span
 from millrace.streaming.runner import StreamSettings, heartbeat, run_stream, stop_when
 from millrace.streaming.watermarks import (
     END_OF_TIME,
@@ -52,10 +56,12 @@ def debounce_on_record_clock(
     sink: Sink,
     settings: StreamSettings,
     final: bool = False,
+    revise: bool = False,
 ) -> StreamingQuery:
     """Debounce by the records' own times, waiting ``lateness`` for stragglers.
 
     A record whose own quiet period is over by then comes through at once, marked as too late.
+    With ``revise`` it counts like any other, and the batches that it changes are delivered anew.
     ``final`` declares the input complete and releases the bursts that are still open.
     """
     spark = records.sparkSession
@@ -75,7 +81,44 @@ def debounce_on_record_clock(
         sink(batch.where(~(is_beside & is_held)), settings.label(spark, number))
 
     rows = released.unionByName(beside, allowMissingColumns=True)
-    return ending.run(rows, deliver, (lambda: END_OF_TIME) if final else None)
+    handle = partial(_deliver_revised, key, quiet, sink, settings) if revise else deliver
+    return ending.run(rows, handle, (lambda: END_OF_TIME) if final else None)
+
+
+def _deliver_revised(
+    key: str, quiet: timedelta, sink: Sink, settings: StreamSettings, batch: DataFrame, number: int
+) -> None:
+    """Deliver a batch's bursts, and again those of earlier batches that its late records bear on.
+
+    The state misses a late record or the burst that it continues, and a burst can be of any
+    length. So the bursts of a key that has had one come from all of its archived records.
+    """
+    spark, time, wait = batch.sparkSession, clock.epoch_micros(F.col("msg_ts")), clock.micros(quiet)
+    label = settings.label(spark, number)
+    history = History(settings.folder(spark, "history"), quiet)
+    before, now = batch_watermarks(spark, settings, number)
+    # A watermark also closes the burst that ends exactly on it.
+    history.note(label, Span(before - wait + 1, now - wait + 1))
+    is_beside = F.col(REJECT_REASON).eqNullSafe(TOO_LATE)
+    is_placed = F.col(key).isNotNull() & time.isNotNull()
+    marked = batch.withColumns(
+        {"_late": is_beside & is_placed & (time <= before), "_number": F.lit(number).cast("long")}
+    )
+    history.add(marked, label)
+
+    archive, columns = history.records(marked.schema), [*map(quoted, batch.columns)]
+    late_keys = archive.where("_late").select(key).distinct()
+    arrivals = archive.where(is_beside).drop("published_at", "burst_size", REJECT_REASON)
+    redone = debounce(arrivals.join(late_keys, key, "left_semi"), key, quiet)
+    punctual = archive.where(~is_beside).join(late_keys, key, "left_anti")
+    bursts = punctual.unionByName(redone, allowMissingColumns=True).where(is_placed)
+
+    own = archive.where(F.col("_number") == number)
+    sink(own.where(~is_beside & ~is_placed).select(columns), f"{label}-aside")
+    earliest = own.where("_late").agg(F.min(time)).first()[0]
+    for delivered, span in history.spans():
+        if delivered == label or (earliest is not None and earliest - wait < span.end):
+            sink(bursts.where(span.holds()).select(columns), delivered)
 
 
 def debounce_on_wall_clock(

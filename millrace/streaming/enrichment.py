@@ -32,10 +32,12 @@ def alert_stream(
     settings: StreamSettings,
     lateness: timedelta,
     timing: Timing = Timing(),
+    revise: bool = False,
 ) -> TimedStream:
     """A consumer of routed records that delivers their ``missing_address_alerts``."""
     release = deliver_due(partial(missing_address_alerts, timing=timing), sink)
-    return TimedStream(spark, release, _reach(timing), RecordClock(lateness), settings)
+    timekeeper = RecordClock(lateness, revise=revise)
+    return TimedStream(spark, release, _reach(timing), timekeeper, settings)
 
 
 def orders_and_addresses(orders: DataFrame, routed: DataFrame) -> DataFrame:
@@ -52,6 +54,7 @@ def order_address_stream(
     settings: StreamSettings,
     lateness: timedelta,
     retention: timedelta = Timing.retention,
+    revise: bool = False,
 ) -> TimedStream:
     """A consumer that gives each order its customer's live addresses, as ``look_up_addresses``.
 
@@ -61,7 +64,7 @@ def order_address_stream(
     def matched(records: DataFrame) -> DataFrame:
         return look_up_addresses(records.drop(INPUT), retention, "customer_id")
 
-    timekeeper = RecordClock(lateness, inputs=("orders", "addresses"))
+    timekeeper = RecordClock(lateness, inputs=("orders", "addresses"), revise=revise)
     reach = Reach(memory=retention, key="customer_id")
     return TimedStream(spark, deliver_due(matched, sink), reach, timekeeper, settings)
 

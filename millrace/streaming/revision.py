@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions import clock
 from millrace.sinks.folders import folder_sink, read_folder
@@ -41,6 +42,10 @@ class History:
     def add(self, records: DataFrame, label: str) -> None:
         folder_sink(self._records)(records, label)
 
+    def records(self, schema: StructType) -> DataFrame:
+        """The records of all batches."""
+        return read_folder(self._spans.spark, self._records, schema)
+
     def note(self, label: str, span: Span) -> None:
         """Remember a batch's span. The first batch also answers for all earlier times."""
         names = self._spans.names()
@@ -49,15 +54,18 @@ class History:
         if span.start < span.end:
             (self._spans / f"{label}_{span.start}_{span.end}").make_folder()
 
+    def spans(self) -> Iterator[tuple[str, Span]]:
+        """Label and span of each batch in which results fell due."""
+        for name in self._spans.names():
+            label, *edges = name.split("_")
+            yield label, Span(*map(int, edges))
+
     def affected_by(self, late: DataFrame, until: int) -> Iterator[tuple[str, Span, DataFrame]]:
         """Label, span and records of each batch before ``until`` that late records bear on."""
         time = clock.epoch_micros(F.col("msg_ts"))
         by_day = late.groupBy(clock.period(F.col("msg_ts"), _DAY)).agg(F.min(time), F.max(time))
         reaches = [(first, last + self._memory) for _, first, last in by_day.collect()]
-        for name in self._spans.names() if reaches else ():
-            label, *edges = name.split("_")
-            span = Span(*map(int, edges))
+        for label, span in self.spans() if reaches else ():
             if span.end <= until and any(a < span.end and span.start <= b for a, b in reaches):
                 needed = span._replace(start=span.start - self._memory)
-                records = read_folder(late.sparkSession, self._records, late.schema)
-                yield label, span, records.where(needed.holds())
+                yield label, span, self.records(late.schema).where(needed.holds())

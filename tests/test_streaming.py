@@ -1,6 +1,5 @@
 """Streams give what batches give, whatever the batching and despite restarts and failures."""
 
-import random
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,8 +12,6 @@ from millrace.operators.records import MESSAGE_ORDER, extract_fields
 from millrace.operators.routing import entities
 from millrace.plans.backfill import JOB_TIMING
 from millrace.sinks.fan_out import split_rejects
-from millrace.sources.replay import Replay
-from millrace.sources.tables import MESSAGE_SCHEMA
 from millrace.streaming.clocks import RecordClock, WallClock
 from millrace.streaming.counters import keep_table_current, user_activity
 from millrace.streaming.debounce import (
@@ -38,7 +35,6 @@ from tests.builders import (
     forget_last_batch,
     in_order,
     message,
-    random_traffic,
     rows_of,
     seconds,
     user,
@@ -67,25 +63,6 @@ def state_rows(query):
     return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
 
-@pytest.mark.parametrize(("timing", "files"), [(Timing(), 1), (JOB_TIMING, 6)])
-def test_a_replay_with_late_messages_matches_the_model(spark, settings, inbox, timing, files):
-    draw = random.Random(8)
-    sent = random_traffic(seed=6, size=400, span=60_000)
-    appended = sorted(sent, key=lambda row: row[3] + draw.choice([0, 0, 0, 90]) * MINUTE)
-    rows = [("events", 0, offset, *row[3:]) for offset, row in enumerate(appended)]
-    for number in range(files):
-        inbox.add(*rows[number::files])
-    replay = Replay(spark, str(inbox.path), MESSAGE_SCHEMA, parts=4)
-    assert MINUTE < replay.lateness < 91 * MINUTE
-
-    sink = Collector("user_id", "msg_ts", "cause", "user.name", "addresses.address_id")
-    for is_last in replay.deliveries():
-        restarted = enrichment_stream(spark, sink, settings, RecordClock(replay.lateness), timing)
-        restarted.run(routed(replay.stream), final=is_last)
-    assert sink.rows == in_order(models.emissions(rows, timing))
-    assert sum(map(bool, sink.batches.values())) >= 4
-
-
 def test_enriching_and_debouncing_on_the_wall_clock_matches_the_model(spark, settings, inbox):
     arrivals = {
         0: [address(0, "a", address_id="old"), user(0, "idle")],
@@ -218,6 +195,33 @@ def test_a_late_record_joins_two_open_bursts(spark, settings, inbox):
         run(final=False)
 
 
+def test_late_records_revise_released_and_open_bursts(spark, settings, inbox):
+    released, rejects = Collector("published_at", "name", "burst_size"), Collector("reject_reason")
+    records = extract_fields(inbox.stream, ["user_id", "name"])
+
+    def run(final):
+        sink = split_rejects(released, rejects)
+        debounce_on_record_clock(
+            records, "user_id", MINUTE, timedelta(0), sink, settings, final, revise=True
+        )
+
+    inbox.add(user(0, name="a"), user(120, name="c"), user(240, name="e"), message("keyless"))
+    inbox.add(user(180, "2", name="ends on the watermark"))
+    run(final=False)
+    assert [size for *_, size in released.rows] == [1, 1, 1]
+    inbox.add(user(60, name="b"), user(180, name="d"), user(-3000, name="alone"))
+    inbox.add(user(240, "2", name="continues it"))
+    run(final=False)
+    forget_last_batch(settings)
+    run(final=True)
+    assert released.rows == [
+        (at(-2940), "alone", 1),
+        (at(300), "continues it", 2),
+        (at(300), "e", 5),
+    ]
+    assert rejects.rows == [("no_user_id",)]
+
+
 def test_the_wall_clock_releases_a_burst_that_nothing_follows(spark, settings, inbox):
     inbox.add(user(50, name="first"), user(0, name="last to arrive"), user(0, "2", name="alone"))
     sink = Collector("user_id", "name", "burst_size")
