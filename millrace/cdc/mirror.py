@@ -21,8 +21,8 @@ from millrace.operators.records import JSON_TIME_FORMATS
 from millrace.operators.rejects import REJECT_REASON, accepted, mark_rejects, rejected
 from millrace.operators.reuse import quoted
 from millrace.sinks import Sink
-from millrace.sinks.fan_out import cached
 from millrace.sinks.keyed_table import KeyedTable
+from millrace.storage import Scratch
 from millrace.streaming.runner import StreamSettings, run_stream
 
 ROW_LOG_SCHEMA = (
@@ -104,11 +104,13 @@ def mirror_tables(
     """
     by_name = {table.name: table for table in tables}
 
-    def apply(batch: DataFrame, label: str) -> None:
-        with cached(batch):
+    def apply(screened: DataFrame, label: str) -> None:
+        # A batch can hold whole snapshots, so it is read from files rather than kept in memory.
+        with Scratch(screened.sparkSession, "batch", settings.checkpoint) as scratch:
+            batch = scratch.store(screened)
             quarantine(rejected(batch).select(*messages.columns, REJECT_REASON), label)
             # This is one row per table, with each form that the table has had in this batch.
-            forms = accepted(batch).groupBy("_table").agg(F.collect_set("_event.source.schema"))
+            forms = accepted(batch).groupBy("_table").agg(F.collect_set("_source.schema"))
             for name, schemas in forms.collect():
                 events = accepted(batch).where(F.col("_table") == name)
                 upserts = [_upserts(events, schema) for schema in sorted(schemas)]
@@ -152,6 +154,7 @@ def _events(log: DataFrame, tables: Sequence[MirroredTable]) -> DataFrame:
 
 
 def _screened(messages: DataFrame, tables: Sequence[MirroredTable]) -> DataFrame:
+    """The messages with their ``_table``, ``_op`` and ``_source``, and the unusable ones marked."""
     parsed = with_json_object(messages, "msg_value", StructType.fromDDL(_ENVELOPE), "_event")
     op, source = F.col("_event.op"), F.col("_event.source")
     table = F.concat_ws(".", source["db"], source["table"])
@@ -165,14 +168,16 @@ def _screened(messages: DataFrame, tables: Sequence[MirroredTable]) -> DataFrame
         .when(F.concat(source["file"], source["pos"], source["row"]).isNull(), "no_position")
         .when(source["schema"].isNull(), "no_schema")
     )
-    return mark_rejects(parsed.withColumn("_table", table), problem)
+    labelled = parsed.withColumns({"_table": table, "_op": op, "_source": source})
+    return mark_rejects(labelled, problem).drop("_event")
 
 
 def _upserts(events: DataFrame, schema: str) -> DataFrame:
     """The events of one form of a table as typed rows for its copy."""
-    row, op, source = StructType.fromDDL(schema), F.col("_event.op"), F.col("_event.source")
+    row, op, source = StructType.fromDDL(schema), F.col("_op"), F.col("_source")
     images = F.from_json("msg_value", StructType().add("before", row).add("after", row))
-    change = F.struct(*(source[part].alias(part) for part in ("file", "pos", "row")), op)
+    position = [source[part].alias(part) for part in ("file", "pos", "row")]
+    change = F.struct(*position, op.alias("op"))
     return (
         events.where(source["schema"] == schema)
         .withColumn("_row", F.when(op == DELETE, images["before"]).otherwise(images["after"]))

@@ -14,6 +14,9 @@ from millrace.storage import SharedPath, no_rows
 
 FORMATS = ("json", "parquet")
 
+# Compressed text cannot be split among tasks, so its files are kept short.
+_LINES_PER_COMPRESSED_FILE = 100_000
+
 
 def folder_sink(
     path: str,
@@ -40,12 +43,16 @@ def batch_folder(path: str, batch: str) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch}"
 
 
-def topic_folder_sink(path: str) -> Sink:
-    """A sink that stands in for a topic: it writes each message's ``msg_value`` as one line."""
+def topic_folder_sink(path: str, compression: str | None = None) -> Sink:
+    """A sink that stands in for a topic: it writes each message's ``msg_value`` as one line.
+
+    ``compression`` names one of Spark's codecs. Readers recognise it by the names of the files.
+    """
+    limit = _LINES_PER_COMPRESSED_FILE if compression else None
 
     def write(messages: DataFrame, batch: str) -> None:
         lines = messages.select("msg_value", F.lit(batch).alias(BATCH_COLUMN))
-        _replace(lines, path, "text", [BATCH_COLUMN])
+        _replace(lines, path, "text", [BATCH_COLUMN], compression=compression, file_rows=limit)
 
     return write
 
@@ -94,9 +101,19 @@ def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _replace(
-    rows: DataFrame, path: str, file_format: str, columns: Sequence[str], keep_nulls: bool = False
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    columns: Sequence[str],
+    keep_nulls: bool = False,
+    compression: str | None = None,
+    file_rows: int | None = None,
 ) -> None:
     writer = rows.write.format(file_format).partitionBy(*columns)
+    if compression:
+        writer = writer.option("compression", compression)
+    if file_rows:
+        writer = writer.option("maxRecordsPerFile", file_rows)
     if file_format == "json":
         writer = writer.options(ignoreNullFields=not keep_nulls, **JSON_TIME_FORMATS)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)

@@ -155,10 +155,13 @@ def materialize(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate results in a fresh shared folder; leaving a ``with`` block removes them all."""
+    """Intermediate results in a fresh shared folder; leaving a ``with`` block removes them all.
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        root = SharedPath(spark, shared_root(spark))
+    The folder lies below ``parent``, by default the shared root.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        root = SharedPath(spark, parent or shared_root(spark))
         self._outer = OwnFolders(root)
         self._name = self._outer.new(purpose)
         self.folder = root / self._name

@@ -37,3 +37,8 @@ def _partition_sizes(node) -> Iterator[list[int]]:
         yield from _partition_sizes(node.plan())
     for place in range(node.children().size()):
         yield from _partition_sizes(node.children().apply(place))
+
+
+def reads_cache(rows: DataFrame) -> bool:
+    """Whether the DataFrame takes any of its input from the executors' memory."""
+    return "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -3,13 +3,16 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from millrace.cdc.log import CapturedTable, LogPosition
 from millrace.cdc.mirror import ROW_LOG_SCHEMA, MirroredTable, capture_tables, mirror_tables
 from millrace.cdc.profiles import keep_profiles
 from millrace.operators.addresses import ADDRESS_DETAILS
 from millrace.operators.routing import entities
+from millrace.sinks.folders import topic_folder_sink
 from millrace.sources.tables import CHANGE_LOG_SCHEMA, USERS_SCHEMA
+from millrace.sources.topics import stream_topic_folder
 from millrace.streaming.runner import StreamSettings
 from tests.builders import (
     Collector,
@@ -22,6 +25,7 @@ from tests.builders import (
     message,
     rows_of,
 )
+from tests.plans import reads_cache
 
 STOCK, NOTES = MirroredTable.parse("shop.stock:site,item"), MirroredTable.parse("shop.notes:item")
 STOCK_SCHEMA = (
@@ -73,6 +77,26 @@ def test_copies_follow_their_tables_in_any_order_of_delivery(spark, settings, tm
     assert unusable.rows == [("no_key",), ("not_an_object",), ("unlisted_table",)]
 
 
+def test_a_compressed_topic_is_mirrored_without_a_batch_in_memory(spark, settings, tmp_path):
+    log, topic = Inbox(spark, tmp_path / "log", ROW_LOG_SCHEMA), tmp_path / "topic"
+    snapshot = frame(spark, [(1, "gone soon"), (2, "stays")], "item int, text string")
+    log.add(logged("notes", 6, "d", {"item": 1}, None))
+    sink, saved = topic_folder_sink(str(topic), "gzip"), StreamSettings(str(tmp_path / "captured"))
+    capture_tables([NOTES], lambda _: snapshot, LogPosition("log.0"), log.stream, sink, saved)
+    assert {file.suffix for file in topic.rglob("part-*")} == {".gz"}
+
+    in_memory = []
+
+    def quarantine(rejects, batch):
+        in_memory.append(reads_cache(rejects))
+
+    messages = stream_topic_folder(spark, str(topic))
+    mirror_tables(messages, [NOTES], str(tmp_path), quarantine, settings)
+    assert in_memory == [False]
+    assert rows_of(NOTES.copy(spark, str(tmp_path)).read(), "item", "text") == [(2, "stays")]
+    assert not list(Path(settings.checkpoint).glob("batch-*"))
+
+
 def test_addresses_wait_for_their_user_and_outlast_it(spark, settings, tmp_path):
     log, inbox = Inbox(spark, tmp_path / "log", CHANGE_LOG_SCHEMA), Inbox(spark, tmp_path / "inbox")
     snapshot = frame(spark, [(1, "Ann", None), (2, "Bo", None)], USERS_SCHEMA)
