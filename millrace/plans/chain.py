@@ -47,12 +47,16 @@ def build_steps(plugins: Sequence[partial], crowded: bool) -> list[Step]:
 
 @dataclass(frozen=True)
 class Chain(Intake):
-    """Steps, and sinks for their results, the records that they set aside, and their counts."""
+    """Steps, and sinks for their results, the records that they set aside, and their counts.
+
+    Judged records are read several times, from a cache unless they are ``cheap`` to compute again.
+    """
 
     steps: Sequence[Step]
     sink: Sink
     reject_sink: Sink
     outcome_sink: Sink
+    cheap: bool = False
 
     @property
     def reach(self) -> Reach | None:
@@ -63,7 +67,9 @@ class Chain(Intake):
     def split(self) -> tuple["Chain", "Chain"]:
         """The steps before the first that has a reach, and the steps from that one on."""
         first = next(place for place, step in enumerate(self.steps) if step.reach)
-        return replace(self, steps=self.steps[:first]), replace(self, steps=self.steps[first:])
+        # The earlier steps work row by row on a stored batch.
+        on_arrival = replace(self, steps=self.steps[:first], cheap=True)
+        return on_arrival, replace(self, steps=self.steps[first:])
 
     def usable(self, records: DataFrame) -> DataFrame:
         """The results of the steps, delivering nothing."""
@@ -81,7 +87,7 @@ class Chain(Intake):
             for step in self.steps:
                 records = records.transform(step.transform)
                 if REJECT_REASON in records.columns:
-                    records = caches.enter_context(cached(records))
+                    records = caches.enter_context(cached(records, not self.cheap))
                     self.report(step.name, records.where(due), f"{batch}-step{step.name}")
                 records = accepted(records)
             yield records.where(due)

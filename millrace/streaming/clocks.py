@@ -11,7 +11,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
@@ -171,7 +171,9 @@ class WallClock:
         )
 
     def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
-        return held.select("_record.*").dropDuplicates(list(MESSAGE_ORDER))
+        # After dropDuplicates, Spark repeats each later shuffle for every branch that reads it.
+        copy = F.row_number().over(Window.partitionBy(*MESSAGE_ORDER).orderBy("msg_ts"))
+        return held.select("_record.*").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
     def _arrival(self, ending: Ending) -> Column:
         """Now, unless declaring an earlier input complete has run the clock ahead of that."""

@@ -18,9 +18,10 @@ from millrace.functions import clock
 from millrace.operators.records import fill_envelope
 from millrace.operators.rejects import mark_rejects
 from millrace.operators.reuse import quoted
+from millrace.session import scoped_settings
 from millrace.sinks import Sink
-from millrace.sinks.fan_out import cached
 from millrace.sinks.folders import folder_sink
+from millrace.storage import Scratch
 from millrace.streaming.clocks import Reach, RecordClock, WallClock
 from millrace.streaming.revision import History, Span
 from millrace.streaming.runner import StreamSettings, stop_when
@@ -29,6 +30,9 @@ from millrace.streaming.watermarks import TOO_LATE, Ending, batch_watermarks, wa
 # Computes results from some records and delivers, under a label, those that meet a condition.
 Release = Callable[[DataFrame, str, Column], None]
 
+# Judged by the size of its files alone, much of a stored batch would seem fit for a broadcast.
+_UNPACKED_SIZE = {"spark.sql.sources.fileCompressionFactor": 10}
+
 
 def deliver_due(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Release:
     """The usual release: one transformation into one sink."""
@@ -94,15 +98,18 @@ class TimedStream:
         due = Span(*map(steps.closed_until, batch_watermarks(self._spark, self._settings, number)))
         if self._clock.revise:
             self._history.note(label, due)
-        with cached(batch):
-            # Counting also computes the whole batch, without which Spark saves no state.
-            arrived, held = batch.agg(F.count("_arrived"), F.count("_record")).first()
-            if arrived:
-                arrivals = batch.where("_arrived IS NOT NULL").select("_arrived.*")
+        # Spark shares no shuffle between branches of a plan that read a cache, so use files.
+        scratch = Scratch(batch.sparkSession, "batch", self._settings.checkpoint)
+        with scratch, scoped_settings(batch.sparkSession, _UNPACKED_SIZE):
+            # Storing also computes the whole batch, without which Spark saves no state.
+            stored = scratch.store(batch)
+            total, held = stored.agg(F.count("*"), F.count("_end")).first()
+            if total > held:
+                arrivals = stored.where("_end IS NULL").select("_arrived.*")
                 with intake.applied(arrivals, label) as usable:
                     self._mind_late_records(usable, label, due.start)
             if held:
-                records = batch.where("_record IS NOT NULL")
+                records = stored.where("_end IS NOT NULL")
                 records = self._clock.each_once(records, self._reach, due.start)
                 self._release(records, label, due.holds())
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,6 +40,7 @@ from tests.builders import (
     seconds,
     user,
 )
+from tests.plans import reads_cache, shuffle_sizes
 
 MINUTE = timedelta(minutes=1)
 PROMPT = RecordClock(timedelta(0))
@@ -155,6 +157,18 @@ def test_the_wall_clock_ignores_record_times_and_runs_without_input(spark, setti
     assert sink.rows[3:] == [(at(3600), "user", ["b"]), (at(3630), "timer", ["b"])]
 
 
+def test_the_records_of_a_step_are_shuffled_once_and_not_kept(spark, settings, inbox):
+    seen = []
+
+    def sink(emissions, batch):
+        seen.append((reads_cache(emissions), len(shuffle_sizes(emissions))))
+
+    inbox.add(user(0), address(10), address(20))
+    enrichment_stream(spark, sink, settings, PROMPT).run(routed(inbox.stream), final=True)
+    assert seen == [(False, 1)]
+    assert not list(Path(settings.checkpoint).glob("batch-*"))
+
+
 def test_an_order_waits_for_the_slower_address_stream(spark, settings, inbox, tmp_path):
     orders = Inbox(spark, tmp_path / "orders")
     parsed = extract_fields(orders.stream, ["customer_id"]).select(*MESSAGE_ORDER, "customer_id")
