@@ -39,10 +39,11 @@ def file(
     by_day: bool = False,
     with_envelope: bool = False,
     keep_nulls: bool = False,
+    compression: str | None = None,
 ) -> Sink:
     """A folder of JSON lines or Parquet files, with ``by_day`` one subfolder per ``msg_day``."""
     day = {"msg_day": F.to_date("msg_ts").alias("msg_day")} if by_day else {}
-    store = folder_sink(path, format, list(day), keep_nulls)
+    store = folder_sink(path, format, list(day), keep_nulls, compression)
 
     def write(records: DataFrame, batch: str) -> None:
         store(records.select(*published_columns(records, with_envelope), *day.values()), batch)

@@ -23,17 +23,19 @@ def folder_sink(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     keep_nulls: bool = False,
+    compression: str | None = None,
 ) -> Sink:
     """A sink that gives each batch its own subfolder, so that a repeated batch replaces itself."""
     if file_format not in FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; use one of {FORMATS}")
+    encoding = {"keep_nulls": keep_nulls, "compression": compression}
 
     def write(records: DataFrame, batch: str) -> None:
         if partition_by:
             labelled = _gathered(records, partition_by).withColumn(BATCH_COLUMN, F.lit(batch))
-            _replace(labelled, path, file_format, [*partition_by, BATCH_COLUMN], keep_nulls)
+            _replace(labelled, path, file_format, [*partition_by, BATCH_COLUMN], **encoding)
         else:
-            _replace(records, batch_folder(path, batch), file_format, [], keep_nulls)
+            _replace(records, batch_folder(path, batch), file_format, [], **encoding)
 
     return write
 

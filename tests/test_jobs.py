@@ -250,6 +250,18 @@ def test_dropped_records_are_traced_and_counted_by_default(spark, inbox, tmp_pat
     assert traces == {(None, None): 2, ("robot", '{"entity_type":"robot"}'): 1}
 
 
+def test_repeated_address_lists_are_stored_whole_in_little_space(spark, inbox, tmp_path):
+    streets = [f"{number} Mill Lane" for number in range(600)]
+    inbox.add(user(0), *(address(60 + time, street=name) for time, name in enumerate(streets)))
+    config = bundled_config("user_emissions", input=inbox.path, output=tmp_path)
+    Job(spark, replace(config, parallelism=2)).run()
+
+    folder = tmp_path / "emissions"
+    assert sum(file.stat().st_size for file in folder.rglob("part-*")) < 200 * len(streets)
+    lists = rows_of(spark.read.parquet(str(folder)), "addresses.street")
+    assert lists == [([],), *((streets[:count],) for count in range(len(streets) + 1))]
+
+
 def test_a_stream_without_an_envelope_is_debounced_in_the_order_read(spark, tmp_path):
     plugins, sink = Plugins(), Collector("user_id", "name")
     rows = Inbox(spark, tmp_path / "rows", "user_id string, name string")
