@@ -5,16 +5,19 @@ records that the results of that step depend on, and forgets those that no later
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions import clock
+from millrace.operators.joins import lookup_join
 from millrace.operators.records import MESSAGE_ORDER
 from millrace.streaming.runner import heartbeat
 from millrace.streaming.watermarks import END_OF_TIME, Ending, watermarked
@@ -26,6 +29,7 @@ INPUT = "input"
 LATENESS = timedelta(minutes=10)
 
 _OFFSETS_PER_STATE_ROW = 512
+_RECORDS_PER_BUNDLE = 256
 _STEPS_PER_DELAY = 16
 _MILLISECOND = 1000
 
@@ -118,13 +122,14 @@ class WallClock:
     """Time is the moment of arrival, and it passes whether or not records come.
 
     The records of one batch arrive together, in the order of their positions. Steps are a few
-    seconds long. A windowed aggregate notes which keys have anything due in which step, and a
-    time-bounded stream join fetches their records, which lie in ``lanes`` parts per key. The
-    methods mean the same as those of ``RecordClock``.
+    seconds long. A windowed aggregate notes the steps in which anything is due, and a time-bounded
+    stream join fetches the records for them. Spark visits every row of that join's state in every
+    batch, so a row is a bundle of records. Bundles are spread over ``lanes`` by position, so no key
+    can crowd them. The methods mean the same as those of ``RecordClock``.
     """
 
     now: Callable[[], Column] = clock.now
-    lanes: int = 8
+    lanes: int = 1024
     lateness = timedelta(0)
     revise = False
 
@@ -145,41 +150,67 @@ class WallClock:
 
     def hold(self, records: DataFrame, ticks: DataFrame, reach: Reach) -> DataFrame:
         steps = self.steps(reach)
-        # A hash is never null. A join would drop null keys, and so the ticks, before the watermark.
-        key = F.xxhash64(F.col("_record")[reach.key] if reach.key else F.isnull("_record"))
-        timed = watermarked(records, ticks, self.lateness).withColumn("_key", key)
-
         age = F.unix_micros("window.end") - F.unix_micros("_time")
-        falls_due = [
-            age.between(clock.micros(delay) + 1, clock.micros(delay + steps.length))
-            for delay in sorted(reach.delays)
-        ]
-        every_lane = F.explode(F.lit(list(range(self.lanes))).cast("array<long>"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1).cast("long")))
         wanted = (
-            timed.select("_key", "_time", steps.window())
-            .where(reduce(or_, falls_due))
-            .groupBy("_key", "window")
+            watermarked(records.select("msg_ts"), ticks, self.lateness)
+            .select("_time", steps.window())
+            .where(self._falls_due(age, reach))
+            .groupBy("window")
             .count()
-            .select("_key", F.window_time("window").alias("_until"), every_lane.alias("_lane"))
+            .select(F.window_time("window").alias("_until"), every_lane.alias("_lane"))
         )
-        lane = F.pmod(F.xxhash64("_record.msg_offset"), F.lit(self.lanes))
+        # A hash is never null. A join would drop null keys, and so the ticks, before the watermark.
+        place = F.xxhash64(*(F.col("_record._records")[0][name] for name in MESSAGE_ORDER))
+        bundles = watermarked(_bundled(records), ticks, self.lateness)
         oldest = F.col("_until") - _whole_seconds(reach.memory + steps.length)
         return (
-            wanted.join(timed.withColumn("_lane", lane), ["_key", "_lane"])
+            wanted.join(bundles.withColumn("_lane", F.pmod(place, F.lit(self.lanes))), "_lane")
             .where(F.col("_time").between(oldest, F.col("_until")))
-            .select((F.unix_micros("_until") + 1).alias("_end"), "_record")
+            .select(
+                (F.unix_micros("_until") + 1).alias("_end"),
+                F.explode_outer("_record._records").alias("_record"),
+            )
         )
 
     def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
+        if reach.key:
+            # Bundles mix keys, and only those with a record that falls due can have results.
+            age = F.col("_end") - clock.epoch_micros(F.col("_record.msg_ts"))
+            keyed = held.withColumn("_key", F.xxhash64(F.col("_record")[reach.key]))
+            is_due = self._falls_due(age, reach)
+            due = keyed.where(is_due)
+            keys = due.select("_key").distinct()
+            held = due.unionByName(lookup_join(keyed.where(~is_due), keys, ["_key"], "left_semi"))
         # After dropDuplicates, Spark repeats each later shuffle for every branch that reads it.
         copy = F.row_number().over(Window.partitionBy(*MESSAGE_ORDER).orderBy("msg_ts"))
         return held.select("_record.*").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
+    def _falls_due(self, age: Column, reach: Reach) -> Column:
+        """Whether a record that has this ``age`` at the end of a step causes a result in it."""
+        length = clock.micros(self.steps(reach).length)
+        delays = sorted(map(clock.micros, reach.delays))
+        return reduce(or_, (age.between(delay + 1, delay + length) for delay in delays))
+
     def _arrival(self, ending: Ending) -> Column:
         """Now, unless declaring an earlier input complete has run the clock ahead of that."""
         earliest = clock.from_epoch_micros(F.lit(ending.last_tick + _MILLISECOND))
         return F.greatest(self.now(), earliest)
 
 
+def _bundled(records: DataFrame) -> DataFrame:
+    """Each task's records, a few hundred at a time as ``_records``, with their common time."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = [*range(0, len(batch), _RECORDS_PER_BUNDLE), len(batch)]
+            bundles = pa.ListArray.from_arrays(edges, batch.to_struct_array())
+            yield pa.record_batch({"_records": bundles})
+
+    # Grouping would take a shuffle and a second copy of the state.
+    schema = StructType().add("_records", ArrayType(records.schema.toNullable()))
+    return records.mapInArrow(bundle, schema).withColumn("msg_ts", F.col("_records")[0]["msg_ts"])
+
+
 def _whole_seconds(length: timedelta) -> timedelta:
     return timedelta(seconds=max(math.ceil(length.total_seconds()), 1))

@@ -169,6 +169,15 @@ def test_the_records_of_a_step_are_shuffled_once_and_not_kept(spark, settings, i
     assert not list(Path(settings.checkpoint).glob("batch-*"))
 
 
+def test_the_wall_clock_holds_many_records_in_few_rows_of_state(spark, settings, inbox):
+    sink, keys = Collector("cause", "user_id"), [str(number) for number in range(2000)]
+    consumer = enrichment_stream(spark, sink, settings, stopped_at(0))
+    inbox.add(*(user(0, key) for key in keys))
+    assert state_rows(consumer.run(routed(inbox.stream))) < 20
+    consumer.run(routed(inbox.stream), final=True)
+    assert sink.rows == in_order((cause, key) for cause in ("user", "timer") for key in keys)
+
+
 def test_an_order_waits_for_the_slower_address_stream(spark, settings, inbox, tmp_path):
     orders = Inbox(spark, tmp_path / "orders")
     parsed = extract_fields(orders.stream, ["customer_id"]).select(*MESSAGE_ORDER, "customer_id")
