@@ -29,6 +29,8 @@ ID_COLUMNS = "ids array<int>, id_bytes binary"
 # Unicode's white space, and the bytes with which its members beyond ASCII begin in UTF-8.
 _SPACE = r"\s\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# How special strings begin. The tokenizer leaves a gap whole before one, as at the end of a text.
+_SPECIAL_LEADS = b"<["
 _STOPS = b".,;:!?"
 # The JVM has a fast loop for greedy runs of characters but none for possessive ones.
 _WORD = rf" ?(?>\p{{L}}+)(?![^\x00-\x7F])|(?>[{_SPACE}]*)[^{_SPACE}]+|[{_SPACE}]+"
@@ -104,8 +106,8 @@ def cut_words(texts: pa.Array) -> Words:
     flat, offsets = flat_bytes(texts)
     data = flat.tobytes()
     cuts = np.zeros(len(data) + 1, bool)
-    may_be_space = is_one_of(data, WHITE_SPACE + _WIDE_SPACE_LEADS)
-    cuts[:-2] = is_one_of(data, WHITE_SPACE)[:-1] & ~may_be_space[1:]
+    keeps_gap = is_one_of(data, WHITE_SPACE + _WIDE_SPACE_LEADS + _SPECIAL_LEADS)
+    cuts[:-2] = is_one_of(data, WHITE_SPACE)[:-1] & ~keeps_gap[1:]
     cuts[1:-1] |= is_one_of(data, string.ascii_letters.encode())[:-1] & is_one_of(data, _STOPS)[1:]
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)

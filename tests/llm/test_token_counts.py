@@ -4,7 +4,7 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from millrace.llm.token_counts import count_tokens, merged_length
@@ -18,6 +18,7 @@ TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) |
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(TRICKY_TEXTS, min_size=1, max_size=3))
+@example(["\n\n<|endoftext|>"])
 def test_words_encode_to_the_ids_of_the_whole_text(library_ids, texts):
     words = cut_words(pa.array(texts))
     strings = [word.decode() for word in words.strings().to_pylist()]
