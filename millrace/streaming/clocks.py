user_enrichment_wall_clock_job: stop rescanning each batch

Symptom: The job read about twenty rows for every message and parsed each message three times.
Evidence: On 599,992 messages, one parse (11.8 JVM CPU s) only found the due steps, each due step scanned its 560,283 held records seven times, and the arrivals were scanned again for a count and for lateness.
Fix: Take these facts from work that is done anyway: due steps from the join's own shuffle, counts from the write of the batch, lateness from the time that a batch shares. The records of due keys are picked once, without a join if all are due. Saved progress stays usable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1960 -> 1843 s, shuffle 7.75 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.20 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5136 -> 3722 s, shuffle 27.27 -> 17.73 GB, spill 0.37 -> 0.49 GB, read 29.03 -> 18.72 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1984 -> 1825 s, shuffle 7.76 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.19 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from millrace.functions import clock
 from millrace.operators.joins import lookup_join
 from millrace.operators.records import MESSAGE_ORDER
+from millrace.operators.reuse import shuffle_once
 from millrace.streaming.runner import heartbeat
 from millrace.streaming.watermarks import END_OF_TIME, Ending, watermarked
 
@@ -110,8 +111,19 @@ class RecordClock:
             .selectExpr("unix_micros(window.end) AS _end", "explode(_records) AS _record")
         )
 
-    def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
-        """The records of the steps from ``start`` on, without the copies in later overlaps."""
+    def any_before(self, arrivals: DataFrame, time: int) -> bool:
+        """Whether any of the records that came in one batch is dated before ``time``."""
+        return not arrivals.where(clock.epoch_micros(F.col("msg_ts")) < time).isEmpty()
+
+    def is_due(self, reach: Reach) -> Column:
+        """Whether a step needs a held record whatever other records its key has."""
+        return F.lit(True)
+
+    def each_once(self, held: DataFrame, reach: Reach, start: int, all_due: bool) -> DataFrame:
+        """The records of the steps from ``start`` on, without the copies in later overlaps.
+
+        ``all_due`` says that every one of them ``is_due``.
+        """
         step_start = F.col("_end") - clock.micros(self.steps(reach).length)
         is_own = clock.epoch_micros(F.col("_record.msg_ts")) >= step_start
         return held.where(is_own | (step_start == start)).select("_record.*")
@@ -152,20 +164,20 @@ class WallClock:
         steps = self.steps(reach)
         age = F.unix_micros("window.end") - F.unix_micros("_time")
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1).cast("long")))
+        # A hash is never null. A join would drop null keys, and so the ticks, before the watermark.
+        place = F.xxhash64(*(F.col("_record._records")[0][name] for name in MESSAGE_ORDER))
+        bundles = watermarked(_bundled(records), ticks, self.lateness)
+        bundles = _by_lane(bundles.withColumn("_lane", F.pmod(place, F.lit(self.lanes))))
         wanted = (
-            watermarked(records.select("msg_ts"), ticks, self.lateness)
-            .select("_time", steps.window())
+            bundles.select("_time", steps.window())
             .where(self._falls_due(age, reach))
             .groupBy("window")
             .count()
             .select(F.window_time("window").alias("_until"), every_lane.alias("_lane"))
         )
-        # A hash is never null. A join would drop null keys, and so the ticks, before the watermark.
-        place = F.xxhash64(*(F.col("_record._records")[0][name] for name in MESSAGE_ORDER))
-        bundles = watermarked(_bundled(records), ticks, self.lateness)
         oldest = F.col("_until") - _whole_seconds(reach.memory + steps.length)
         return (
-            wanted.join(bundles.withColumn("_lane", F.pmod(place, F.lit(self.lanes))), "_lane")
+            wanted.join(bundles, "_lane")
             .where(F.col("_time").between(oldest, F.col("_until")))
             .select(
                 (F.unix_micros("_until") + 1).alias("_end"),
@@ -173,12 +185,20 @@ class WallClock:
             )
         )
 
-    def each_once(self, held: DataFrame, reach: Reach, start: int) -> DataFrame:
+    def any_before(self, arrivals: DataFrame, time: int) -> bool:
+        # They all have the same time.
+        first = arrivals.select(clock.epoch_micros(F.col("msg_ts")) < time).first()
+        return bool(first and first[0])
+
+    def is_due(self, reach: Reach) -> Column:
+        age = F.col("_end") - clock.epoch_micros(F.col("_record.msg_ts"))
+        return self._falls_due(age, reach) if reach.key else F.lit(True)
+
+    def each_once(self, held: DataFrame, reach: Reach, start: int, all_due: bool) -> DataFrame:
         if reach.key:
             # Bundles mix keys, and only those with a record that falls due can have results.
-            age = F.col("_end") - clock.epoch_micros(F.col("_record.msg_ts"))
             keyed = held.withColumn("_key", F.xxhash64(F.col("_record")[reach.key]))
-            is_due = self._falls_due(age, reach)
+            is_due = F.lit(True) if all_due else self.is_due(reach)
             due = keyed.where(is_due)
             keys = due.select("_key").distinct()
             held = due.unionByName(lookup_join(keyed.where(~is_due), keys, ["_key"], "left_semi"))
@@ -212,5 +232,13 @@ def _bundled(records: DataFrame) -> DataFrame:
     return records.mapInArrow(bundle, schema).withColumn("msg_ts", F.col("_records")[0]["msg_ts"])
 
 
+def _by_lane(bundles: DataFrame) -> DataFrame:
+    """The shuffle that the join needs, made so that its other side need not read the source too."""
+    # Saved state records that the time is never null, and the metadata carries its watermark.
+    time = F.coalesce("_time", F.timestamp_micros(F.lit(0)))
+    time = time.alias("_time", metadata=bundles.schema["_time"].metadata)
+    return shuffle_once(bundles, ["_lane"]).select(time, "_record", "_lane")
+
+
 def _whole_seconds(length: timedelta) -> timedelta:
     return timedelta(seconds=max(math.ceil(length.total_seconds()), 1))

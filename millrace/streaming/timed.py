@@ -9,7 +9,7 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -102,16 +102,27 @@ class TimedStream:
         scratch = Scratch(batch.sparkSession, "batch", self._settings.checkpoint)
         with scratch, scoped_settings(batch.sparkSession, _UNPACKED_SIZE):
             # Storing also computes the whole batch, without which Spark saves no state.
-            stored = scratch.store(batch)
-            total, held = stored.agg(F.count("*"), F.count("_end")).first()
-            if total > held:
+            stored, counts = self._store(batch, scratch)
+            if counts["arrived"]:
                 arrivals = stored.where("_end IS NULL").select("_arrived.*")
                 with intake.applied(arrivals, label) as usable:
                     self._mind_late_records(usable, label, due.start)
-            if held:
-                records = stored.where("_end IS NOT NULL")
-                records = self._clock.each_once(records, self._reach, due.start)
-                self._release(records, label, due.holds())
+            if counts["held"]:
+                held, all_due = stored.where("_end IS NOT NULL"), counts["due"] == counts["held"]
+                records = self._clock.each_once(held, self._reach, due.start, all_due)
+                # A release may read its records several times, so pick out the due keys only once.
+                self._release(records if all_due else scratch.store(records), label, due.holds())
+
+    def _store(self, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+        """Store a batch, counting on the way its rows that have arrived, are held and are due."""
+        counts, is_held = Observation(), F.col("_end").isNotNull()
+        counted = batch.observe(
+            counts,
+            F.count_if(~is_held).alias("arrived"),
+            F.count_if(is_held).alias("held"),
+            F.count_if(is_held & self._clock.is_due(self._reach)).alias("due"),
+        )
+        return scratch.store(counted), counts.get
 
     def _mind_late_records(self, usable: DataFrame, label: str, released_until: int) -> None:
         late = usable.where(clock.epoch_micros(F.col("msg_ts")) < released_until)
@@ -119,7 +130,7 @@ class TimedStream:
             self._history.add(usable, label)
             for earlier, span, records in self._history.affected_by(late, released_until):
                 self._release(records, earlier, span.holds())
-        elif not late.isEmpty():
+        elif self._clock.any_before(usable, released_until):
             self._too_late(mark_rejects(late, F.lit(TOO_LATE)), f"{label}-late")
 
 
