@@ -125,13 +125,16 @@ class TimedStream:
         return scratch.store(counted), counts.get
 
     def _mind_late_records(self, usable: DataFrame, label: str, released_until: int) -> None:
-        late = usable.where(clock.epoch_micros(F.col("msg_ts")) < released_until)
+        is_late = clock.epoch_micros(F.col("msg_ts")) < released_until
         if self._clock.revise:
-            self._history.add(usable, label)
+            # Counting them on their way to the archive spares a punctual batch the search for them.
+            counts = Observation()
+            self._history.add(usable.observe(counts, F.count_if(is_late).alias("late")), label)
+            late = usable.where(is_late if counts.get["late"] else F.lit(False))
             for earlier, span, records in self._history.affected_by(late, released_until):
                 self._release(records, earlier, span.holds())
         elif self._clock.any_before(usable, released_until):
-            self._too_late(mark_rejects(late, F.lit(TOO_LATE)), f"{label}-late")
+            self._too_late(mark_rejects(usable.where(is_late), F.lit(TOO_LATE)), f"{label}-late")
 
 
 def stop_when_idle(query: StreamingQuery) -> None:

@@ -6,13 +6,15 @@ import pytest
 
 from millrace.functions import clock
 from millrace.operators.routing import entities
-from millrace.streaming.clocks import Reach, WallClock
+from millrace.streaming.clocks import Reach, RecordClock, WallClock
 from millrace.streaming.enrichment import enrichment_stream
 from millrace.streaming.timed import TimedStream
 from tests.builders import Collector, Inbox, address, at, message, rows_of, user
 from tests.plans import executed_plan
 
 REACH = Reach(timedelta(hours=1), key="user_id")
+REVISING = RecordClock(timedelta(0), revise=True)
+DAY = 86_400
 
 
 @pytest.fixture
@@ -84,3 +86,23 @@ def test_arrivals_are_set_aside_when_the_wall_clock_has_gone_back(spark, setting
     enrichment_stream(spark, Collector(), settings, stopped_at(0)).run(routed(inbox))
     too_late = spark.read.parquet(f"{settings.checkpoint}/too_late")
     assert rows_of(too_late, "user_id", "reject_reason") == [("1", "too_late"), ("2", "too_late")]
+
+
+def test_a_punctual_batch_is_archived_without_a_search_for_late_records(spark, settings, inbox):
+    inbox.add(user(0), address(10))
+    query = enrichment_stream(spark, Collector(), settings, REVISING).run(routed(inbox))
+    # One job stores each batch, and one writes the archive.
+    assert job_count(spark, query) == len(query.recentProgress) + 1
+
+
+def test_late_records_among_punctual_and_odd_ones_revise_the_results(spark, settings, inbox):
+    sink = Collector("msg_ts", "user_id", "address_count")
+    consumer = enrichment_stream(spark, sink, settings, REVISING)
+    inbox.add(user(0, ""), address(DAY))
+    consumer.run(routed(inbox))
+    inbox.add(message(None), message(""), user(5, None))
+    consumer.run(routed(inbox))
+    assert sink.rows == [(at(0), "", 0), (at(30), "", 0)]
+    inbox.add(address(DAY + 1), *[address(10, "")] * 2, message(None))
+    consumer.run(routed(inbox))
+    assert sink.rows == [(at(0), "", 0), (at(10), "", 1), (at(10), "", 2), (at(30), "", 2)]
