@@ -119,14 +119,15 @@ class RecordClock:
         """Whether a step needs a held record whatever other records its key has."""
         return F.lit(True)
 
-    def each_once(self, held: DataFrame, reach: Reach, start: int, all_due: bool) -> DataFrame:
-        """The records of the steps from ``start`` on, without the copies in later overlaps.
-
-        ``all_due`` says that every one of them ``is_due``.
-        """
+    def is_needed(self, reach: Reach, start: int) -> Column:
+        """Whether the steps from ``start`` on need a held row: not a copy in a later overlap."""
         step_start = F.col("_end") - clock.micros(self.steps(reach).length)
         is_own = clock.epoch_micros(F.col("_record.msg_ts")) >= step_start
-        return held.where(is_own | (step_start == start)).select("_record.*")
+        return is_own | (step_start == start)
+
+    def each_once(self, held: DataFrame, reach: Reach, all_due: bool) -> DataFrame:
+        """The records in the needed rows. ``all_due`` says that every one of them ``is_due``."""
+        return held.select("_record.*")
 
 
 @dataclass(frozen=True)
@@ -194,7 +195,11 @@ class WallClock:
         age = F.col("_end") - clock.epoch_micros(F.col("_record.msg_ts"))
         return self._falls_due(age, reach) if reach.key else F.lit(True)
 
-    def each_once(self, held: DataFrame, reach: Reach, start: int, all_due: bool) -> DataFrame:
+    def is_needed(self, reach: Reach, start: int) -> Column:
+        # Steps with nothing due are left out, so a row alone does not show that it is a copy.
+        return F.lit(True)
+
+    def each_once(self, held: DataFrame, reach: Reach, all_due: bool) -> DataFrame:
         if reach.key:
             # Bundles mix keys, and only those with a record that falls due can have results.
             keyed = held.withColumn("_key", F.xxhash64(F.col("_record")[reach.key]))

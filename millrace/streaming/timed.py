@@ -98,18 +98,19 @@ class TimedStream:
         due = Span(*map(steps.closed_until, batch_watermarks(self._spark, self._settings, number)))
         if self._clock.revise:
             self._history.note(label, due)
+        needed = batch.where(F.col("_end").isNull() | self._clock.is_needed(self._reach, due.start))
         # Spark shares no shuffle between branches of a plan that read a cache, so use files.
         scratch = Scratch(batch.sparkSession, "batch", self._settings.checkpoint)
         with scratch, scoped_settings(batch.sparkSession, _UNPACKED_SIZE):
             # Storing also computes the whole batch, without which Spark saves no state.
-            stored, counts = self._store(batch, scratch)
+            stored, counts = self._store(needed, scratch)
             if counts["arrived"]:
                 arrivals = stored.where("_end IS NULL").select("_arrived.*")
                 with intake.applied(arrivals, label) as usable:
                     self._mind_late_records(usable, label, due.start)
             if counts["held"]:
                 held, all_due = stored.where("_end IS NOT NULL"), counts["due"] == counts["held"]
-                records = self._clock.each_once(held, self._reach, due.start, all_due)
+                records = self._clock.each_once(held, self._reach, all_due)
                 # A release may read its records several times, so pick out the due keys only once.
                 self._release(records if all_due else scratch.store(records), label, due.holds())
 

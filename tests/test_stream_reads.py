@@ -1,15 +1,17 @@
 """Timed streams read no more than they need to. All messages are made up for the tests."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from millrace.functions import clock
 from millrace.operators.routing import entities
+from millrace.plans.config import bundled_config
+from millrace.plans.job import Job, Mode
 from millrace.streaming.clocks import Reach, RecordClock, WallClock
 from millrace.streaming.enrichment import enrichment_stream
 from millrace.streaming.timed import TimedStream
-from tests.builders import Collector, Inbox, address, at, message, rows_of, user
+from tests.builders import Collector, Inbox, address, at, json_lines, message, rows_of, user
 from tests.plans import executed_plan
 
 REACH = Reach(timedelta(hours=1), key="user_id")
@@ -106,3 +108,36 @@ def test_late_records_among_punctual_and_odd_ones_revise_the_results(spark, sett
     inbox.add(address(DAY + 1), *[address(10, "")] * 2, message(None))
     consumer.run(routed(inbox))
     assert sink.rows == [(at(0), "", 0), (at(10), "", 1), (at(10), "", 2), (at(30), "", 2)]
+
+
+def test_a_record_that_two_steps_of_a_batch_need_is_stored_once(spark, settings, inbox):
+    seen = []
+
+    def release(records, label, due):
+        seen.append((records.count(), spark.read.parquet(*records.inputFiles()).count()))
+
+    inbox.add(*(user(hour * 3600) for hour in range(8)))
+    patient = RecordClock(timedelta(days=1))
+    TimedStream(spark, release, REACH, patient, settings).run(routed(inbox), final=True)
+    assert seen == [(8, 8)]
+
+
+def test_bursts_with_odd_messages_stay_whole_across_steps_and_batches(spark, inbox, tmp_path):
+    starts = range(0, 480, 30)
+    inbox.add(
+        *(user(start + wait, str(start), name=str(wait)) for start in starts for wait in (0, 60)),
+        *[user(0, "twice")] * 2,
+        *[message(None), message(""), message({"name": "keyless"})] * 2,
+        # The job waits a week, so this message ends a batch in the middle of the bursts.
+        user(7 * DAY + 300, "last"),
+    )
+    config = bundled_config("latest_records", input=inbox.path, output=tmp_path, parallelism=2)
+    Job(spark, config).run(Mode.FINAL)
+    written = [
+        (line["user_id"], datetime.fromisoformat(line["msg_ts"]), line.get("name"))
+        for line in json_lines(tmp_path / "latest")
+    ]
+    expected = [(str(start), at(start + 120), "60") for start in starts]
+    expected += [("twice", at(60), None), ("last", at(7 * DAY + 360), None)]
+    assert sorted(written) == sorted(expected)
+    assert len(json_lines(tmp_path / "rejects")) == 6
